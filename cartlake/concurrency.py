@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,5 +21,8 @@ def side_by_side(
 ) -> list[Result]:
     """Run ``job`` for every subject at once, in the caller's job group; results keep their order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), s) for s in subjects]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), subject)
+            for subject in subjects
+        ]
         return [future.result() for future in futures]

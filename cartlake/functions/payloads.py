@@ -24,7 +24,8 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     listed = F.from_json(
         F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schema), _STANDARD_JSON
     )
-    return F.get(listed, F.when(F.size(listed) == 2, 0))
+    # The lambda names the parsed list, which would otherwise be parsed once for each mention.
+    return F.transform(F.array(listed), lambda both: F.when(F.size(both) == 2, both[0]))[0]
 
 
 def is_object(text: Column) -> Column:

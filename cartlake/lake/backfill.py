@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartlake.contracts import CUSTOMERS, ORDERS
 from cartlake.functions.times import utc_month

@@ -89,12 +89,12 @@ def missing_structure(lake: Lake) -> dict[str, list[str] | None]:
     def lacking(table: LakeTable) -> list[str] | None:
         if not table.exists():
             return None
-        files = table.read().inputFiles()
-        stored = lake.spark.read.parquet(files[0]).columns if files else table.schema.names
+        if not table.read().inputFiles():
+            return []
+        stored = lake.spark.read.parquet(table.path).columns
         return [name for name in table.schema.names if name not in stored]
 
-    tables = [table for layer in lake.layers.values() for table in layer.values()]
-    findings = zip(tables, side_by_side(lake.spark, lacking, tables))
+    findings = zip(lake.tables, side_by_side(lake.spark, lacking, lake.tables))
     return {table.name: columns for table, columns in findings if columns != []}
 
 

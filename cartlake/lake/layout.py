@@ -121,3 +121,7 @@ class Lake:
     @property
     def layers(self) -> dict[str, Layer]:
         return {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}
+
+    @property
+    def tables(self) -> list[LakeTable]:
+        return [table for layer in self.layers.values() for table in layer.values()]

@@ -42,14 +42,21 @@ CONTROL_COLUMNS = {
 }
 
 
-def publish(sources: RawTables, topics: Transport, send_id: str = "initial") -> None:
-    """Send every source row to its topic or to the dead letters, and log the topics' totals.
+def source_messages(sources: RawTables) -> DataFrame:
+    """Every row of the seven source tables, as a message for its topic or the dead letters."""
+    return stack(to_messages(sources.read(table), table) for table in SOURCES)
+
+
+def publish(sources: RawTables, topics: Transport, send_id: str = "initial") -> DataFrame:
+    """Send the source tables, log the sent and dead counts per topic, and return the messages.
 
     Repeating a ``send_id`` sends nothing again; give each new delivery of data its own.
     """
-    topics.send(stack(to_messages(sources.read(table), table) for table in SOURCES), send_id)
-    for topic, sent, dead in sorted(routing_counts(topics.read()).collect()):
+    messages = source_messages(sources)
+    topics.send(messages, send_id)
+    for topic, sent, dead in sorted(routing_counts(messages).collect()):
         log.info("%s: %d sent, %d dead", topic, sent, dead)
+    return messages
 
 
 def start_bronze(

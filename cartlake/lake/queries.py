@@ -56,17 +56,13 @@ def _gold(spark: SparkSession, data_dir: str, flow: Flow) -> DataFrame:
 
 
 def publish_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the source tables, and return the messages as a consumer finds them."""
-    topics = _new_topics(spark)
-    load.publish(SourceFolder(spark, data_dir), topics)
-    return publish.trace_messages(topics.read())
+    """Publish the source tables to a new set of topics, and return the messages sent."""
+    return load.publish(SourceFolder(spark, data_dir), _new_topics(spark))
 
 
 def routing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each source table a publish would send and reject."""
-    sources = SourceFolder(spark, data_dir)
-    messages = stack(publish.to_messages(sources.read(table), table) for table in SOURCES)
-    return publish.routing_counts(messages)
+    return publish.routing_counts(load.source_messages(SourceFolder(spark, data_dir)))
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,8 +58,8 @@ def _log_days(column: str) -> Column:
     return F.log1p(features.within(F.col(column), 0, LONGEST_DAYS))
 
 
-def _with_features(orders: DataFrame, sellers: DataFrame, records: DataFrame) -> DataFrame:
-    """An order's own ``slowness``, if it has one, is left out of its sellers' records."""
+def _with_origins(orders: DataFrame, sellers: DataFrame, records: DataFrame) -> DataFrame:
+    """Sum up each order's sellers. Its own ``slowness``, if any, is left out of their records."""
     other_orders = or_zero("record_orders") - F.col("slowness").isNotNull().cast("int")
     pace = (or_zero("record_slowness") - or_zero("slowness")) / (other_orders + PRIOR_ORDERS)
     crosses_states = features.state_code("seller_state") != features.state_code("customer_state")
@@ -74,6 +74,10 @@ def _with_features(orders: DataFrame, sellers: DataFrame, records: DataFrame) ->
             F.min("seller_state").alias("seller_state"),
         )
     )
+    return orders.join(origins, "order_id", "left")
+
+
+def _with_features(orders: DataFrame) -> DataFrame:
     inputs = features.vector(
         [
             _log_days("estimated_days"),
@@ -87,7 +91,7 @@ def _with_features(orders: DataFrame, sellers: DataFrame, records: DataFrame) ->
         features.state_indicators("seller_state"),
         features.one_hot(F.month(utc_day("purchased_at")), range(1, 13)),
     )
-    return orders.join(origins, "order_id", "left").withColumn("features", inputs)
+    return orders.withColumn("features", inputs)
 
 
 def _fit(shipments: Shipments, estimator: Estimator, label: Column, store: ModelStore) -> None:
@@ -102,13 +106,14 @@ def _fit(shipments: Shipments, estimator: Estimator, label: Column, store: Model
         .groupBy("seller_id")
         .agg(F.count("slowness").alias("record_orders"), F.sum("slowness").alias("record_slowness"))
     )
-    examples = _with_features(training, shipments.sellers, records).withColumn("label", label)
-    store.save(model=estimator.fit(examples), seller_records=records)
+    examples = materialize(_with_origins(training, shipments.sellers, records))
+    model = estimator.fit(_with_features(examples).withColumn("label", label))
+    store.save(model=model, seller_records=records)
 
 
 def _to_score(orders: DataFrame, sellers: DataFrame, store: ModelStore) -> DataFrame:
     unknown_outcome = orders.withColumn("slowness", F.lit(None).cast("double"))
-    return _with_features(unknown_outcome, sellers, store.table("seller_records"))
+    return _with_features(_with_origins(unknown_outcome, sellers, store.table("seller_records")))
 
 
 def predict_lateness(orders: DataFrame, sellers: DataFrame, store: ModelStore) -> DataFrame:

@@ -54,8 +54,7 @@ def learn(reviews: DataFrame, store: ModelStore, cutoff: date = holdout.CUTOFF)
     if not split.training_rows:
         return split.untrained(*REVIEW_COLUMNS, prediction="bad_probability")
     labelled = split.training.withColumn("label", F.col("is_bad_review").cast("double"))
-    # Unstandardized, the penalty holds rare terms back more than common ones.
-    estimator = LogisticRegression(family="binomial", regParam=0.003, standardization=False, tol=1e-4)
+    estimator = LogisticRegression(family="binomial", regParam=0.1, tol=1e-4)
     store.save(model=estimator.fit(_with_features(labelled, TERM_SLOTS)))
     rows = predict(split.held_out, store).select(*REVIEW_COLUMNS, "bad_probability")
     return store.record(holdout.measure_ranking(rows, "is_bad_review", "bad_probability"))

@@ -17,20 +17,35 @@ from cartlake.models.store import ModelStore, Outcome
 from cartlake.scratch import materialize_measured
 
 
+def _best_clustering(points: DataFrame, clusters: int, seeds: range) -> KMeansModel:
+    """The best of several starts, since k-means can stall in a poor optimum."""
+
+    def cluster(seed: int) -> KMeansModel:
+        k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.005, predictionCol="segment")
+        return k_means.fit(points)
+
+    candidates = side_by_side(points.sparkSession, cluster, seeds)
+    return min(candidates, key=lambda model: model.summary.trainingCost)
+
+
 def segment(
-    history: DataFrame, store: ModelStore, segments: int = 5, starts: int = 4, seed: int = 0
+    history: DataFrame, store: ModelStore, segments: int = 5, starts: int = 3, seed: int = 0
 ) -> Outcome:
     """Cluster the rows of ``buyers.history`` by k-means on three standardised measures.
 
-    Orders and spend count by their logarithm. As k-means can stall in a poor optimum, the best of
-    several starts is kept. The store gets the ``scaling``, the ``model`` and a table ``segments``
-    of centres and sizes.
+    Orders and spend count by their logarithm. The store gets the ``scaling``, the ``model`` and a
+    table ``segments`` of centres and sizes. If all buyers are alike, there is nothing to fit.
     """
-    last_day = utc_day("last_purchase")
-    stored, overall = materialize_measured(history, buyers=F.count("*"), today=F.max(F.unix_date(last_day)))
-    recency = (F.lit(overall["today"]) - F.unix_date(last_day)).alias("recency_days")
+    last_day = F.unix_date(utc_day("last_purchase"))
+    stored, overall = materialize_measured(
+        history,
+        buyers=F.count("*"),
+        today=F.max(last_day),
+        kinds=F.approx_count_distinct(F.xxhash64(last_day, "orders", "spend")),
+    )
+    recency = (F.lit(overall["today"]) - last_day).alias("recency_days")
     buyers = stored.select(BUYER, recency, "orders", "spend")
-    if not overall["buyers"]:
+    if overall["kinds"] < 2:
         return Outcome(buyers.withColumn("segment", F.lit(0)), {})
 
     spend = features.within(F.col("spend"), 0, sys.float_info.max)
@@ -38,18 +53,14 @@ def segment(
     measured = buyers.withColumn("point", point)
     scaling = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(measured)
     points = scaling.transform(measured)
+    model = _best_clustering(points, min(segments, overall["kinds"]), range(seed, seed + starts))
 
-    def cluster(start: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed + start, maxIter=50, tol=0.005, predictionCol="segment").fit(points)
-
-    candidates = side_by_side(history.sparkSession, cluster, range(starts))
-    model = min(candidates, key=lambda fitted: fitted.summary.trainingCost)
     assigned = model.transform(points).select(*buyers.columns, "segment")
     centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
     sizes = assigned.groupBy("segment").agg(
         centres[F.col("segment")].alias("centre"), F.count("*").alias("buyers")
     )
     store.save(scaling=scaling, model=model, segments=sizes)
-    spread = (overall["buyers"] - 1) * scaling.std.numNonzeros()
-    unexplained = model.summary.trainingCost / spread if spread else None
-    return store.record(Outcome(assigned, {"unexplained_share": unexplained}))
+    spread = (overall["buyers"] - 1) * int(scaling.std.numNonzeros())
+    measures = {"unexplained_share": model.summary.trainingCost / spread}
+    return store.record(Outcome(assigned, measures))

@@ -22,7 +22,7 @@ SCHEMA = """
 VOCABULARY_SIZE = 2**16
 TERMS_PER_THEME = 8
 LEARNING_STEPS = 20
-REVIEWS_PER_STEP = 20_000
+MIN_REVIEWS_PER_STEP = 1000
 
 
 def _content_words() -> Column:
@@ -55,13 +55,10 @@ def discover(reviews: DataFrame, store: ModelStore, themes: int = 6, seed: int =
     counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
     vocabulary = counter.fit(documents)
     counted = vocabulary.transform(documents)
-    # The online optimizer learns from a fresh random batch of the whole corpus at every step.
+    # Every step learns from a fresh random batch; together they are at least as large as the corpus.
+    batch_share = min(1.0, max(1 / LEARNING_STEPS, MIN_REVIEWS_PER_STEP / corpus["size"]))
     lda = LDA(
-        k=themes,
-        seed=seed,
-        maxIter=LEARNING_STEPS,
-        subsamplingRate=min(1.0, REVIEWS_PER_STEP / corpus["size"]),
-        learningOffset=1.0,
+        k=themes, seed=seed, maxIter=LEARNING_STEPS, subsamplingRate=batch_share, learningOffset=1.0
     )
     model = lda.fit(counted)
     store.save(vocabulary=vocabulary, themes=model)

@@ -2,31 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
 from cartlake.scratch import materialize, materialize_measured
 
+# A task holds this many Arrow batches of edges at a time: a million edges by default.
+BATCHES_IN_MEMORY = 100
+
 
 def _simple_graph(edges: DataFrame) -> tuple[DataFrame, int]:
     """Each link between two different nodes once, and their number."""
-    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
-    links = edges.where("source != target").select(*ends).distinct()
+    ends = F.least("source", "target"), F.greatest("source", "target")
+    links = edges.where("source != target").select(*ends).toDF("source", "target").distinct()
     graph, measured = materialize_measured(links, links=F.count("*"))
     return graph, measured["links"]
 
 
 def _choose_leaders(graph: DataFrame, seed: int) -> DataFrame:
-    """For each node, the first of itself and its neighbours in a pseudo-random order."""
-    tickets = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
-        for end in ("source", "target")
-    ]
+    """For each node, the first in a pseudo-random order of those it reaches within some task."""
+
+    # Nested, so that it is sent by value and the executors need not have this package.
+    def lead_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for edges in map(pd.concat, batched(batches, BATCHES_IN_MEMORY)):
+            ends = pd.concat([edges.source, edges.target])
+            draws = np.concatenate([edges.source_draw, edges.target_draw])
+            nodes = pd.Index(ends.iloc[draws.argsort()].unique())
+            pairs = nodes.get_indexer(ends).reshape(2, -1)
+            leader = np.arange(len(nodes))
+            while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
+                np.minimum.at(leader, pairs.max(axis=0), pairs.min(axis=0))
+                while (leader != leader[leader]).any():
+                    leader = leader[leader]
+                pairs = leader[pairs]
+            yield pd.DataFrame({"node": nodes, "leader": nodes[leader]})
+
+    draws = {f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in graph.columns}
     return materialize(
-        graph.select(F.explode(F.array("source", "target")).alias("node"), F.least(*tickets).alias("best"))
+        graph.withColumns(draws)
+        .mapInPandas(lead_locally, graph.toDF("node", "leader").schema)
         .groupBy("node")
-        .agg(F.min("best")["node"].alias("leader"))
+        .agg(F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader"))
     )
 
 
@@ -35,7 +57,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020). Every node merges into a
     leader nearby, which removes a constant share of the nodes in expectation. Even a long chain is
-    gone after a logarithmic number of steps, each on a smaller graph than the last.
+    gone after a logarithmic number of steps, each on a smaller graph than the last. Looking past
+    direct neighbours, as far as a task's own edges reach, saves most of the late steps.
     """
     graph, links = _simple_graph(edges)
     merges = []

@@ -5,7 +5,7 @@ Both functions take distinct rows of ``basket`` and ``item``, which they read se
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
@@ -18,26 +18,19 @@ def _sizes(members: DataFrame, key: str, name: str) -> DataFrame:
     return members.groupBy(key).agg(F.count("*").alias(name))
 
 
-def _count_in_tiles(members: DataFrame, tile_items: int) -> DataFrame:
-    """Baskets per two items. A large basket is cut into tiles that different tasks match up."""
+def _match_in_tiles(members: DataFrame, tile_items: int) -> DataFrame:
+    """Members ``a`` and ``b`` of one basket. A large basket is cut into tiles for different tasks."""
+    member = F.struct(*[name for name in members.columns if name != "basket"])
+    sized = lookup(members, _sizes(members, "basket", "size").where("size > 1"), "basket", "inner")
     blocks = F.ceil(F.col("size") / tile_items)
-    sizes = _sizes(members, "basket", "size").where("size > 1")
-    blocked = lookup(members, sizes, "basket", "inner").withColumn(
-        "block", F.pmod(F.xxhash64("item"), blocks)
-    )
+    own_block = F.pmod(F.xxhash64("item"), blocks)
     any_block = F.explode(F.sequence(F.lit(0), blocks - 1))
     tile = ["basket", "block_a", "block_b"]
+    firsts = sized.select("basket", own_block, any_block, member).toDF(*tile, "a")
+    seconds = sized.select("basket", any_block, own_block, member).toDF(*tile, "b")
     # With a fixed count, tiles are not packed together for being small: their output is not.
     partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    firsts = blocked.select("basket", "block", any_block, "item").toDF(*tile, "item_a")
-    seconds = blocked.select("basket", any_block, "block", "item").toDF(*tile, "item_b")
-    return (
-        firsts.repartition(partitions, *tile)
-        .join(seconds, tile)
-        .where("item_a < item_b")
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("shared"))
-    )
+    return firsts.repartition(partitions, *tile).join(seconds, tile).where("a.item < b.item")
 
 
 def repeated_pairs(members: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
@@ -48,32 +41,45 @@ def repeated_pairs(members: DataFrame, tile_items: int = TILE_ITEMS) -> DataFram
     candidates are formed, and the one shared basket that this can hide is looked up afterwards. The
     largest basket of all yields no candidate, and the second largest only true results.
     """
-    sized = lookup(members, _sizes(members, "basket", "size"), "basket")
-    items = materialize(
-        sized.groupBy("item").agg(
-            F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest")
-        )
+    items = (
+        lookup(members, _sizes(members, "basket", "size"), "basket")
+        .groupBy("item")
+        .agg(F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest"))
+        .where("baskets > 1")
     )
-    prefixes = materialize(
-        lookup(members, items, "item").where("basket != largest.basket").select("basket", "item")
-    )
-    pairs = _count_in_tiles(prefixes, tile_items)
-    for side in "ab":
-        pairs = lookup(pairs, items.toDF(*[f"{c}_{side}" for c in items.columns]), f"item_{side}")
+    prefixes = materialize(lookup(members, items, "item", "inner").where("basket != largest.basket"))
 
     # Only the smaller of the two largest baskets can hold the other item as well.
-    guest = F.when(F.col("largest_a") < F.col("largest_b"), F.col("item_b"))
-    probes = pairs.withColumns(
-        {"basket": F.least("largest_a", "largest_b")["basket"], "item": F.coalesce(guest, "item_a")}
+    a, b = F.col("a"), F.col("b")
+    candidates = _match_in_tiles(prefixes, tile_items).groupBy(
+        a["item"].alias("item_a"),
+        b["item"].alias("item_b"),
+        a["baskets"].alias("baskets_a"),
+        b["baskets"].alias("baskets_b"),
+        F.least(a["largest"], b["largest"])["basket"].alias("basket"),
+        F.when(a["largest"] < b["largest"], b["item"]).otherwise(a["item"]).alias("item"),
     )
-    together = F.col("shared") + F.col("hidden").isNotNull().cast("int")
+    together = F.col("count") + F.col("hidden").isNotNull().cast("int")
     return (
-        lookup(probes, members.withColumn("hidden", F.lit(True)), ["basket", "item"])
+        lookup(candidates.count(), members.withColumn("hidden", F.lit(True)), ["basket", "item"])
         .select("item_a", "item_b", together.alias("together"), "baskets_a", "baskets_b")
         .where("together > 1")
     )
 
 
+def _walks(edges: DataFrame, end: str, middle: str, starts: Column) -> DataFrame:
+    """Two steps from a ``source`` over a ``middle`` to a ``target`` of lower degree."""
+    corner = F.struct(F.col(f"{end}_degree").alias("degree"), F.col(end).alias("id"))
+    return (
+        edges.where(starts)
+        .select(middle, corner.alias("source"))
+        .join(edges.select(middle, corner.alias("target")), middle)
+        .where("target < source")
+        .select("source.id", "target.id", middle)
+        .toDF("source", "target", "middle")
+    )
+
+
 def spanning_links(members: DataFrame) -> DataFrame:
     """Enough repeated pairs, as ``source`` and ``target``, to connect what all of them would.
 
@@ -82,27 +88,15 @@ def spanning_links(members: DataFrame) -> DataFrame:
     basket or a best-seller is never the middle of a walk between its ordinary neighbours. Where two
     baskets overlap, their common items are linked as a star rather than in pairs.
     """
-    basket = F.struct(F.col("size").alias("degree"), F.lit(False).alias("is_item"), F.col("basket").alias("id"))
-    item = F.struct(F.col("baskets").alias("degree"), F.lit(True).alias("is_item"), F.col("item").alias("id"))
-    edges = materialize(
-        members.transform(lookup, _sizes(members, "basket", "size").where("size > 1"), "basket", "inner")
-        .transform(lookup, _sizes(members, "item", "baskets").where("baskets > 1"), "item", "inner")
-        .select(F.greatest(basket, item).alias("high"), F.least(basket, item).alias("low"))
-    )
-    first_steps = edges.toDF("start", "middle")
-    second_steps = edges.toDF("end", "middle").unionByName(edges.toDF("middle", "end"))
-    ends = ["between_items", "source", "target"]
-    walks = materialize(
-        first_steps.join(second_steps, "middle")
-        .where(F.col("end") < F.col("start"))
-        .select("start.is_item", "start.id", "end.id", "middle.id")
-        .toDF(*ends, "middle")
-    )
-    cycles = (
-        walks.groupBy(*ends)
-        .agg(F.count("*").alias("walks"), F.min("middle").alias("hub"))
-        .where("walks > 1")
-    )
-    stars = lookup(walks.where("NOT between_items"), cycles.where("NOT between_items"), ends, "inner")
-    direct = cycles.where("between_items").select("source", "target")
-    return direct.union(stars.where("hub != middle").select("hub", "middle"))
+    edges = members
+    for side in ("basket", "item"):
+        degrees = _sizes(members, side, f"{side}_degree").where(f"{side}_degree > 1")
+        edges = lookup(edges, degrees, side, "inner")
+    edges = materialize(edges)
+
+    ends, item_leads = ["source", "target"], F.col("item_degree") >= F.col("basket_degree")
+    pairs = _walks(edges, "item", "basket", item_leads).groupBy(*ends).count().where("count > 1")
+    overlaps = materialize(_walks(edges, "basket", "item", ~item_leads))
+    hubs = overlaps.groupBy(*ends).agg(F.min("middle").alias("hub"), F.count("*").alias("common"))
+    stars = lookup(overlaps, hubs.where("common > 1"), ends, "inner").where("hub != middle")
+    return pairs.select(*ends).union(stars.select("hub", "middle"))

@@ -77,7 +77,7 @@ def _solve_directly(cells: DataFrame, equations: DataFrame, penalty: float) -> D
 def _solve_iteratively(cells: DataFrame, equations: DataFrame, penalty: float) -> DataFrame:
     """For many levels: preconditioned conjugate gradients, with every vector a table."""
     residual, direction, diagonal = F.col("residual"), F.col("direction"), F.col("n") + penalty
-    error = F.sum(residual * residual / diagonal)
+    error = or_zero(F.sum(residual * residual / diagonal))
     start = {"effect": F.lit(0.0), "residual": F.col("target"), "direction": F.col("target") / diagonal}
     state, measured = materialize_measured(equations.withColumns(start), error=error)
     remaining = measured["error"]

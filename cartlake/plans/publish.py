@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cartlake.contracts import SOURCES, Contract
-from cartlake.functions.logic import any_of, choose
-from cartlake.functions.payloads import parse_object, to_object
-from cartlake.operators.frames import with_columns_once, without_nan
+from cartlake.contracts import Contract
+from cartlake.functions.logic import any_of
+from cartlake.functions.payloads import to_object
+from cartlake.operators.frames import without_nan
 
 DEAD_LETTER_TOPIC = "dead_letter"
 MISSING_FIELDS_REASON = "missing_required_fields"
 
 
 def to_messages(rows: DataFrame, contract: Contract) -> DataFrame:
-    """One ``topic`` and JSON ``payload`` per row.
+    """One ``topic`` and JSON ``payload`` per row, with its origin and any ``dead_reason``.
 
     A row in which a required field is absent, null or NaN goes to the dead-letter topic, with the
     reason and its own topic added to the payload.
@@ -32,39 +31,17 @@ def to_messages(rows: DataFrame, contract: Contract) -> DataFrame:
         F.lit(contract.name).alias("_source_topic"),
     )
     return without_nan(rows).select(
+        F.lit(contract.name).alias("source_topic"),
+        F.col(columns[0]).cast("string").alias("record_id"),
         F.when(incomplete, DEAD_LETTER_TOPIC).otherwise(contract.name).alias("topic"),
+        F.when(incomplete, MISSING_FIELDS_REASON).alias("dead_reason"),
         F.when(incomplete, dead_payload).otherwise(to_object(*columns)).alias("payload"),
     )
 
 
-def dead_letter_schema(*members: str) -> T.StructType:
-    """The two members that mark a dead letter, and others of interest, all read as text."""
-    names = dict.fromkeys(("_source_topic", "_dead_reason", *members))
-    return T.StructType([T.StructField(name, T.StringType()) for name in names])
-
-
-def trace_messages(messages: DataFrame) -> DataFrame:
-    """For each published message, the table and record it came from and why it was rejected."""
-    id_columns = {contract.name: contract.columns[0] for contract in SOURCES}
-    parsed = parse_object(F.col("payload"), dead_letter_schema(*id_columns.values()))
-    record = F.col("record")
-    source_topic = F.coalesce(record["_source_topic"], "topic")
-    record_id = choose(source_topic, {table: record[name] for table, name in id_columns.items()})
-    return with_columns_once(messages, {"record": parsed}).select(
-        source_topic.alias("source_topic"),
-        record_id.alias("record_id"),
-        "topic",
-        record["_dead_reason"].alias("dead_reason"),
-        "payload",
-    )
-
-
 def routing_counts(messages: DataFrame) -> DataFrame:
-    """Sent and dead messages per source topic. Only dead letters are parsed."""
-    is_dead = F.col("topic") == DEAD_LETTER_TOPIC
-    origin = F.when(is_dead, F.get_json_object("payload", "$._source_topic")).otherwise(
-        F.col("topic")
-    )
-    return messages.groupBy(origin.alias("source_topic")).agg(
-        F.count_if(~is_dead).alias("sent"), F.count_if(is_dead).alias("dead")
+    """Sent and dead rows of ``to_messages`` per source topic. No payload is built for this."""
+    dead = F.count("dead_reason")
+    return messages.groupBy("source_topic").agg(
+        (F.count("*") - dead).alias("sent"), dead.alias("dead")
     )

@@ -21,7 +21,8 @@ from cartlake.contracts import (
 )
 from cartlake.functions.logic import names_where
 from cartlake.functions.numbers import or_zero
-from cartlake.operators.frames import stack, without_nan
+from cartlake.operators.frames import stack
+from cartlake.operators.repeats import split_repeats
 
 
 class Link(NamedTuple):
@@ -99,10 +100,8 @@ def repeated_keys(rows: DataFrame, contract: Contract) -> DataFrame:
 
     differences = {name: differs(name) for name in rows.columns if name not in contract.key}
     return (
-        without_nan(rows)
-        .groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(*contract.key)
+        split_repeats(rows, contract.key)
+        .suspects.groupBy(*contract.key)
         .agg(
             F.sum("_copies").alias("row_count"),
             F.count("*").alias("variants"),

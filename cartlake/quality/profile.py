@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartlake.concurrency import side_by_side
 from cartlake.functions.numbers import exact_mean, or_zero, percentage, without_noise
 from cartlake.operators.frames import empty_frame, rows_of, stack, without_nan
 from cartlake.operators.quantiles import distribution, quantile
+from cartlake.operators.repeats import split_repeats
 
 COLUMN_KEY = ["table_name", "column_name"]
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
+def _session(tables: Mapping[str, DataFrame]) -> SparkSession:
+    return next(iter(tables.values())).sparkSession
+
+
 def _share_of_rows(count: Column) -> Column:
     return F.bround(percentage(count, F.col("row_count")), 2)
 
@@ -46,28 +52,23 @@ def completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
 def duplicates(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every table's rows, and how many of them merely repeat another row."""
 
-    def row_counts(table: str, rows: DataFrame) -> DataFrame:
-        distinct = without_nan(rows).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-        return distinct.agg(
+    def row_counts(table: str) -> DataFrame:
+        rows = tables[table]
+        return split_repeats(rows, rows.columns).suspects.agg(
             F.lit(table).alias("table_name"),
-            or_zero(F.sum("_copies")).alias("row_count"),
-            F.count("*").alias("unique_rows"),
+            F.lit(rows.count()).cast("long").alias("row_count"),
+            or_zero(F.sum(F.col("_copies") - 1)).alias("full_duplicate_rows"),
         )
 
-    surplus = F.col("row_count") - F.col("unique_rows")
-    return stack(row_counts(table, rows) for table, rows in tables.items()).select(
-        "table_name",
-        "row_count",
-        surplus.alias("full_duplicate_rows"),
-        "unique_rows",
-        _share_of_rows(surplus).alias("full_duplicate_pct"),
+    surplus = F.col("full_duplicate_rows")
+    return stack(side_by_side(_session(tables), row_counts, tables)).withColumns(
+        {"unique_rows": F.col("row_count") - surplus, "full_duplicate_pct": _share_of_rows(surplus)}
     )
 
 
 def _numeric_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every non-null value of every numeric column, as a row."""
-    spark = next(iter(tables.values())).sparkSession
-    melted = [empty_frame(spark, "table_name string, column_name string, value double")]
+    melted = [empty_frame(_session(tables), "table_name string, column_name string, value double")]
     for table, rows in tables.items():
         numeric = [f.name for f in rows.schema if isinstance(f.dataType, T.NumericType)]
         if numeric:

@@ -19,7 +19,7 @@ def _by_name(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def _validate_and_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    findings = validation.validate_all(SourceFolder(spark, data_dir).as_found())
+    findings = validation.validate_all(spark, SourceFolder(spark, data_dir).as_found())
     return log.ValidationLog(spark, working_folder(spark, "validation-log")).append(findings)
 
 
@@ -100,13 +100,15 @@ def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repeated key of the source tables, telling replays from rows that disagree."""
     sources = SourceFolder(spark, data_dir)
-    repeated = stack(
-        keys.repeated_keys(sources.read(contract), contract)
-        .withColumnsRenamed(dict(zip(contract.key, ("key_id", "key_number"))))
-        .withColumn("table_name", F.lit(contract.name))
-        for contract in SOURCES
-    )
-    return repeated.select(
+
+    def repeated_keys(contract: Contract) -> DataFrame:
+        return (
+            keys.repeated_keys(sources.read(contract), contract)
+            .withColumnsRenamed(dict(zip(contract.key, ("key_id", "key_number"))))
+            .withColumn("table_name", F.lit(contract.name))
+        )
+
+    return stack(side_by_side(spark, repeated_keys, SOURCES)).select(
         "table_name", "key_id", "key_number", "row_count", "variants", "differing_columns"
     )
 

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartlake.concurrency import side_by_side
 from cartlake.contracts import Contract, Field
 from cartlake.functions.numbers import or_zero
 from cartlake.operators.frames import rows_of, stack, without_nan
+from cartlake.operators.repeats import split_repeats
 from cartlake.quality.rules import KEY_RULE, is_off_list, value_rules
+from cartlake.scratch import materialize
 
 ERROR, WARNING, PASSED = "ERROR", "WARNING", "PASSED"
 HIGH_NULL_PCT = 80
@@ -43,73 +47,85 @@ def invalid_values(tables: Mapping[Contract, DataFrame], examples: int = EXAMPLE
     return stack(summaries)
 
 
-def _count_copies(condition: Column) -> Column:
-    return or_zero(F.sum(F.when(condition, F.col("_copies"))))
+class _Check(NamedTuple):
+    """``affected`` aggregates the table to a row count, or to null if the check passes."""
 
+    name: str
+    severity: str
+    affected: Column
+    fault: Column | str
 
-def _checks(rows: DataFrame, contract: Contract) -> Iterator[tuple[str, str, Column, Column]]:
-    """Name, severity, the aggregate that counts affected rows (null if it passes), and the fault."""
-    total = _count_copies(F.lit(True))
 
-    def if_any(affected: Column) -> Column:
-        return F.when(affected > 0, affected)
+def _if_any(affected: Column) -> Column:
+    return F.when(affected > 0, affected)
 
+
+def _column_checks(rows: DataFrame, contract: Contract) -> Iterator[_Check]:
+    total = F.count("*")
     absent = [name for name in contract.not_null_columns if name not in rows.columns]
-    lack = F.lit(f"lack the columns {', '.join(absent)}")
-    yield "required_columns", ERROR, F.when(F.lit(bool(absent)), total), lack
+    affected = F.when(F.lit(bool(absent)), total)
+    yield _Check("required_columns", ERROR, affected, f"lack the columns {', '.join(absent)}")
 
     for rule in value_rules(contract, rows.columns):
         fault = F.lit(rule.fault)
         if rule.listed_field:
             examples = _examples(_unlisted_values(rows, rule.listed_field), EXAMPLES)
             fault = F.concat_ws(" ", fault, F.to_json(examples))
-        yield rule.name, ERROR, if_any(_count_copies(rule.broken)), fault
+        yield _Check(rule.name, ERROR, _if_any(F.count_if(rule.broken)), fault)
 
     for field in contract.fields:
         if field.nullable and field.name in rows.columns:
-            nulls = _count_copies(F.col(field.name).isNull())
-            mostly_null = F.when(nulls * 100 > total * HIGH_NULL_PCT, nulls)
-            yield f"high_null_{field.name}", WARNING, mostly_null, F.lit(f"have no {field.name}")
+            nulls = total - F.count(field.name)
+            affected = F.when(nulls * 100 > total * HIGH_NULL_PCT, nulls)
+            yield _Check(f"high_null_{field.name}", WARNING, affected, f"have no {field.name}")
+
 
-    if key := [name for name in contract.key if name in rows.columns]:
+def _repeat_checks(key: list[str]) -> Iterator[_Check]:
+    total = F.sum("_copies")
+    yield _Check("duplicate_rows", WARNING, _if_any(total - F.count("*")), "repeat another row")
+    if key:
         # As a struct, a key with a null in it is still counted.
         surplus = total - F.count_distinct(F.struct(*key))
-        yield KEY_RULE, ERROR, if_any(surplus), F.lit(f"repeat the key {', '.join(key)}")
-    yield "duplicate_rows", WARNING, if_any(total - F.count("*")), F.lit("repeat another row")
+        yield _Check(KEY_RULE, ERROR, _if_any(surplus), f"repeat the key {', '.join(key)}")
+
+
+def _evaluate(rows: DataFrame, checks: list[_Check]) -> DataFrame:
+    counts = rows.agg(
+        F.count("*").alias("total_rows"), *[check.affected.alias(check.name) for check in checks]
+    )
+    listed = rows_of(check._replace(affected=F.col(check.name))._asdict() for check in checks)
+    return counts.select("total_rows", listed)
 
 
 def validate(rows: DataFrame, contract: Contract) -> DataFrame:
     """One row per check, with its severity, the rows it affects and a sentence about them.
 
-    Warnings appear only when triggered, and checks on absent columns are skipped. All counts come
-    from one aggregation over the distinct rows, in which copies have shrunk before the shuffle.
+    Warnings appear only when triggered, and checks on absent columns are skipped. All column checks
+    share one scan without a shuffle; only rows whose key repeats are compared with each other.
     """
-    checks = list(_checks(rows, contract))
-    distinct = without_nan(rows).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    counts = distinct.agg(
-        _count_copies(F.lit(True)).alias("total_rows"),
-        *[affected.alias(name) for name, _, affected, _ in checks],
-    )
-    listed = rows_of(
-        {"check_name": name, "severity": severity, "affected": F.col(name), "fault": fault}
-        for name, severity, _, fault in checks
-    )
+    key = [name for name in contract.key if name in rows.columns]
+    suspects = split_repeats(rows, key or rows.columns).suspects
+    of_columns = _evaluate(without_nan(rows), list(_column_checks(rows, contract)))
+    of_repeats = _evaluate(suspects, list(_repeat_checks(key))).drop("total_rows")
     failed = F.col("affected").isNotNull()
-    details = F.format_string("%d of %d rows %s", "affected", "total_rows", "fault")
     return (
-        counts.select("total_rows", listed)
+        stack([of_columns, of_repeats])
         .where(failed | (F.col("severity") == ERROR))
         .select(
             F.lit(contract.name).alias("table_name"),
-            "check_name",
+            F.col("name").alias("check_name"),
             F.when(failed, F.col("severity")).otherwise(PASSED).alias("severity"),
             or_zero("affected").alias("affected_rows"),
-            F.when(failed, details).alias("details"),
-            "total_rows",
+            F.when(failed, F.format_string("%d rows %s", "affected", "fault")).alias("details"),
+            F.max("total_rows").over(Window.partitionBy()).alias("total_rows"),
         )
     )
 
 
-def validate_all(tables: Mapping[Contract, DataFrame]) -> DataFrame:
-    """The findings of ``validate`` for several tables."""
-    return stack(validate(rows, contract) for contract, rows in tables.items())
+def validate_all(spark: SparkSession, tables: Mapping[Contract, DataFrame]) -> DataFrame:
+    """The findings of ``validate`` for several tables, which are checked side by side."""
+
+    def findings(contract: Contract) -> DataFrame:
+        return materialize(validate(tables[contract], contract))
+
+    return stack(side_by_side(spark, findings, tables))

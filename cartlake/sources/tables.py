@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+from cartlake.concurrency import side_by_side
 from cartlake.contracts import SOURCES, SPARK_TYPES, Contract
 from cartlake.functions import delimited
 from cartlake.sources.files import Location
@@ -47,13 +48,17 @@ class SourceFolder:
 
     def as_found(self, contracts: Iterable[Contract] = SOURCES) -> dict[Contract, DataFrame]:
         """The tables that are present, with the columns they really have, for the quality jobs."""
-        found = {}
-        for contract in contracts:
+
+        def find(contract: Contract) -> tuple[Contract, DataFrame | None]:
             parquet, csv = self._table(contract.name), self._table(contract.name, "csv")
             if parquet.exists():
-                found[contract] = self.spark.read.parquet(parquet.path)
-            elif csv.exists():
-                found[contract] = self._load_csv(self.spark.read, csv.path, contract)
+                return contract, self.spark.read.parquet(parquet.path)
+            if csv.exists():
+                return contract, self._load_csv(self.spark.read, csv.path, contract)
+            return contract, None
+
+        searched = side_by_side(self.spark, find, contracts)
+        found = {contract: rows for contract, rows in searched if rows is not None}
         if not found:
             raise FileNotFoundError(f"No source table in {self.path}")
         return found

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.contracts import SOURCES
 from cartlake.functions.logic import choose
 from cartlake.functions.payloads import parse_object
 from cartlake.operators.frames import with_columns_once
-from cartlake.plans.publish import dead_letter_schema
 from cartlake.sources.topics import MESSAGE_SCHEMA
 from cartlake.streaming import runner
 from cartlake.streaming.live import DEFAULT_INTERVAL
@@ -22,7 +22,9 @@ def diagnose(dead_letters: DataFrame) -> DataFrame:
     """Add each letter's source, reason and missing required fields; null where they are unknown."""
     record = F.col("record")
     required = {contract.name: sorted(contract.required_columns) for contract in SOURCES}
-    schema = dead_letter_schema(*[name for names in required.values() for name in names])
+    # Read as text, a member counts as present whatever its type.
+    members = sorted({"_source_topic", "_dead_reason"}.union(*required.values()))
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in members])
     missing = {
         table: F.concat_ws(",", *[F.when(record[name].isNull(), name) for name in names])
         for table, names in required.items()

@@ -19,6 +19,7 @@ class TopicHealth(LiveTable):
     Feed it the messages of all topics.
     """
 
+    topics = ()
     schema = """
         topic string, hour_start timestamp, messages bigint, null_payloads bigint,
         malformed_payloads bigint, payload_bytes bigint"""

@@ -11,6 +11,7 @@ import io
 import json
 import math
 import random
+from collections.abc import Iterator
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -19,6 +20,8 @@ import pyarrow.parquet as pq
 
 from cartlake.contracts import SOURCES, TRANSLATIONS, Contract
 
+MESSAGES = "topic_messages"
+
 _TIMESTAMP = pa.timestamp("us", "UTC")
 _ARROW_TYPES = {"text": pa.string(), "time": pa.string(), "int": pa.int32(), "double": pa.float64()}
 SCHEMAS = {
@@ -26,7 +29,7 @@ SCHEMAS = {
         table.name: pa.schema({field.name: _ARROW_TYPES[field.kind] for field in table.fields})
         for table in (*SOURCES, TRANSLATIONS)
     },
-    "topic_messages": pa.schema(
+    MESSAGES: pa.schema(
         {
             "topic": pa.string(),
             "partition_no": pa.int32(),
@@ -62,8 +65,8 @@ PHRASES = (
     "otimo, perfeito, sem problema",
     "ruim ruim bom",
     "demorou e veio quebrado",
-    "ótimo 👍🏽 año",
-    ' prazo "ok"\r\n30\\40\x1f',
+    "o\N{COMBINING ACUTE ACCENT}timo 👍🏽 año",
+    '\N{NO-BREAK SPACE}prazo\N{EM SPACE}"ok"\r\n30\\40\x1f',
     "",
     " ",
 )
@@ -172,7 +175,7 @@ def _csv_text(draw: random.Random, table: Contract) -> str:
         record[draw.choice(table.columns)] = draw.choice(("5.0", "5.5", "R$ 1,5", "9999999999", "-07"))
         fields = [*map(record.get, header), "surplus"]
         writer.writerow(fields[: draw.choice((0, 2, -1, -1, -1, None))])
-    return draw.choice(("", "﻿", "\n")) + text.getvalue()
+    return draw.choice(("", "\ufeff", "\n")) + text.getvalue()
 
 
 def _log_line(draw: random.Random) -> str:
@@ -194,11 +197,11 @@ def build(seed: int = 1) -> dict[str, list[tuple]]:
         for table, count in ROW_COUNTS.items()
     }
     files = [(table.name, _csv_text(draw, table)) for table in SOURCES * 5]
-    files += [("shop_orders", ""), ("shop_sellers", "﻿"), ("unknown", "a,b\n1,2.5")]
+    files += [("shop_orders", ""), ("shop_sellers", "\ufeff"), ("unknown", "a,b\n1,2.5")]
     return {
         **tables,
         "category_translation": TRANSLATION_ROWS,
-        "topic_messages": _messages(draw),
+        MESSAGES: _messages(draw),
         "csv_exports": [(number, name, START, text) for number, (name, text) in enumerate(files)],
         "validation_log": [(3 * number, _log_line(draw)) for number in draw.sample(range(120), 120)],
     }
@@ -215,3 +218,16 @@ def write(folder: Path, tables: dict[str, list[tuple]]) -> None:
     """Write all input tables; those not given are empty."""
     for name in SCHEMAS:
         write_table(folder / f"{name}.parquet", name, tables.get(name, []))
+
+
+def arrivals(inbox: Path, name: str, batches: list[list[tuple]] | None = None) -> Iterator[int]:
+    """Add one file at a time to a table; by default its awkward rows, in three random parts."""
+    rows = build()[name]
+    for number, batch in enumerate(batches or [rows[start::3] for start in range(3)]):
+        write_table(inbox / f"{name}.parquet" / f"{number}.parquet", name, batch)
+        yield number
+
+
+def message(topic: str, hour: int, **members) -> tuple:
+    """A row of the message log, sent some hours after the start."""
+    return topic, 0, hour, START + timedelta(hours=hour), json.dumps(members)

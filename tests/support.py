@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -88,4 +89,6 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 def executed_plan(result: DataFrame) -> str:
     """The physical plan as it stands after running the query."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
