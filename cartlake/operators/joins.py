@@ -1,4 +1,4 @@
-"""Joining many rows to one row per key, when a key may be hot."""
+"""Joins shaped so that a hot key, on either side, is split over many tasks."""
 
 from __future__ import annotations
 
@@ -7,6 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A dimension up to this size fits one task, whatever its keys.
+SMALL_DIMENSION_BYTES = 32 * 1024 * 1024
+CROWDED_KEY_ROWS = 100_000
+MAX_CROWDED_KEYS = 1000
+_SAMPLE_SHARE = 0.001
+
 
 def lookup(
     rows: DataFrame,
@@ -29,3 +35,27 @@ def lookup(
         for key, copy in copies.items()
     ]
     return rows.join(rekeyed.drop(*copies), matches, how).drop(*copies.values())
+
+
+def _crowded_keys(dimension: DataFrame, key: str) -> list:
+    """The keys that a dimension repeats very often, going by a sample."""
+    if dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_DIMENSION_BYTES:
+        return []
+    counts = dimension.select(key).dropna().sample(_SAMPLE_SHARE, seed=0).groupBy(key).count()
+    crowded = counts.where(F.col("count") >= CROWDED_KEY_ROWS * _SAMPLE_SHARE)
+    return [row[key] for row in crowded.orderBy(F.desc("count")).take(MAX_CROWDED_KEYS)]
+
+
+def attach(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Left-join a batch or stream to a dimension that may repeat its keys.
+
+    Adaptive execution splits a hot key only on the left side of a left join, but on both sides of
+    an inner one. A key that crowds the dimension is sure to match, so its rows can take an inner
+    join instead. Which keys do so affects only the speed, never the result.
+    """
+    crowded = _crowded_keys(dimension, key)
+    if not crowded:
+        return rows.join(dimension, key, "left")
+    is_crowded = F.col(key).isin(crowded).eqNullSafe(True)
+    ordinary = rows.where(~is_crowded).join(dimension.where(~is_crowded), key, "left")
+    return ordinary.unionByName(rows.where(is_crowded).join(dimension.where(is_crowded), key))

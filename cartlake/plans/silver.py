@@ -3,7 +3,7 @@
 Nothing is deduplicated, here or in the dimensions, so a repeated dimension key multiplies rows;
 the quality jobs report such keys. Columns that a transform does not know, such as lineage, pass
 through. Dimensions grow with the business, so no join is hinted: Spark broadcasts one only if its
-size allows, and adaptive execution splits hot keys otherwise.
+size allows, and otherwise splits hot keys as ``attach`` describes.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from cartlake.functions.times import (
     seconds_between,
 )
 from cartlake.operators.frames import with_columns_once, without_nan
+from cartlake.operators.joins import attach
 
 DELIVERED_STATUS = "delivered"
 
@@ -77,12 +78,12 @@ def refine_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Deliveries with the buyer and their place."""
     rows = deliveries(orders)
     added = ["customer_unique_id", "customer_state", "customer_city"]
-    joined = rows.join(customers.select("customer_id", *added), "customer_id", "left")
+    joined = attach(rows, customers.select("customer_id", *added), "customer_id")
     return joined.select(*rows.columns, *added)
 
 
 def translate_products(products: DataFrame, translations: DataFrame) -> DataFrame:
-    """Products with the English name of their category, null where it has none."""
+    """Products or items with the English name of their category, null where it has none."""
     english = "product_category_name_english"
     names = translations.select("product_category_name", english)
     return products.join(names, "product_category_name", "left").select(*products.columns, english)
@@ -99,11 +100,11 @@ def refine_items(
     """Items with their total value, both category names and the seller's place."""
     category = ["product_category_name", "product_category_name_english"]
     place = ["seller_state", "seller_city"]
-    catalogue = translate_products(products, translations).select("product_id", *category)
     return (
         without_nan(items)
-        .join(catalogue, "product_id", "left")
-        .join(sellers.select("seller_id", *place), "seller_id", "left")
+        .transform(attach, products.select("product_id", "product_category_name"), "product_id")
+        .transform(attach, sellers.select("seller_id", *place), "seller_id")
+        .transform(translate_products, translations)
         .select(*items.columns, item_total().alias("item_total_value"), *category, *place)
     )
 

@@ -11,7 +11,7 @@ from cartlake.exports import queries as exports
 from cartlake.kpis import delivery
 from cartlake.kpis import queries as kpis
 from cartlake.lake.layout import Lake
-from cartlake.operators.joins import lookup
+from cartlake.operators import joins
 from cartlake.plans.flows import ORDER_FLOW
 from cartlake.sources.tables import SourceFolder
 from tests.support import executed_plan, settings
@@ -23,7 +23,9 @@ def whole_plan_text(spark):
         yield
 
 
-def test_a_lookup_lets_spark_split_a_hot_key(spark):
+@pytest.fixture
+def skewed(spark):
+    """Rows of which a third share one key, in a session that treats them as large."""
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "64",
@@ -32,9 +34,25 @@ def test_a_lookup_lets_spark_split_a_hot_key(spark):
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    rows = spark.range(0, 90_000, 1, 8).withColumn("key", key)
     with settings(spark, as_if_large):
-        assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("key").count(), "key"))
+        yield spark.range(0, 600_000, 1, 8).withColumn("key", key)
+
+
+def test_a_lookup_lets_spark_split_a_hot_key(skewed):
+    joined = joins.lookup(skewed, skewed.groupBy("key").count(), "key")
+    assert "skew=true" in executed_plan(joined.agg(F.max("id"), F.max("count")))
+
+
+def test_a_key_that_crowds_a_dimension_is_split_too(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "SMALL_DIMENSION_BYTES", 0)
+    rows = spark.createDataFrame([(0,), (0,), (1,), (-1,), (None,)], "key bigint")
+    split, plain = (
+        joined.agg(F.count("*"), F.count("key"), F.sum("id"))
+        for joined in (joins.attach(rows, skewed, "key"), rows.join(skewed, "key", "left"))
+    )
+    assert split.collect() == plain.collect()
+    assert "skew=true" in executed_plan(split)
+    assert "skew=true" not in executed_plan(plain)
 
 
 def test_the_date_range_and_the_state_reach_the_gold_scan(spark, awkward_dir, tmp_path):
