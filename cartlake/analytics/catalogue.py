@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.numbers import exact_sum, percentage
+from cartlake.functions.numbers import exact_sum, percentage, without_noise
 from cartlake.functions.times import utc_month
 from cartlake.kpis.categories import CATEGORY
 from cartlake.operators.components import connected_components
@@ -27,11 +27,12 @@ def monthly_revenue(gold_items: DataFrame, orders: DataFrame) -> DataFrame:
     over_time = Window.partitionBy("category").orderBy(month)
     follows_directly = F.lag(month).over(over_time) == F.add_months(month, -1)
     previous_revenue = F.when(follows_directly, F.lag(revenue).over(over_time))
+    month_total = without_noise(F.sum(revenue).over(Window.partitionBy(month)))
     return (
         dated_sales(gold_items, orders)
         .groupBy("category", utc_month("purchased_at").alias("purchase_month"))
         .agg(F.count("*").alias("item_rows"), exact_sum(F.col("item_total_value")).alias("revenue"))
-        .withColumn("share_pct", percentage(revenue, F.sum(revenue).over(Window.partitionBy(month))))
+        .withColumn("share_pct", percentage(revenue, month_total))
         .withColumn("ratio_to_previous", F.try_divide(revenue, previous_revenue))
     )
 

@@ -125,7 +125,7 @@ def _profile(spark: SparkSession, args: Namespace) -> None:
     """Save a quality report on each source table, and show the scores."""
     tables = SourceFolder(spark, args.sources).as_found()
     store = report.ReportStore(spark, args.output)
-    store.save(report.build_reports({table.name: rows for table, rows in tables.items()}))
+    store.save(report.build_reports(spark, {table.name: rows for table, rows in tables.items()}))
     _show(args, scores=report.scores(store.read()))
 
 

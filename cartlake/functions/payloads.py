@@ -47,4 +47,4 @@ def text_member(text: Column, name: str, parsed: Column) -> Column:
     )
     as_variant = T.StructType([T.StructField(name, T.VariantType())])
     true_type = F.schema_of_variant(F.from_json(text, as_variant)[name])
-    return F.when(~doubtful | (true_type == "STRING"), parsed)
+    return F.when(doubtful, F.when(true_type == "STRING", parsed)).otherwise(parsed)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,9 +18,11 @@ from cartlake.contracts import (
     TRANSLATIONS,
     Contract,
 )
+from cartlake.functions.numbers import exact_sum
 from cartlake.lake import checks
 from cartlake.lake.layout import Lake
 from cartlake.operators.frames import rows_of, stack
+from cartlake.operators.joins import keep_partitioned
 from cartlake.plans import bronze
 from cartlake.plans.flows import FLOWS, Flow, RawTables
 from cartlake.plans.publish import DEAD_LETTER_TOPIC, routing_counts, to_messages
@@ -53,9 +55,11 @@ def publish(sources: RawTables, topics: Transport, send_id: str = "initial") ->
     Repeating a ``send_id`` sends nothing again; give each new delivery of data its own.
     """
     messages = source_messages(sources)
-    topics.send(messages, send_id)
-    for topic, sent, dead in sorted(routing_counts(messages).collect()):
-        log.info("%s: %d sent, %d dead", topic, sent, dead)
+    if topics.send(messages, send_id):
+        for topic, sent, dead in sorted(routing_counts(messages).collect()):
+            log.info("%s: %d sent, %d dead", topic, sent, dead)
+    else:
+        log.warning("Nothing was sent, because the send %r is already complete.", send_id)
     return messages
 
 
@@ -79,12 +83,16 @@ def start_silver(
     """Refine the lake's bronze tables, or the ``landed`` ones, into silver.
 
     Dimensions are taken as they stand now. Category translations have no topic, so they come from
-    ``sources``.
+    ``sources``. A catch-up is one large batch, whose hot keys Spark splits in the shuffle. A running
+    stream has many small ones, so its dimensions are partitioned once instead of in every batch.
     """
     upstream = lake.bronze if landed is None else landed
 
     def read_lookup(contract: Contract) -> DataFrame:
-        return (sources if contract is TRANSLATIONS else upstream).read(contract)
+        if contract is TRANSLATIONS:
+            return sources.read(contract)
+        dimension = upstream.read(contract)
+        return keep_partitioned(dimension, contract.key) if every else dimension
 
     refined = {flow: flow.refine(upstream.stream(flow.source), read_lookup) for flow in flows}
     return [lake.silver[flow.source].append(rows, every) for flow, rows in refined.items()]
@@ -126,25 +134,27 @@ def run(sources: RawTables, topics: Transport, lake: Lake, send_id: str = "initi
 
 def account(lake: Lake, topics: MessageSource | None = None) -> DataFrame:
     """Rows and control totals of every written table; with ``topics``, of the dead letters too."""
-    no_total = F.lit(None).cast("double")
-    entries = []
-    for layer_name, layer in lake.layers.items():
-        for contract, table in layer.items():
-            has_total = layer is not lake.bronze
-            total = F.coalesce(F.sum(CONTROL_COLUMNS[contract]), F.lit(0.0)) if has_total else no_total
-            entries.append(
-                table.read().agg(
-                    F.lit(layer_name).alias("layer"),
-                    F.lit(contract.name).alias("source_table"),
-                    F.count("*").alias("row_count"),
-                    total.alias("control_total"),
-                )
-            )
+    entries = [
+        table.read().agg(
+            F.lit(layer).alias("layer"),
+            F.lit(contract.name).alias("source_table"),
+            F.count("*").alias("row_count"),
+            _control_total(layer, contract).alias("control_total"),
+        )
+        for layer, tables in lake.layers.items()
+        for contract, table in tables.items()
+    ]
     if topics is not None:
         entries.append(_dead_letter_entries(topics))
     return stack(entries)
 
 
+def _control_total(layer: str, contract: Contract) -> Column:
+    if layer == "bronze":
+        return F.lit(None).cast("double")
+    return exact_sum(F.col(CONTROL_COLUMNS[contract]).cast("double"))
+
+
 def _dead_letter_entries(topics: MessageSource) -> DataFrame:
     origin = F.get_json_object("payload", "$._source_topic").alias("origin")
     counts = [F.count_if(F.col("origin") == table.name).alias(table.name) for table in SOURCES]

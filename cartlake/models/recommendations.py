@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.analytics.buyers import BUYER
-from cartlake.functions.numbers import or_zero
+from cartlake.functions.numbers import exact_sum
 from cartlake.models import holdout
 from cartlake.models.store import Outcome
 from cartlake.operators.cooccurrence import repeated_pairs
@@ -88,12 +88,12 @@ def recommend(purchases: DataFrame, count: int = 10, neighbours: int = 10) -> Da
         stack([similar, _best_sellers(owned, count), owned.withColumn("is_owned", F.lit(True))])
         .groupBy(BUYER, "product_id")
         .agg(
-            F.sum("affinity").alias("affinity"),
+            exact_sum(F.col("affinity")).alias("affinity"),
             F.max("buyers").alias("buyers"),
             F.max("is_owned").alias("is_owned"),
         )
         .where(F.col("is_owned").isNull())
-        .withColumn("score", or_zero("affinity") + F.col("buyers") / all_buyers)
+        .withColumn("score", F.col("affinity") + F.col("buyers") / all_buyers)
         .select(BUYER, F.row_number().over(by_score).alias("recommendation_rank"), "product_id")
         .where(F.col("recommendation_rank") <= count)
     )

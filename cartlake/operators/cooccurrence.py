@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, shuffle_partitions
 from cartlake.scratch import materialize
 
 TILE_ITEMS = 512
@@ -29,7 +29,7 @@ def _match_in_tiles(members: DataFrame, tile_items: int) -> DataFrame:
     firsts = sized.select("basket", own_block, any_block, member).toDF(*tile, "a")
     seconds = sized.select("basket", any_block, own_block, member).toDF(*tile, "b")
     # With a fixed count, tiles are not packed together for being small: their output is not.
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(members.sparkSession)
     return firsts.repartition(partitions, *tile).join(seconds, tile).where("a.item < b.item")
 
 

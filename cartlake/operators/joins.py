@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A dimension up to this size fits one task, whatever its keys.
@@ -14,6 +14,11 @@ MAX_CROWDED_KEYS = 1000
 _SAMPLE_SHARE = 0.001
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's joins use."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def lookup(
     rows: DataFrame,
     summary: DataFrame,
@@ -37,9 +42,13 @@ def lookup(
     return rows.join(rekeyed.drop(*copies), matches, how).drop(*copies.values())
 
 
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _crowded_keys(dimension: DataFrame, key: str) -> list:
     """The keys that a dimension repeats very often, going by a sample."""
-    if dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_DIMENSION_BYTES:
+    if _estimated_bytes(dimension) <= SMALL_DIMENSION_BYTES:
         return []
     counts = dimension.select(key).dropna().sample(_SAMPLE_SHARE, seed=0).groupBy(key).count()
     crowded = counts.where(F.col("count") >= CROWDED_KEY_ROWS * _SAMPLE_SHARE)
@@ -59,3 +68,15 @@ def attach(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     is_crowded = F.col(key).isin(crowded).eqNullSafe(True)
     ordinary = rows.where(~is_crowded).join(dimension.where(~is_crowded), key, "left")
     return ordinary.unionByName(rows.where(is_crowded).join(dimension.where(is_crowded), key))
+
+
+def keep_partitioned(dimension: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Cache a dimension partitioned and sorted by its key, so that joins shuffle only the other side.
+
+    The lineage is kept, so the blocks of a lost executor are computed again.
+    """
+    arranged = dimension.repartition(shuffle_partitions(dimension.sparkSession), *key)
+    # An earlier start in this session may have cached the same plan over older files.
+    cached = arranged.sortWithinPartitions(*key).unpersist().persist()
+    cached.count()
+    return cached

@@ -63,9 +63,12 @@ class ValidationLog:
         return self.lines().where(F.col("line_no") > start)
 
 
-def entries(lines: DataFrame) -> DataFrame:
-    """The lines that are JSON objects with a table name, decoded; all others are skipped."""
-    entry = parse_object(F.col("line_text"), T.StructType.fromDDL(ENTRY_SCHEMA))
+def entries(lines: DataFrame, *members: str) -> DataFrame:
+    """The lines that are JSON objects with a table name, with the given members or all decoded."""
+    schema = T.StructType.fromDDL(ENTRY_SCHEMA)
+    if members:
+        schema = T.StructType([schema[name] for name in ("table_name", *members)])
+    entry = parse_object(F.col("line_text"), schema)
     decoded = with_columns_once(lines, {"entry": entry}).select("line_no", "entry.*")
     return decoded.where(F.col("table_name").isNotNull())
 
@@ -121,8 +124,9 @@ def recent_violations(lines: DataFrame, last_lines: int = 20) -> DataFrame:
 def violation_history(lines: DataFrame) -> DataFrame:
     """How often each check of each table failed, for how many runs in a row, and if it still does."""
     check = ["table_name", "check_name"]
+    logged = entries(lines, "violations")
     runs = materialize(
-        entries(lines).select("table_name", "line_no", "violations.check", "violations.affected_rows")
+        logged.select("table_name", "line_no", "violations.check", "violations.affected_rows")
     )
     failures = (
         with_preceding(runs, ["table_name"], ["line_no"], sums={"run": F.lit(1)})

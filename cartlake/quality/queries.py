@@ -71,7 +71,7 @@ def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a report on every source table, and give each one's score and weakest columns."""
     store = report.ReportStore(spark, working_folder(spark, "quality-reports"))
-    store.save(report.build_reports(_by_name(spark, data_dir)))
+    store.save(report.build_reports(spark, _by_name(spark, data_dir)))
     return report.scores(store.read())
 
 

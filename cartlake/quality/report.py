@@ -7,9 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.concurrency import side_by_side
 from cartlake.functions import bands
 from cartlake.functions.times import now_as_text
 from cartlake.quality import profile
+from cartlake.scratch import materialize
 from cartlake.sources.snapshots import SnapshotTable
 
 
@@ -19,20 +21,31 @@ def _by_column(profiled: DataFrame) -> Column:
     return F.map_from_entries(F.sort_array(F.collect_list(F.struct("column_name", measures))))
 
 
-def build_reports(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One nested row per table. The score is the mean completeness minus the duplicates' share."""
-    completeness, numeric = profile.completeness(tables), profile.numeric_statistics(tables)
-    columns = completeness.groupBy("table_name").agg(
+def _columns_section(tables: Mapping[str, DataFrame]) -> DataFrame:
+    completeness = profile.completeness(tables)
+    return completeness.groupBy("table_name").agg(
         F.count("*").cast("int").alias("column_count"),
         F.sum(F.rint(F.col("completeness_pct") * 100)).alias("hundredths"),
         _by_column(completeness).alias("completeness"),
     )
-    statistics = numeric.groupBy("table_name").agg(_by_column(numeric).alias("numeric_stats"))
+
+
+def _numbers_section(tables: Mapping[str, DataFrame]) -> DataFrame:
+    numeric = profile.numeric_statistics(tables)
+    return numeric.groupBy("table_name").agg(_by_column(numeric).alias("numeric_stats"))
+
+
+def build_reports(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One nested row per table. The score is the mean completeness minus the duplicates' share."""
+    duplicates, columns, statistics = side_by_side(
+        spark,
+        lambda section: materialize(section(tables)),
+        (profile.duplicates, _columns_section, _numbers_section),
+    )
     penalty = F.rint(F.col("full_duplicate_pct") * 100) * F.col("column_count")
     score = (F.col("hundredths") - penalty) / (F.col("column_count") * 100)
     return (
-        profile.duplicates(tables)
-        .join(columns, "table_name")
+        duplicates.join(columns, "table_name")
         .join(statistics, "table_name", "left")
         .select(
             "table_name",

@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Fifteen streams repeat their plans in every batch, which overflows the default of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds artifacts to its session, and without isolation streams share generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

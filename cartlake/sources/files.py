@@ -33,17 +33,15 @@ class Location:
     def file_system(self):
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    @property
-    def as_pattern(self) -> str:
-        """A glob that matches just this path. A file stream accepts that, but no plain file."""
-        return re.sub(r"(\w)/?\Z", r"[\1]", self.path)
+    def as_source(self) -> str:
+        """The path to give a reader. A stream accepts no plain file, but a glob that matches it."""
+        if self.file_system.isFile(self.hadoop_path):
+            return re.sub(r"(\w)\Z", r"[\1]", self.path)
+        return self.path
 
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
-    def is_file(self) -> bool:
-        return self.file_system.isFile(self.hadoop_path)
-
     def count_matches(self) -> int:
         """How many paths match this one, read as a glob."""
         return len(self.file_system.globStatus(self.hadoop_path) or ())

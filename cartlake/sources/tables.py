@@ -12,27 +12,26 @@ from pyspark.sql.streaming import DataStreamReader
 
 from cartlake.concurrency import side_by_side
 from cartlake.contracts import SOURCES, SPARK_TYPES, Contract
-from cartlake.functions import delimited
+from cartlake.sources.csv_files import read_csv
 from cartlake.sources.files import Location
 from cartlake.sources.topics import MessageTable
 
 CSV_EXPORTS_SCHEMA = "file_id bigint, source_table string, received_at timestamp, csv_text string"
 LOG_LINES_SCHEMA = "line_no bigint, line_text string"
 
-# Without enforceSchema, a file whose header differs from the others fails instead of being misread.
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"}
-
 
 @dataclass(frozen=True)
 class SourceFolder:
     """Reads tables with their declared schemas. A table may be one file or a folder of files.
 
-    ``stream_options`` go to Spark's file stream source, for example ``maxBytesPerTrigger``.
+    ``stream_options`` go to Spark's file stream source, for example ``maxBytesPerTrigger``. Turn
+    ``multi_line_csv`` off if no field holds a line break: many tasks can then share a large file.
     """
 
     spark: SparkSession
     path: str
     stream_options: Mapping[str, str] = field(default_factory=dict)
+    multi_line_csv: bool = True
 
     def read(self, contract: Contract) -> DataFrame:
         """The table in its declared schema; declared columns that it lacks are null."""
@@ -54,7 +53,7 @@ class SourceFolder:
             if parquet.exists():
                 return contract, self.spark.read.parquet(parquet.path)
             if csv.exists():
-                return contract, self._load_csv(self.spark.read, csv.path, contract)
+                return contract, read_csv(self.spark.read, csv, contract, self.multi_line_csv)
             return contract, None
 
         searched = side_by_side(self.spark, find, contracts)
@@ -80,24 +79,13 @@ class SourceFolder:
 
     def _load(self, reader: DataFrameReader | DataStreamReader, contract: Contract) -> DataFrame:
         parquet, csv = self._table(contract.name), self._table(contract.name, "csv")
-        table = csv if not parquet.exists() and csv.exists() else parquet
-        path = table.as_pattern if table.is_file() else table.path
-        if table is parquet:
-            return reader.schema(contract.schema).parquet(path)
-        rows = self._load_csv(reader, path, contract)
+        if parquet.exists() or not csv.exists():
+            return reader.schema(contract.schema).parquet(parquet.as_source())
+        rows = read_csv(reader, csv, contract, self.multi_line_csv)
         absent = [f for f in contract.fields if f.name not in rows.columns]
         nulls = {f.name: F.lit(None).cast(SPARK_TYPES[f.kind]) for f in absent}
         return rows.withColumns(nulls).select(*contract.columns)
 
-    def _load_csv(
-        self, reader: DataFrameReader | DataStreamReader, path: str, contract: Contract
-    ) -> DataFrame:
-        # Fields are read as text and typed by name: inference would drop the zeros of zip codes.
-        header = self.spark.read.options(**CSV_OPTIONS).csv(path).schema
-        present = [f for f in contract.fields if f.name in header.names]
-        rows = reader.options(**CSV_OPTIONS).schema(header).csv(path)
-        return rows.withColumns({f.name: delimited.typed(F.col(f.name), f.kind) for f in present})
-
 
 def read_tables(spark: SparkSession, path: str, *contracts: Contract) -> list[DataFrame]:
     """Several tables of a source folder, in the order asked for."""

@@ -36,8 +36,8 @@ class MessageSource(Protocol):
 class Transport(MessageSource, Protocol):
     """A message source that can also be sent to."""
 
-    def send(self, messages: DataFrame, send_id: str) -> None:
-        """Send rows of ``topic`` and ``payload``. A completed ``send_id`` is not sent again."""
+    def send(self, messages: DataFrame, send_id: str) -> bool:
+        """Send rows of ``topic`` and ``payload``; False if ``send_id`` was completed before."""
 
 
 @dataclass(frozen=True)
@@ -52,9 +52,8 @@ class MessageTable:
         return self._only(self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path), topics)
 
     def subscribe(self, *topics: str) -> DataFrame:
-        table = Location(self.spark, self.path)
         reader = self.spark.readStream.options(**self.stream_options).schema(MESSAGE_SCHEMA)
-        return self._only(reader.parquet(table.as_pattern if table.is_file() else self.path), topics)
+        return self._only(reader.parquet(Location(self.spark, self.path).as_source()), topics)
 
     @staticmethod
     def _only(messages: DataFrame, topics: tuple[str, ...]) -> DataFrame:
@@ -73,12 +72,12 @@ class FileTopics:
     path: str
     stream_options: Mapping[str, str] = field(default_factory=dict)
 
-    def send(self, messages: DataFrame, send_id: str) -> None:
+    def send(self, messages: DataFrame, send_id: str) -> bool:
         """Append messages. Those copied from another log keep their partition, offset and time."""
         root = Location(self.spark, self.path)
         target = root / "sends" / f"send-{send_id}"
         if target.exists():
-            return
+            return False
         if "msg_offset" not in messages.columns:
             first_offset = (root / "sends" / "*").count_matches() << _ROW_BITS
             row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
@@ -93,6 +92,7 @@ class FileTopics:
         routed = messages.select("topic", *MESSAGE_ORDER, "payload", F.col("topic").alias("route"))
         routed.write.partitionBy("route").parquet(draft.path)
         draft.rename_to(target)
+        return True
 
     def read(self, *topics: str) -> DataFrame:
         folders = self._folders(topics)
@@ -123,12 +123,13 @@ class KafkaTopics:
     receipts: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def send(self, messages: DataFrame, send_id: str) -> None:
+    def send(self, messages: DataFrame, send_id: str) -> bool:
         receipt = Location(self.spark, self.receipts) / f"send-{send_id}"
         if receipt.exists():
-            return
+            return False
         to_kafka_records(messages).write.format("kafka").options(**self.producer_options()).save()
         receipt.create_text(self.servers)
+        return True
 
     def read(self, *topics: str) -> DataFrame:
         reader = self.spark.read.format("kafka").options(**self.consumer_options(*topics))

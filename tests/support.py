@@ -51,13 +51,13 @@ def _same(actual, expected) -> bool:
     return actual == expected
 
 
-def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], where: str = "") -> None:
     """The same rows, each as often, in any order; doubles may differ by accumulated error."""
     actual, expected = _sorted(actual), _sorted(expected)
     for found, wanted in zip(actual, expected):
         same = len(found) == len(wanted) and all(map(_same, found, wanted))
-        assert same, f"found {tuple(found)}, expected {tuple(wanted)}"
-    assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
+        assert same, f"found {tuple(found)}, expected {tuple(wanted)} {where}"
+    assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)} {where}"
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
@@ -67,7 +67,7 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         found = [(name, DUCKDB_TYPES[type_name]) for name, type_name in result.dtypes]
         wanted = list(zip(expected.columns, map(str, expected.types)))
         assert found == wanted, f"found {found}, expected {wanted}"
-        assert_same_rows(result.collect(), expected.fetchall())
+        assert_same_rows(result.collect(), expected.fetchall(), f"in {data_dir}")
 
 
 @contextmanager

@@ -55,6 +55,13 @@ def test_a_key_that_crowds_a_dimension_is_split_too(spark, skewed, monkeypatch):
     assert "skew=true" not in executed_plan(plain)
 
 
+def test_a_partitioned_dimension_is_not_shuffled_again(spark, skewed):
+    dimension = joins.keep_partitioned(skewed, ["key"])
+    plan = executed_plan(joins.attach(spark.range(1, 3).toDF("key"), dimension, "key"))
+    dimension.unpersist()
+    assert plan.partition("InMemoryRelation")[0].count("Exchange") == 1
+
+
 def test_the_date_range_and_the_state_reach_the_gold_scan(spark, awkward_dir, tmp_path):
     table = Lake(spark, str(tmp_path)).gold[ORDERS]
     table.create(ORDER_FLOW.gold(SourceFolder(spark, awkward_dir)))

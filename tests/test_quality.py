@@ -78,8 +78,8 @@ def test_the_log_keeps_earlier_lines_and_skips_unreadable_ones(spark, things, tm
 
 def test_a_rerun_replaces_only_its_own_tables_reports(spark, things, tmp_path):
     store = report.ReportStore(spark, str(tmp_path))
-    store.save(report.build_reports({"first": things.drop("note"), "second": things}))
-    store.save(report.build_reports({"second": things.select("note").where("note = ''")}))
+    store.save(report.build_reports(spark, {"first": things.drop("note"), "second": things}))
+    store.save(report.build_reports(spark, {"second": things.select("note").where("note = ''")}))
 
     scores = report.scores(store.read()).select("table_name", "overall_score", "worst_columns")
     assert_same_rows(scores.collect(), [("first", 70.0, ["v", "id"]), ("second", 100.0, ["note"])])

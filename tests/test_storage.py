@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,13 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake import scratch
-from cartlake.contracts import PAYMENTS, SELLERS
+from cartlake.contracts import PAYMENTS, SELLERS, SOURCES
 from cartlake.sources import topics
 from cartlake.sources.keyed import MERGE_FAN_IN, KeyedTable
 from cartlake.sources.snapshots import SnapshotTable
 from cartlake.sources.tables import SourceFolder
 from cartlake.streaming import runner
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, fetch, settings
 
 
 def test_csv_is_read_by_header_name_with_the_declared_types(spark, tmp_path):
@@ -37,6 +38,24 @@ def test_csv_is_read_by_header_name_with_the_declared_types(spark, tmp_path):
     assert spark.read.parquet(copy).collect() == payments
 
 
+@pytest.mark.parametrize("table", SOURCES, ids=lambda table: table.name)
+def test_the_sample_tables_survive_a_trip_through_csv(spark, sample_dir, tmp_path, table):
+    # CSV cannot tell empty text from null, and NaN counts as null anyway.
+    rows = fetch(sample_dir, f"FROM {table.name}")
+    expected = [[None if value == "" or value != value else value for value in row] for row in rows]
+    with open(tmp_path / f"{table.name}.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([table.columns, *rows])
+    assert_same_rows(SourceFolder(spark, str(tmp_path)).read(table).collect(), expected)
+
+
+def test_a_csv_file_without_line_breaks_in_fields_is_shared_by_tasks(spark, tmp_path):
+    (tmp_path / "shop_sellers.csv").write_bytes(b"seller_id,seller_state\r\n" + b"s1,SP\r\n" * 1000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        sellers = SourceFolder(spark, str(tmp_path), multi_line_csv=False).read(SELLERS)
+        assert sellers.rdd.getNumPartitions() > 1
+        assert sellers.collect() == [("s1", None, None, "SP")] * 1000
+
+
 def test_a_send_is_all_or_nothing_and_happens_once(spark, tmp_path):
     log = topics.FileTopics(spark, str(tmp_path))
     messages = spark.createDataFrame([("a", "1"), ("a", "1"), ("b", "ç")], ["topic", "payload"])
