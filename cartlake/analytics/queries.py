@@ -1,4 +1,7 @@
-"""Each analysis run over a folder of source tables; what it stores goes to a new folder."""
+"""Each analysis run over a folder of source tables.
+
+With an ``output`` folder, what an analysis stores is kept there.
+"""
 
 from __future__ import annotations
 
@@ -21,15 +24,15 @@ from cartlake.sources.snapshots import SnapshotTable
 from cartlake.sources.tables import SourceFolder, read_tables
 
 
-def _stored(rows: DataFrame, name: str) -> DataFrame:
+def _stored(rows: DataFrame, output: str | None) -> DataFrame:
     spark = rows.sparkSession
-    return SnapshotTable(spark, working_folder(spark, name)).replace(rows)
+    return SnapshotTable(spark, output or working_folder(spark)).replace(rows)
 
 
-def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one row per order with its delivery, items, payments and reviews."""
     tables = read_tables(spark, data_dir, ORDERS, CUSTOMERS, ITEMS, PAYMENTS, REVIEWS)
-    return _stored(orders.order_facts(*tables), "order-facts")
+    return _stored(orders.order_facts(*tables), output)
 
 
 def late_delivery_review_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +45,9 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.open_backlog(*read_tables(spark, data_dir, ORDERS))
 
 
-def delivery_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store delivery KPIs by state and month, so that a dashboard need not load every order."""
-    return _stored(delivery.rollup(ORDER_FLOW.gold(SourceFolder(spark, data_dir))), "rollup")
+    return _stored(delivery.rollup(ORDER_FLOW.gold(SourceFolder(spark, data_dir))), output)
 
 
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,10 +95,10 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyers.cohort_retention(*read_tables(spark, data_dir, ORDERS, CUSTOMERS))
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store buyer sketches per state and month, and estimate distinct buyers from them."""
     sketches = buyers.buyer_sketches(ORDER_FLOW.silver(SourceFolder(spark, data_dir)))
-    return buyers.distinct_buyers(_stored(sketches, "buyer-sketches"))
+    return buyers.distinct_buyers(_stored(sketches, output))
 
 
 def category_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +148,8 @@ def frequent_bad_review_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_text.frequent_bad_terms(*read_tables(spark, data_dir, REVIEWS))
 
 
-def consistent_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def consistent_order_sample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a sample of 1,000 orders with all their related rows, and count those per order."""
     sources = SourceFolder(spark, data_dir)
-    sample = sampling.write_sample(spark, sources, working_folder(spark, "sample"))
+    sample = sampling.write_sample(spark, sources, output or working_folder(spark))
     return sampling.rows_per_order(sample)

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.concurrency import side_by_side
+from cartlake.contracts import ORDERS, REVIEWS, SOURCES
 from cartlake.kpis import dashboard
 from cartlake.kpis.periods import DEFAULT_PERIOD, Period
 from cartlake.lake import checks, compaction, load
@@ -21,10 +24,12 @@ from cartlake.quality.quarantine import Quarantine
 from cartlake.session import build_session
 from cartlake.sources.tables import SourceFolder
 from cartlake.sources.topics import FileTopics, KafkaTopics, Transport
+from cartlake.streaming.dead_letters import DeadLetters
 from cartlake.streaming.live import DEFAULT_INTERVAL
-from cartlake.streaming.monitors import TopicHealth
+from cartlake.streaming.monitors import DailyDeliveryKpis, ReviewWindows, TopicHealth
 from cartlake.streaming.orders import CurrentOrders, OrderCustomers, UnpaidOrders
 from cartlake.streaming.products import ProductHistory
+from cartlake.streaming.replays import FreshMessages
 from cartlake.streaming.reviews import LateReviews
 from cartlake.streaming.runner import UNTIL_CAUGHT_UP, wait_for
 
@@ -36,6 +41,10 @@ LIVE_TABLES = {
     "product_history": ProductHistory,
     "late_reviews": LateReviews,
     "topic_health": TopicHealth,
+    "fresh_messages": FreshMessages,
+    "dead_letters": DeadLetters,
+    "review_windows": ReviewWindows,
+    "daily_delivery_kpis": DailyDeliveryKpis,
 }
 FOLDERS = {
     "sources": "folder of input tables, in Parquet or CSV",
@@ -44,7 +53,7 @@ FOLDERS = {
 }
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every package's ``queries`` module, by name."""
     modules = [import_module(f"cartlake.{package}.queries") for package in QUERY_PACKAGES]
     return {
@@ -89,10 +98,15 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
 
 
 def _live(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table current from the lake's topics."""
+    """Keep a table current from the lake's topics or tables."""
     table = LIVE_TABLES[args.table](spark, f"{args.lake}/live/{args.table}")
-    every = UNTIL_CAUGHT_UP if args.once else DEFAULT_INTERVAL
-    wait_for(table.start(_topics(spark, args).subscribe(*table.topics), every))
+    if isinstance(table, ReviewWindows):
+        stream = _lake(spark, args).bronze.stream(REVIEWS)
+    elif isinstance(table, DailyDeliveryKpis):
+        stream = _lake(spark, args).gold.stream(ORDERS)
+    else:
+        stream = _topics(spark, args).subscribe(*table.topics)
+    wait_for(table.start(stream, UNTIL_CAUGHT_UP if args.once else DEFAULT_INTERVAL))
     _show(args, **{args.table: table.read()})
 
 
@@ -138,7 +152,10 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one named query on the sources."""
-    result = all_queries()[args.name](spark, args.sources)
+    query = all_queries()[args.name]
+    if args.output and "output" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} stores nothing; use --save to keep its result.")
+    result = query(spark, args.sources, args.output) if args.output else query(spark, args.sources)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -162,6 +179,7 @@ def build_parser() -> ArgumentParser:
         return options
 
     commands.add_parser("list", help="List the named queries.")
+    commands.add_parser("contracts", help="Print the source tables' contracts as JSON.")
     for sending in (command(_load, "sources", "lake"), command(_publish, "sources", "lake")):
         sending.add_argument("--send-id", default="initial", help="name of this delivery of data")
     command(_follow, "sources", "lake")
@@ -179,6 +197,7 @@ def build_parser() -> ArgumentParser:
         command(job, "sources", "output")
     query = command(_query, "sources")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
+    query.add_argument("--output", help=FOLDERS["output"])
     query.add_argument("--save", help="new folder for the result, in Parquet")
     return parser
 
@@ -188,7 +207,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
-        return
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("cartlake").setLevel(logging.INFO)
-    args.job(build_session(args.master), args)
+    elif args.command == "contracts":
+        print(json.dumps([asdict(contract) for contract in SOURCES], indent=2))
+    else:
+        logging.basicConfig(format="%(levelname)s %(message)s")
+        logging.getLogger("cartlake").setLevel(logging.INFO)
+        args.job(build_session(args.master), args)

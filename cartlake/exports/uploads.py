@@ -1,7 +1,7 @@
 """Loading and inspecting CSV exports whose headers and quoting vary from file to file.
 
-Spark's CSV reader applies one header to all files. Here each file is split with built-in
-expressions in the task that reads it, so nothing is shuffled and no Python runs per row.
+Spark's CSV reader applies one header to all files, so each file is split with built-in expressions
+instead. Only finding a file's records needs its whole text; they are then parsed in chunks.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from cartlake.functions.times import parse_time
 from cartlake.operators.frames import with_columns_once
 from cartlake.quality.validation import ERROR, PASSED
 
+RECORDS_PER_CHUNK = 10_000
+
 
 def _split_files(exports: DataFrame) -> DataFrame:
     """Each file's ``header`` fields and the text of its further ``records``."""
@@ -30,6 +32,18 @@ def _split_files(exports: DataFrame) -> DataFrame:
     )
 
 
+def _in_chunks(files: DataFrame) -> DataFrame:
+    """Spread each file's records over tasks, in chunks that know how many were ``skipped`` before them."""
+    starts = F.sequence(F.lit(0), F.size("records"), F.lit(RECORDS_PER_CHUNK))
+
+    def chunk(start: Column) -> Column:
+        records = F.slice("records", start + 1, RECORDS_PER_CHUNK)
+        return F.struct(start.alias("skipped"), records.alias("records"))
+
+    chunks = files.select("file_id", "source_table", "header", F.inline(F.transform(starts, chunk)))
+    return chunks.repartition("file_id", "skipped")
+
+
 def _of_source_tables(exports: DataFrame) -> DataFrame:
     return exports.where(F.col("source_table").isin(*SOURCE_NAMES))
 
@@ -48,9 +62,9 @@ def load(exports: DataFrame) -> DataFrame:
     wanted = _declared(lambda table: table.columns)
     places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
     records = (
-        _split_files(_of_source_tables(exports))
+        _in_chunks(_split_files(_of_source_tables(exports)))
         .withColumn("places", places)
-        .select("file_id", "source_table", "places", F.posexplode("records").alias("index", "record"))
+        .select("*", F.posexplode("records").alias("index", "record"))
         .transform(with_columns_once, {"fields": delimited.fields(F.col("record"))})
     )
 
@@ -60,7 +74,7 @@ def load(exports: DataFrame) -> DataFrame:
 
     return records.select(
         "file_id",
-        (F.col("index") + 1).alias("record_no"),
+        (F.col("skipped") + F.col("index") + 1).alias("record_no"),
         "source_table",
         *[field_of(field.name).alias(field.name) for field in SOURCE_FIELDS],
     ).withColumns({f.name: delimited.typed(F.col(f.name), f.kind) for f in SOURCE_FIELDS})
@@ -108,7 +122,7 @@ def infer_types(exports: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return (
-        _split_files(exports)
+        _in_chunks(_split_files(exports))
         .select("source_table", "header", F.explode_outer("records").alias("record"))
         .withColumn("fields", F.coalesce(delimited.fields(F.col("record")), F.array()))
         .select("source_table", F.inline(cells))

@@ -21,7 +21,7 @@ def _gold(spark: SparkSession, data_dir: str, flow: Flow) -> DataFrame:
 
 
 def _stored_gold(spark: SparkSession, data_dir: str, flow: Flow) -> DataFrame:
-    table = Lake(spark, working_folder(spark, "lake")).gold[flow.source]
+    table = Lake(spark, working_folder(spark)).gold[flow.source]
     table.create(_gold(spark, data_dir, flow))
     return table.read()
 

@@ -1,4 +1,7 @@
-"""Each lake job run once over a folder of input tables, into a new lake in the shared folder."""
+"""Each lake job run once over a folder of input tables.
+
+With an ``output`` folder, the lake is kept there and a later run resumes it.
+"""
 
 from __future__ import annotations
 
@@ -31,33 +34,29 @@ from cartlake.streaming.runner import UNTIL_CAUGHT_UP, wait_for
 _LINEAGE_COLUMNS = [field.name for field in LINEAGE]
 
 
-def _new_lake(spark: SparkSession) -> Lake:
-    return Lake(spark, working_folder(spark, "lake"))
+def _lake(spark: SparkSession, output: str | None) -> Lake:
+    return Lake(spark, output or working_folder(spark))
 
 
-def _new_topics(spark: SparkSession) -> FileTopics:
-    return FileTopics(spark, working_folder(spark, "topics"))
+def _topics(spark: SparkSession, output: str | None) -> FileTopics:
+    return FileTopics(spark, f"{output or working_folder(spark)}/topics")
 
 
-def _lake_with_silver(spark: SparkSession, data_dir: str, flow: Flow) -> Lake:
-    lake, sources = _new_lake(spark), SourceFolder(spark, data_dir)
+def _silver(lake: Lake, data_dir: str, flow: Flow) -> DataFrame:
+    sources = SourceFolder(lake.spark, data_dir)
     wait_for(*load.start_silver(lake, sources, UNTIL_CAUGHT_UP, [flow], landed=sources))
-    return lake
-
-
-def _silver(spark: SparkSession, data_dir: str, flow: Flow) -> DataFrame:
-    return _lake_with_silver(spark, data_dir, flow).silver.read(flow.source).drop(*_LINEAGE_COLUMNS)
+    return lake.silver.read(flow.source).drop(*_LINEAGE_COLUMNS)
 
 
-def _gold(spark: SparkSession, data_dir: str, flow: Flow) -> DataFrame:
-    lake = _lake_with_silver(spark, data_dir, flow)
+def _gold(lake: Lake, data_dir: str, flow: Flow) -> DataFrame:
+    _silver(lake, data_dir, flow)
     wait_for(*load.start_gold(lake, UNTIL_CAUGHT_UP, [flow]))
     return lake.gold.read(flow.source)
 
 
-def publish_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the source tables to a new set of topics, and return the messages sent."""
-    return load.publish(SourceFolder(spark, data_dir), _new_topics(spark))
+def publish_source_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the source tables, and return the messages sent."""
+    return load.publish(SourceFolder(spark, data_dir), _topics(spark, output))
 
 
 def routing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +64,9 @@ def routing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.routing_counts(load.source_messages(SourceFolder(spark, data_dir)))
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the message log in bronze, and return the seven tables stacked."""
-    lake = _new_lake(spark)
+    lake = _lake(spark, output)
     wait_for(*load.start_bronze(lake, SourceFolder(spark, data_dir).messages(), UNTIL_CAUGHT_UP))
     landed = stack(table.read() for table in lake.bronze.values())
     return landed.select(*_LINEAGE_COLUMNS, *[field.name for field in SOURCE_FIELDS])
@@ -79,65 +78,65 @@ def products_translated(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.translate_products(sources.read(PRODUCTS), sources.read(TRANSLATIONS))
 
 
-def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream orders into silver: deliveries with durations, lateness and the customer."""
-    return _silver(spark, data_dir, ORDER_FLOW)
+    return _silver(_lake(spark, output), data_dir, ORDER_FLOW)
 
 
-def silver_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream items into silver, with their total value, category and seller's place."""
-    return _silver(spark, data_dir, ITEM_FLOW)
+    return _silver(_lake(spark, output), data_dir, ITEM_FLOW)
 
 
-def silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_payments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream payments into silver, without negative amounts and with installments flagged."""
-    return _silver(spark, data_dir, PAYMENT_FLOW)
+    return _silver(_lake(spark, output), data_dir, PAYMENT_FLOW)
 
 
-def silver_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream reviews into silver, with sentiment, complaint and bad-review flags."""
-    return _silver(spark, data_dir, REVIEW_FLOW)
+    return _silver(_lake(spark, output), data_dir, REVIEW_FLOW)
 
 
-def gold_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream orders through silver into the table behind the delivery KPIs."""
-    return _gold(spark, data_dir, ORDER_FLOW)
+    return _gold(_lake(spark, output), data_dir, ORDER_FLOW)
 
 
-def gold_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream reviews through silver into the table behind the review KPIs."""
-    return _gold(spark, data_dir, REVIEW_FLOW)
+    return _gold(_lake(spark, output), data_dir, REVIEW_FLOW)
 
 
-def gold_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_payments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream payments through silver into the table behind the payment KPIs."""
-    return _gold(spark, data_dir, PAYMENT_FLOW)
+    return _gold(_lake(spark, output), data_dir, PAYMENT_FLOW)
 
 
-def gold_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_categories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream items through silver into the table behind the category KPIs."""
-    return _gold(spark, data_dir, ITEM_FLOW)
+    return _gold(_lake(spark, output), data_dir, ITEM_FLOW)
 
 
-def lake_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load an empty lake from the source tables, and account for the rows in every layer."""
-    return load.run(SourceFolder(spark, data_dir), _new_topics(spark), _new_lake(spark))
+def lake_full_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the lake from the source tables, and account for the rows in every layer."""
+    return load.run(SourceFolder(spark, data_dir), _topics(spark, output), _lake(spark, output))
 
 
-def layer_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load an empty lake from the source tables, and report each after-load assertion."""
-    lake, topics, sources = _new_lake(spark), _new_topics(spark), SourceFolder(spark, data_dir)
+def layer_checks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the lake from the source tables, and report each after-load assertion."""
+    lake, topics, sources = _lake(spark, output), _topics(spark, output), SourceFolder(spark, data_dir)
     load.publish(sources, topics)
     load.catch_up(lake, topics, sources)
     return checks.check_layers(lake)
 
 
-def lake_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A recovery drill: stop all layers halfway through the log, and restart them twice.
 
     The last restart has no new input. The account must equal that of an uninterrupted run.
     """
-    lake, topics, sources = _new_lake(spark), _new_topics(spark), SourceFolder(spark, data_dir)
+    lake, topics, sources = _lake(spark, output), _topics(spark, output), SourceFolder(spark, data_dir)
     log = sources.messages().read(*SOURCE_NAMES)
     dimensions = [contract.name for contract in DIMENSIONS]
     for number, messages in enumerate(replay.instalments(log, 2, first=dimensions)):
@@ -147,9 +146,9 @@ def lake_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.account(lake)
 
 
-def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the log in bronze in several appends, compact every table, and measure it."""
-    lake, topics = _new_lake(spark), _new_topics(spark)
+    lake, topics = _lake(spark, output), _topics(spark, output)
     log = SourceFolder(spark, data_dir).messages().read(*SOURCE_NAMES)
     for number, messages in enumerate(replay.instalments(log, 3)):
         topics.send(messages, str(number))
@@ -168,10 +167,10 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(side_by_side(spark, compact_and_measure, SOURCES))
 
 
-def gold_late_row_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_late_row_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the delivery table by month, and merge the orders of the message log into it."""
     sources = SourceFolder(spark, data_dir)
-    stored = backfill.MonthlyDeliveries(spark, working_folder(spark, "deliveries"))
+    stored = backfill.MonthlyDeliveries(spark, output or working_folder(spark))
     stored.store(ORDER_FLOW.gold(sources))
     stored.merge(backfill.corrections(sources.messages(), sources.read(CUSTOMERS)))
     return stored.read()

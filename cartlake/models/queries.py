@@ -1,4 +1,7 @@
-"""Each model fitted on a folder of source tables, stored in a new folder, and its measures logged."""
+"""Each model fitted on a folder of source tables, with its measures logged.
+
+With an ``output`` folder, the fitted model and its measures are kept there.
+"""
 
 from __future__ import annotations
 
@@ -13,49 +16,49 @@ from cartlake.scratch import working_folder
 from cartlake.sources.tables import SourceFolder, read_tables
 
 
-def _new_store(spark: SparkSession) -> ModelStore:
-    return ModelStore(spark, working_folder(spark, "model"))
+def _store(spark: SparkSession, output: str | None) -> ModelStore:
+    return ModelStore(spark, output or working_folder(spark))
 
 
 def _shipments(spark: SparkSession, data_dir: str) -> delivery.Shipments:
     return delivery.prepare(*read_tables(spark, data_dir, ORDERS, CUSTOMERS, ITEMS, SELLERS))
 
 
-def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_delivery_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """For each held-out order, the probability at purchase that it arrives after its estimate."""
-    outcome = delivery.learn_lateness(_shipments(spark, data_dir), _new_store(spark))
+    outcome = delivery.learn_lateness(_shipments(spark, data_dir), _store(spark, output))
     return outcome.report("late_delivery_model")
 
 
-def delivery_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_days_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """For each held-out order, its delivery time as predicted at purchase."""
-    outcome = delivery.learn_days(_shipments(spark, data_dir), _new_store(spark))
+    outcome = delivery.learn_days(_shipments(spark, data_dir), _store(spark, output))
     return outcome.report("delivery_days_model")
 
 
-def freight_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def freight_cost_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """For each held-out item, the freight that its size and route suggest."""
     tables = read_tables(spark, data_dir, ITEMS, ORDERS, PRODUCTS, SELLERS, CUSTOMERS)
-    outcome = freight.learn(freight.describe_items(*tables), _new_store(spark))
+    outcome = freight.learn(freight.describe_items(*tables), _store(spark, output))
     return outcome.report("freight_cost_model")
 
 
-def bad_review_text_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def bad_review_text_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """For each held-out review with text, the probability that it is a bad one."""
-    outcome = review_text.learn(SourceFolder(spark, data_dir).read(REVIEWS), _new_store(spark))
+    outcome = review_text.learn(SourceFolder(spark, data_dir).read(REVIEWS), _store(spark, output))
     return outcome.report("bad_review_text_model")
 
 
-def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaint_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each bad review's mix of themes, and the words of its main one."""
-    outcome = themes.discover(SourceFolder(spark, data_dir).read(REVIEWS), _new_store(spark))
+    outcome = themes.discover(SourceFolder(spark, data_dir).read(REVIEWS), _store(spark, output))
     return outcome.report("complaint_topics")
 
 
-def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every buyer in one of five segments by recency, frequency and spend."""
     history = buyers.history(*read_tables(spark, data_dir, ORDERS, CUSTOMERS, PAYMENTS))
-    return segments.segment(history, _new_store(spark)).report("buyer_segments")
+    return segments.segment(history, _store(spark, output)).report("buyer_segments")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

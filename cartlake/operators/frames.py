@@ -46,10 +46,9 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
 def rows_of(records: Iterable[Mapping[str, Column | str | int]]) -> Column:
     """A generator with one output row per record; plain Python values become literals.
 
-    It turns the many measures of a single aggregation into a long table.
+    It turns the many measures of a single aggregation into a long table. All records must have the
+    same names and types.
     """
-    structs = [
-        F.struct(*[F.lit(value).alias(name) for name, value in record.items()])
-        for record in records
-    ]
-    return F.inline(F.array(*structs))
+    first, *others = records
+    values = [F.lit(record[name]) for record in (first, *others) for name in first]
+    return F.stack(F.lit(1 + len(others)), *values).alias(*first)

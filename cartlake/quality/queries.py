@@ -1,4 +1,7 @@
-"""Each quality job run once over a folder of input tables; what it stores goes to a new folder."""
+"""Each quality job run once over a folder of input tables.
+
+With an ``output`` folder, the log, reports or gated tables are kept there.
+"""
 
 from __future__ import annotations
 
@@ -18,19 +21,19 @@ def _by_name(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {table.name: rows for table, rows in SourceFolder(spark, data_dir).as_found().items()}
 
 
-def _validate_and_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def _validate_and_log(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
     findings = validation.validate_all(spark, SourceFolder(spark, data_dir).as_found())
-    return log.ValidationLog(spark, working_folder(spark, "validation-log")).append(findings)
+    return log.ValidationLog(spark, output or working_folder(spark)).append(findings)
 
 
-def validate_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_source_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate the source tables, log the outcome, and list every error, warning and pass."""
-    return log.logged_checks(_validate_and_log(spark, data_dir))
+    return log.logged_checks(_validate_and_log(spark, data_dir, output))
 
 
-def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate the source tables, log the outcome, and give one verdict per table."""
-    return log.summary(_validate_and_log(spark, data_dir))
+    return log.summary(_validate_and_log(spark, data_dir, output))
 
 
 def invalid_value_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,17 +71,17 @@ def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approximate_quantiles(_by_name(spark, data_dir))
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a report on every source table, and give each one's score and weakest columns."""
-    store = report.ReportStore(spark, working_folder(spark, "quality-reports"))
+    store = report.ReportStore(spark, output or working_folder(spark))
     store.save(report.build_reports(spark, _by_name(spark, data_dir)))
     return report.scores(store.read())
 
 
-def contract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split every source table into clean and rejected rows, and list the rejected ones."""
     sources = SourceFolder(spark, data_dir)
-    quarantine = Quarantine(spark, working_folder(spark, "quarantine"))
+    quarantine = Quarantine(spark, output or working_folder(spark))
 
     def gate(contract: Contract) -> DataFrame:
         quarantine.gate(sources.read(contract), contract)

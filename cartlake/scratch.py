@@ -33,15 +33,15 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, folder)
 
 
-def _new_folder(spark: SparkSession, purpose: str) -> Location:
-    folder = shared_folder(spark) / f"cartlake-{purpose}-{uuid.uuid4().hex}"
+def _new_folder(spark: SparkSession) -> Location:
+    folder = shared_folder(spark) / f"cartlake-{uuid.uuid4().hex}"
     folder.make_folder()
     return folder
 
 
-def working_folder(spark: SparkSession, purpose: str) -> str:
+def working_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts until the application ends."""
-    folder = _new_folder(spark, purpose)
+    folder = _new_folder(spark)
     folder.file_system.deleteOnExit(folder.hadoop_path)
     return folder.path
 
@@ -49,7 +49,7 @@ def working_folder(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables materialized inside the block when it ends, as a stream must per batch."""
-    folder = _new_folder(spark, "scope")
+    folder = _new_folder(spark)
     token = _open_scope.set(folder)
     try:
         yield
@@ -61,7 +61,7 @@ def scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a table and read it back, in another session if one is given."""
     spark = spark or rows.sparkSession
-    parent = _open_scope.get() or Location(spark, working_folder(spark, "table"))
+    parent = _open_scope.get() or Location(spark, working_folder(spark))
     path = (parent / uuid.uuid4().hex).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -2,58 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.contracts import SOURCES
 from cartlake.functions.logic import choose
 from cartlake.functions.payloads import parse_object
 from cartlake.operators.frames import with_columns_once
+from cartlake.plans.publish import DEAD_LETTER_TOPIC
 from cartlake.sources.topics import MESSAGE_SCHEMA
-from cartlake.streaming import runner
-from cartlake.streaming.live import DEFAULT_INTERVAL
-
-SCHEMA = f"{MESSAGE_SCHEMA}, source_topic string, dead_reason string, missing_fields string"
-
-
-def diagnose(dead_letters: DataFrame) -> DataFrame:
-    """Add each letter's source, reason and missing required fields; null where they are unknown."""
-    record = F.col("record")
-    required = {contract.name: sorted(contract.required_columns) for contract in SOURCES}
-    # Read as text, a member counts as present whatever its type.
-    members = sorted({"_source_topic", "_dead_reason"}.union(*required.values()))
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in members])
-    missing = {
-        table: F.concat_ws(",", *[F.when(record[name].isNull(), name) for name in names])
-        for table, names in required.items()
-    }
-    parsed = with_columns_once(dead_letters, {"record": parse_object(F.col("payload"), schema)})
-    return parsed.select(
-        *dead_letters.columns,
-        record["_source_topic"].alias("source_topic"),
-        record["_dead_reason"].alias("dead_reason"),
-        choose(record["_source_topic"], missing).alias("missing_fields"),
-    )
-
-
-def start(
-    dead_letters: DataFrame, folder: str, every: str | None = DEFAULT_INTERVAL
-) -> StreamingQuery:
-    """Append every letter, with its raw payload and diagnosis, to the quarantine in ``folder``."""
-    diagnosed = diagnose(dead_letters)
-    return runner.append_to(diagnosed, f"{folder}/quarantine", f"{folder}/progress", every)
-
-
-def read(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantined letters."""
-    return spark.read.schema(SCHEMA).parquet(f"{folder}/quarantine")
-
-
-def triage(diagnosed: DataFrame) -> DataFrame:
-    """Count rejects by source, reason and missing fields, with the time they span."""
-    return diagnosed.groupBy("source_topic", "dead_reason", "missing_fields").agg(
+from cartlake.streaming.live import AppendedTable
+
+
+class DeadLetters(AppendedTable):
+    """Every letter with its raw payload, and its source, reason and missing fields where known."""
+
+    topics = (DEAD_LETTER_TOPIC,)
+    schema = f"{MESSAGE_SCHEMA}, source_topic string, dead_reason string, missing_fields string"
+
+    def changes(self, stream: DataFrame) -> DataFrame:
+        record = F.col("record")
+        required = {contract.name: sorted(contract.required_columns) for contract in SOURCES}
+        # Read as text, a member counts as present whatever its type.
+        members = sorted({"_source_topic", "_dead_reason"}.union(*required.values()))
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in members])
+        missing = {
+            table: F.concat_ws(",", *[F.when(record[name].isNull(), name) for name in names])
+            for table, names in required.items()
+        }
+        return with_columns_once(stream, {"record": parse_object(F.col("payload"), schema)}).select(
+            *stream.columns,
+            record["_source_topic"].alias("source_topic"),
+            record["_dead_reason"].alias("dead_reason"),
+            choose(record["_source_topic"], missing).alias("missing_fields"),
+        )
+
+
+def triage(letters: DataFrame) -> DataFrame:
+    """Count the rows of ``DeadLetters`` by source, reason and missing fields, with the time they span."""
+    return letters.groupBy("source_topic", "dead_reason", "missing_fields").agg(
         F.count("*").alias("messages"),
         F.min("sent_at").alias("first_sent_at"),
         F.max("sent_at").alias("last_sent_at"),

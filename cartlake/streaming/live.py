@@ -1,7 +1,12 @@
-"""The common frame of the tables that a stream keeps current."""
+"""The common frame of the tables that a stream keeps current.
+
+None of them drops late rows, and their content depends neither on batch boundaries nor on the order of
+arrival.
+"""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from contextlib import nullcontext
 
@@ -15,46 +20,72 @@ from cartlake.streaming import runner
 DEFAULT_INTERVAL = "30 seconds"
 
 
-class LiveTable:
-    """A keyed table in ``folder``, with the progress of the stream that feeds it.
+class LiveTable(ABC):
+    """A table in ``folder``, with the progress of the stream that feeds it.
 
-    None of these tables drops late rows, and their content depends neither on batch boundaries nor
-    on the order of arrival. A subclass declares ``schema`` and ``key``, and overrides ``changes``,
-    ``apply`` or both.
+    A table that is fed with messages names its ``topics``; none means all.
     """
 
     schema: str
-    key: Sequence[str]
+    topics: Sequence[str] = ()
     state_grows_with_data = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
-        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.key)
+        self.path = f"{folder}/table"
+        self.progress = f"{folder}/progress"
 
+    @abstractmethod
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming plan; an aggregation emits the groups that a batch touched."""
-        return stream
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch of ``changes``. The main table must be written last."""
-        self.table.upsert(batch, batch_id)
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.table.read()
+
+    @abstractmethod
+    def _write(self, changes: DataFrame, every: str | None) -> StreamingQuery: ...
 
     def start(self, stream: DataFrame, every: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Follow the stream from where the last run stopped."""
         with runner.state_on_disk(self.spark) if self.state_grows_with_data else nullcontext():
-            progress = f"{self.folder}/progress"
-            return runner.on_each_batch(self.changes(stream), self._handle, progress, every)
+            return self._write(self.changes(stream), every)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived, and return the current rows."""
         runner.wait_for(self.start(stream, runner.UNTIL_CAUGHT_UP))
         return self.read()
 
+
+class AppendedTable(LiveTable):
+    """A live table whose rows never change once they are written."""
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def _write(self, changes: DataFrame, every: str | None) -> StreamingQuery:
+        return runner.append_to(changes, self.path, self.progress, every)
+
+
+class UpsertedTable(LiveTable):
+    """A live table with one row per ``key``."""
+
+    key: Sequence[str]
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.table = KeyedTable(spark, self.path, self.schema, self.key)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one batch of ``changes``. A subclass with side tables must write ``table`` last."""
+        self.table.upsert(batch, batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _write(self, changes: DataFrame, every: str | None) -> StreamingQuery:
+        return runner.on_each_batch(changes, self._handle, self.progress, every)
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
             # The table has this batch, but Spark only saves the stream's state by evaluating it.

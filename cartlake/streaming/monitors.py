@@ -10,16 +10,15 @@ from cartlake.functions.numbers import exact_sum, or_zero, percentage
 from cartlake.functions.payloads import is_object
 from cartlake.functions.times import utc_day
 from cartlake.plans import silver
-from cartlake.streaming.live import LiveTable
+from cartlake.streaming.live import UpsertedTable
 
 
-class TopicHealth(LiveTable):
+class TopicHealth(UpsertedTable):
     """Hourly volume per topic, and the messages that bronze would land as empty rows.
 
     Feed it the messages of all topics.
     """
 
-    topics = ()
     schema = """
         topic string, hour_start timestamp, messages bigint, null_payloads bigint,
         malformed_payloads bigint, payload_bytes bigint"""
@@ -39,7 +38,7 @@ class TopicHealth(LiveTable):
         )
 
 
-class ReviewWindows(LiveTable):
+class ReviewWindows(UpsertedTable):
     """The share of delivery complaints among bad reviews, in seven-day windows that slide daily.
 
     Feed it bronze reviews; those without a parseable creation time are skipped.
@@ -67,7 +66,7 @@ class ReviewWindows(LiveTable):
         )
 
 
-class DailyDeliveryKpis(LiveTable):
+class DailyDeliveryKpis(UpsertedTable):
     """Delivery KPIs per purchase day and state. Feed it silver or gold orders.
 
     Each batch's totals are added to the stored ones. That keeps the stream stateless, and only then

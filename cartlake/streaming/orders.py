@@ -13,10 +13,10 @@ from cartlake.operators.joins import lookup
 from cartlake.plans import bronze
 from cartlake.scratch import materialize
 from cartlake.sources.keyed import KeyedTable
-from cartlake.streaming.live import LiveTable
+from cartlake.streaming.live import UpsertedTable
 
 
-class CurrentOrders(LiveTable):
+class CurrentOrders(UpsertedTable):
     """Each order as its latest message states it. An older message that comes later only counts."""
 
     topics = (ORDERS.name,)
@@ -32,7 +32,7 @@ class CurrentOrders(LiveTable):
         return bronze.latest_per_key(bronze.decode(stream, ORDERS), "order_id")
 
 
-class OrderCustomers(LiveTable):
+class OrderCustomers(UpsertedTable):
     """Each order with its latest customer data, whichever of the two was sent first.
 
     An order is stored at once, and rewritten when its customer arrives or changes.
@@ -88,7 +88,7 @@ class OrderCustomers(LiveTable):
         return self.table.read().drop("first_sent_at")
 
 
-class UnpaidOrders(LiveTable):
+class UnpaidOrders(UpsertedTable):
     """New orders that had no payment message by their deadline.
 
     Time is the newest ``sent_at`` on the two topics. Orders without a timely payment wait on a

@@ -9,7 +9,7 @@ from cartlake.contracts import PRODUCTS
 from cartlake.operators.ordered import with_preceding
 from cartlake.plans import bronze
 from cartlake.scratch import materialize
-from cartlake.streaming.live import LiveTable
+from cartlake.streaming.live import UpsertedTable
 
 ATTRIBUTES = PRODUCTS.columns[1:]
 
@@ -46,7 +46,7 @@ def mark_versions(messages: DataFrame) -> DataFrame:
     )
 
 
-class ProductHistory(LiveTable):
+class ProductHistory(UpsertedTable):
     """Every version of every product, valid from its message until the next change.
 
     Messages that change nothing are stored too: when an older message arrives between two equal

@@ -1,85 +1,80 @@
-"""Each stream run once over a folder of input tables, from its start until it has caught up."""
+"""Each stream run over a folder of input tables until it has caught up.
+
+With an ``output`` folder, the table is kept there and a later run resumes it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.contracts import ORDERS, REVIEWS, SOURCE_NAMES
+from cartlake.contracts import ORDERS, REVIEWS
 from cartlake.plans.flows import ORDER_FLOW
-from cartlake.plans.publish import DEAD_LETTER_TOPIC
 from cartlake.scratch import working_folder
 from cartlake.sources.tables import SourceFolder
-from cartlake.streaming import dead_letters, replays
+from cartlake.streaming.dead_letters import DeadLetters, triage
+from cartlake.streaming.live import LiveTable
 from cartlake.streaming.monitors import DailyDeliveryKpis, ReviewWindows, TopicHealth
 from cartlake.streaming.orders import CurrentOrders, OrderCustomers, UnpaidOrders
 from cartlake.streaming.products import ProductHistory
+from cartlake.streaming.replays import FreshMessages
 from cartlake.streaming.reviews import LateReviews
-from cartlake.streaming.runner import UNTIL_CAUGHT_UP, wait_for
 
 
-def _subscribe(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
-    return SourceFolder(spark, data_dir).messages().subscribe(*topics)
+def _from_messages(
+    kind: type[LiveTable], spark: SparkSession, data_dir: str, output: str | None
+) -> DataFrame:
+    messages = SourceFolder(spark, data_dir).messages().subscribe(*kind.topics)
+    return kind(spark, output or working_folder(spark)).catch_up(messages)
 
 
-def stream_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_replay_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The messages of the source topics without their replays."""
-    folder = working_folder(spark, "replays")
-    wait_for(replays.start(_subscribe(spark, data_dir, *SOURCE_NAMES), folder, UNTIL_CAUGHT_UP))
-    return replays.read(spark, folder)
+    return _from_messages(FreshMessages, spark, data_dir, output)
 
 
-def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_triage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rejected messages, counted by source and missing fields."""
-    folder = working_folder(spark, "dead-letters")
-    letters = _subscribe(spark, data_dir, DEAD_LETTER_TOPIC)
-    wait_for(dead_letters.start(letters, folder, UNTIL_CAUGHT_UP))
-    return dead_letters.triage(dead_letters.read(spark, folder))
+    return triage(_from_messages(DeadLetters, spark, data_dir, output))
 
 
-def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The current state of every order in the message log."""
-    table = CurrentOrders(spark, working_folder(spark, "current-orders"))
-    return table.catch_up(_subscribe(spark, data_dir, *table.topics))
+    return _from_messages(CurrentOrders, spark, data_dir, output)
 
 
-def stream_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_product_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every product's versions, with the interval in which each was valid."""
-    table = ProductHistory(spark, working_folder(spark, "product-history"))
-    return table.catch_up(_subscribe(spark, data_dir, *table.topics))
+    return _from_messages(ProductHistory, spark, data_dir, output)
 
 
-def stream_late_customer_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_customer_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every order with its customer, also where the customer was sent later."""
-    table = OrderCustomers(spark, working_folder(spark, "order-customers"))
-    return table.catch_up(_subscribe(spark, data_dir, *table.topics))
+    return _from_messages(OrderCustomers, spark, data_dir, output)
 
 
-def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unpaid_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """New orders without a payment message within 48 hours."""
-    table = UnpaidOrders(spark, working_folder(spark, "unpaid-orders"))
-    return table.catch_up(_subscribe(spark, data_dir, *table.topics))
+    return _from_messages(UnpaidOrders, spark, data_dir, output)
 
 
-def stream_late_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reviews sent more than 30 days behind the stream's event time."""
-    table = LateReviews(spark, working_folder(spark, "late-reviews"))
-    return table.catch_up(_subscribe(spark, data_dir, *table.topics))
+    return _from_messages(LateReviews, spark, data_dir, output)
 
 
-def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_topic_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hourly volume and unreadable messages per topic."""
-    table = TopicHealth(spark, working_folder(spark, "topic-health"))
-    return table.catch_up(_subscribe(spark, data_dir))
+    return _from_messages(TopicHealth, spark, data_dir, output)
 
 
-def stream_review_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_review_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Delivery complaints among bad reviews, in sliding seven-day windows."""
-    table = ReviewWindows(spark, working_folder(spark, "review-windows"))
+    table = ReviewWindows(spark, output or working_folder(spark))
     return table.catch_up(SourceFolder(spark, data_dir).stream(REVIEWS))
 
 
-def stream_daily_delivery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_delivery_kpis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Delivery KPIs per purchase day and state."""
     sources = SourceFolder(spark, data_dir)
-    table = DailyDeliveryKpis(spark, working_folder(spark, "daily-delivery"))
+    table = DailyDeliveryKpis(spark, output or working_folder(spark))
     return table.catch_up(ORDER_FLOW.refine(sources.stream(ORDERS), sources.read))

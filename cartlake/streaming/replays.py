@@ -2,41 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.streaming import runner
-from cartlake.streaming.live import DEFAULT_INTERVAL
+from cartlake.contracts import SOURCE_NAMES
+from cartlake.streaming.live import AppendedTable
 
-SCHEMA = "topic string, payload string, partition_no int, msg_offset bigint, sent_at timestamp"
 SALTS = 256
 
 
-def first_copies(messages: DataFrame) -> DataFrame:
+class FreshMessages(AppendedTable):
     """One message per topic and non-null payload, however much later a copy comes.
 
     The state holds a SHA-256 digest per payload instead of its text. Streaming deduplication has no
     map-side step, so a salted first stage spreads the copies of a hot payload over many tasks and
     passes at most ``SALTS`` of them on.
     """
-    return (
-        messages.where(F.col("payload").isNotNull())
-        .withColumn("digest", F.unhex(F.sha2("payload", 256)))
-        .withColumn("salt", F.pmod(F.hash("partition_no", "msg_offset"), F.lit(SALTS)))
-        .dropDuplicates(["topic", "digest", "salt"])
-        .dropDuplicates(["topic", "digest"])
-        .select("topic", "payload", "partition_no", "msg_offset", "sent_at")
-    )
-
-
-def start(messages: DataFrame, folder: str, every: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-    """Append each new payload once to the table in ``folder``, also across restarts."""
-    with runner.state_on_disk(messages.sparkSession):
-        fresh = first_copies(messages)
-        return runner.append_to(fresh, f"{folder}/table", f"{folder}/progress", every)
-
-
-def read(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages kept so far."""
-    return spark.read.schema(SCHEMA).parquet(f"{folder}/table")
+
+    topics = SOURCE_NAMES
+    schema = "topic string, payload string, partition_no int, msg_offset bigint, sent_at timestamp"
+    state_grows_with_data = True
+
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return (
+            stream.where(F.col("payload").isNotNull())
+            .withColumn("digest", F.unhex(F.sha2("payload", 256)))
+            .withColumn("salt", F.pmod(F.hash("partition_no", "msg_offset"), F.lit(SALTS)))
+            .dropDuplicates(["topic", "digest", "salt"])
+            .dropDuplicates(["topic", "digest"])
+            .drop("digest", "salt")
+        )

@@ -14,10 +14,10 @@ from cartlake.operators.ordered import with_preceding
 from cartlake.plans import bronze
 from cartlake.scratch import materialize
 from cartlake.sources.keyed import KeyedTable
-from cartlake.streaming.live import LiveTable
+from cartlake.streaming.live import UpsertedTable
 
 
-class LateReviews(LiveTable):
+class LateReviews(UpsertedTable):
     """Stores every review message in ``reviews``, and lists the late ones in a side table.
 
     A review is late if it was created more than ``lateness`` before the newest review sent ahead of

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from cartlake import cli
-from cartlake.contracts import PAYMENTS
+from cartlake.contracts import PAYMENTS, SOURCE_NAMES
 from cartlake.lake.layout import Lake
+from cartlake.sources.snapshots import SnapshotTable
 
 
 @pytest.fixture
@@ -34,6 +37,7 @@ def test_a_lake_is_loaded_once_compacted_and_reported_on(spark, run, awkward_dir
     assert "Credit Card" in run("kpis", "--lake", tmp_path, "--start", "2018-06-01", "--state", "SP")
     assert "gold_avg_score" in run("check", "--lake", tmp_path)
     assert "shop_sellers" in run("live", "topic_health", "--lake", tmp_path, "--once")
+    assert "2018-" in run("live", "daily_delivery_kpis", "--lake", tmp_path, "--once")
 
 
 def test_quality_jobs_skip_absent_tables(run, tmp_path):
@@ -47,3 +51,17 @@ def test_quality_jobs_skip_absent_tables(run, tmp_path):
 def test_a_query_result_can_be_saved(spark, run, awkward_dir, tmp_path):
     run("query", "complaint_signals", "--sources", awkward_dir, "--save", tmp_path / "signals")
     assert spark.read.parquet(str(tmp_path / "signals")).count() == 5
+
+
+def test_a_rerun_replaces_what_a_query_keeps_in_its_output(spark, run, awkward_dir, empty_dir, tmp_path):
+    sizes = []
+    for sources in (awkward_dir, empty_dir):
+        run("query", "delivery_rollup", "--sources", sources, "--output", tmp_path)
+        sizes.append(SnapshotTable(spark, str(tmp_path)).read().count())
+    assert sizes[0] > sizes[1] == 0
+    with pytest.raises(SystemExit, match="stores nothing"):
+        run("query", "top_states", "--sources", awkward_dir, "--output", tmp_path)
+
+
+def test_the_contracts_are_printed_as_json(run):
+    assert tuple(contract["name"] for contract in json.loads(run("contracts"))) == SOURCE_NAMES

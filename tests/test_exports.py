@@ -8,6 +8,8 @@ import re
 from collections import Counter, defaultdict
 from datetime import datetime
 
+import pytest
+
 from cartlake.contracts import SOURCE_FIELDS, SOURCES
 from cartlake.exports import queries, uploads
 from cartlake.sources.tables import CSV_EXPORTS_SCHEMA
@@ -16,6 +18,12 @@ from tests.support import assert_same_rows, fetch
 CONTRACTS = {contract.name: contract for contract in SOURCES}
 
 
+@pytest.fixture(autouse=True)
+def small_chunks(monkeypatch):
+    """Cut even small files into several chunks, as large ones would be."""
+    monkeypatch.setattr(uploads, "RECORDS_PER_CHUNK", 3)
+
+
 def parsed_files(data_dir: str):
     for file_id, table, text in fetch(data_dir, "SELECT * EXCLUDE received_at FROM csv_exports"):
         reader = csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""))

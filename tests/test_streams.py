@@ -5,13 +5,15 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cartlake.contracts import ORDERS, REVIEWS, SOURCE_NAMES
+from cartlake.contracts import ORDERS, REVIEWS
 from cartlake.plans.flows import ORDER_FLOW
 from cartlake.sources.tables import SourceFolder
-from cartlake.streaming import dead_letters, queries, replays, sql
+from cartlake.streaming import queries, sql
+from cartlake.streaming.dead_letters import DeadLetters, triage
 from cartlake.streaming.monitors import DailyDeliveryKpis, ReviewWindows, TopicHealth
 from cartlake.streaming.orders import CurrentOrders, OrderCustomers, UnpaidOrders
 from cartlake.streaming.products import ProductHistory
+from cartlake.streaming.replays import FreshMessages
 from cartlake.streaming.reviews import LateReviews
 from cartlake.streaming.runner import UNTIL_CAUGHT_UP, wait_for
 from tests.awkward_tables import MESSAGES, arrivals, message
@@ -93,17 +95,13 @@ def test_each_payload_is_kept_once_as_one_of_its_copies(spark, data_dir):
 
 def test_replays_and_dead_letters_are_remembered_across_restarts(spark, awkward_dir, tmp_path):
     log = SourceFolder(spark, str(tmp_path)).messages()
-    fresh, dead = str(tmp_path / "fresh"), str(tmp_path / "dead")
+    fresh, dead = FreshMessages(spark, f"{tmp_path}/fresh"), DeadLetters(spark, f"{tmp_path}/dead")
     for _ in arrivals(tmp_path, MESSAGES):
-        wait_for(
-            replays.start(log.subscribe(*SOURCE_NAMES), fresh, UNTIL_CAUGHT_UP),
-            dead_letters.start(log.subscribe("dead_letter"), dead, UNTIL_CAUGHT_UP),
-        )
-    payloads = replays.read(spark, fresh).select("topic", "payload")
-    assert_matches_sql(payloads, sql.DISTINCT_PAYLOADS, awkward_dir)
-    quarantined, sent = dead_letters.read(spark, dead), log.read("dead_letter")
-    assert_matches_sql(dead_letters.triage(quarantined), sql.DEAD_LETTER_TRIAGE, awkward_dir)
-    assert sent.exceptAll(quarantined.select(*sent.columns)).isEmpty()
+        wait_for(*[table.start(log.subscribe(*table.topics), UNTIL_CAUGHT_UP) for table in (fresh, dead)])
+    assert_matches_sql(fresh.read().select("topic", "payload"), sql.DISTINCT_PAYLOADS, awkward_dir)
+    assert_matches_sql(triage(dead.read()), sql.DEAD_LETTER_TRIAGE, awkward_dir)
+    sent = log.read(*dead.topics)
+    assert sent.exceptAll(dead.read().select(*sent.columns)).isEmpty()
 
 
 def test_unbounded_state_goes_to_rocksdb_without_changing_the_session(spark, awkward_dir, tmp_path):
