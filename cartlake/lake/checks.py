@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -40,7 +41,7 @@ class Check:
 
 
 def _checks(lake: Lake) -> list[Check]:
-    def every_row(name: str, table: LakeTable, column: str, holds) -> Check:
+    def every_row(name: str, table: LakeTable, column: str, holds: Callable[[Column], Column]) -> Check:
         offending = F.count_if(~holds(F.col(column)).eqNullSafe(True))
         return Check(name, table, (column,), offending, NONE)
 

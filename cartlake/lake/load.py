@@ -9,20 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.contracts import (
-    ITEMS,
-    ORDERS,
-    PAYMENTS,
-    REVIEWS,
-    SOURCES,
-    TRANSLATIONS,
-    Contract,
-)
+from cartlake.contracts import ITEMS, ORDERS, PAYMENTS, REVIEWS, SOURCES, Contract
 from cartlake.functions.numbers import exact_sum
 from cartlake.lake import checks
 from cartlake.lake.layout import Lake
 from cartlake.operators.frames import rows_of, stack
-from cartlake.operators.joins import keep_partitioned
 from cartlake.plans import bronze
 from cartlake.plans.flows import FLOWS, Flow, RawTables
 from cartlake.plans.publish import DEAD_LETTER_TOPIC, routing_counts, to_messages
@@ -82,20 +73,11 @@ def start_silver(
 ) -> list[StreamingQuery]:
     """Refine the lake's bronze tables, or the ``landed`` ones, into silver.
 
-    Dimensions are taken as they stand now. Category translations have no topic, so they come from
-    ``sources``. A catch-up is one large batch, whose hot keys Spark splits in the shuffle. A running
-    stream has many small ones, so its dimensions are partitioned once instead of in every batch.
+    Dimensions are taken as they stand now, and category translations from ``sources``.
     """
     upstream = lake.bronze if landed is None else landed
-
-    def read_lookup(contract: Contract) -> DataFrame:
-        if contract is TRANSLATIONS:
-            return sources.read(contract)
-        dimension = upstream.read(contract)
-        return keep_partitioned(dimension, contract.key) if every else dimension
-
-    refined = {flow: flow.refine(upstream.stream(flow.source), read_lookup) for flow in flows}
-    return [lake.silver[flow.source].append(rows, every) for flow, rows in refined.items()]
+    refined = {flow.source: flow.silver_stream(upstream, sources, running=bool(every)) for flow in flows}
+    return [lake.silver[contract].append(rows, every) for contract, rows in refined.items()]
 
 
 def start_gold(
@@ -119,8 +101,8 @@ def catch_up(lake: Lake, topics: MessageSource, sources: RawTables) -> None:
 
 
 def follow(lake: Lake, topics: MessageSource, sources: RawTables) -> list[StreamingQuery]:
-    """Land what is waiting, then start all fifteen streams at their default intervals."""
-    wait_for(*start_bronze(lake, topics, UNTIL_CAUGHT_UP))
+    """Catch up with what is waiting, then start all fifteen streams at their default intervals."""
+    catch_up(lake, topics, sources)
     return [*start_bronze(lake, topics), *start_silver(lake, sources), *start_gold(lake)]
 
 

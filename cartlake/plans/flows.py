@@ -19,6 +19,7 @@ from cartlake.contracts import (
     TRANSLATIONS,
     Contract,
 )
+from cartlake.operators.dimensions import Dimension
 from cartlake.plans import silver
 
 
@@ -32,11 +33,12 @@ class RawTables(Protocol):
 
 @dataclass(frozen=True)
 class Flow:
-    """A fact table, its silver transform with the lookups it joins, and its gold table.
+    """A fact table, its silver transform and its gold table.
 
-    ``derived`` declares the columns that silver adds or retypes. Gold keeps every silver row, but
-    only the columns that the KPIs read. ``watermark`` declares an event-time column and its
-    expected lateness; the flows are stateless, so later rows stay too.
+    The transform takes the facts, then the ``dimensions``, then the hand-kept ``lookups``. ``derived``
+    declares the columns that it adds or retypes. Gold keeps every silver row, but only the columns that
+    the KPIs read. ``watermark`` declares an event-time column and its expected lateness; the flows are
+    stateless, so later rows stay too.
     """
 
     source: Contract
@@ -44,33 +46,44 @@ class Flow:
     derived: str
     gold_table: str
     gold_columns: tuple[str, ...]
+    dimensions: tuple[Contract, ...] = ()
     lookups: tuple[Contract, ...] = ()
     watermark: tuple[str, str] | None = None
 
-    def refine(self, rows: DataFrame, read_lookup: Callable[[Contract], DataFrame]) -> DataFrame:
-        """Bronze rows, in a batch or a stream, as silver rows."""
-        refined = self.transform(rows, *map(read_lookup, self.lookups))
-        if rows.isStreaming and self.watermark:
-            return refined.withWatermark(*self.watermark)
-        return refined
+    def silver(self, tables: RawTables) -> DataFrame:
+        """The silver table computed in one batch, without a lake."""
+        lookups = map(tables.read, self.lookups)
+        return self.transform(tables.read(self.source), *self._dimensions(tables), *lookups)
+
+    def silver_stream(self, tables: RawTables, sources: RawTables, running: bool = False) -> DataFrame:
+        """The silver rows as a stream, joined to the dimensions as they stand now.
+
+        Lookups have no topic and never reach bronze, so they come from ``sources``. A stream that keeps
+        ``running`` has many small batches, for which the dimensions are partitioned once.
+        """
+        dimensions = [d.kept_partitioned() if running else d for d in self._dimensions(tables)]
+        refined = self.transform(tables.stream(self.source), *dimensions, *map(sources.read, self.lookups))
+        return refined.withWatermark(*self.watermark) if self.watermark else refined
 
     def narrow(self, silver_rows: DataFrame) -> DataFrame:
         """Silver rows as gold rows."""
         return silver_rows.select(*self.gold_columns)
 
-    def silver(self, tables: RawTables) -> DataFrame:
-        """The silver table computed in one batch, without a lake."""
-        return self.refine(tables.read(self.source), tables.read)
-
     def gold(self, tables: RawTables) -> DataFrame:
         """The gold table computed in one batch, without a lake."""
         return self.narrow(self.silver(tables))
 
+    def _dimensions(self, tables: RawTables) -> list[Dimension]:
+        return [
+            Dimension.prepare(tables.read(table), table.key[0], facts=tables.read(self.source))
+            for table in self.dimensions
+        ]
+
 
 ORDER_FLOW = Flow(
     source=ORDERS,
     transform=silver.refine_orders,
-    lookups=(CUSTOMERS,),
+    dimensions=(CUSTOMERS,),
     derived="""
         order_purchase_timestamp timestamp, order_approved_at timestamp,
         order_delivered_carrier_date timestamp, order_delivered_customer_date timestamp,
@@ -92,7 +105,8 @@ ORDER_FLOW = Flow(
 ITEM_FLOW = Flow(
     source=ITEMS,
     transform=silver.refine_items,
-    lookups=(PRODUCTS, TRANSLATIONS, SELLERS),
+    dimensions=(PRODUCTS, SELLERS),
+    lookups=(TRANSLATIONS,),
     derived="""
         item_total_value double, product_category_name string,
         product_category_name_english string, seller_state string, seller_city string""",

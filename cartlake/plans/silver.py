@@ -2,8 +2,7 @@
 
 Nothing is deduplicated, here or in the dimensions, so a repeated dimension key multiplies rows;
 the quality jobs report such keys. Columns that a transform does not know, such as lineage, pass
-through. Dimensions grow with the business, so no join is hinted: Spark broadcasts one only if its
-size allows, and otherwise splits hot keys as ``attach`` describes.
+through.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.contracts import ORDERS
+from cartlake.contracts import ITEMS, ORDERS
 from cartlake.functions.numbers import nan_to_null
 from cartlake.functions.sentiment import PATTERNS, Vocabulary, is_bad_score, pattern_sentiment
 from cartlake.functions.text import contains_any
@@ -22,8 +21,8 @@ from cartlake.functions.times import (
     parse_time,
     seconds_between,
 )
+from cartlake.operators.dimensions import Dimension
 from cartlake.operators.frames import with_columns_once, without_nan
-from cartlake.operators.joins import attach
 
 DELIVERED_STATUS = "delivered"
 
@@ -74,12 +73,10 @@ def deliveries(orders: DataFrame) -> DataFrame:
     return with_durations(parse_order_times(orders).where(is_delivery()))
 
 
-def refine_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def refine_orders(orders: DataFrame, customers: Dimension) -> DataFrame:
     """Deliveries with the buyer and their place."""
-    rows = deliveries(orders)
-    added = ["customer_unique_id", "customer_state", "customer_city"]
-    joined = attach(rows, customers.select("customer_id", *added), "customer_id")
-    return joined.select(*rows.columns, *added)
+    buyer = ["customer_unique_id", "customer_state", "customer_city"]
+    return customers.attach(deliveries(orders), buyer, ORDERS.key)
 
 
 def translate_products(products: DataFrame, translations: DataFrame) -> DataFrame:
@@ -95,17 +92,15 @@ def item_total() -> Column:
 
 
 def refine_items(
-    items: DataFrame, products: DataFrame, translations: DataFrame, sellers: DataFrame
+    items: DataFrame, products: Dimension, sellers: Dimension, translations: DataFrame
 ) -> DataFrame:
     """Items with their total value, both category names and the seller's place."""
-    category = ["product_category_name", "product_category_name_english"]
-    place = ["seller_state", "seller_city"]
     return (
         without_nan(items)
-        .transform(attach, products.select("product_id", "product_category_name"), "product_id")
-        .transform(attach, sellers.select("seller_id", *place), "seller_id")
+        .withColumn("item_total_value", item_total())
+        .transform(products.attach, ["product_category_name"], ITEMS.key)
         .transform(translate_products, translations)
-        .select(*items.columns, item_total().alias("item_total_value"), *category, *place)
+        .transform(sellers.attach, ["seller_state", "seller_city"], ITEMS.key)
     )
 
 

@@ -34,6 +34,6 @@ def read_csv(
         "lineSep": _line_ending(table),
     }
     header = table.spark.read.csv(table.path, **options).schema
-    rows = reader.csv(table.as_source(), header, **options)
+    rows = reader.csv(table.path_for(reader), header, **options)
     present = [field for field in contract.fields if field.name in header.names]
     return rows.withColumns({f.name: delimited.typed(F.col(f.name), f.kind) for f in present})

@@ -7,7 +7,8 @@ import uuid
 from dataclasses import dataclass
 from functools import cache, cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 @cache
@@ -33,18 +34,23 @@ class Location:
     def file_system(self):
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def as_source(self) -> str:
+    def path_for(self, reader: DataFrameReader | DataStreamReader) -> str:
         """The path to give a reader. A stream accepts no plain file, but a glob that matches it."""
-        if self.file_system.isFile(self.hadoop_path):
+        if isinstance(reader, DataStreamReader) and self.file_system.isFile(self.hadoop_path):
             return re.sub(r"(\w)\Z", r"[\1]", self.path)
         return self.path
 
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
-    def count_matches(self) -> int:
-        """How many paths match this one, read as a glob."""
-        return len(self.file_system.globStatus(self.hadoop_path) or ())
+    def size(self) -> int:
+        """The bytes in a file."""
+        return self.file_system.getFileStatus(self.hadoop_path).getLen()
+
+    def matches(self) -> list[str]:
+        """The paths that match this one, read as a glob."""
+        entries = self.file_system.globStatus(self.hadoop_path) or ()
+        return [entry.getPath().toString() for entry in entries]
 
     def child_names(self) -> list[str]:
         if not self.exists():

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlake.operators.frames import empty_frame
+from cartlake.scratch import materialize
 from cartlake.sources.snapshots import VersionedFolder
 
 MERGE_FAN_IN = 8
@@ -63,11 +64,14 @@ class KeyedTable(VersionedFolder):
         return self._live(self._newest(versions) if len(parts) > 1 else versions)
 
     def find(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The current rows that a filter or semi-join keeps; only their keys are shuffled."""
+        """The current rows that a filter or semi-join keeps.
+
+        The table is scanned, but only the versions of keys that ever matched are compared.
+        """
         parts = self.latest().parts.values()
         versions = self._versions_in(parts)
         if len(parts) > 1:
-            candidates = select(versions).select(F.struct(*self.key).alias("_key"))
+            candidates = materialize(select(versions).select(F.struct(*self.key).alias("_key")))
             versions = versions.join(candidates, F.struct(*self.key) == F.col("_key"), "left_semi")
             versions = self._newest(versions)
         return select(self._live(versions)).select(*self.columns)

@@ -5,7 +5,7 @@ goes to a new folder, and a small numbered manifest then names the folders that
 Readers follow the latest manifest. A table has one writer at a time.
 
 Nothing is deleted: ``retired_folders`` lists what a retention job may remove once no reader and no
-writer is at work.
+writer is at work. The manifests themselves must stay.
 """
 
 from __future__ import annotations

@@ -80,7 +80,7 @@ class SourceFolder:
     def _load(self, reader: DataFrameReader | DataStreamReader, contract: Contract) -> DataFrame:
         parquet, csv = self._table(contract.name), self._table(contract.name, "csv")
         if parquet.exists() or not csv.exists():
-            return reader.schema(contract.schema).parquet(parquet.as_source())
+            return reader.schema(contract.schema).parquet(parquet.path_for(reader))
         rows = read_csv(reader, csv, contract, self.multi_line_csv)
         absent = [f for f in contract.fields if f.name not in rows.columns]
         nulls = {f.name: F.lit(None).cast(SPARK_TYPES[f.kind]) for f in absent}

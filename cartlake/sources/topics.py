@@ -53,7 +53,7 @@ class MessageTable:
 
     def subscribe(self, *topics: str) -> DataFrame:
         reader = self.spark.readStream.options(**self.stream_options).schema(MESSAGE_SCHEMA)
-        return self._only(reader.parquet(Location(self.spark, self.path).as_source()), topics)
+        return self._only(reader.parquet(Location(self.spark, self.path).path_for(reader)), topics)
 
     @staticmethod
     def _only(messages: DataFrame, topics: tuple[str, ...]) -> DataFrame:
@@ -79,7 +79,7 @@ class FileTopics:
         if target.exists():
             return False
         if "msg_offset" not in messages.columns:
-            first_offset = (root / "sends" / "*").count_matches() << _ROW_BITS
+            first_offset = len((root / "sends").child_names()) << _ROW_BITS
             row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
             messages = messages.withColumns(
                 {
@@ -95,10 +95,10 @@ class FileTopics:
         return True
 
     def read(self, *topics: str) -> DataFrame:
-        folders = self._folders(topics)
-        if not folders.count_matches():
+        folders = self._folders(topics).matches()
+        if not folders:
             return empty_frame(self.spark, MESSAGE_SCHEMA)
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(folders.path)
+        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(*folders)
 
     def subscribe(self, *topics: str) -> DataFrame:
         reader = self.spark.readStream.options(**self.stream_options).schema(MESSAGE_SCHEMA)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.contracts import ORDERS, REVIEWS
+from cartlake.contracts import REVIEWS
 from cartlake.plans.flows import ORDER_FLOW
 from cartlake.scratch import working_folder
 from cartlake.sources.tables import SourceFolder
@@ -77,4 +77,4 @@ def stream_daily_delivery_kpis(spark: SparkSession, data_dir: str, output: str |
     """Delivery KPIs per purchase day and state."""
     sources = SourceFolder(spark, data_dir)
     table = DailyDeliveryKpis(spark, output or working_folder(spark))
-    return table.catch_up(ORDER_FLOW.refine(sources.stream(ORDERS), sources.read))
+    return table.catch_up(ORDER_FLOW.silver_stream(sources, sources))

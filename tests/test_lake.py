@@ -75,7 +75,9 @@ def test_bronze_holds_every_message(spark, data_dir):
 
 @pytest.mark.parametrize("flow", FLOWS, ids=lambda flow: flow.gold_table)
 def test_declared_schemas_are_those_of_the_transforms(spark, lake, empty_dir, flow):
-    refined = flow.refine(lake.bronze.read(flow.source), SourceFolder(spark, empty_dir).read)
+    landed = lake.bronze[flow.source]
+    landed.create(landed.read())
+    refined = flow.silver_stream(lake.bronze, SourceFolder(spark, empty_dir))
     assert refined.dtypes == lake.silver.read(flow.source).dtypes
     assert flow.narrow(refined).dtypes == lake.gold.read(flow.source).dtypes
 

@@ -12,7 +12,9 @@ from cartlake.kpis import delivery
 from cartlake.kpis import queries as kpis
 from cartlake.lake.layout import Lake
 from cartlake.operators import joins
+from cartlake.operators.dimensions import Dimension
 from cartlake.plans.flows import ORDER_FLOW
+from cartlake.sources.keyed import KeyedTable
 from cartlake.sources.tables import SourceFolder
 from tests.support import executed_plan, settings
 
@@ -43,25 +45,49 @@ def test_a_lookup_lets_spark_split_a_hot_key(skewed):
     assert "skew=true" in executed_plan(joined.agg(F.max("id"), F.max("count")))
 
 
-def test_a_key_that_crowds_a_dimension_is_split_too(spark, skewed, monkeypatch):
-    monkeypatch.setattr(joins, "SMALL_DIMENSION_BYTES", 0)
-    rows = spark.createDataFrame([(0,), (0,), (1,), (-1,), (None,)], "key bigint")
-    split, plain = (
-        joined.agg(F.count("*"), F.count("key"), F.sum("id"))
-        for joined in (joins.attach(rows, skewed, "key"), rows.join(skewed, "key", "left"))
-    )
+@pytest.fixture
+def few(spark):
+    return spark.createDataFrame([(0, 1), (0, 2), (1, 3), (-1, 4), (None, 5)], "key bigint, label int")
+
+
+def totals(joined):
+    return joined.agg(F.count("*"), F.count("key"), F.sum("id"), F.sum("label"))
+
+
+def test_a_key_that_crowds_a_dimension_is_split_too(skewed, few):
+    split = totals(Dimension.prepare(skewed, "key", few).attach(few, ["id"], ["label"]))
+    plain = totals(few.join(skewed, "key", "left"))
     assert split.collect() == plain.collect()
     assert "skew=true" in executed_plan(split)
     assert "skew=true" not in executed_plan(plain)
 
 
-def test_a_partitioned_dimension_is_not_shuffled_again(spark, skewed):
-    dimension = joins.keep_partitioned(skewed, ["key"])
-    plan = executed_plan(joins.attach(spark.range(1, 3).toDF("key"), dimension, "key"))
-    dimension.unpersist()
+@pytest.mark.parametrize("busy_key", [0, None])
+def test_a_busy_key_is_salted_even_without_adaptive_execution(spark, skewed, few, busy_key):
+    skewed = skewed.replace(0, busy_key, "key")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+        joined = Dimension.prepare(few, "key", skewed).attach(skewed, ["label"], ["id"])
+        assert totals(joined).collect() == totals(skewed.join(few, "key", "left")).collect()
+        task_rows = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(task_rows) < sum(task_rows) / 8
+
+
+def test_a_partitioned_dimension_is_not_shuffled_again(spark, skewed, few):
+    dimension = Dimension.prepare(few, "key", skewed).kept_partitioned()
+    batch = spark.range(3).withColumn("key", F.col("id"))
+    plan = executed_plan(dimension.attach(batch, ["label"], ["id"]))
+    dimension.rows.unpersist()
     assert plan.partition("InMemoryRelation")[0].count("Exchange") == 1
 
 
+def test_finding_a_few_keys_does_not_shuffle_a_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, v bigint", ["id"])
+    for batch in range(2):
+        table.upsert(spark.range(50_000).withColumn("v", F.col("id") + batch), batch)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert "SortMergeJoin" not in executed_plan(table.find(lambda rows: rows.where("v = 7")))
+
+
 def test_the_date_range_and_the_state_reach_the_gold_scan(spark, awkward_dir, tmp_path):
     table = Lake(spark, str(tmp_path)).gold[ORDERS]
     table.create(ORDER_FLOW.gold(SourceFolder(spark, awkward_dir)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -46,10 +48,11 @@ def crash_at_commit(live, after: bool) -> None:
 def test_shuffled_batches_with_crashes_give_the_batch_result(spark, awkward_dir, tmp_path, kind):
     name, statement = LIVE_TABLES[kind]
     inbox, folder = SourceFolder(spark, str(tmp_path)), str(tmp_path / "live")
+    shutil.copy(f"{awkward_dir}/shop_customers.parquet", tmp_path)
 
     def stream():
         if name == ORDERS.name:
-            return ORDER_FLOW.refine(inbox.stream(ORDERS), SourceFolder(spark, awkward_dir).read)
+            return ORDER_FLOW.silver_stream(inbox, inbox)
         return inbox.stream(REVIEWS) if name == REVIEWS.name else inbox.messages().subscribe()
 
     for number in arrivals(tmp_path, name):
