@@ -13,7 +13,7 @@ from cartlake.contracts import SOURCES, Contract
 from cartlake.operators.frames import empty_frame
 from cartlake.plans.bronze import LINEAGE
 from cartlake.plans.flows import FLOWS
-from cartlake.sources.files import Location
+from cartlake.sources.files import Location, file_stream
 from cartlake.sources.snapshots import Manifest, VersionedFolder
 from cartlake.streaming import runner
 
@@ -55,7 +55,7 @@ class LakeTable:
 
     def stream(self) -> DataFrame:
         """The rows as they are appended. Compaction never shows up here."""
-        reader = self.spark.readStream.options(**self.stream_options).schema(self.schema)
+        reader = file_stream(self.spark, self.stream_options).schema(self.schema)
         return reader.parquet(self.path)
 
     def append(self, stream: DataFrame, every: str | None) -> StreamingQuery:

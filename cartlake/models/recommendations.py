@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.analytics.buyers import BUYER
-from cartlake.functions.numbers import exact_sum
+from cartlake.functions.numbers import exact_sum, or_zero
 from cartlake.models import holdout
 from cartlake.models.store import Outcome
 from cartlake.operators.cooccurrence import repeated_pairs
@@ -26,6 +26,7 @@ from cartlake.scratch import materialize
 
 # Added to a product's buyers, so that a rare product's neighbours count for little.
 PRIOR_BUYERS = 100
+PRODUCTS_PER_BASKET = 50
 PLACES_PER_PAGE = 10_000
 
 
@@ -39,6 +40,21 @@ def first_purchases(orders: DataFrame, customers: DataFrame, items: DataFrame) -
     )
 
 
+def _histories(owned: DataFrame) -> DataFrame:
+    """Each buyer's products as a basket.
+
+    That a wholesaler bought two products says little about either, so a very long history is dealt out
+    into several baskets of ordinary size. Every purchase still counts once.
+    """
+    hands = owned.groupBy(BUYER).agg(F.ceil(F.count("*") / PRODUCTS_PER_BASKET).alias("hands"))
+    hand = F.pmod(F.xxhash64(BUYER, "product_id"), F.col("hands"))
+    return materialize(
+        lookup(owned, hands.where("hands > 1"), BUYER).select(
+            F.concat_ws("/", BUYER, or_zero(hand)).alias("basket"), F.col("product_id").alias("item")
+        )
+    )
+
+
 def _neighbours(owned: DataFrame, count: int) -> DataFrame:
     """For each product, those that its buyers bought most often as well."""
     directions = rows_of(
@@ -52,7 +68,7 @@ def _neighbours(owned: DataFrame, count: int) -> DataFrame:
     )
     nearest = Window.partitionBy("product_id").orderBy(F.desc("affinity"), F.desc("buyers"), "neighbour")
     return (
-        repeated_pairs(owned.toDF("basket", "item"))
+        repeated_pairs(_histories(owned))
         .select(directions)
         .withColumn("nearness", F.row_number().over(nearest))
         .where(F.col("nearness") <= count)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import shuffle_partitions
+from cartlake.scratch import materialize
 from cartlake.sources.files import Location
 
 # A table up to this size fits one task whatever its keys, and Spark broadcasts it by default.
@@ -19,7 +20,8 @@ SMALL_TABLE_FILES = 32
 # Any key beyond the hottest hundred has under 1% of the rows, and is left to adaptive execution.
 HOT_KEY_ROWS = 100_000
 HOTTEST_KEYS = 100
-_SAMPLE_SHARE = 0.001
+SALTS_PER_PARTITION = 4
+SAMPLE_SHARE = 0.001
 
 
 def _is_small(table: DataFrame) -> bool:
@@ -33,26 +35,30 @@ def hot_keys(table: DataFrame, key: str) -> frozenset:
     """The keys, null included, that a table repeats very often, going by a sample of that one column."""
     if _is_small(table):
         return frozenset()
-    counts = table.select(key).sample(_SAMPLE_SHARE, seed=0).groupBy(key).count()
-    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_SHARE)
+    counts = table.select(key).sample(SAMPLE_SHARE, seed=0).groupBy(key).count()
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE)
     return frozenset(row[key] for row in hot.orderBy(F.desc("count")).take(HOTTEST_KEYS))
 
 
+def _is_in(key: str, keys: frozenset) -> Column:
+    value = F.col(key)
+    return F.when(value.isNull(), None in keys).otherwise(value.isin(*keys).eqNullSafe(True))
+
+
 @dataclass(frozen=True)
 class Dimension:
     """A dimension's rows, repeats included, and the keys that would overload one task of a join.
 
-    A ``busy`` key is frequent in the facts. Its facts are salted, and its few dimension rows copied for
-    every salt. A ``crowded`` key is frequent in the dimension itself. It is sure to match, so it takes an
-    inner join, of which adaptive execution can split either side. Neither set affects the result, and
-    there is no hint: Spark broadcasts the dimension only if its size allows.
+    A ``busy`` key is frequent in the facts, and a ``crowded`` one in the dimension itself. The side on
+    which it is frequent is scattered over salts, and the other side is copied for every salt. Neither
+    set affects the result, and there is no hint: Spark broadcasts a dimension only if its size allows.
     """
 
     rows: DataFrame
     key: str
     busy: frozenset = frozenset()
     crowded: frozenset = frozenset()
-    salts: int = 1
+    salts: int = 0
 
     @classmethod
     def prepare(cls, rows: DataFrame, key: str, facts: DataFrame) -> Dimension:
@@ -61,11 +67,13 @@ class Dimension:
             return cls(rows, key)
         crowded = hot_keys(rows, key) - {None}
         busy = hot_keys(facts, key) - crowded
-        salts = 4 * shuffle_partitions(rows.sparkSession)
-        if busy:
-            last_salt = F.when(F.col(key).isin(*busy), salts - 1).otherwise(0)
-            rows = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        return cls(rows, key, busy, crowded, salts)
+        if not busy | crowded:
+            return cls(rows, key)
+        plain = cls(rows, key, busy, crowded, SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+        # Identical rows can only be scattered at random. Storing them lets a retried task see the same salts.
+        draw = F.hash(F.rand(0)) if crowded else F.lit(0)
+        salted = plain._salted(rows, draw, scattered=crowded, copied=busy)
+        return replace(plain, rows=materialize(salted) if crowded else salted)
 
     def kept_partitioned(self) -> Dimension:
         """Cache the rows partitioned and sorted, so that each batch of a stream shuffles only itself.
@@ -82,20 +90,23 @@ class Dimension:
         """Add columns of the dimension to the facts; ``salt_by`` tells the facts of one key apart."""
         wanted = [*facts.columns, *columns]
         rows = self.rows.select(*self._join_key, *columns)
-        if self.busy:
-            salt = F.pmod(F.hash(*salt_by), F.lit(self.salts))
-            facts = facts.withColumn("_salt", F.when(self._is_in(self.busy), salt).otherwise(0))
-        if not self.crowded:
-            return facts.join(rows, self._join_key, "left").select(*wanted)
-        is_crowded = self._is_in(self.crowded)
-        ordinary = facts.where(~is_crowded).join(rows.where(~is_crowded), self._join_key, "left")
-        crowded = facts.where(is_crowded).join(rows.where(is_crowded), self._join_key)
-        return ordinary.unionByName(crowded).select(*wanted)
+        if not self.salts:
+            return facts.join(rows, self.key, "left").select(*wanted)
+        # A crowded key is sure to match, so a copy that found its salt empty is surplus.
+        return (
+            self._salted(facts, F.hash(*salt_by), scattered=self.busy, copied=self.crowded)
+            .join(rows.withColumn("_matched", F.lit(True)), self._join_key, "left")
+            .where(F.col("_matched") | ~_is_in(self.key, self.crowded))
+            .select(*wanted)
+        )
 
     @property
     def _join_key(self) -> list[str]:
-        return [self.key, "_salt"] if self.busy else [self.key]
-
-    def _is_in(self, keys: frozenset) -> Column:
-        key = F.col(self.key)
-        return F.when(key.isNull(), None in keys).otherwise(key.isin(*keys).eqNullSafe(True))
+        return [self.key, "_salt"] if self.salts else [self.key]
+
+    def _salted(self, side: DataFrame, draw: Column, scattered: frozenset, copied: frozenset) -> DataFrame:
+        own_salt = F.when(_is_in(self.key, scattered), F.pmod(draw, F.lit(self.salts))).otherwise(0)
+        last_salt = F.when(_is_in(self.key, copied), self.salts - 1).otherwise(F.col("_salt"))
+        return side.withColumn("_salt", own_salt).withColumn(
+            "_salt", F.explode(F.sequence("_salt", last_salt))
+        )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cache, cached_property
 
@@ -11,6 +12,11 @@ from pyspark.sql import DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 
+def file_stream(spark: SparkSession, options: Mapping[str, str]) -> DataStreamReader:
+    """A reader that takes every new file. By default, one a week older than the newest is ignored."""
+    return spark.readStream.option("maxFileAge", "36500d").options(**options)
+
+
 @cache
 def _path_class(spark: SparkSession):
     return spark._jvm.org.apache.hadoop.fs.Path

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from cartlake.concurrency import side_by_side
 from cartlake.contracts import SOURCES, SPARK_TYPES, Contract
 from cartlake.sources.csv_files import read_csv
-from cartlake.sources.files import Location
+from cartlake.sources.files import Location, file_stream
 from cartlake.sources.topics import MessageTable
 
 CSV_EXPORTS_SCHEMA = "file_id bigint, source_table string, received_at timestamp, csv_text string"
@@ -39,7 +39,7 @@ class SourceFolder:
 
     def stream(self, contract: Contract) -> DataFrame:
         """The table as a stream: its present files, and then any that are added."""
-        return self._load(self.spark.readStream.options(**self.stream_options), contract)
+        return self._load(file_stream(self.spark, self.stream_options), contract)
 
     def write(self, contract: Contract, rows: DataFrame) -> None:
         """Add a table that the folder does not have yet."""

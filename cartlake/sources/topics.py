@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.operators.frames import empty_frame
-from cartlake.sources.files import Location
+from cartlake.sources.files import Location, file_stream
 
 MESSAGE_SCHEMA = "topic string, partition_no int, msg_offset bigint, sent_at timestamp, payload string"
 
@@ -52,7 +52,7 @@ class MessageTable:
         return self._only(self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path), topics)
 
     def subscribe(self, *topics: str) -> DataFrame:
-        reader = self.spark.readStream.options(**self.stream_options).schema(MESSAGE_SCHEMA)
+        reader = file_stream(self.spark, self.stream_options).schema(MESSAGE_SCHEMA)
         return self._only(reader.parquet(Location(self.spark, self.path).path_for(reader)), topics)
 
     @staticmethod
@@ -101,7 +101,7 @@ class FileTopics:
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(*folders)
 
     def subscribe(self, *topics: str) -> DataFrame:
-        reader = self.spark.readStream.options(**self.stream_options).schema(MESSAGE_SCHEMA)
+        reader = file_stream(self.spark, self.stream_options).schema(MESSAGE_SCHEMA)
         return reader.parquet(self._folders(topics).path)
 
     def _folders(self, topics: tuple[str, ...]) -> Location:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +13,7 @@ from cartlake.contracts import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, REVIEWS, SOUR
 from cartlake.kpis import dashboard
 from cartlake.lake import backfill, checks, compaction, load, queries, replay, sql
 from cartlake.lake.layout import Lake
+from cartlake.operators import dimensions
 from cartlake.plans.flows import FLOWS, ORDER_FLOW, PAYMENT_FLOW, REVIEW_FLOW
 from cartlake.plans.publish import to_messages
 from cartlake.sources.tables import SourceFolder
@@ -89,6 +91,18 @@ def test_reviews_far_behind_the_watermark_are_kept(lake, inbox, tmp_path):
     assert lake.silver.read(REVIEWS).count() == 3
 
 
+def test_silver_resumes_when_its_keys_have_become_hot(spark, lake, inbox, awkward_dir, tmp_path, monkeypatch):
+    shutil.copy(f"{awkward_dir}/shop_customers.parquet", tmp_path)
+    for _ in arrivals(tmp_path, ORDERS.name):
+        wait_for(*load.start_silver(lake, inbox, UNTIL_CAUGHT_UP, [ORDER_FLOW], landed=inbox))
+        for name, value in {"SMALL_TABLE_BYTES": 0, "SAMPLE_SHARE": 1.0, "HOT_KEY_ROWS": 3}.items():
+            monkeypatch.setattr(dimensions, name, value)
+    customers = dimensions.Dimension.prepare(inbox.read(CUSTOMERS), "customer_id", inbox.read(ORDERS))
+    assert customers.busy and customers.crowded
+    refined = lake.silver.read(ORDERS).drop("_source_topic", "_ingested_at")
+    assert_matches_sql(refined, sql.SILVER_ORDERS, awkward_dir)
+
+
 def test_running_streams_carry_a_later_send_to_gold(spark, lake, empty_dir, tmp_path):
     topics, every = FileTopics(spark, str(tmp_path / "topics")), "1 second"
     streams = [

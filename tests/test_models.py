@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartlake.analytics import sql
 from cartlake.contracts import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, REVIEWS, SELLERS
-from cartlake.models import delivery, demand, freight, queries, review_text, segments, themes
+from cartlake.models import delivery, demand, freight, queries, recommendations, review_text, segments, themes
 from cartlake.models.store import ModelStore
 from cartlake.plans.sql import time_of, without_nan
 from cartlake.sources.tables import read_tables
@@ -175,6 +175,13 @@ def test_recommendations(spark, data_dir, sample_dir):
     assert hits > best_seller_hits or data_dir != sample_dir
 
 
+def test_two_wholesalers_get_only_what_they_lack_without_their_products_being_paired_up(spark):
+    buyers = F.when(F.col("id") < 30_000, F.lit(["x", "y"])).otherwise(F.lit(["z"]))
+    purchases = spark.range(30_003).select(F.explode(buyers), F.col("id").cast("string"))
+    recommended = recommendations.recommend(purchases.toDF("customer_unique_id", "product_id"))
+    assert dict(recommended.groupBy("customer_unique_id").count().collect()) == {"x": 3, "y": 3, "z": 10}
+
+
 def test_demand_forecast(spark, data_dir, sample_dir):
     start = datetime(2018, 9, 3)
     sales = fetch(data_dir, sql.DATED_SALES)

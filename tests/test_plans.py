@@ -54,22 +54,16 @@ def totals(joined):
     return joined.agg(F.count("*"), F.count("key"), F.sum("id"), F.sum("label"))
 
 
-def test_a_key_that_crowds_a_dimension_is_split_too(skewed, few):
-    split = totals(Dimension.prepare(skewed, "key", few).attach(few, ["id"], ["label"]))
-    plain = totals(few.join(skewed, "key", "left"))
-    assert split.collect() == plain.collect()
-    assert "skew=true" in executed_plan(split)
-    assert "skew=true" not in executed_plan(plain)
-
-
-@pytest.mark.parametrize("busy_key", [0, None])
-def test_a_busy_key_is_salted_even_without_adaptive_execution(spark, skewed, few, busy_key):
-    skewed = skewed.replace(0, busy_key, "key")
+@pytest.mark.parametrize("hot_key", [0, None])
+@pytest.mark.parametrize("hot_side", ["facts", "dimension"])
+def test_a_hot_key_is_salted_even_without_adaptive_execution(spark, skewed, few, hot_side, hot_key):
+    sides = [(skewed.replace(0, hot_key, "key"), "id"), (few, "label")]
+    (facts, own), (rows, added) = sides if hot_side == "facts" else reversed(sides)
     with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
-        joined = Dimension.prepare(few, "key", skewed).attach(skewed, ["label"], ["id"])
-        assert totals(joined).collect() == totals(skewed.join(few, "key", "left")).collect()
-        task_rows = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(task_rows) < sum(task_rows) / 8
+        joined = Dimension.prepare(rows, "key", facts).attach(facts, [added], [own])
+        assert totals(joined).collect() == totals(facts.join(rows, "key", "left")).collect()
+        task_rows = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(task_rows) < 100_000
 
 
 def test_a_partitioned_dimension_is_not_shuffled_again(spark, skewed, few):

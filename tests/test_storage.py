@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import os
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -17,6 +18,7 @@ from cartlake.sources.keyed import MERGE_FAN_IN, KeyedTable
 from cartlake.sources.snapshots import SnapshotTable
 from cartlake.sources.tables import SourceFolder
 from cartlake.streaming import runner
+from tests.awkward_tables import arrivals
 from tests.support import assert_same_rows, fetch, settings
 
 
@@ -56,6 +58,15 @@ def test_a_csv_file_without_line_breaks_in_fields_is_shared_by_tasks(spark, tmp_
         assert sellers.collect() == [("s1", None, None, "SP")] * 1000
 
 
+def test_a_stream_takes_a_new_file_however_old_its_time_stamp(spark, tmp_path):
+    sources, copy = SourceFolder(spark, str(tmp_path)), str(tmp_path / "copy")
+    for number in arrivals(tmp_path, SELLERS.name):
+        if number:
+            os.utime(tmp_path / "shop_sellers.parquet" / f"{number}.parquet", (1e9, 1e9))
+        runner.wait_for(runner.append_to(sources.stream(SELLERS), copy, f"{tmp_path}/progress", every=None))
+    assert_same_rows(spark.read.parquet(copy).collect(), sources.read(SELLERS).collect())
+
+
 def test_a_send_is_all_or_nothing_and_happens_once(spark, tmp_path):
     log = topics.FileTopics(spark, str(tmp_path))
     messages = spark.createDataFrame([("a", "1"), ("a", "1"), ("b", "ç")], ["topic", "payload"])
