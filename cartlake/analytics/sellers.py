@@ -1,5 +1,8 @@
-"""Seller performance. One seller may hold a large share of all items, so none is a window's group
-until its rows are reduced to days."""
+"""Seller performance.
+
+One seller may hold a large share of all items, so a seller is a window's group only after its rows are
+reduced to days.
+"""
 
 from __future__ import annotations
 

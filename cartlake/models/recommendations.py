@@ -19,7 +19,7 @@ from cartlake.models import holdout
 from cartlake.models.store import Outcome
 from cartlake.operators.cooccurrence import repeated_pairs
 from cartlake.operators.frames import rows_of, stack
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, shuffle_partitions
 from cartlake.operators.ordered import with_preceding
 from cartlake.plans import per_order
 from cartlake.scratch import materialize
@@ -85,7 +85,7 @@ def _best_sellers(owned: DataFrame, count: int) -> DataFrame:
         owned.groupBy(BUYER)
         .agg((F.count("*") + count - 1).alias("last_place"))
         .withColumn("page_start", F.explode(F.sequence(F.lit(0), last, F.lit(PLACES_PER_PAGE))))
-        .repartition(BUYER, "page_start")
+        .repartition(shuffle_partitions(owned.sparkSession), BUYER, "page_start")
         .withColumn("page_end", F.least(page_start + PLACES_PER_PAGE - 1, last))
         .select(BUYER, F.explode(F.sequence(page_start, "page_end")).alias("place"))
     )
