@@ -98,15 +98,25 @@ def shipping_lanes(
         .agg(exact_sum(F.col("freight_value")).alias("freight"))
     )
     delivered = per_order.delivered_orders(orders, customers, "customer_state")
-    origins = per_order.least_per_key(sellers, "seller_id", "seller_state")
+    # Summed per destination first, even the busiest seller has only a few rows left to look up.
+    destinations = (
+        lookup(shipments, delivered, "order_id", "inner")
+        .groupBy("seller_id", "customer_state")
+        .agg(
+            F.count("*").alias("shipments"),
+            F.count_if("is_late").alias("late"),
+            F.sum("delivery_days").alias("days"),
+            F.sum("freight").alias("freight"),
+        )
+    )
     return (
-        lookup(lookup(shipments, delivered, "order_id", "inner"), origins, "seller_id")
+        destinations.join(per_order.least_per_key(sellers, "seller_id", "seller_state"), "seller_id", "left")
         .groupBy("seller_state", "customer_state")
         .agg(
-            F.count("*").alias("shipments"),
-            F.count_if("is_late").alias("late_shipments"),
-            F.avg("delivery_days").alias("avg_delivery_days"),
-            F.avg("freight").alias("avg_freight"),
+            F.sum("shipments").alias("shipments"),
+            F.sum("late").alias("late_shipments"),
+            (F.sum("days") / F.sum("shipments")).alias("avg_delivery_days"),
+            (F.sum("freight") / F.sum("shipments")).alias("avg_freight"),
         )
     )
 
