@@ -7,6 +7,7 @@ import os
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +91,17 @@ def test_messages_survive_the_trip_through_kafka_records(spark):
     assert received.collect() == [("a", 2, 7, sent_at, "ç😀")]
 
 
+def test_a_kafka_send_is_acknowledged_by_all_and_not_repeated(spark, tmp_path, monkeypatch):
+    # A stand-in for Spark's Kafka sink; the broker's address is made up for the test.
+    records = MagicMock()
+    monkeypatch.setattr(topics, "to_kafka_records", lambda messages: records)
+    kafka = topics.KafkaTopics(spark, "broker:9092", str(tmp_path))
+    assert [kafka.send(spark.range(1), "first") for _ in range(2)] == [True, False]
+    records.write.format.assert_called_once_with("kafka")
+    options = records.write.format.return_value.options.call_args.kwargs
+    assert (options["kafka.acks"], options["kafka.enable.idempotence"]) == ("all", "true")
+
+
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     table.replace(spark.range(3))
