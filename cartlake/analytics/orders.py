@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.numbers import exact_sum, percentage
+from cartlake.functions.numbers import exact_sum, or_zero, percentage
 from cartlake.functions.times import utc_day
 from cartlake.operators.frames import rows_of
 from cartlake.operators.joins import lookup
@@ -59,7 +59,7 @@ def order_facts(
         headers.join(sold, "order_id", "left")
         .join(per_order.paid_totals(payments), "order_id", "left")
         .join(rated, "order_id", "left")
-        .fillna(0, ["item_rows", "item_total", "paid_total", "reviews"])
+        .withColumns({name: or_zero(name) for name in ("item_rows", "item_total", "paid_total", "reviews")})
         .fillna(False, ["has_complaint"])
     )
 

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartlake.functions.logic import any_of
+from cartlake.functions.numbers import is_finite
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -14,6 +20,16 @@ def to_object(*members: Column | str) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
+def with_numeric_infinities(text: Column, numbers: Sequence[str]) -> Column:
+    """Respell the infinite values of these columns in their JSON object as numbers that overflow.
+
+    JSON has no infinity, so Spark writes it as text, which no reader would accept for a number.
+    """
+    any_infinite = any_of(~is_finite(F.col(name)) for name in numbers)
+    member = rf'("(?:{"|".join(map(re.escape, numbers))})":)"(-?)Infinity"'
+    return F.when(any_infinite, F.regexp_replace(text, member, r"$1$2\1e999")).otherwise(text)
+
+
 def parse_object(text: Column, schema: T.StructType) -> Column:
     """A struct if the text is exactly one well-formed JSON object, else null.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlake.contracts import Contract
 from cartlake.functions.logic import any_of
-from cartlake.functions.payloads import to_object
+from cartlake.functions.payloads import to_object, with_numeric_infinities
 from cartlake.operators.frames import without_nan
 
 DEAD_LETTER_TOPIC = "dead_letter"
@@ -30,12 +30,14 @@ def to_messages(rows: DataFrame, contract: Contract) -> DataFrame:
         F.lit(MISSING_FIELDS_REASON).alias("_dead_reason"),
         F.lit(contract.name).alias("_source_topic"),
     )
+    payload = F.when(incomplete, dead_payload).otherwise(to_object(*columns))
+    doubles = [name for name, type_name in rows.dtypes if type_name == "double"]
     return without_nan(rows).select(
         F.lit(contract.name).alias("source_topic"),
         F.col(columns[0]).cast("string").alias("record_id"),
         F.when(incomplete, DEAD_LETTER_TOPIC).otherwise(contract.name).alias("topic"),
         F.when(incomplete, MISSING_FIELDS_REASON).alias("dead_reason"),
-        F.when(incomplete, dead_payload).otherwise(to_object(*columns)).alias("payload"),
+        with_numeric_infinities(payload, doubles).alias("payload"),
     )
 
 

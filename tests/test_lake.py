@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import shutil
 
 import pytest
@@ -14,6 +15,7 @@ from cartlake.kpis import dashboard
 from cartlake.lake import backfill, checks, compaction, load, queries, replay, sql
 from cartlake.lake.layout import Lake
 from cartlake.operators import dimensions
+from cartlake.plans import bronze
 from cartlake.plans.flows import FLOWS, ORDER_FLOW, PAYMENT_FLOW, REVIEW_FLOW
 from cartlake.plans.publish import to_messages
 from cartlake.sources.tables import SourceFolder
@@ -69,6 +71,14 @@ def test_an_absent_required_column_makes_every_row_dead(spark, awkward_dir):
     assert to_messages(items, ITEMS).select("topic").distinct().collect() == [("dead_letter",)]
 
 
+def test_infinite_amounts_reach_bronze(spark, tmp_path):
+    # The last payment type is made up to look like the member that gets respelled.
+    rows = [("o", 1, "boleto", 1, -math.inf), ("o", 2, '"payment_value":"Infinity"', 1, math.inf)]
+    topics = FileTopics(spark, str(tmp_path))
+    topics.send(to_messages(spark.createDataFrame(rows, PAYMENTS.schema), PAYMENTS), "first")
+    assert_same_rows(bronze.decode(topics.read(), PAYMENTS).select(*PAYMENTS.columns).collect(), rows)
+
+
 def test_bronze_holds_every_message(spark, data_dir):
     landed = queries.bronze_ingest(spark, data_dir)
     stamped = landed.where("_ingested_at IS NOT NULL").drop("_ingested_at")
