@@ -40,7 +40,7 @@ class Check:
     per: str | None = None
 
 
-def _checks(lake: Lake) -> list[Check]:
+def _assertions(lake: Lake) -> list[Check]:
     def every_row(name: str, table: LakeTable, column: str, holds: Callable[[Column], Column]) -> Check:
         offending = F.count_if(~holds(F.col(column)).eqNullSafe(True))
         return Check(name, table, (column,), offending, NONE)
@@ -116,7 +116,7 @@ def check_layers(lake: Lake) -> DataFrame:
         return {"check_name": check.name, "observed": observed, "passed": passed}
 
     results = []
-    for (table, per), sharing in groupby(_checks(lake), lambda check: (check.table, check.per)):
+    for (table, per), sharing in groupby(_assertions(lake), lambda check: (check.table, check.per)):
         checks = list(sharing)
         rows = table.read().groupBy(per).count() if per else table.read()
         measures = rows.agg(*[check.observed.alias(check.name) for check in checks])
