@@ -9,16 +9,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cartlake.sources.files import Location
 
 _open_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -58,13 +60,34 @@ def scope(spark: SparkSession) -> Iterator[None]:
         folder.file_system.delete(folder.hadoop_path, True)
 
 
+def _new_table(spark: SparkSession) -> Location:
+    return (_open_scope.get() or Location(spark, working_folder(spark))) / uuid.uuid4().hex
+
+
+def _stored(rows: DataFrame, folder: Location, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _table_folders[table] = folder
+    return table
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a table and read it back, in another session if one is given."""
     spark = spark or rows.sparkSession
-    parent = _open_scope.get() or Location(spark, working_folder(spark))
-    path = (parent / uuid.uuid4().hex).path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, _new_table(spark), spark)
+
+
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and remove the tables that it made on the way."""
+    folder = _new_table(spark)
+    with scope(spark):
+        return _stored(steps(), folder, spark)
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table that ``materialize`` returned, once nothing will read it again."""
+    folder = _table_folders.pop(table)
+    folder.file_system.delete(folder.hadoop_path, True)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
