@@ -10,6 +10,8 @@ when none does. A place that was left is never entered again, so time is linear
 from __future__ import annotations
 
 import json
+import re
+import sys
 from array import array
 from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
@@ -18,19 +20,21 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from cartlake.llm.columns import column, text_of
 from cartlake.llm.texts import annotate, broadcast, bytes_of, lists_of, offsets_of, strings_of
 
-# How byte-level tokenizers split a text into pieces; no merge crosses a piece's edge.
-PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level tokenizers split a text into pieces, by letters, numbers and white space. No merge crosses
+# a piece's edge.
+PIECES = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 # Bytes that stand for themselves in a vocabulary file. The others are numbered from U+0100.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-LAST_WHITE_SPACE = 0x3000
 NO_TOKEN = -1
 MEMO_BYTES = 64 << 20
 MEMO_ENTRY_BYTES = 120
@@ -51,10 +55,24 @@ class Memo(dict):
         return value
 
 
+def _piece_pattern() -> re.Pattern:
+    """``PIECES`` with the letters and numbers that Arrow knows; Python's own tables lag behind Unicode."""
+    codes = np.r_[0:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
+    data = np.frombuffer(codes.tobytes().decode("utf-32-le").encode(), np.uint8)
+    characters = strings_of(data, np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))).cast(pa.string())
+
+    def members(belongs: pa.Array) -> str:
+        edges = np.flatnonzero(np.diff(belongs.to_numpy(zero_copy_only=False), prepend=False, append=False))
+        return "".join(f"{chr(codes[first])}-{chr(codes[last - 1])}" for first, last in edges.reshape(-1, 2))
+
+    letters, numbers = members(pc.utf8_is_alpha(characters)), members(pc.utf8_is_numeric(characters))
+    return re.compile(PIECES.format(L=letters, N=numbers, S=WHITE_SPACE))
+
+
 def _white_space_endings() -> np.ndarray:
     """Marks each pair of bytes with which a white-space character can end."""
     endings = np.zeros((256, 256), bool)
-    for space in regex.findall(r"\s", "".join(map(chr, range(LAST_WHITE_SPACE + 1)))):
+    for space in WHITE_SPACE:
         *leading, last = space.encode()
         endings[leading[-1] if leading else slice(None), last] = True
     return endings
@@ -93,9 +111,9 @@ class Tokenizer:
         self.automaton.make_automaton()
 
         self.special = dict(special)
-        names = [regex.escape(name) for name in sorted(special, key=len, reverse=True)]
-        self.special_names = regex.compile(f"({'|'.join(names) or '(?!)'})")
-        self.pieces = regex.compile(PIECES)
+        names = [re.escape(name) for name in sorted(special, key=len, reverse=True)]
+        self.special_names = re.compile(f"({'|'.join(names) or '(?!)'})")
+        self.pieces = _piece_pattern()
         self.ends_white_space = _white_space_endings()
         self.compatible = Memo(self._compatible, lambda pair: 0)
         self.known = Memo(self._encode_word, lambda word: 3 * len(word))
