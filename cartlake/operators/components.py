@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import batched
 
@@ -11,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
-from cartlake.scratch import materialize, materialize_measured
+from cartlake.scratch import materialize, materialize_measured, release
 
 # A task holds this many Arrow batches of edges at a time: a million edges by default.
 BATCHES_IN_MEMORY = 100
+# The more edges a task sees, the fewer steps are needed, so small files are read together up to this many.
+FEWEST_EDGES_PER_TASK = 200_000
 
 
 def _simple_graph(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -63,12 +66,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph, links = _simple_graph(edges)
     merges = []
     while links:
-        leaders = _choose_leaders(graph, seed=len(merges))
+        leaders = _choose_leaders(graph.coalesce(math.ceil(links / FEWEST_EDGES_PER_TASK)), seed=len(merges))
         merges.append(leaders)
+        contracted = finished = graph
         for end in ("source", "target"):
-            merged = lookup(graph, leaders.toDF(end, "leader"), end)
-            graph = merged.drop(end).withColumnRenamed("leader", end)
-        graph, links = _simple_graph(graph)
+            merged = lookup(contracted, leaders.toDF(end, "leader"), end)
+            contracted = merged.drop(end).withColumnRenamed("leader", end)
+        graph, links = _simple_graph(contracted)
+        release(finished)
 
     components = graph.toDF("node", "component")
     for leaders in reversed(merges):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.numbers import or_zero
 from cartlake.operators.joins import lookup
-from cartlake.scratch import materialize_measured
+from cartlake.scratch import materialize_measured, release
 
 MAX_DIRECT_LEVELS = 256
 TOLERANCE = 1e-12
@@ -80,7 +80,7 @@ def _solve_iteratively(cells: DataFrame, equations: DataFrame, penalty: float) -
     error = or_zero(F.sum(residual * residual / diagonal))
     start = {"effect": F.lit(0.0), "residual": F.col("target"), "direction": F.col("target") / diagonal}
     state, measured = materialize_measured(equations.withColumns(start), error=error)
-    remaining = measured["error"]
+    stored, remaining = state, measured["error"]
     acceptable = remaining * TOLERANCE**2
     for _ in range(MAX_ITERATIONS):
         if remaining <= acceptable:
@@ -93,7 +93,8 @@ def _solve_iteratively(cells: DataFrame, equations: DataFrame, penalty: float) -
             state.join(response.select("second", F.col("target").alias("response")), "second"),
             curvature=F.sum(direction * image),
         )
-        step = remaining / measured["curvature"]
+        release(stored)
+        stored, step = state, remaining / measured["curvature"]
         state = state.withColumns(
             {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
         ).drop("response")

@@ -12,6 +12,11 @@ from pyspark.sql import types as T
 from cartlake.functions.numbers import nan_to_null
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -26,7 +31,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def without_nan(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column."""
     floating = [name for name, type_name in rows.dtypes if type_name in ("float", "double")]
-    return rows.withColumns({name: nan_to_null(F.col(name)) for name in floating})
+    return rows.withColumns({name: nan_to_null(named(name)) for name in floating})
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.scratch import materialize
+
+# A key is hot if it has more rows than this part of an average partition.
+SALTS_PER_PARTITION = 4
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's joins use."""
@@ -25,7 +30,7 @@ def lookup(
     Adaptive execution broadcasts the summary if its measured size allows, and otherwise splits a
     hot key of ``rows`` over many tasks. It can only split when both sides come straight from a
     shuffle, though, and an aggregate by the same key needs none. Joining on a computed copy of the
-    key brings that shuffle back, for the smaller side only.
+    key brings that shuffle back, at the price of moving the summary a second time.
     """
     copies = {key: f"_{key}_copy" for key in ([on] if isinstance(on, str) else on)}
     rekeyed = summary.withColumns({copy: F.greatest(key, key) for key, copy in copies.items()})
@@ -34,3 +39,23 @@ def lookup(
         for key, copy in copies.items()
     ]
     return rows.join(rekeyed.drop(*copies), matches, how).drop(*copies.values())
+
+
+def salted_lookup(
+    rows: DataFrame, summary: DataFrame, on: str | Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Like ``lookup``, for a join that is known to have hot keys; it needs no adaptive execution.
+
+    The keys of ``rows`` are counted first, so they should be cheap to read twice. A hot key's rows are
+    scattered by ``spread_by`` over salts in proportion to their number, and its summary is copied to each.
+    """
+    keys, parts = [on] if isinstance(on, str) else list(on), SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    counts = rows.groupBy(*keys).count()
+    salts = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * parts)
+    # Fewer keys than there are parts can have more than one part each.
+    hot = F.broadcast(materialize(counts.select(*keys, salts.alias("_salts")).where("_salts > 1")))
+
+    salts = F.coalesce("_salts", F.lit(1))
+    scattered = lookup(rows, hot, keys, match_nulls=True).withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copied = lookup(summary, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return scattered.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cartlake.sources.files import Location
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _open_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 _table_folders: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
@@ -60,6 +62,17 @@ def scope(spark: SparkSession) -> Iterator[None]:
         folder.file_system.delete(folder.hadoop_path, True)
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each job in the block when it ends, not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _new_table(spark: SparkSession) -> Location:
     return (_open_scope.get() or Location(spark, working_folder(spark))) / uuid.uuid4().hex
 
