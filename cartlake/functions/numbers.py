@@ -1,8 +1,8 @@
 """Sums, means and percentages whose last digit does not depend on partitioning.
 
 Adding doubles in another order changes the sum slightly, which is enough to move a mean of
-exactly 12.35 to either side of the tie. Here amounts are added as whole numbers of cents, which
-doubles hold exactly up to 2**53, and every result is a single division of two whole numbers. A tie
+exactly 12.35 to either side of the tie. Here amounts are added as whole numbers of cents, in decimals
+that no table can overflow, and every result is a single division of two whole numbers. A tie
 therefore comes out as the double that prints as that tie, and ``bround`` takes it to the even digit.
 """
 
@@ -32,10 +32,19 @@ def whole_cents(amount: Column) -> Column:
     return F.when(is_finite(amount), cents.try_cast("long"))
 
 
-def _sum_in_cents(amount: Column) -> Column:
+def _whole_sum(whole: Column, copies: Column | None) -> Column:
+    """Aggregate: the exact sum of whole doubles. Those beyond 64 bits are added as they are."""
+    fitting = F.when(F.abs(whole) < 2.0**63, whole.cast("long")).otherwise(0)
+    exact, rest = fitting.cast("decimal(19,0)"), whole - fitting
+    if copies is not None:
+        exact, rest = exact * copies, rest * copies
+    return F.sum(exact).cast("double") + F.sum(rest)
+
+
+def _sum_in_cents(amount: Column, copies: Column | None = None) -> Column:
     cents = F.rint(amount * 100)
     fraction = F.nanvl(F.rint((amount * 100 - cents) * _PARTS_PER_CENT), F.lit(0.0))
-    return F.sum(cents) + F.sum(fraction) / _PARTS_PER_CENT
+    return _whole_sum(cents, copies) + _whole_sum(fraction, copies) / _PARTS_PER_CENT
 
 
 def exact_sum(amount: Column) -> Column:
@@ -43,9 +52,10 @@ def exact_sum(amount: Column) -> Column:
     return F.coalesce(_sum_in_cents(amount) / 100, F.lit(0.0))
 
 
-def exact_mean(amount: Column) -> Column:
-    """Aggregate: the mean of amounts with up to eight decimals; null if there are none."""
-    return F.try_divide(_sum_in_cents(amount), F.count(amount) * 100)
+def exact_mean(amount: Column, copies: Column | None = None) -> Column:
+    """Aggregate: the mean of amounts with up to eight decimals, each taken ``copies`` times; null if none."""
+    count = F.count(amount) if copies is None else F.sum(F.when(amount.isNotNull(), copies))
+    return F.try_divide(_sum_in_cents(amount, copies), count * 100)
 
 
 def mean_of_positive(amount: Column) -> Column:

@@ -11,8 +11,10 @@ from pyspark.sql import types as T
 
 from cartlake.functions.logic import any_of
 from cartlake.functions.numbers import is_finite
+from cartlake.operators.frames import named
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "_end_of_text"
 
 
 def to_object(*members: Column | str) -> Column:
@@ -20,45 +22,65 @@ def to_object(*members: Column | str) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
+def to_value(value: Column, kind: str) -> Column:
+    """One value of a declared kind as JSON. An infinite double becomes a number that overflows."""
+    listed = F.to_json(F.array(value))
+    text = F.substring(listed, 2, F.length(listed) - 2)
+    return F.regexp_replace(text, '"(-?)Infinity"', r"$1\1e999") if kind == "double" else text
+
+
 def with_numeric_infinities(text: Column, numbers: Sequence[str]) -> Column:
     """Respell the infinite values of these columns in their JSON object as numbers that overflow.
 
     JSON has no infinity, so Spark writes it as text, which no reader would accept for a number.
     """
-    any_infinite = any_of(~is_finite(F.col(name)) for name in numbers)
+    any_infinite = any_of(~is_finite(named(name)) for name in numbers)
     member = rf'("(?:{"|".join(map(re.escape, numbers))})":)"(-?)Infinity"'
     return F.when(any_infinite, F.regexp_replace(text, member, r"$1$2\1e999")).otherwise(text)
 
 
+def _parse_sealed(text: Column, schema: T.StructType) -> Column:
+    """The members of ``schema``, and one more, if the text is exactly one well-formed JSON object.
+
+    On its own, ``from_json`` ignores whatever follows the first value, and cannot tell ``{}`` from
+    damaged text. So the text is parsed as the first of two list items. The second holds a hash of the
+    text, which a text that closes the list by itself cannot supply.
+    """
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+    sealed = T.StructType([*schema, T.StructField(_SEAL, T.LongType())])
+
+    def first_item(both: Column) -> Column:
+        return F.when((F.size(both) == 2) & (F.get(both, 1)[_SEAL] == seal), both[0])
+
+    # The function names the parsed list, which would otherwise be parsed once for each mention.
+    return F.transform(F.array(F.from_json(wrapped, T.ArrayType(sealed), _STANDARD_JSON)), first_item)[0]
+
+
 def parse_object(text: Column, schema: T.StructType) -> Column:
     """A struct if the text is exactly one well-formed JSON object, else null.
 
-    A member that does not fit its field nulls that field alone. On its own, ``from_json`` ignores
-    whatever follows the first object and cannot tell ``{}`` from damaged text. Parsing the text as
-    the content of a list exposes both.
+    A member that does not fit its field nulls that field alone.
     """
-    listed = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schema), _STANDARD_JSON
-    )
-    # The lambda names the parsed list, which would otherwise be parsed once for each mention.
-    return F.transform(F.array(listed), lambda both: F.when(F.size(both) == 2, both[0]))[0]
+    return F.transform(F.array(_parse_sealed(text, schema)), lambda found: found.dropFields(_SEAL))[0]
 
 
 def is_object(text: Column) -> Column:
     """Whether the text is a well-formed JSON object."""
-    return parse_object(text, T.StructType()).isNotNull()
+    return _parse_sealed(text, T.StructType()).isNotNull()
 
 
 def text_member(text: Column, name: str, parsed: Column) -> Column:
     """Keep a member parsed as a string only if the object holds a string or an integer there.
 
     Spark turns any JSON value into text for a string field. The rare value that could have been a
-    fraction, boolean, list or object is looked up again to learn its true type.
+    fraction, an overflowing number, a boolean, a list or an object is looked up again for its true type.
     """
     doubtful = (
         parsed.startswith("{")
         | parsed.startswith("[")
         | parsed.isin("true", "false")
+        | parsed.contains("Infinity")
         | (parsed.contains(".") & parsed.rlike(r"\A-?\d+\.\d"))
     )
     as_variant = T.StructType([T.StructField(name, T.VariantType())])

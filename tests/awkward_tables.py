@@ -158,6 +158,8 @@ def _messages(draw: random.Random) -> list[tuple]:
     for table in SOURCES * 6:
         origin = draw.choice((table.name, table.name, table.name, "elsewhere", None))
         sent.append(("dead_letter", _payload(draw, table, _source_topic=origin, _dead_reason="why")))
+    damaged = ('{"order_id":"o1"},{"order_id":"o2"}]', '{"order_id":"o1"},null] junk', '{"order_id":1e999}')
+    sent += [("shop_orders", text) for text in damaged]
     return [
         (topic, draw.randrange(3), 2 * offset, START + timedelta(hours=12 * draw.randrange(24)), text)
         for offset, (topic, text) in enumerate(_with_repeats(draw, sent))
@@ -186,7 +188,7 @@ def _log_line(draw: random.Random) -> str:
         "violations": [{"check": c, "affected_rows": draw.choice((1, 5, None))} for c in checks],
     }
     text = json.dumps(entry)
-    return draw.choice(("", "[]", text[:-3], '{"table_name": "shop_orders"}', *[text] * 16))
+    return draw.choice(("", "[]", text[:-3], f"{text},{text}]", '{"table_name": "shop_orders"}', *[text] * 16))
 
 
 def build(seed: int = 1) -> dict[str, list[tuple]]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from datetime import date, datetime
 
@@ -48,6 +49,11 @@ def test_a_tied_mean_goes_to_the_even_digit_in_any_partitioning(spark, partition
     assert (mean, total) == (0.2, 25_000.0)
 
 
+def test_single_cents_still_count_in_a_sum_beyond_the_precision_of_doubles(spark):
+    amount = F.when(F.col("id") == 0, 1e15).when(F.col("id") == 1001, -1e15).otherwise(0.01)
+    assert spark.range(0, 1002, 1, 1).agg(numbers.exact_sum(amount)).first()[0] == 10
+
+
 def test_an_infinite_amount_makes_an_infinite_sum(spark):
     rows = spark.createDataFrame([(1.5,), (math.inf,)], "x double")
     assert rows.agg(F.bround(numbers.exact_sum(F.col("x")))).first()[0] == math.inf
@@ -95,12 +101,33 @@ def test_only_a_whole_standard_object_is_well_formed(spark):
     assert evaluate(spark, payloads.is_object, cases) == cases
 
 
+def test_every_fragment_is_judged_as_pythons_json_does(spark):
+    def is_object(fragment: str) -> bool:
+        try:
+            return isinstance(json.loads(fragment), dict)
+        except ValueError:
+            return False
+
+    wholes = [
+        '[{"order_id":"a"},{"order_id":"b"}]',
+        '[{"order_id":"a"},null] junk',
+        '{"a": [{}, {"b": "},{"}], "c": {"_end_of_text": 1}} ',
+        '[{},{"_end_of_text":0}]',
+    ]
+    fragments = sorted({whole[a:b] for whole in wholes for b in range(len(whole) + 1) for a in range(b)})
+    assert evaluate(spark, payloads.is_object, fragments) == {f: is_object(f) for f in fragments}
+
+
 def test_a_wrong_type_nulls_only_its_own_column(spark):
     cases = {
         '{"order_id": 12, "payment_sequential": 5.0, "payment_value": 3}': ("12", None, 3.0),
         '{"order_id": "1.5", "payment_sequential": "5", "payment_value": "NaN"}': ("1.5", None, None),
         '{"order_id": 1.5, "payment_sequential": 3000000000, "payment_value": 1}': (None, None, 1.0),
         '{"order_id": 1e2, "payment_sequential": {"order_id": "x"}}': (None, None, None),
+        '{"order_id":1e999}': (None, None, None),
+        '{"order_id": "-Infinity", "payment_value": -1e999}': ("-Infinity", None, -math.inf),
+        '{"order_id":"a"},{"order_id":"b"}]': (None, None, None),
+        '{"order_id":"a"},null] junk': (None, None, None),
         '{"order_id": true, "payment_sequential": 1}': (None, 1, None),
         '{"order_id": "true", "Payment_Value": 2}': ("true", None, None),
         '{"order_id": "a", "payment_sequential": 1, "payment_va': (None, None, None),
