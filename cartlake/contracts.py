@@ -6,7 +6,8 @@ and the rules that validation and quarantine check.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import types as T
 
@@ -18,6 +19,47 @@ SPARK_TYPES = {
     "double": T.DoubleType(),
 }
 
+# A column means the same in every table that has it.
+DESCRIPTIONS = {
+    "order_id": "The order.",
+    "customer_id": "The buyer and address of one order; new for every order.",
+    "order_status": "How far the order has come.",
+    "order_purchase_timestamp": "When the order was placed.",
+    "order_approved_at": "When its payment was approved.",
+    "order_delivered_carrier_date": "When it was handed to the carrier.",
+    "order_delivered_customer_date": "When it reached the buyer.",
+    "order_estimated_delivery_date": "The delivery date promised at purchase.",
+    "order_item_id": "The unit's position in its order, from 1.",
+    "product_id": "The catalogue entry.",
+    "seller_id": "The merchant.",
+    "shipping_limit_date": "The seller's deadline for handing the unit over.",
+    "price": "What the unit cost, without freight.",
+    "freight_value": "The freight charged for the unit.",
+    "payment_sequential": "The payment's position among those of its order, from 1.",
+    "payment_type": "The means of payment.",
+    "payment_installments": "In how many parts it is paid.",
+    "payment_value": "The amount paid.",
+    "review_id": "The review.",
+    "review_score": "The rating, from 1 (worst) to 5 (best).",
+    "review_comment_title": "The buyer's headline, if any.",
+    "review_comment_message": "The buyer's comment, if any.",
+    "review_creation_date": "When the buyer was asked for a review.",
+    "review_answer_timestamp": "When the buyer answered.",
+    "customer_unique_id": "The person, the same across their orders.",
+    "customer_zip_code_prefix": "The first five digits of the delivery address's postal code.",
+    "customer_city": "The city of the delivery address.",
+    "customer_state": "The two-letter state of the delivery address.",
+    "product_category_name": "The category, in Portuguese.",
+    "product_category_name_english": "The category, in English.",
+    "product_weight_g": "The weight in grams.",
+    "product_length_cm": "The length in centimetres.",
+    "product_height_cm": "The height in centimetres.",
+    "product_width_cm": "The width in centimetres.",
+    "seller_zip_code_prefix": "The first five digits of the seller's postal code.",
+    "seller_city": "The city that the seller ships from.",
+    "seller_state": "The two-letter state that the seller ships from.",
+}
+
 
 @dataclass(frozen=True)
 class Field:
@@ -35,15 +77,23 @@ class Field:
     maximum: float | None = None
     allowed: tuple[str, ...] | None = None
 
+    @property
+    def description(self) -> str | None:
+        return DESCRIPTIONS.get(self.name)
+
 
 @dataclass(frozen=True)
 class Contract:
-    """A table's columns and key. The table's name is also the name of its topic."""
+    """A table's columns and key. The table's name is also the name of its topic.
+
+    ``business_rules`` state in prose what should hold beyond single values; ``quality.audits`` measures it.
+    """
 
     name: str
     description: str
     key: tuple[str, ...]
     fields: tuple[Field, ...]
+    business_rules: tuple[str, ...] = ()
     version: str = "1.0.0"
     owner: str = "data_engineering"
 
@@ -91,6 +141,10 @@ ORDERS = Contract(
         Field("order_delivered_customer_date", "time"),
         Field("order_estimated_delivery_date", "time", nullable=False),
     ),
+    business_rules=(
+        "An order reaches its buyer after it was placed.",
+        "An order has a delivery time only if its status is delivered.",
+    ),
 )
 
 ITEMS = Contract(
@@ -106,6 +160,10 @@ ITEMS = Contract(
         Field("price", "double", required=True, nullable=False, minimum=0.01, maximum=10000),
         Field("freight_value", "double", nullable=False, minimum=0),
     ),
+    business_rules=(
+        "Every unit has a positive price; freight may be free.",
+        "The n units of an order are numbered 1 to n.",
+    ),
 )
 
 PAYMENTS = Contract(
@@ -119,6 +177,10 @@ PAYMENTS = Contract(
         Field("payment_installments", "int", nullable=False, minimum=1, maximum=24),
         Field("payment_value", "double", required=True, nullable=False, minimum=0),
     ),
+    business_rules=(
+        "Every payment has a positive amount.",
+        "An order's payments add up to about the price and freight of its units.",
+    ),
 )
 
 REVIEWS = Contract(
@@ -134,6 +196,10 @@ REVIEWS = Contract(
         Field("review_creation_date", "time"),
         Field("review_answer_timestamp", "time"),
     ),
+    business_rules=(
+        "A buyer is asked for a review after the delivery, and once per order.",
+        "Most reviews have no text, which is not a fault.",
+    ),
 )
 
 CUSTOMERS = Contract(
@@ -147,6 +213,7 @@ CUSTOMERS = Contract(
         Field("customer_city"),
         Field("customer_state", nullable=False, allowed=STATES),
     ),
+    business_rules=("Repeat purchases are counted by customer_unique_id, never by customer_id.",),
 )
 
 PRODUCTS = Contract(
@@ -161,6 +228,10 @@ PRODUCTS = Contract(
         Field("product_height_cm", "double", minimum=0),
         Field("product_width_cm", "double", minimum=0),
     ),
+    business_rules=(
+        "A product weighs more than nothing.",
+        "A few products have no category; they are not published.",
+    ),
 )
 
 SELLERS = Contract(
@@ -173,6 +244,7 @@ SELLERS = Contract(
         Field("seller_city"),
         Field("seller_state", nullable=False),
     ),
+    business_rules=("A seller has one address, and most are in SP.",),
 )
 
 # A lookup kept by hand: it has no topic and no rules.
@@ -190,3 +262,12 @@ SOURCE_NAMES = tuple(contract.name for contract in SOURCES)
 
 # Every source column once, in the order in which the tables declare them.
 SOURCE_FIELDS = tuple({f.name: f for contract in SOURCES for f in contract.fields}.values())
+
+
+def declarations() -> str:
+    """The contracts of the source tables as JSON, with their rules and the description of every column."""
+    documented = [
+        {**asdict(table), "fields": [{**asdict(f), "description": f.description} for f in table.fields]}
+        for table in SOURCES
+    ]
+    return json.dumps(documented, indent=2)
