@@ -1,7 +1,23 @@
-"""Source tables held as CSV files that share one header and one kind of line ending."""
+"""Source tables held as CSV files, each with its own header and any mix of LF and CRLF.
+
+Spark's CSV reader takes one header and one line ending for all files, and merges records where they
+differ. Here Spark reads the text, and each task parses its lines by the header of their file. Broken
+quoting raises an error.
+
+A first pass finds the headers, and whether any field holds a line break. If none does, many tasks share
+a large file. Otherwise the lines of a file are brought together, since a task could not tell where
+its first record begins. A stream reads each new file as a whole.
+"""
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched, groupby
+
+import pandas as pd
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -10,29 +26,86 @@ from cartlake.contracts import Contract
 from cartlake.functions import delimited
 from cartlake.sources.files import Location
 
+BYTE_ORDER_MARK = "﻿"
+RECORDS_PER_BATCH = 10_000
+
+
+def _located(pieces: DataFrame) -> DataFrame:
+    """Lines or whole files with their ``file``, and the byte at which their task's ``split`` starts."""
+    return pieces.select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), "value"
+    )
+
+
+def _lines(table: Location) -> DataFrame:
+    lines = _located(table.spark.read.text(table.path, lineSep="\n"))
+    return lines.withColumn("number", F.monotonically_increasing_id())
+
+
+def _inspect(lines: DataFrame) -> tuple[dict[str, list[str]], bool]:
+    """The header of every file that has one, and whether any line has an unpaired quote."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    first = F.min_by(line, F.struct("split", "number"))
+    files = (
+        lines.where(~line.isin("", "\r", BYTE_ORDER_MARK, f"{BYTE_ORDER_MARK}\r"))
+        .groupBy("file")
+        .agg(delimited.fields(delimited.records(F.concat(first, F.lit("\n")))[0]), F.max(quotes % 2))
+        .collect()
+    )
+    return {file: header for file, header, _ in sorted(files)}, any(unpaired for *_, unpaired in files)
+
+
+def _parse(pieces: DataFrame, headers: Mapping[str, list[str]], columns: Sequence[str]) -> DataFrame:
+    """The text of ``columns`` in each record. The pieces of a split must be adjacent and in order."""
+
+    # Nested, so that it is sent by value and the executors need not have this package.
+    def records(file: str, split: int, texts: Iterator[str]) -> Iterator[list[str | None]]:
+        def lines() -> Iterator[str]:
+            for number, text in enumerate(texts):
+                text = text if number or split else text.removeprefix(BYTE_ORDER_MARK)
+                yield from io.StringIO(f"{text}\n", newline="\n")
+
+        try:
+            parsed = filter(None, csv.reader(lines(), strict=True))
+            header = headers.get(file, []) if split else next(parsed, [])
+            places = [header.index(name) if name in header else sys.maxsize for name in columns]
+            for record in parsed:
+                yield [record[place] if place < len(record) else None for place in places]
+        except csv.Error as error:
+            raise ValueError(f"{file} is not valid CSV: {error}") from error
+
+    def parse_splits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(sys.maxsize)
+        rows = (row for batch in batches for row in zip(batch["file"], batch["split"], batch["value"]))
+        for (file, split), own in groupby(rows, key=lambda row: row[:2]):
+            for batch in batched(records(file, split, (text for *_, text in own)), RECORDS_PER_BATCH):
+                yield pd.DataFrame(batch, dtype=object)
 
-def _line_ending(table: Location) -> str:
-    first_line = table.spark.read.text(table.path, lineSep="\n").first()
-    return "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
+    schema = ", ".join(f"field_{place} string" for place in range(len(columns)))
+    return pieces.select("file", "split", "value").mapInPandas(parse_splits, schema)
 
 
 def read_csv(
-    reader: DataFrameReader | DataStreamReader, table: Location, contract: Contract, multi_line: bool
+    reader: DataFrameReader | DataStreamReader, table: Location, contract: Contract, also: Sequence[str] = ()
 ) -> DataFrame:
-    """The columns of the header, those that the contract knows in their declared types.
+    """The columns ``also`` and those of all headers; a column that a file lacks is null in its rows.
 
-    Fields are read as text and typed by name, because inference would drop the leading zeros of zip
-    codes. A file whose header differs from the others fails instead of being misread.
+    Fields are read as text, and those that the contract knows get their declared types. Inference would
+    drop the leading zeros of zip codes.
     """
-    options = {
-        "header": True,
-        "enforceSchema": False,
-        "escape": '"',
-        "multiLine": multi_line,
-        # Left to detect the line ending, Spark also rewrites it inside quoted text.
-        "lineSep": _line_ending(table),
-    }
-    header = table.spark.read.csv(table.path, **options).schema
-    rows = reader.csv(table.path_for(reader), header, **options)
-    present = [field for field in contract.fields if field.name in header.names]
-    return rows.withColumns({f.name: delimited.typed(F.col(f.name), f.kind) for f in present})
+    lines = _lines(table)
+    headers, has_line_breaks = _inspect(lines)
+    names = [*also, *(name for header in headers.values() for name in header if name)]
+    if isinstance(reader, DataStreamReader):
+        pieces = _located(reader.text(table.path_for(reader), wholetext=True))
+    elif has_line_breaks:
+        in_order = lines.repartition("file").sortWithinPartitions("file", "split", "number")
+        pieces = in_order.withColumn("split", F.lit(0))
+    else:
+        pieces = lines
+    columns = list(dict.fromkeys(names or contract.columns))
+    kinds = {field.name: field.kind for field in contract.fields}
+    fields = _parse(pieces, headers, columns)
+    typed = [delimited.typed(fields[place], kinds.get(name, "text")) for place, name in enumerate(columns)]
+    return fields.select(*typed).toDF(*columns)

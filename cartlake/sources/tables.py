@@ -6,11 +6,11 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from cartlake.concurrency import side_by_side
-from cartlake.contracts import SOURCES, SPARK_TYPES, Contract
+from cartlake.contracts import SOURCES, Contract
 from cartlake.sources.csv_files import read_csv
 from cartlake.sources.files import Location, file_stream
 from cartlake.sources.topics import MessageTable
@@ -23,19 +23,26 @@ LOG_LINES_SCHEMA = "line_no bigint, line_text string"
 class SourceFolder:
     """Reads tables with their declared schemas. A table may be one file or a folder of files.
 
-    ``stream_options`` go to Spark's file stream source, for example ``maxBytesPerTrigger``. Turn
-    ``multi_line_csv`` off if no field holds a line break: many tasks can then share a large file.
+    ``stream_options`` go to Spark's file stream source, for example ``maxBytesPerTrigger``.
     """
 
     spark: SparkSession
     path: str
     stream_options: Mapping[str, str] = field(default_factory=dict)
-    multi_line_csv: bool = True
 
     def read(self, contract: Contract) -> DataFrame:
         """The table in its declared schema; declared columns that it lacks are null."""
         return self._load(self.spark.read, contract)
 
+    def read_whole(self, contract: Contract) -> DataFrame:
+        """Like ``read``, followed by every undeclared column that any of the table's files has."""
+        if csv := self._csv(contract):
+            return read_csv(self.spark.read, csv, contract, also=contract.columns)
+        path = self._table(contract.name).path
+        found = self.spark.read.parquet(path, mergeSchema=True).schema
+        undeclared = [column for column in found if column.name.lower() not in contract.columns]
+        return self.spark.read.schema(T.StructType([*contract.schema, *undeclared])).parquet(path)
+
     def stream(self, contract: Contract) -> DataFrame:
         """The table as a stream: its present files, and then any that are added."""
         return self._load(file_stream(self.spark, self.stream_options), contract)
@@ -52,7 +59,7 @@ class SourceFolder:
             if parquet.exists():
                 return contract, self.spark.read.parquet(parquet.path)
             if csv.exists():
-                return contract, read_csv(self.spark.read, csv, contract, self.multi_line_csv)
+                return contract, read_csv(self.spark.read, csv, contract)
             return contract, None
 
         searched = side_by_side(self.spark, find, contracts)
@@ -76,14 +83,14 @@ class SourceFolder:
     def _table(self, name: str, extension: str = "parquet") -> Location:
         return Location(self.spark, self.path) / f"{name}.{extension}"
 
+    def _csv(self, contract: Contract) -> Location | None:
+        csv = self._table(contract.name, "csv")
+        return None if self._table(contract.name).exists() or not csv.exists() else csv
+
     def _load(self, reader: DataFrameReader | DataStreamReader, contract: Contract) -> DataFrame:
-        parquet, csv = self._table(contract.name), self._table(contract.name, "csv")
-        if parquet.exists() or not csv.exists():
-            return reader.schema(contract.schema).parquet(parquet.path_for(reader))
-        rows = read_csv(reader, csv, contract, self.multi_line_csv)
-        absent = [f for f in contract.fields if f.name not in rows.columns]
-        nulls = {f.name: F.lit(None).cast(SPARK_TYPES[f.kind]) for f in absent}
-        return rows.withColumns(nulls).select(*contract.columns)
+        if csv := self._csv(contract):
+            return read_csv(reader, csv, contract, also=contract.columns).select(*contract.columns)
+        return reader.schema(contract.schema).parquet(self._table(contract.name).path_for(reader))
 
 
 def read_tables(spark: SparkSession, path: str, *contracts: Contract) -> list[DataFrame]:
