@@ -43,6 +43,11 @@ def utc_month(timestamp: Column | str) -> Column:
     return F.trunc(utc_day(timestamp), "month")
 
 
+def month_column(timestamp: str) -> str:
+    """The name under which a table that is stored by month holds ``utc_month`` of a column."""
+    return f"{timestamp}_month"
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from one timestamp to another, ignoring each one's fraction of a second."""
     return F.unix_seconds(end) - F.unix_seconds(start)

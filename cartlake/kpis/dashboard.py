@@ -17,7 +17,7 @@ def panels(
 
     The period applies to the delivery panels, and the state to those that break deliveries down.
     """
-    orders, items = lake.gold.read(ORDERS), lake.gold.read(ITEMS)
+    orders, items = lake.gold[ORDERS].scan(), lake.gold.read(ITEMS)
     ratings, paid = lake.gold.read(REVIEWS), lake.gold.read(PAYMENTS)
     return {
         "delivery_overview": delivery.overview(orders, period),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions import bands
 from cartlake.functions.numbers import or_zero, percentage, without_noise
-from cartlake.functions.times import parse_time, utc_instant
+from cartlake.functions.times import month_column, parse_time, utc_day, utc_instant, utc_month
 from cartlake.scratch import materialize
 
 
@@ -26,8 +26,17 @@ class Period:
         types = dict(rows.dtypes)
         if column not in types:
             return rows
-        time = parse_time(F.col(column)) if types[column] == "string" else F.col(column)
-        return rows.where(time.between(utc_instant(self.start), utc_instant(self.end)))
+        start, end, time = utc_instant(self.start), utc_instant(self.end), F.col(column)
+        if types[column] == "string":
+            rows, time = rows.where(self.may_hold(column)), parse_time(time)
+        if month_column(column) in types:
+            rows = rows.where(F.col(month_column(column)).between(utc_month(start), utc_month(end)))
+        return rows.where(time.between(start, end))
+
+    def may_hold(self, time_text: str) -> Column:
+        """True for all time text in range, and for little else. A scan can test it without parsing."""
+        first_day, last_day = utc_day(utc_instant(self.start)), utc_day(utc_instant(self.end))
+        return F.col(time_text).between(first_day.cast("string"), F.concat(last_day.cast("string"), F.lit("~")))
 
 
 DEFAULT_PERIOD = Period()

@@ -12,6 +12,7 @@ from cartlake.kpis import categories, delivery, payments, reviews
 from cartlake.kpis.periods import DEFAULT_PERIOD
 from cartlake.lake.layout import Lake
 from cartlake.plans.flows import ITEM_FLOW, ORDER_FLOW, PAYMENT_FLOW, REVIEW_FLOW, Flow
+from cartlake.plans.silver import PURCHASED
 from cartlake.scratch import working_folder
 from cartlake.sources.tables import SourceFolder
 
@@ -20,10 +21,14 @@ def _gold(spark: SparkSession, data_dir: str, flow: Flow) -> DataFrame:
     return flow.gold(SourceFolder(spark, data_dir))
 
 
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ORDER_FLOW.gold(SourceFolder(spark, data_dir), only=DEFAULT_PERIOD.may_hold(PURCHASED))
+
+
 def _stored_gold(spark: SparkSession, data_dir: str, flow: Flow) -> DataFrame:
     table = Lake(spark, working_folder(spark)).gold[flow.source]
     table.create(_gold(spark, data_dir, flow))
-    return table.read()
+    return table.scan()
 
 
 def delivery_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,27 +38,27 @@ def delivery_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the late rate rose or fell between the halves of the period."""
-    return delivery.late_rate_trend(_gold(spark, data_dir, ORDER_FLOW))
+    return delivery.late_rate_trend(_deliveries(spark, data_dir))
 
 
 def distinct_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer states with deliveries in the period."""
-    return delivery.states(_gold(spark, data_dir, ORDER_FLOW))
+    return delivery.states(_deliveries(spark, data_dir))
 
 
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of delays, overall and per state."""
-    return delivery.delay_histogram(_gold(spark, data_dir, ORDER_FLOW))
+    return delivery.delay_histogram(_deliveries(spark, data_dir))
 
 
 def state_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, late rate and mean delivery time of every state."""
-    return delivery.state_performance(_gold(spark, data_dir, ORDER_FLOW))
+    return delivery.state_performance(_deliveries(spark, data_dir))
 
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve busiest states, and which of them is late most often."""
-    return delivery.top_states(_gold(spark, data_dir, ORDER_FLOW))
+    return delivery.top_states(_deliveries(spark, data_dir))
 
 
 def review_overview(spark: SparkSession, data_dir: str) -> DataFrame:

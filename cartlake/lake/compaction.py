@@ -1,8 +1,9 @@
 """Rewriting the small files that frequent appends leave behind into few large ones.
 
-The large files are written beside the table and verified, and a manifest then tells batch readers
-to use them instead. The small files stay, since the stream's log and downstream streams refer to
-them. Appends may therefore go on meanwhile, and an interrupted run changes nothing.
+The large files are written beside the table and verified. A manifest then tells batch readers to use
+them instead of all appends up to the last one compacted, so it does not grow with the number of files.
+The small files stay, since the stream's log and downstream streams refer to them. Appends may therefore
+go on meanwhile, and an interrupted run changes nothing.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cartlake.lake.layout import LakeTable, file_name
+from cartlake.lake.layout import APPEND, LAST_APPEND, LakeTable
+from cartlake.operators.frames import stack
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -32,31 +34,44 @@ def fingerprint(rows: DataFrame) -> Row:
     return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first()
 
 
+def _files(table: LakeTable, scan: DataFrame) -> DataFrame:
+    """One row for each file that a scan reads rows from. No column of the table is read for this."""
+    return scan.select("_metadata.file_path", "_metadata.file_size", APPEND, *table.month_columns).distinct()
+
+
 def compact(table: LakeTable, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
-    """Merge the table's files below the target size, if that makes them fewer."""
-    spark, compactions = table.spark, table.compactions
-    base = compactions.latest()
-    visible = table.data_files(base) if table.exists() else {}
-    unchanged = Compaction(len(visible), len(visible))
-    if len(visible) < 2:
-        return unchanged
-
-    listing = spark.read.format("binaryFile").load(list(visible.values())).select("path", "length")
-    small_files = listing.where(F.col("length") < target_bytes).collect()
-    sizes = {file_name(path): length for path, length in small_files}
-    wanted = math.ceil(sum(sizes.values()) / target_bytes)
-    if wanted >= len(sizes):
-        return unchanged
-
-    part = compactions.new_part()
-    rows = spark.read.schema(table.schema).parquet(*[visible[name] for name in sizes])
-    rows.coalesce(wanted).write.parquet(compactions.path_of(part))
-    rewritten = spark.read.schema(table.schema).parquet(compactions.path_of(part))
-    if fingerprint(rewritten) != fingerprint(rows):
+    """Merge what was appended since the last compaction, if that makes the files fewer.
+
+    The result of that compaction is merged again as long as its files are less than half full.
+    """
+    if not table.exists():
+        return Compaction(0, 0)
+    base = table.compactions.latest()
+    sealed = {label: part for label, part in base.parts.items() if label != "open"}
+    sealed_files = base.notes.get("sealed_files", 0)
+    scans = [table.appended_after(base)]
+    if "open" in base.parts:
+        scans.append(table.compacted([base.parts["open"]]))
+
+    listing = stack(_files(table, scan) for scan in scans)
+    files, size, last_append, months = listing.agg(
+        F.count("*"), F.sum("file_size"), F.max(APPEND), F.count_distinct(F.struct(F.lit(0), *table.month_columns))
+    ).first()
+    tasks = math.ceil((size or 0) / target_bytes)
+    if last_append is None or tasks + months - 1 >= files:
+        return Compaction(sealed_files + files, sealed_files + files)
+
+    columns = [*table.schema.names, *table.month_columns]
+    rows = stack(scan.select(*columns) for scan in scans)
+    part = f"run={table.compactions.new_part()}"
+    gathered = rows.repartitionByRange(tasks, table.by_month_of) if table.by_month_of else rows.coalesce(tasks)
+    gathered.write.partitionBy(*table.month_columns).parquet(table.compactions.path_of(part))
+    rewritten = table.compacted([part])
+    if fingerprint(rewritten.select(*columns)) != fingerprint(rows):
         raise RuntimeError(f"The compacted rows of {table.name} differ; the table is unchanged.")
 
-    added = {name: f"{part}/{name}" for name in map(file_name, rewritten.inputFiles())}
-    kept = {name: path for name, path in base.parts.items() if name not in sizes}
-    replaced = [*base.notes.get("replaced", ()), *sorted(sizes.keys() - base.parts.keys())]
-    compactions.commit(base, {**kept, **added}, replaced=replaced)
-    return Compaction(len(visible), len(visible) - len(sizes) + len(added))
+    written = _files(table, rewritten).count()
+    is_full = 2 * size >= written * target_bytes
+    notes = {LAST_APPEND: last_append, "sealed_files": sealed_files + written * is_full}
+    table.compactions.commit(base, {**sealed, part if is_full else "open": part}, **notes)
+    return Compaction(sealed_files + files, sealed_files + written)

@@ -2,27 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import time
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.contracts import SOURCES, Contract
+from cartlake.functions.times import month_column, utc_month
 from cartlake.operators.frames import empty_frame
 from cartlake.plans.bronze import LINEAGE
 from cartlake.plans.flows import FLOWS
 from cartlake.sources.files import Location, file_stream
 from cartlake.sources.snapshots import Manifest, VersionedFolder
+from cartlake.sources.topics import RoutedLog
 from cartlake.streaming import runner
 
+APPEND = "appended_at"
+LAST_APPEND = "last_append"
+
 
 @dataclass(frozen=True)
 class LakeTable:
     """An append-only Parquet table that one stream writes.
 
-    Its schema is declared, so a downstream stream can start before the first file exists.
+    Its schema is declared, so a downstream stream can start before the first file exists. Each append
+    has a folder, named by the time of its batch. A table stored ``by_month_of`` a timestamp has these
+    within a folder for each month.
     """
 
     spark: SparkSession
@@ -32,44 +41,70 @@ class LakeTable:
     progress: str
     compactions: VersionedFolder
     stream_options: Mapping[str, str]
+    by_month_of: str | None = None
+
+    @property
+    def month_columns(self) -> list[str]:
+        return [month_column(self.by_month_of)] if self.by_month_of else []
 
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
 
     def read(self) -> DataFrame:
         """The rows committed so far; none if the table is missing."""
+        return self.scan().drop(*self.month_columns)
+
+    def scan(self) -> DataFrame:
+        """Like ``read``, with the month column through which a date range skips whole folders."""
+        columns = [*self.schema.names, *self.month_columns]
         if not self.exists():
-            return empty_frame(self.spark, self.schema)
+            return empty_frame(self.spark, self._stored_schema).select(*columns)
         compaction = self.compactions.latest()
-        paths = self.data_files(compaction).values() if compaction.version else [self.path]
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def data_files(self, compaction: Manifest) -> dict[str, str]:
-        """The files that a batch reader needs after the given compaction, as paths by file name."""
-        appended = self.spark.read.schema(self.schema).parquet(self.path).inputFiles()
-        names = {file_name(path) for path in appended} - set(compaction.notes.get("replaced", ()))
-        return {
-            **{name: f"{self.path}/{name}" for name in sorted(names)},
-            **{name: self.compactions.path_of(part) for name, part in compaction.parts.items()},
-        }
+        rows = self.appended_after(compaction).select(*columns)
+        return rows.union(self.compacted(compaction.parts.values()).select(*columns)) if compaction.parts else rows
+
+    def appended_after(self, compaction: Manifest) -> DataFrame:
+        """The appended rows that a compaction does not hold."""
+        rows = self.spark.read.schema(self._stored_schema).parquet(self.path)
+        return rows.where(F.col(APPEND) > compaction.notes[LAST_APPEND]) if compaction.parts else rows
+
+    def compacted(self, parts: Iterable[str]) -> DataFrame:
+        """The rows in some folders that compactions wrote."""
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.compactions.path_of(""))
+        return reader.parquet(*map(self.compactions.path_of, parts))
 
     def stream(self) -> DataFrame:
         """The rows as they are appended. Compaction never shows up here."""
-        reader = file_stream(self.spark, self.stream_options).schema(self.schema)
-        return reader.parquet(self.path)
+        reader = file_stream(self.spark, self.stream_options).schema(self._stored_schema)
+        return reader.parquet(self.path).select(*self.schema.names)
 
     def append(self, stream: DataFrame, every: str | None) -> StreamingQuery:
         """Start the stream that feeds the table, resuming from its recorded progress."""
-        return runner.append_to(stream, self.path, self.progress, every)
+        return runner.append_to(self._filed(stream), self.path, self.progress, every, self._folders)
 
     def create(self, rows: DataFrame) -> None:
         """Write a table that no stream feeds, in one batch. It must not exist yet."""
-        rows.write.parquet(self.path)
+        self._filed(rows).write.partitionBy(*self._folders).parquet(self.path)
 
+    @property
+    def _folders(self) -> list[str]:
+        return [*self.month_columns, APPEND]
 
-def file_name(path: str) -> str:
-    """The last step of a path. Spark gives every data file a unique one."""
-    return path.rpartition("/")[2]
+    @property
+    def _stored_schema(self) -> T.StructType:
+        months = [T.StructField(name, T.DateType()) for name in self.month_columns]
+        return T.StructType([*self.schema, *months, T.StructField(APPEND, T.LongType())])
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        # Even if the clock was set back, a new append must come after those already compacted.
+        earliest = self.compactions.latest().notes.get(LAST_APPEND, 0) + 1
+        lead = max(earliest - time.time_ns() // 1_000_000, 0)
+        stamped = rows.withColumn(APPEND, F.unix_millis(F.current_timestamp()) + lead)
+        if not self.by_month_of:
+            return stamped
+        # Rebalancing gathers a quiet month in one file and splits a busy one over many tasks.
+        month = month_column(self.by_month_of)
+        return stamped.withColumn(month, utc_month(self.by_month_of)).hint("rebalance", month)
 
 
 class Layer(dict[Contract, LakeTable]):
@@ -95,18 +130,21 @@ class Lake:
         progress: str | None = None,
         stream_options: Mapping[str, str] | None = None,
     ):
-        def table(layer: str, name: str, fields: Mapping[str, T.StructField]) -> LakeTable:
+        def table(layer: str, name: str, fields: Mapping[str, T.StructField], **layout: str) -> LakeTable:
             return LakeTable(
                 spark=spark,
                 name=f"{layer}/{name}",
                 path=f"{root}/{layer}/{name}",
                 schema=T.StructType(list(fields.values())),
-                progress=f"{progress or root + '/progress'}/{layer}_{name}",
+                progress=f"{progress}/{layer}_{name}",
                 compactions=VersionedFolder(spark, f"{root}/compacted/{layer}/{name}"),
                 stream_options=stream_options or {},
+                **layout,
             )
 
         self.spark = spark
+        progress = progress or f"{root}/progress"
+        self.routed = RoutedLog(spark, f"{root}/routed", f"{progress}/routed", stream_options or {})
         self.bronze, self.silver, self.gold = Layer(), Layer(), Layer()
         for contract in SOURCES:
             landed = {field.name: field for field in (*contract.schema, *LINEAGE)}
@@ -116,7 +154,7 @@ class Lake:
             refined = {field.name: field for field in fields}
             narrowed = {name: refined[name] for name in flow.gold_columns}
             self.silver[flow.source] = table("silver", flow.source.name, refined)
-            self.gold[flow.source] = table("gold", flow.gold_table, narrowed)
+            self.gold[flow.source] = table("gold", flow.gold_table, narrowed, by_month_of=flow.gold_time)
 
     @property
     def layers(self) -> dict[str, Layer]:

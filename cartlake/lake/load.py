@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.contracts import ITEMS, ORDERS, PAYMENTS, REVIEWS, SOURCES, Contract
+from cartlake.concurrency import side_by_side
+from cartlake.contracts import ITEMS, ORDERS, PAYMENTS, REVIEWS, SOURCE_NAMES, SOURCES, Contract
 from cartlake.functions.numbers import exact_sum
 from cartlake.lake import checks
 from cartlake.lake.layout import Lake
 from cartlake.operators.frames import rows_of, stack
 from cartlake.plans import bronze
 from cartlake.plans.flows import FLOWS, Flow, RawTables
-from cartlake.plans.publish import DEAD_LETTER_TOPIC, routing_counts, to_messages
-from cartlake.sources.topics import MessageSource, Transport
+from cartlake.plans.publish import DEAD_LETTER_TOPIC, to_messages
+from cartlake.sources.tables import SourceFolder
+from cartlake.sources.topics import MessageSource, MessageTable, Transport
 from cartlake.streaming.runner import UNTIL_CAUGHT_UP, wait_for
 
 log = logging.getLogger(__name__)
 
+FIRST_SEND = "initial"
+
 BRONZE_INTERVAL = "10 seconds"
 SILVER_INTERVAL = "15 seconds"
 GOLD_INTERVAL = "30 seconds"
@@ -35,30 +40,45 @@ CONTROL_COLUMNS = {
 }
 
 
-def source_messages(sources: RawTables) -> DataFrame:
-    """Every row of the seven source tables, as a message for its topic or the dead letters."""
-    return stack(to_messages(sources.read(table), table) for table in SOURCES)
-
-
-def publish(sources: RawTables, topics: Transport, send_id: str = "initial") -> DataFrame:
-    """Send the source tables, log the sent and dead counts per topic, and return the messages.
+def send(messages: DataFrame, origin: str, topics: Transport, send_id: str) -> dict[str, tuple[int, int]]:
+    """Send messages, and return and log how many of each source table were sent and how many were dead.
 
-    Repeating a ``send_id`` sends nothing again; give each new delivery of data its own.
+    The column ``origin`` names a message's source table. Messages are counted as they are sent. Repeating
+    a ``send_id`` sends and counts nothing; give each new delivery of data its own.
     """
-    messages = source_messages(sources)
-    if topics.send(messages, send_id):
-        for topic, sent, dead in sorted(routing_counts(messages).collect()):
-            log.info("%s: %d sent, %d dead", topic, sent, dead)
-    else:
+    is_dead, observation = F.col("topic") == DEAD_LETTER_TOPIC, Observation()
+    counts = [
+        F.array(*[F.count_if((F.col(origin) == table) & fate) for fate in (~is_dead, is_dead)]).alias(table)
+        for table in SOURCE_NAMES
+    ]
+    if not topics.send(messages.observe(observation, F.to_json(F.struct(*counts)).alias("counts")), send_id):
         log.warning("Nothing was sent, because the send %r is already complete.", send_id)
-    return messages
+        return {}
+    routed = {table: tuple(pair) for table, pair in json.loads(observation.get["counts"]).items()}
+    for table, (sent, dead) in routed.items():
+        log.info("%s: %d sent, %d dead", table, sent, dead)
+    return routed
+
+
+def publish(sources: SourceFolder, topics: Transport, send_id: str = FIRST_SEND) -> dict[str, tuple[int, int]]:
+    """``send`` every row of the seven source tables, with all its columns, to its topic or the dead letters."""
+    messages = side_by_side(sources.spark, lambda table: to_messages(sources.read_whole(table), table), SOURCES)
+    return send(stack(messages), "source_topic", topics, send_id)
 
 
 def start_bronze(
     lake: Lake, topics: MessageSource, every: str | None = BRONZE_INTERVAL
 ) -> list[StreamingQuery]:
-    """Land each source topic in its bronze table."""
-    return [
+    """Land each source topic in its bronze table.
+
+    A message table interleaves its topics. One more stream then reads it once and routes it by topic.
+    """
+    routing = []
+    if isinstance(topics, MessageTable):
+        routing, topics = [lake.routed.route(topics.subscribe(*SOURCE_NAMES), every)], lake.routed
+        if every is UNTIL_CAUGHT_UP:
+            wait_for(*routing)
+    return routing + [
         table.append(bronze.land(topics.subscribe(contract.name), contract), every)
         for contract, table in lake.bronze.items()
     ]
@@ -106,7 +126,7 @@ def follow(lake: Lake, topics: MessageSource, sources: RawTables) -> list[Stream
     return [*start_bronze(lake, topics), *start_silver(lake, sources), *start_gold(lake)]
 
 
-def run(sources: RawTables, topics: Transport, lake: Lake, send_id: str = "initial") -> DataFrame:
+def run(sources: SourceFolder, topics: Transport, lake: Lake, send_id: str = FIRST_SEND) -> DataFrame:
     """The whole load, from the sources to gold. Failed checks only warn. Returns ``account``."""
     publish(sources, topics, send_id)
     catch_up(lake, topics, sources)

@@ -55,13 +55,15 @@ def _gold(lake: Lake, data_dir: str, flow: Flow) -> DataFrame:
 
 
 def publish_source_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the source tables, and return the messages sent."""
-    return load.publish(SourceFolder(spark, data_dir), _topics(spark, output))
+    """Publish the source tables, and return the messages as the topics hold them."""
+    topics = _topics(spark, output)
+    load.publish(SourceFolder(spark, data_dir), topics)
+    return topics.sent(load.FIRST_SEND, publish.SCHEMA)
 
 
 def routing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each source table a publish would send and reject."""
-    return publish.routing_counts(load.source_messages(SourceFolder(spark, data_dir)))
+    return publish.routing_counts({table: SourceFolder(spark, data_dir).read(table) for table in SOURCES})
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

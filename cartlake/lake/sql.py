@@ -56,9 +56,12 @@ ROUTED_RECORDS = union(
     for table in SOURCES
 )
 
-ROUTING_COUNTS = f"""
-    SELECT source_topic, count(*) - count(dead_reason) AS sent, count(dead_reason) AS dead
-    FROM ({ROUTED_RECORDS}) GROUP BY source_topic"""
+ROUTING_COUNTS = union(
+    f"""
+    SELECT '{table.name}' AS source_topic, {count_where(_is_complete(table))} AS sent, count(*) - sent AS dead
+    FROM {sql.without_nan(table)}"""
+    for table in SOURCES
+)
 
 # Without the processing time.
 BRONZE_ROWS = union(

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from cartlake.contracts import (
     CUSTOMERS,
@@ -38,7 +38,7 @@ class Flow:
     The transform takes the facts, then the ``dimensions``, then the hand-kept ``lookups``. ``derived``
     declares the columns that it adds or retypes. Gold keeps every silver row, but only the columns that
     the KPIs read. ``watermark`` declares an event-time column and its expected lateness; the flows are
-    stateless, so later rows stay too.
+    stateless, so later rows stay too. The gold table is stored by the month of ``gold_time``, if any.
     """
 
     source: Contract
@@ -49,11 +49,12 @@ class Flow:
     dimensions: tuple[Contract, ...] = ()
     lookups: tuple[Contract, ...] = ()
     watermark: tuple[str, str] | None = None
+    gold_time: str | None = None
 
-    def silver(self, tables: RawTables) -> DataFrame:
-        """The silver table computed in one batch, without a lake."""
-        lookups = map(tables.read, self.lookups)
-        return self.transform(tables.read(self.source), *self._dimensions(tables), *lookups)
+    def silver(self, tables: RawTables, only: Column | None = None) -> DataFrame:
+        """The silver table computed in one batch, without a lake, from all facts or ``only`` some."""
+        facts = tables.read(self.source) if only is None else tables.read(self.source).where(only)
+        return self.transform(facts, *self._dimensions(tables), *map(tables.read, self.lookups))
 
     def silver_stream(self, tables: RawTables, sources: RawTables, running: bool = False) -> DataFrame:
         """The silver rows as a stream, joined to the dimensions as they stand now.
@@ -69,9 +70,9 @@ class Flow:
         """Silver rows as gold rows."""
         return silver_rows.select(*self.gold_columns)
 
-    def gold(self, tables: RawTables) -> DataFrame:
-        """The gold table computed in one batch, without a lake."""
-        return self.narrow(self.silver(tables))
+    def gold(self, tables: RawTables, only: Column | None = None) -> DataFrame:
+        """The gold table computed like ``silver``."""
+        return self.narrow(self.silver(tables, only))
 
     def _dimensions(self, tables: RawTables) -> list[Dimension]:
         return [
@@ -91,6 +92,7 @@ ORDER_FLOW = Flow(
         delay_days double, is_late boolean, approval_hours double, customer_unique_id string,
         customer_state string, customer_city string""",
     gold_table="delivery_kpis",
+    gold_time=silver.PURCHASED,
     gold_columns=(
         "order_id",
         "customer_state",

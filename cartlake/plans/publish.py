@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.contracts import Contract
 from cartlake.functions.logic import any_of
 from cartlake.functions.payloads import to_object, with_numeric_infinities
-from cartlake.operators.frames import without_nan
+from cartlake.operators.frames import named, stack, without_nan
 
 DEAD_LETTER_TOPIC = "dead_letter"
 MISSING_FIELDS_REASON = "missing_required_fields"
+SCHEMA = "source_topic string, record_id string, topic string, dead_reason string, payload string"
 
 
 def to_messages(rows: DataFrame, contract: Contract) -> DataFrame:
@@ -20,30 +23,33 @@ def to_messages(rows: DataFrame, contract: Contract) -> DataFrame:
     A row in which a required field is absent, null or NaN goes to the dead-letter topic, with the
     reason and its own topic added to the payload.
     """
-    columns = rows.columns
+    columns = [named(name) for name in rows.columns]
     incomplete = any_of(
-        F.col(name).isNull() if name in columns else F.lit(True)
+        F.col(name).isNull() if name in rows.columns else F.lit(True)
         for name in contract.required_columns
     )
+    marks = {"_dead_reason": MISSING_FIELDS_REASON, "_source_topic": contract.name}
     dead_payload = to_object(
-        *columns,
-        F.lit(MISSING_FIELDS_REASON).alias("_dead_reason"),
-        F.lit(contract.name).alias("_source_topic"),
+        *[named(name) for name in rows.columns if name not in marks],
+        *[F.lit(value).alias(name) for name, value in marks.items()],
     )
     payload = F.when(incomplete, dead_payload).otherwise(to_object(*columns))
     doubles = [name for name, type_name in rows.dtypes if type_name == "double"]
     return without_nan(rows).select(
         F.lit(contract.name).alias("source_topic"),
-        F.col(columns[0]).cast("string").alias("record_id"),
+        columns[0].cast("string").alias("record_id"),
         F.when(incomplete, DEAD_LETTER_TOPIC).otherwise(contract.name).alias("topic"),
         F.when(incomplete, MISSING_FIELDS_REASON).alias("dead_reason"),
         with_numeric_infinities(payload, doubles).alias("payload"),
     )
 
 
-def routing_counts(messages: DataFrame) -> DataFrame:
-    """Sent and dead rows of ``to_messages`` per source topic. No payload is built for this."""
+def routing_counts(tables: Mapping[Contract, DataFrame]) -> DataFrame:
+    """The rows of each table that ``to_messages`` would send and reject. No payload is built for this."""
     dead = F.count("dead_reason")
-    return messages.groupBy("source_topic").agg(
-        (F.count("*") - dead).alias("sent"), dead.alias("dead")
+    return stack(
+        to_messages(rows, contract).agg(
+            F.lit(contract.name).alias("source_topic"), (F.count("*") - dead).alias("sent"), dead.alias("dead")
+        )
+        for contract, rows in tables.items()
     )

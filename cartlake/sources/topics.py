@@ -12,9 +12,12 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.operators.frames import empty_frame
 from cartlake.sources.files import Location, file_stream
+from cartlake.streaming import runner
 
 MESSAGE_SCHEMA = "topic string, partition_no int, msg_offset bigint, sent_at timestamp, payload string"
 
@@ -60,6 +63,27 @@ class MessageTable:
         return messages.where(F.col("topic").isin(*topics)) if topics else messages
 
 
+@dataclass(frozen=True)
+class RoutedLog:
+    """A copy of a message table with a folder for each topic, so that a consumer reads only its own."""
+
+    spark: SparkSession
+    path: str
+    progress: str
+    stream_options: Mapping[str, str] = field(default_factory=dict)
+
+    # A column that names folders comes last when Spark reads it.
+    _SCHEMA = "partition_no int, msg_offset bigint, sent_at timestamp, payload string, topic string"
+
+    def route(self, messages: DataFrame, every: str | None) -> StreamingQuery:
+        """Start the stream that copies each message, exactly once, to its topic's folder."""
+        return runner.append_to(messages, self.path, self.progress, every, partition_by=["topic"])
+
+    def subscribe(self, *topics: str) -> DataFrame:
+        messages = file_stream(self.spark, self.stream_options).schema(self._SCHEMA).parquet(self.path)
+        return messages.where(F.col("topic").isin(*topics))
+
+
 @dataclass(frozen=True)
 class FileTopics:
     """Topics as folders of Parquet files, for a lake that has no broker.
@@ -73,7 +97,7 @@ class FileTopics:
     stream_options: Mapping[str, str] = field(default_factory=dict)
 
     def send(self, messages: DataFrame, send_id: str) -> bool:
-        """Append messages. Those copied from another log keep their partition, offset and time."""
+        """Append messages with all their columns. Those from another log keep partition, offset and time."""
         root = Location(self.spark, self.path)
         target = root / "sends" / f"send-{send_id}"
         if target.exists():
@@ -89,11 +113,16 @@ class FileTopics:
                 }
             )
         draft = root / "drafts" / uuid.uuid4().hex
-        routed = messages.select("topic", *MESSAGE_ORDER, "payload", F.col("topic").alias("route"))
+        routed = messages.withColumn("route", F.col("topic"))
         routed.write.partitionBy("route").parquet(draft.path)
         draft.rename_to(target)
         return True
 
+    def sent(self, send_id: str, schema: T.StructType | str) -> DataFrame:
+        """The given columns of a completed send, as they are stored."""
+        send = Location(self.spark, self.path) / "sends" / f"send-{send_id}"
+        return self.spark.read.schema(schema).parquet(send.path).drop("route")
+
     def read(self, *topics: str) -> DataFrame:
         folders = self._folders(topics).matches()
         if not folders:

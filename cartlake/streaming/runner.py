@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +25,12 @@ def _start(writer: DataStreamWriter, progress: str, every: str | None) -> Stream
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
-def append_to(rows: DataFrame, path: str, progress: str, every: str | None) -> StreamingQuery:
+def append_to(
+    rows: DataFrame, path: str, progress: str, every: str | None, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
     """Append a stream to a Parquet table, each row exactly once across restarts."""
     writer = rows.writeStream.format("parquet").outputMode("append").option("path", path)
-    return _start(writer, progress, every)
+    return _start(writer.partitionBy(*partition_by), progress, every)
 
 
 def on_each_batch(

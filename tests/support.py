@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import io
+import json
 import math
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -86,6 +89,39 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def scanned_rows(spark: SparkSession, folder: Path) -> Iterator[Counter[str]]:
+    """The rows that file scans read during the block, by location. Its event log is written to ``folder``."""
+    jvm, context, name = spark._jvm, spark._jsc.sc(), uuid.uuid4().hex
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    context.listenerBus().waitUntilEmpty()
+    logger.start()
+    context.addSparkListener(logger)
+    scanned, locations = Counter(), {}
+    try:
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+            yield scanned
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(logger)
+        logger.stop()
+
+    events = list(map(json.loads, (folder / name).read_text().splitlines()))
+    nodes = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+    for node in nodes:
+        nodes += node["children"]
+        for metric in node["metrics"]:
+            if metric["name"] == "number of output rows" and "Location" in node["metadata"]:
+                locations[metric["accumulatorId"]] = node["metadata"]["Location"]
+    for task in (event for event in events if event["Event"] == "SparkListenerTaskEnd"):
+        for update in task["Task Info"]["Accumulables"]:
+            if update["ID"] in locations:
+                scanned[locations[update["ID"]]] += int(update["Update"])
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan as it stands after running the query."""
     result.collect()

@@ -9,8 +9,9 @@ import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from cartlake.contracts import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, REVIEWS, SOURCES
+from cartlake.contracts import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, REVIEWS, SELLERS, SOURCE_NAMES, SOURCES
 from cartlake.kpis import dashboard
 from cartlake.lake import backfill, checks, compaction, load, queries, replay, sql
 from cartlake.lake.layout import Lake
@@ -66,6 +67,17 @@ def test_published_payloads_hold_the_rows_once(spark, awkward_dir, tmp_path, cap
     assert_same_rows(received, expected)
 
 
+def test_undeclared_columns_are_published_and_empty_tables_count_as_zero(spark, inbox, tmp_path):
+    for name in set(SOURCE_NAMES) - {SELLERS.name}:
+        awkward_tables.write_table(tmp_path / f"{name}.parquet", name, [])
+    sellers = spark.createDataFrame([(4.5, "s1"), (math.nan, None)], "`shop.rating` double, seller_id string")
+    sellers.write.parquet(str(tmp_path / "shop_sellers.parquet"))
+    topics = FileTopics(spark, str(tmp_path / "topics"))
+    assert load.publish(inbox, topics) == {**dict.fromkeys(SOURCE_NAMES, (0, 0)), SELLERS.name: (1, 1)}
+    ratings = {row.topic: json.loads(row.payload)["shop.rating"] for row in topics.read().collect()}
+    assert ratings == {"shop_sellers": 4.5, "dead_letter": None}
+
+
 def test_an_absent_required_column_makes_every_row_dead(spark, awkward_dir):
     items = SourceFolder(spark, awkward_dir).read(ITEMS).drop("price")
     assert to_messages(items, ITEMS).select("topic").distinct().collect() == [("dead_letter",)]
@@ -164,7 +176,7 @@ def test_compaction_keeps_the_rows_of_bronze(spark, data_dir):
 
 def test_compaction_between_appends_changes_no_row(spark, lake, inbox, tmp_path, monkeypatch):
     table = lake.bronze[PAYMENTS]
-    outcomes = []
+    outcomes, manifest_sizes = [], []
     for number in arrivals(tmp_path, PAYMENTS.name):
         wait_for(table.append(inbox.stream(PAYMENTS), UNTIL_CAUGHT_UP))
         if number == 1:
@@ -173,14 +185,29 @@ def test_compaction_between_appends_changes_no_row(spark, lake, inbox, tmp_path,
                 patch.setattr(compaction, "fingerprint", lambda rows: object())
                 compaction.compact(table)
         outcomes.append(compaction.compact(table))
+        manifest_sizes.append(len(repr(table.compactions.latest())))
         assert_same_rows(table.read().select(*PAYMENTS.columns).collect(), inbox.read(PAYMENTS).collect())
     assert [(o.files_before, o.files_after) for o in outcomes] == [(1, 1), (2, 1), (2, 1)]
-    assert len(table.read().inputFiles()) == 1
+    assert table.read().select(F.input_file_name()).distinct().count() == 1
+    assert manifest_sizes[1] == manifest_sizes[2]
 
     wait_for(*load.start_silver(lake, inbox, UNTIL_CAUGHT_UP, [PAYMENT_FLOW]))
     assert lake.silver.read(PAYMENTS).count() == inbox.read(PAYMENTS).count()
 
 
+@pytest.mark.parametrize("target_bytes", [4000, compaction.TARGET_FILE_BYTES])
+def test_a_table_stored_by_month_resumes_and_is_compacted_by_month(lake, inbox, awkward_dir, tmp_path, target_bytes):
+    shutil.copy(f"{awkward_dir}/shop_customers.parquet", tmp_path)
+    table = lake.gold[ORDERS]
+    for _ in arrivals(tmp_path, ORDERS.name):
+        wait_for(table.append(ORDER_FLOW.narrow(ORDER_FLOW.silver_stream(inbox, inbox)), UNTIL_CAUGHT_UP))
+        outcome = compaction.compact(table, target_bytes)
+    files = table.scan().select(F.input_file_name(), *table.month_columns).distinct().collect()
+    assert outcome.files_before >= outcome.files_after == len(files)
+    assert len(files) == len({month for _, month in files}) or target_bytes == 4000
+    assert_matches_sql(table.read(), sql.GOLD_DELIVERY, awkward_dir)
+
+
 def test_instalments_hold_every_message_once(spark, awkward_dir):
     log = SourceFolder(spark, awkward_dir).messages().read()
     parts = [part.collect() for part in replay.instalments(log, 3, first=[CUSTOMERS.name])]
