@@ -11,7 +11,7 @@ from cartlake.functions.times import HOUR_SECONDS, seconds_between
 from cartlake.operators.effects import crossed_effects
 from cartlake.operators.frames import rows_of
 from cartlake.operators.joins import lookup
-from cartlake.operators.quantiles import distribution, quantile
+from cartlake.operators.quantiles import distribution, quantile, value_counts
 from cartlake.plans import per_order, silver
 
 STAGES = {
@@ -70,7 +70,8 @@ def stage_times(silver_orders: DataFrame) -> DataFrame:
         "p90_hours": quantile("seconds", 0.9),
     }
     return (
-        distribution(durations, [*group, "is_reversed"], "seconds")
+        durations.transform(value_counts, [*group, "is_reversed"], "seconds")
+        .transform(distribution, [*group, "is_reversed"], "seconds")
         .groupBy(*group, "is_reversed")
         .agg(
             F.sum("copies").alias("rows"),

@@ -12,16 +12,17 @@ from cartlake.operators.ordered import with_preceding
 from cartlake.scratch import materialize
 
 
-def distribution(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct non-null value, placed in the group's sorted order.
+def value_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """A stored table with the ``copies`` of each group's distinct non-null values."""
+    return materialize(rows.dropna(subset=[value]).groupBy(*group, value).agg(F.count("*").alias("copies")))
 
-    ``copies`` counts the value, ``below`` the smaller ones and ``group_size`` all of them. Spark's
-    own ``percentile`` keeps a group's values in the memory of one task; this table is spread over
-    the cluster.
+
+def distribution(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """The rows of ``value_counts``, placed in their group's sorted order.
+
+    ``below`` counts the smaller values and ``group_size`` all of them. Spark's own ``percentile`` keeps
+    a group's values in the memory of one task; this table is spread over the cluster.
     """
-    counts = materialize(
-        rows.dropna(subset=[value]).groupBy(*group, value).agg(F.count("*").alias("copies"))
-    )
     sizes = counts.groupBy(*group).agg(F.sum("copies").alias("group_size"))
     placed = with_preceding(counts, group, [value], sums={"below": F.col("copies")})
     return lookup(placed, sizes, group, match_nulls=True)

@@ -1,41 +1,21 @@
-"""Setting apart the few rows whose key repeats, so that the others need no grouping."""
+"""Grouping identical rows once, so that every later count can use their number as a weight."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions.numbers import or_zero
 from cartlake.operators.frames import without_nan
-from cartlake.scratch import materialize
-
-
-class Repeats(NamedTuple):
-    """A table's distinct rows with their ``_copies``, in two parts.
 
-    A row in ``singles`` is alone with its key. All other rows are in ``suspects``, along with the
-    rare single whose key has the hash of another.
-    """
+COPIES = "_copies"
 
-    singles: DataFrame
-    suspects: DataFrame
 
+def with_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of ``COPIES``; NaN counts as null, and nulls are equal."""
+    return without_nan(rows).groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
 
-def split_repeats(rows: DataFrame, key: Sequence[str]) -> Repeats:
-    """Split rows by whether their key may repeat; NaN counts as null, and nulls are equal.
 
-    Only an 8-byte hash per row is shuffled to find out. Spark broadcasts the repeated hashes if
-    their stored size allows, and whole rows then never move unless they are suspects.
-    """
-    rows, key_hash = without_nan(rows), F.xxhash64(*key)
-    counts = rows.groupBy(key_hash.alias("_hash")).count()
-    repeated = materialize(counts.where("count > 1").select("_hash"))
-    singles, suspects = (
-        rows.join(repeated, key_hash == F.col("_hash"), how) for how in ("anti", "semi")
-    )
-    return Repeats(
-        singles.withColumn("_copies", F.lit(1).cast("long")),
-        suspects.groupBy(*rows.columns).agg(F.count("*").alias("_copies")),
-    )
+def rows_where(condition: Column | bool = True) -> Column:
+    """Aggregate over ``with_copies``: how many of the original rows meet the condition."""
+    return or_zero(F.sum(F.when(F.lit(condition), F.col(COPIES))))

@@ -22,7 +22,7 @@ from cartlake.contracts import (
 from cartlake.functions.logic import names_where
 from cartlake.functions.numbers import or_zero
 from cartlake.operators.frames import stack
-from cartlake.operators.repeats import split_repeats
+from cartlake.operators.repeats import COPIES, with_copies
 
 
 class Link(NamedTuple):
@@ -100,10 +100,10 @@ def repeated_keys(rows: DataFrame, contract: Contract) -> DataFrame:
 
     differences = {name: differs(name) for name in rows.columns if name not in contract.key}
     return (
-        split_repeats(rows, contract.key)
-        .suspects.groupBy(*contract.key)
+        with_copies(rows)
+        .groupBy(*contract.key)
         .agg(
-            F.sum("_copies").alias("row_count"),
+            F.sum(COPIES).alias("row_count"),
             F.count("*").alias("variants"),
             names_where(differences).alias("differing_columns"),
         )

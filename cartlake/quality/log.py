@@ -26,7 +26,7 @@ ENTRY_SCHEMA = f"""
 
 
 class ValidationLog:
-    """An append-only folder of JSON lines, each under its ``line_no``; greater means later."""
+    """An append-only log of JSON lines, with a folder for each run that is named by its start."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -36,7 +36,12 @@ class ValidationLog:
         """All lines as ``line_no`` and ``line_text``; none if nothing was logged yet."""
         if not Location(self.spark, self.path).exists():
             return empty_frame(self.spark, LOG_LINES_SCHEMA)
-        return self.spark.read.schema(LOG_LINES_SCHEMA).text(self.path)
+        return self._lines_in(self.path)
+
+    def _lines_in(self, folder: str) -> DataFrame:
+        stored = self.spark.read.schema("line_text string, run bigint").option("basePath", self.path).text(folder)
+        within_run = F.row_number().over(Window.partitionBy("run").orderBy("line_text"))
+        return stored.select((F.col("run") + within_run).alias("line_no"), "line_text")
 
     def append(self, findings: DataFrame) -> DataFrame:
         """Log the findings of a validation, one line per table, and return those lines as stored."""
@@ -55,12 +60,9 @@ class ValidationLog:
             listed(F.col("check_name"), PASSED).alias("passed_checks"),
         )
         # Numbering by the clock keeps runs in order without reading the log.
-        start = time.time_ns()
-        verdicts.select(
-            (F.lit(start) + F.row_number().over(Window.orderBy("table_name"))).alias("line_no"),
-            to_object(*verdicts.columns).alias("line_text"),
-        ).write.mode("append").partitionBy("line_no").text(self.path)
-        return self.lines().where(F.col("line_no") > start)
+        folder = f"{self.path}/run={time.time_ns()}"
+        verdicts.select(to_object(*verdicts.columns)).write.text(folder)
+        return self._lines_in(folder)
 
 
 def entries(lines: DataFrame, *members: str) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartlake.concurrency import side_by_side
-from cartlake.functions.numbers import exact_mean, or_zero, percentage, without_noise
+from cartlake.functions.numbers import exact_mean, percentage, without_noise
 from cartlake.operators.frames import empty_frame, rows_of, stack, without_nan
-from cartlake.operators.quantiles import distribution, quantile
-from cartlake.operators.repeats import split_repeats
+from cartlake.operators.joins import lookup
+from cartlake.operators.quantiles import distribution, quantile, value_counts
+from cartlake.operators.repeats import rows_where, with_copies
 
 COLUMN_KEY = ["table_name", "column_name"]
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -26,43 +26,59 @@ def _share_of_rows(count: Column) -> Column:
     return F.bround(percentage(count, F.col("row_count")), 2)
 
 
-def completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every column's nulls and share of filled values, from one scan per table."""
-
-    def filled_counts(table: str, rows: DataFrame) -> DataFrame:
-        counts = without_nan(rows).agg(
-            F.count("*").alias("row_count"), F.array(*map(F.count, rows.columns)).alias("filled")
+def census(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's ``row_count``, ``unique_rows`` and ``filled`` values by column, from one scan."""
+    return stack(
+        with_copies(rows).agg(
+            F.lit(table).alias("table_name"),
+            rows_where().alias("row_count"),
+            F.count("*").alias("unique_rows"),
+            _by_name({name: rows_where(F.col(name).isNotNull()) for name in rows.columns}).alias("filled"),
         )
-        columns = rows_of(
-            {"column_name": name, "position": index + 1, "filled": F.col("filled")[index]}
-            for index, name in enumerate(rows.columns)
+        for table, rows in tables.items()
+    )
+
+
+def _by_name(counts: Mapping[str, Column]) -> Column:
+    return F.map_from_arrays(F.lit(list(counts)), F.array(*counts.values()))
+
+
+def completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every column's nulls and share of filled values, from one scan per table and no grouping."""
+    return completeness_of(
+        stack(
+            without_nan(rows).agg(
+                F.lit(table).alias("table_name"),
+                F.count("*").alias("row_count"),
+                _by_name({name: F.count(name) for name in rows.columns}).alias("filled"),
+            )
+            for table, rows in tables.items()
         )
-        return counts.select(F.lit(table).alias("table_name"), "row_count", columns)
+    )
+
 
+def completeness_of(counted: DataFrame) -> DataFrame:
+    """The ``completeness`` of the tables in a ``census``."""
+    columns = counted.select("table_name", "row_count", F.posexplode("filled").alias("index", "column_name", "filled"))
     nulls = F.col("row_count") - F.col("filled")
-    return stack(filled_counts(table, rows) for table, rows in tables.items()).select(
+    return columns.select(
         *COLUMN_KEY,
-        "position",
+        (F.col("index") + 1).alias("position"),
         nulls.alias("null_count"),
         _share_of_rows(nulls).alias("null_pct"),
         _share_of_rows(F.col("filled")).alias("completeness_pct"),
     )
 
 
-def duplicates(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every table's rows, and how many of them merely repeat another row."""
-
-    def row_counts(table: str) -> DataFrame:
-        rows = tables[table]
-        return split_repeats(rows, rows.columns).suspects.agg(
-            F.lit(table).alias("table_name"),
-            F.lit(rows.count()).cast("long").alias("row_count"),
-            or_zero(F.sum(F.col("_copies") - 1)).alias("full_duplicate_rows"),
-        )
-
-    surplus = F.col("full_duplicate_rows")
-    return stack(side_by_side(_session(tables), row_counts, tables)).withColumns(
-        {"unique_rows": F.col("row_count") - surplus, "full_duplicate_pct": _share_of_rows(surplus)}
+def duplicates_of(counted: DataFrame) -> DataFrame:
+    """The rows of every table in a ``census``, and how many of them merely repeat another row."""
+    surplus = F.col("row_count") - F.col("unique_rows")
+    return counted.select(
+        "table_name",
+        "row_count",
+        surplus.alias("full_duplicate_rows"),
+        "unique_rows",
+        _share_of_rows(surplus).alias("full_duplicate_pct"),
     )
 
 
@@ -80,18 +96,28 @@ def _numeric_values(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def numeric_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact statistics, to two decimals, of every numeric column that has values."""
-    value, values = F.col("value"), _numeric_values(tables)
-    moments = values.groupBy(*COLUMN_KEY).agg(
-        exact_mean(value).alias("mean"),
-        without_noise(F.stddev_samp(value)).alias("std"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
-        F.count_if(value < 0).alias("negative_count"),
-        F.count_if(value == 0).alias("zero_count"),
+    """Exact statistics, to two decimals, of every numeric column that has values.
+
+    The tables are read once, to count each value. All else follows from those counts.
+    """
+    value, copies = F.col("value"), F.col("copies")
+    counts = value_counts(_numeric_values(tables), COLUMN_KEY, "value")
+    means = counts.groupBy(*COLUMN_KEY).agg(exact_mean(value, copies).alias("mean"))
+    variance = F.try_divide(F.sum(copies * F.pow(value - F.col("mean"), 2)), F.sum(copies) - 1)
+    # There is one mean for each column of the tables.
+    moments = (
+        lookup(counts, F.broadcast(means), COLUMN_KEY)
+        .groupBy(*COLUMN_KEY, "mean")
+        .agg(
+            without_noise(F.sqrt(variance)).alias("std"),
+            F.min(value).alias("min"),
+            F.max(value).alias("max"),
+            F.sum(F.when(value < 0, copies).otherwise(0)).alias("negative_count"),
+            F.sum(F.when(value == 0, copies).otherwise(0)).alias("zero_count"),
+        )
     )
     medians = (
-        distribution(values, COLUMN_KEY, "value")
+        distribution(counts, COLUMN_KEY, "value")
         .groupBy(*COLUMN_KEY)
         .agg(without_noise(quantile("value", 0.5)).alias("median"))
     )

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from cartlake.contracts import Contract
 from cartlake.functions.logic import names_where
-from cartlake.operators.frames import stack
 from cartlake.operators.joins import lookup
-from cartlake.operators.repeats import split_repeats
+from cartlake.operators.repeats import COPIES, with_copies
 from cartlake.quality.rules import KEY_RULE, value_rules
 from cartlake.sources.snapshots import SnapshotTable
 
@@ -20,13 +19,13 @@ def with_reasons(rows: DataFrame, contract: Contract) -> DataFrame:
     All the different rows that share a key break the key rule; identical rows are just copies.
     """
     key = contract.key or rows.columns
-    singles, suspects = split_repeats(rows, key)
-    # Counting through the copies keeps both uses of the suspects on one shuffle.
-    variants = suspects.groupBy(*key).agg(F.count_if(F.col("_copies") > 0).alias("_variants"))
-    distinct = stack([singles, lookup(suspects, variants, key, match_nulls=True)])
+    distinct = with_copies(rows)
+    # Counting through the copies keeps both uses of the distinct rows on one shuffle.
+    variants = distinct.groupBy(*key).agg(F.count_if(F.col(COPIES) > 0).alias("_variants"))
+    distinct = lookup(distinct, variants.where("_variants > 1"), key, match_nulls=True)
     broken = {rule.name: rule.broken for rule in value_rules(contract, rows.columns)}
     reasons = names_where({**broken, KEY_RULE: F.col("_variants") > 1})
-    return distinct.select(*rows.columns, F.col("_copies").alias("copies"), reasons.alias("reasons"))
+    return distinct.select(*rows.columns, F.col(COPIES).alias("copies"), reasons.alias("reasons"))
 
 
 class Quarantine:

@@ -58,7 +58,7 @@ def profile_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of every source table repeat another."""
-    return profile.duplicates(_by_name(spark, data_dir))
+    return profile.duplicates_of(profile.census(_by_name(spark, data_dir)))
 
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

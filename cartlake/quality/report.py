@@ -21,8 +21,8 @@ def _by_column(profiled: DataFrame) -> Column:
     return F.map_from_entries(F.sort_array(F.collect_list(F.struct("column_name", measures))))
 
 
-def _columns_section(tables: Mapping[str, DataFrame]) -> DataFrame:
-    completeness = profile.completeness(tables)
+def _columns_section(counted: DataFrame) -> DataFrame:
+    completeness = profile.completeness_of(counted)
     return completeness.groupBy("table_name").agg(
         F.count("*").cast("int").alias("column_count"),
         F.sum(F.rint(F.col("completeness_pct") * 100)).alias("hundredths"),
@@ -36,12 +36,14 @@ def _numbers_section(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def build_reports(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One nested row per table. The score is the mean completeness minus the duplicates' share."""
-    duplicates, columns, statistics = side_by_side(
-        spark,
-        lambda section: materialize(section(tables)),
-        (profile.duplicates, _columns_section, _numbers_section),
+    """One nested row per table, which is read twice: once whole, and once for its numeric columns.
+
+    The score is the mean completeness minus the duplicates' share.
+    """
+    counted, statistics = side_by_side(
+        spark, lambda section: materialize(section(tables)), (profile.census, _numbers_section)
     )
+    duplicates, columns = profile.duplicates_of(counted), _columns_section(counted)
     penalty = F.rint(F.col("full_duplicate_pct") * 100) * F.col("column_count")
     score = (F.col("hundredths") - penalty) / (F.col("column_count") * 100)
     return (

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.concurrency import side_by_side
 from cartlake.contracts import Contract, Field
 from cartlake.functions.numbers import or_zero
-from cartlake.operators.frames import rows_of, stack, without_nan
-from cartlake.operators.repeats import split_repeats
+from cartlake.operators.frames import rows_of, stack
+from cartlake.operators.repeats import rows_where, with_copies
 from cartlake.quality.rules import KEY_RULE, is_off_list, value_rules
 from cartlake.scratch import materialize
 
@@ -60,8 +60,8 @@ def _if_any(affected: Column) -> Column:
     return F.when(affected > 0, affected)
 
 
-def _column_checks(rows: DataFrame, contract: Contract) -> Iterator[_Check]:
-    total = F.count("*")
+def _row_checks(rows: DataFrame, contract: Contract) -> Iterator[_Check]:
+    total = rows_where()
     absent = [name for name in contract.not_null_columns if name not in rows.columns]
     affected = F.when(F.lit(bool(absent)), total)
     yield _Check("required_columns", ERROR, affected, f"lack the columns {', '.join(absent)}")
@@ -71,27 +71,26 @@ def _column_checks(rows: DataFrame, contract: Contract) -> Iterator[_Check]:
         if rule.listed_field:
             examples = _examples(_unlisted_values(rows, rule.listed_field), EXAMPLES)
             fault = F.concat_ws(" ", fault, F.to_json(examples))
-        yield _Check(rule.name, ERROR, _if_any(F.count_if(rule.broken)), fault)
+        yield _Check(rule.name, ERROR, _if_any(rows_where(rule.broken)), fault)
 
     for field in contract.fields:
         if field.nullable and field.name in rows.columns:
-            nulls = total - F.count(field.name)
+            nulls = rows_where(F.col(field.name).isNull())
             affected = F.when(nulls * 100 > total * HIGH_NULL_PCT, nulls)
             yield _Check(f"high_null_{field.name}", WARNING, affected, f"have no {field.name}")
 
-
-def _repeat_checks(key: list[str]) -> Iterator[_Check]:
-    total = F.sum("_copies")
     yield _Check("duplicate_rows", WARNING, _if_any(total - F.count("*")), "repeat another row")
-    if key:
-        # As a struct, a key with a null in it is still counted.
-        surplus = total - F.count_distinct(F.struct(*key))
-        yield _Check(KEY_RULE, ERROR, _if_any(surplus), f"repeat the key {', '.join(key)}")
+
+
+def _key_check(key: list[str]) -> _Check:
+    # As a struct, a key with a null in it is still counted.
+    surplus = rows_where() - F.count_distinct(F.struct(*key))
+    return _Check(KEY_RULE, ERROR, _if_any(surplus), f"repeat the key {', '.join(key)}")
 
 
 def _evaluate(rows: DataFrame, checks: list[_Check]) -> DataFrame:
     counts = rows.agg(
-        F.count("*").alias("total_rows"), *[check.affected.alias(check.name) for check in checks]
+        rows_where().alias("total_rows"), *[check.affected.alias(check.name) for check in checks]
     )
     listed = rows_of(check._replace(affected=F.col(check.name))._asdict() for check in checks)
     return counts.select("total_rows", listed)
@@ -100,16 +99,17 @@ def _evaluate(rows: DataFrame, checks: list[_Check]) -> DataFrame:
 def validate(rows: DataFrame, contract: Contract) -> DataFrame:
     """One row per check, with its severity, the rows it affects and a sentence about them.
 
-    Warnings appear only when triggered, and checks on absent columns are skipped. All column checks
-    share one scan without a shuffle; only rows whose key repeats are compared with each other.
+    Warnings appear only when triggered, and checks on absent columns are skipped. Identical rows are
+    grouped in one scan and shuffle, which all checks share. Only examples of unlisted values take a
+    second look, at their one column.
     """
-    key = [name for name in contract.key if name in rows.columns]
-    suspects = split_repeats(rows, key or rows.columns).suspects
-    of_columns = _evaluate(without_nan(rows), list(_column_checks(rows, contract)))
-    of_repeats = _evaluate(suspects, list(_repeat_checks(key))).drop("total_rows")
+    distinct = with_copies(rows)
+    results = [_evaluate(distinct, list(_row_checks(rows, contract)))]
+    if key := [name for name in contract.key if name in rows.columns]:
+        results.append(_evaluate(distinct, [_key_check(key)]))
     failed = F.col("affected").isNotNull()
     return (
-        stack([of_columns, of_repeats])
+        stack(results)
         .where(failed | (F.col("severity") == ERROR))
         .select(
             F.lit(contract.name).alias("table_name"),
@@ -117,7 +117,7 @@ def validate(rows: DataFrame, contract: Contract) -> DataFrame:
             F.when(failed, F.col("severity")).otherwise(PASSED).alias("severity"),
             or_zero("affected").alias("affected_rows"),
             F.when(failed, F.format_string("%d rows %s", "affected", "fault")).alias("details"),
-            F.max("total_rows").over(Window.partitionBy()).alias("total_rows"),
+            "total_rows",
         )
     )
 

@@ -14,8 +14,8 @@ from cartlake.operators.components import connected_components
 from cartlake.operators.cooccurrence import repeated_pairs, spanning_links
 from cartlake.operators.effects import crossed_effects
 from cartlake.operators.ordered import with_preceding
-from cartlake.operators.quantiles import distribution, quantile
-from cartlake.operators.repeats import split_repeats
+from cartlake.operators.quantiles import distribution, quantile, value_counts
+from cartlake.operators.repeats import rows_where, with_copies
 from tests.brute_force import groups_of, ridge_effects
 from tests.support import assert_same_rows, settings
 
@@ -50,16 +50,16 @@ def test_quantiles_are_exact(spark):
     values = {None: [3.0], "pair": [1.0, 2.0], "hot": [draw.randrange(60) / 4 for _ in range(501)]}
     rows = [(group, value) for group, listed in values.items() for value in [*listed, None]]
     shares = (0, 0.5, 0.9, 1)
-    placed = distribution(spark.createDataFrame(rows, "g string, v double"), ["g"], "v")
+    placed = distribution(value_counts(spark.createDataFrame(rows, "g string, v double"), ["g"], "v"), ["g"], "v")
     result = placed.groupBy("g").agg(*[quantile("v", share) for share in shares])
     assert_same_rows(result.collect(), [(g, *np.quantile(v, shares)) for g, v in values.items()])
 
 
-def test_rows_with_a_repeated_key_are_never_singles(spark):
+def test_identical_rows_are_grouped_and_still_counted(spark):
     rows = [(1, 0.0), (1, -0.0), (2, float("nan")), (2, None), (None, 1.0), (None, 2.0), (3, 1.0)]
-    singles, suspects = split_repeats(spark.createDataFrame(rows, "id int, v double"), ["id"])
-    assert singles.collect() == [(3, 1.0, 1)]
-    assert_same_rows(suspects.collect(), [(1, 0.0, 2), (2, None, 2), (None, 1.0, 1), (None, 2.0, 1)])
+    distinct = with_copies(spark.createDataFrame(rows, "id int, v double"))
+    assert_same_rows(distinct.collect(), [(1, 0.0, 2), (2, None, 2), (3, 1.0, 1), (None, 1.0, 1), (None, 2.0, 1)])
+    assert distinct.agg(rows_where(), rows_where(F.col("v") < 2)).first() == (7, 4)
 
 
 def random_baskets(seed: int) -> dict[str, set[str]]:

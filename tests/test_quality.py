@@ -62,8 +62,8 @@ def test_verdicts_are_read_back_from_the_log(spark, data_dir):
 
 def test_the_log_keeps_earlier_lines_and_skips_unreadable_ones(spark, things, tmp_path):
     # A cut-off line, made up for the test.
-    (tmp_path / "line_no=1").mkdir()
-    (tmp_path / "line_no=1" / "part.txt").write_text('{"table_name": "thi\n')
+    (tmp_path / "run=1").mkdir()
+    (tmp_path / "run=1" / "part.txt").write_text('{"table_name": "thi\n')
     stored = log.ValidationLog(spark, str(tmp_path))
     stored.append(validation.validate(things, THINGS))
     latest = stored.append(validation.validate(things.where("id = 4"), THINGS))
