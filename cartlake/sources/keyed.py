@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,24 +10,45 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlake.operators.frames import empty_frame
-from cartlake.scratch import materialize
 from cartlake.sources.snapshots import VersionedFolder
 
 MERGE_FAN_IN = 8
 
+# A search reads whole Parquet pages, and tells the scan about this many places or ranges at most.
+PAGE_ROWS = 256
+MOST_PUSHED_RANGES = 512
+# Of a longer list of values, Parquet tests only the smallest and the greatest against a page.
+LONGEST_PUSHED_LIST = 8
+
+
+def _within(ranges: Sequence[tuple[int, int]]) -> str:
+    """A condition for sorted, disjoint ranges that Parquet can evaluate, shaped as a binary search."""
+    if len(ranges) <= 1:
+        return next((f"_place >= {low}L AND _place <= {high}L" for low, high in ranges), "false")
+    if len(ranges) <= LONGEST_PUSHED_LIST and all(low == high for low, high in ranges):
+        return f"_place IN ({', '.join(f'{low}L' for low, _ in ranges)})"
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    return f"(_place < {upper[0][0]}L AND ({_within(lower)})) OR (_place > {lower[-1][1]}L AND ({_within(upper)}))"
+
 
 class KeyedTable(VersionedFolder):
     """Each batch writes only the rows it changed, and readers take each key's newest row.
 
     Every eight folders of similar age are merged into one. A row is thus rewritten a logarithmic
     number of times, and a reader meets only a few versions of any key.
+
+    A table that is searched names a ``place``: a number that follows from the key. Each folder is then
+    sorted by it, so that Parquet's statistics lead a search to a single page for each place.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], place: Column | None = None
+    ):
         super().__init__(spark, path)
         self.key = list(key)
         self.columns = T.StructType.fromDDL(schema).names
-        self._stored_schema = f"{schema}, _batch bigint, _deleted boolean"
+        self.place = place
+        self._stored_schema = f"{schema}, _batch bigint, _deleted boolean, _place bigint"
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch is already part of the table."""
@@ -63,22 +84,37 @@ class KeyedTable(VersionedFolder):
         versions = self._versions_in(parts)
         return self._live(self._newest(versions) if len(parts) > 1 else versions)
 
-    def find(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The current rows that a filter or semi-join keeps.
+    def between(self, ranges: DataFrame, before_batch: int) -> DataFrame:
+        """The rows that earlier batches stored within disjoint, inclusive ``ranges`` of two places.
 
-        The table is scanned, but only the versions of keys that ever matched are compared.
+        Where the ranges are very many, rows between them are given too.
         """
+        versions = self._versions_near(ranges).where(F.col("_batch") < before_batch)
+        return self._live(self._newest(versions))
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose first key column, from which the place must follow, is in ``wanted``."""
+        wanted = wanted.select(self.key[0]).dropna()
+        versions = self._versions_near(wanted.select(self.place, self.place).distinct())
+        return self._live(self._newest(versions.join(wanted, self.key[0], "semi")))
+
+    def _versions_near(self, ranges: DataFrame) -> DataFrame:
+        """All versions in the ranges. If those are very many, also the versions between them."""
         parts = self.latest().parts.values()
-        versions = self._versions_in(parts)
-        if len(parts) > 1:
-            candidates = materialize(select(versions).select(F.struct(*self.key).alias("_key")))
-            versions = versions.join(candidates, F.struct(*self.key) == F.col("_key"), "left_semi")
-            versions = self._newest(versions)
-        return select(self._live(versions)).select(*self.columns)
+        if not parts:
+            return self._versions_in(parts)
+        ranges = ranges.toDF("low", "high")
+        listed = ranges.take(MOST_PUSHED_RANGES + 1)
+        if len(listed) > MOST_PUSHED_RANGES:
+            listed = ranges.agg(F.min("low"), F.max("high")).collect()
+        return self._versions_in(parts).where(_within(sorted(listed)))
 
     def _write(self, rows: DataFrame) -> str:
-        part = self.new_part()
-        rows.write.parquet(self.path_of(part))
+        part, writer = self.new_part(), rows.write
+        if self.place is not None:
+            placed = rows.withColumn("_place", self.place).repartitionByRange("_place", *self.key)
+            writer = placed.sortWithinPartitions("_place").write.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.parquet(self.path_of(part))
         return part
 
     def _versions_in(self, parts: Iterable[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake import scratch
@@ -68,13 +69,15 @@ class AppendedTable(LiveTable):
 
 
 class UpsertedTable(LiveTable):
-    """A live table with one row per ``key``."""
+    """A live table with one row per ``key``. It is ``searched`` if batches look up its first key column."""
 
     key: Sequence[str]
+    searched = False
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, self.path, self.schema, self.key)
+        place = F.xxhash64(self.key[0]) if self.searched else None
+        self.table = KeyedTable(spark, self.path, self.schema, self.key, place)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch of ``changes``. A subclass with side tables must write ``table`` last."""

@@ -35,7 +35,8 @@ class CurrentOrders(UpsertedTable):
 class OrderCustomers(UpsertedTable):
     """Each order with its latest customer data, whichever of the two was sent first.
 
-    An order is stored at once, and rewritten when its customer arrives or changes.
+    An order is stored at once, and rewritten when its customer arrives or changes. Two side tables,
+    the customers and the orders that ever named each, let a batch read only the rows it concerns.
     """
 
     topics = (ORDERS.name, CUSTOMERS.name)
@@ -43,6 +44,7 @@ class OrderCustomers(UpsertedTable):
         order_id string, customer_id string, customer_unique_id string, customer_state string,
         customer_city string, customer_was_late boolean, first_sent_at timestamp"""
     key = ("order_id",)
+    searched = True
     state_grows_with_data = True
 
     _ATTRIBUTES = ("customer_unique_id", "customer_state", "customer_city")
@@ -52,9 +54,9 @@ class OrderCustomers(UpsertedTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.customers = KeyedTable(
-            spark, f"{folder}/customers", self._CUSTOMER_SCHEMA, ["customer_id"]
-        )
+        place, pair = F.xxhash64("customer_id"), ["customer_id", "order_id"]
+        self.customers = KeyedTable(spark, f"{folder}/customers", self._CUSTOMER_SCHEMA, ["customer_id"], place)
+        self.placed = KeyedTable(spark, f"{folder}/placed", "customer_id string, order_id string", pair, place)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         def entities(decoded: DataFrame, id_column: str) -> DataFrame:
@@ -75,11 +77,12 @@ class OrderCustomers(UpsertedTable):
             new_customers.withColumnRenamed("first_sent_at", "known_since"), batch_id
         )
 
-        outdated = self.table.find(lambda rows: rows.join(new_customers, "customer_id", "semi"))
+        outdated = self.table.matching(materialize(self.placed.matching(new_customers)))
+        self.placed.upsert(new_orders.dropna(subset="customer_id"), batch_id)
+
         orders = outdated.select(*order_columns).join(new_orders, "order_id", "anti")
-        orders = orders.unionByName(new_orders)
-        named = self.customers.find(lambda rows: rows.join(changed, "customer_id", "semi"))
-        enriched = lookup(orders, named, "customer_id").withColumn(
+        orders = materialize(orders.unionByName(new_orders))
+        enriched = lookup(orders, self.customers.matching(orders), "customer_id").withColumn(
             "customer_was_late", F.col("known_since") > F.col("first_sent_at")
         )
         self.table.upsert(enriched, batch_id)
@@ -91,8 +94,9 @@ class OrderCustomers(UpsertedTable):
 class UnpaidOrders(UpsertedTable):
     """New orders that had no payment message by their deadline.
 
-    Time is the newest ``sent_at`` on the two topics. Orders without a timely payment wait on a
-    watch list until it passes their deadline. A timely payment that arrives late lifts the flag.
+    Time is the newest ``sent_at`` on the two topics. The table stores every order that has no timely
+    payment so far, and with them that time. An order is flagged once the time has passed its deadline, so
+    no batch reads a stored row. A timely payment that arrives late lifts the flag.
     """
 
     topics = (ORDERS.name, PAYMENTS.name)
@@ -104,7 +108,6 @@ class UnpaidOrders(UpsertedTable):
     def __init__(self, spark: SparkSession, folder: str, grace: timedelta = timedelta(hours=48)):
         super().__init__(spark, folder)
         self.grace = grace
-        self.watch_list = KeyedTable(spark, f"{folder}/watch_list", self.schema, self.key)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         sent_at = F.col("sent_at")
@@ -130,15 +133,10 @@ class UnpaidOrders(UpsertedTable):
         batch_clock = touched.agg(F.max("clock")).first()[0]
         if batch_clock is None:
             return
-        previous_clock = self.table.latest().notes.get("clock", batch_clock)
-        clock = max(previous_clock, batch_clock)
-        deadline = F.col("deadline")
-        is_due = deadline < F.timestamp_micros(F.lit(clock))
-        was_due = deadline < F.timestamp_micros(F.lit(previous_clock))
-        paid_in_time = (F.col("first_payment_at") <= deadline).eqNullSafe(True)
-
-        changed = touched.dropna(subset=["order_id", "deadline"]).select(*self.table.columns)
-        self.watch_list.upsert(changed, batch_id, delete=paid_in_time)
-        expired = self.watch_list.find(lambda rows: rows.where(is_due & ~was_due))
-        decided = changed.where(is_due).unionByName(expired.join(changed, "order_id", "anti"))
-        self.table.upsert(decided, batch_id, delete=paid_in_time, clock=clock)
+        clock = max(self.table.latest().notes.get("clock", batch_clock), batch_clock)
+        paid_in_time = F.col("first_payment_at") <= F.col("deadline")
+        self.table.upsert(touched.dropna(subset=["order_id", "deadline"]), batch_id, paid_in_time, clock=clock)
+
+    def read(self) -> DataFrame:
+        clock = self.table.latest().notes.get("clock")
+        return self.table.read().where(F.unix_micros("deadline") < F.lit(clock))

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.contracts import PRODUCTS
+from cartlake.contracts import ITEMS, PRODUCTS
+from cartlake.operators.frames import stack
+from cartlake.operators.joins import lookup
 from cartlake.operators.ordered import with_preceding
 from cartlake.plans import bronze
 from cartlake.scratch import materialize
+from cartlake.sources.topics import MESSAGE_ORDER
 from cartlake.streaming.live import UpsertedTable
 
 ATTRIBUTES = PRODUCTS.columns[1:]
@@ -46,6 +49,37 @@ def mark_versions(messages: DataFrame) -> DataFrame:
     )
 
 
+def as_sold(item_messages: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each item, as its earliest message states it, with the product version in force when that was sent.
+
+    ``versions`` are the rows of ``ProductHistory``. Sales and versions are sorted into one sequence, in
+    which a sale takes the last version before it. No sale is paired with all versions of its product.
+    """
+    first = F.min(F.struct(*MESSAGE_ORDER, "product_id", "price"))
+    sales = (
+        bronze.decode(item_messages, ITEMS, [*ITEMS.key, "product_id", "price"])
+        .dropna(subset=ITEMS.key)
+        .groupBy(*ITEMS.key)
+        .agg(*[first[name].alias(name) for name in ("product_id", "price", "sent_at")])
+    )
+    category = "product_category_name"
+    entry = F.struct("version_no", category, "product_weight_g").alias("entry")
+    events = stack([sales, versions.select("product_id", F.col("valid_from").alias("sent_at"), entry)])
+    # A version has no order id, so it sorts before a sale of the same instant.
+    dated = with_preceding(events, ["product_id"], ["sent_at", *ITEMS.key], maxima={"in_force": F.col("entry")})
+    current = versions.where("valid_to IS NULL").select("product_id", F.col(category).alias("current_category_name"))
+    is_changed = ~F.col("in_force")[category].eqNullSafe(F.col("current_category_name"))
+    return lookup(dated.where("entry IS NULL"), current, "product_id").select(
+        *ITEMS.key,
+        "product_id",
+        "price",
+        F.col("sent_at").alias("sold_at"),
+        "in_force.*",
+        "current_category_name",
+        F.when(F.col("in_force").isNotNull(), is_changed).alias("recategorised"),
+    )
+
+
 class ProductHistory(UpsertedTable):
     """Every version of every product, valid from its message until the next change.
 
@@ -60,15 +94,14 @@ class ProductHistory(UpsertedTable):
         sent_at timestamp, partition_no int, msg_offset bigint, version_no int,
         valid_to timestamp"""
     key = ("product_id", "sent_at")
+    searched = True
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return bronze.decode(stream, PRODUCTS).where(F.col("product_id").isNotNull())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch, self.spark)
-        mentioned = arrived.select("product_id").distinct()
-        known = self.table.find(lambda rows: rows.join(mentioned, "product_id", "semi"))
-        messages = arrived.unionByName(known.select(*arrived.columns))
+        messages = arrived.unionByName(self.table.matching(arrived).select(*arrived.columns))
         self.table.upsert(mark_versions(messages), batch_id)
 
     def read(self) -> DataFrame:

@@ -7,15 +7,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.contracts import REVIEWS
+from cartlake.contracts import ITEMS, REVIEWS
 from cartlake.plans.flows import ORDER_FLOW
 from cartlake.scratch import working_folder
 from cartlake.sources.tables import SourceFolder
 from cartlake.streaming.dead_letters import DeadLetters, triage
+from cartlake.streaming.drift import SchemaDrift
 from cartlake.streaming.live import LiveTable
 from cartlake.streaming.monitors import DailyDeliveryKpis, ReviewWindows, TopicHealth
 from cartlake.streaming.orders import CurrentOrders, OrderCustomers, UnpaidOrders
-from cartlake.streaming.products import ProductHistory
+from cartlake.streaming.products import ProductHistory, as_sold
 from cartlake.streaming.replays import FreshMessages
 from cartlake.streaming.reviews import LateReviews
 
@@ -47,6 +48,12 @@ def stream_product_history(spark: SparkSession, data_dir: str, output: str | Non
     return _from_messages(ProductHistory, spark, data_dir, output)
 
 
+def items_at_sale_time(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every sold item with the catalogue entry that was in force at its sale."""
+    versions = _from_messages(ProductHistory, spark, data_dir, output)
+    return as_sold(SourceFolder(spark, data_dir).messages().read(ITEMS.name), versions)
+
+
 def stream_late_customer_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every order with its customer, also where the customer was sent later."""
     return _from_messages(OrderCustomers, spark, data_dir, output)
@@ -67,6 +74,11 @@ def stream_topic_health(spark: SparkSession, data_dir: str, output: str | None =
     return _from_messages(TopicHealth, spark, data_dir, output)
 
 
+def stream_schema_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Absent, null, valid and wrongly typed values of every field on the source topics."""
+    return _from_messages(SchemaDrift, spark, data_dir, output)
+
+
 def stream_review_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Delivery complaints among bad reviews, in sliding seven-day windows."""
     table = ReviewWindows(spark, output or working_folder(spark))

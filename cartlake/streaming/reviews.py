@@ -2,28 +2,56 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.contracts import REVIEWS
-from cartlake.functions.times import parse_time, utc_day
+from cartlake.functions.times import DAY_SECONDS, parse_time, utc_day
+from cartlake.operators.frames import stack
 from cartlake.operators.joins import lookup
 from cartlake.operators.ordered import with_preceding
 from cartlake.plans import bronze
-from cartlake.scratch import materialize
+from cartlake.scratch import materialize, materialize_measured
 from cartlake.sources.keyed import KeyedTable
 from cartlake.streaming.live import UpsertedTable
 
+# Instants are compared as microseconds.
+DAY = DAY_SECONDS * 1_000_000
+NEVER, FOREVER = -(2**62), 2**62
+
+
+def _record_days(newest_by_day: Iterable[Iterable[int]]) -> list[tuple[int, int]]:
+    """The days on which the newest creation time rose, each with that time at its end."""
+    records = {}
+    highest = NEVER
+    for day, newest in sorted(map(tuple, newest_by_day)):
+        if newest > highest:
+            highest = records[day] = newest
+    return list(records.items())
+
+
+def _clock(reviews: DataFrame, known_steps: DataFrame) -> DataFrame:
+    """For each instant: the newest creation time sent at it and before it, by the reviews and as known."""
+    instants = (
+        stack([reviews.select("instant", "created"), known_steps.withColumnRenamed("created", "known")])
+        .groupBy("instant")
+        .agg(F.max("created").alias("created"), F.max("known").alias("known"))
+    )
+    earlier = {f"{name}_before": F.col(name) for name in instants.columns}
+    return with_preceding(instants, [], ["instant"], maxima=earlier).fillna(NEVER)
+
 
 class LateReviews(UpsertedTable):
     """Stores every review message in ``reviews``, and lists the late ones in a side table.
 
-    A review is late if it was created more than ``lateness`` before the newest review sent ahead of
-    it. A message that arrives out of order can make those sent after it late, so each batch judges
-    the messages again from the day of its earliest one. For the days before that, the newest
-    creation time of each day is enough.
+    A review is late if it was created more than ``lateness`` before the newest review sent ahead of it.
+    That running maximum is kept as its ``steps``, and as one value for each day on which it rose, so a
+    batch needs only the steps of its own days. Stored reviews are judged again only where a message that
+    came out of order has raised the maximum.
     """
 
     topics = (REVIEWS.name,)
@@ -35,40 +63,61 @@ class LateReviews(UpsertedTable):
     _REVIEW_SCHEMA = """
         review_id string, order_id string, review_score int, review_comment_title string,
         review_comment_message string, review_creation_date string, review_answer_timestamp string,
-        sent_at timestamp, partition_no int, msg_offset bigint, created_at timestamp,
-        sent_day date"""
+        sent_at timestamp, partition_no int, msg_offset bigint, created_at timestamp"""
 
     def __init__(self, spark: SparkSession, folder: str, lateness: timedelta = timedelta(days=30)):
         super().__init__(spark, folder)
         self.lateness = lateness
         self.reviews = KeyedTable(
-            spark, f"{folder}/reviews", self._REVIEW_SCHEMA, ["sent_day", *self.key]
+            spark, f"{folder}/reviews", self._REVIEW_SCHEMA, ["sent_at", *self.key], F.unix_micros("sent_at")
         )
-        self.daily_newest = KeyedTable(
-            spark, f"{folder}/daily_newest", "sent_day date, newest timestamp", ["sent_day"]
+        self.steps = KeyedTable(
+            spark, f"{folder}/steps", "instant bigint, created bigint", ["instant"], F.col("instant")
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        created_at = parse_time(F.col("review_creation_date"))
-        times = {"created_at": created_at, "sent_day": utc_day("sent_at")}
-        return bronze.decode(stream, REVIEWS).withColumns(times)
+        return bronze.decode(stream, REVIEWS).withColumn("created_at", parse_time(F.col("review_creation_date")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch, self.spark)
-        first_day = arrived.agg(F.min("sent_day")).first()[0]
-        if first_day is None:
-            return
         self.reviews.upsert(arrived, batch_id)
+        judged = self._dated(arrived)
+        day = F.unix_date(utc_day("sent_at")).cast("long")
+        newest_by_day = judged.groupBy(day).agg(F.max("created")).collect()
+        if not newest_by_day:
+            return
+
+        records = self.table.latest().notes.get("record_days", [])
+        own_days = judged.select(day * DAY, (day + 1) * DAY - 1).distinct()
+        known = materialize(self.steps.between(own_days, before_batch=batch_id).union(self._day_ends(records)))
+        clock = materialize(_clock(judged, known))
+        self.steps.upsert(clock.where("created > greatest(created_before, known_before, known)"), batch_id)
+
+        raised = clock.where("created_before > known_before").groupBy("known_before")
+        stretches = raised.agg(F.min("instant_before") + 1, F.max("instant")).drop("known_before")
+        overtaken, found = materialize_measured(
+            self._dated(self.reviews.between(stretches, before_batch=batch_id)), reviews=F.count("*")
+        )
+        if found["reviews"]:
+            judged = judged.unionByName(overtaken)
+            clock = _clock(judged, known)
+
+        newest_before = F.greatest("created_before", "known_before")
+        late = (
+            lookup(judged, clock.select("instant", "created_before", "known_before"), "instant")
+            .where(newest_before > F.col("created") + self.lateness // timedelta(microseconds=1))
+            .withColumn("newest_before", F.timestamp_micros(newest_before))
+        )
+        self.table.upsert(late, batch_id, record_days=_record_days([*records, *newest_by_day]))
+
+    def _day_ends(self, records: list[tuple[int, int]]) -> DataFrame:
+        """A step at the end of each record day, and one after all time that closes the last stretch."""
+        steps = [{"instant": (day + 1) * DAY - 1, "created": newest} for day, newest in records]
+        listed = F.lit(json.dumps([*steps, {"instant": FOREVER}]))
+        steps = F.from_json(listed, "array<struct<instant: bigint, created: bigint>>")
+        return self.spark.range(0, 1, 1, 1).select(F.inline(steps))
 
-        is_affected = F.col("sent_day") >= first_day
-        affected = self.reviews.read().where(is_affected & F.col("created_at").isNotNull())
-        newest = F.max("created_at").alias("newest")
-        self.daily_newest.upsert(affected.groupBy("sent_day").agg(newest), batch_id)
-        settled = self.daily_newest.read().where(~is_affected).agg(F.max("newest")).scalar()
-
-        instants = affected.groupBy("sent_at").agg(newest)
-        clock = with_preceding(instants, [], ["sent_at"], maxima={"before": F.col("newest")})
-        clock = clock.select("sent_at", F.greatest("before", settled).alias("newest_before"))
-        behind = F.unix_micros("newest_before") - F.unix_micros("created_at")
-        is_late = behind > self.lateness // timedelta(microseconds=1)
-        self.table.upsert(lookup(affected, clock, "sent_at").where(is_late), batch_id)
+    def _dated(self, reviews: DataFrame) -> DataFrame:
+        times = {"instant": F.unix_micros("sent_at"), "created": F.unix_micros("created_at")}
+        dated = reviews.dropna(subset="created_at").select(*self.key, "review_id", "sent_at", "created_at")
+        return dated.withColumns(times)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cartlake.contracts import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SOURCE_NAMES, SOURCES
+from cartlake.contracts import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SOURCE_NAMES, SOURCES
 from cartlake.plans import sql
 from cartlake.plans.sql import MESSAGES, count_where, decoded, latest, quoted
 
@@ -43,6 +43,51 @@ PRODUCT_HISTORY = f"""
         sent_at AS valid_from, lead(sent_at) OVER history AS valid_to
     FROM changes WINDOW history AS (PARTITION BY product_id ORDER BY sent_at)"""
 
+ITEMS_AT_SALE_TIME = f"""
+    WITH versions AS ({PRODUCT_HISTORY}),
+    sales AS (
+        SELECT order_id, order_item_id, product_id, price, sent_at AS sold_at
+        FROM {decoded(ITEMS)} WHERE order_id IS NOT NULL AND order_item_id IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY order_id, order_item_id ORDER BY sent_at, partition_no, msg_offset) = 1)
+    SELECT s.*, v.version_no, v.product_category_name, v.product_weight_g,
+        c.product_category_name AS current_category_name,
+        if(v.version_no IS NULL, NULL, v.product_category_name IS DISTINCT FROM c.product_category_name)
+            AS recategorised
+    FROM sales s
+    LEFT JOIN versions v ON s.product_id = v.product_id AND v.valid_from <= sold_at
+        AND sold_at < coalesce(v.valid_to, 'infinity')
+    LEFT JOIN (FROM versions WHERE valid_to IS NULL) c ON s.product_id = c.product_id"""
+
+_DECLARED_FIELDS = ", ".join(
+    f"('{table.name}', '{column.name}', '{column.dataType.simpleString()}')"
+    for table in SOURCES
+    for column in table.schema
+)
+
+SCHEMA_DRIFT = f"""
+    WITH objects AS (FROM {MESSAGES} WHERE topic IN ({quoted(SOURCE_NAMES)}) AND body IS NOT NULL),
+    fields AS (
+        FROM (VALUES {_DECLARED_FIELDS}) declared(topic, field_name, declared_type)
+        FULL JOIN (SELECT DISTINCT topic, unnest(json_keys(body)) AS field_name FROM objects)
+        USING (topic, field_name)),
+    judged AS (
+        SELECT *, json_type(body, '/' || field_name) AS found,
+            CASE WHEN body IS NULL THEN NULL WHEN found IS NULL THEN 'absent' WHEN found = 'NULL' THEN 'null'
+                WHEN declared_type = 'string' AND found = 'VARCHAR'
+                    OR declared_type = 'double' AND found IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                    OR declared_type = 'int' AND found IN ('BIGINT', 'UBIGINT')
+                        AND try_cast(body ->> ('/' || field_name) AS INT) IS NOT NULL
+                THEN 'valid' ELSE 'drifted' END AS verdict
+        FROM fields LEFT JOIN objects USING (topic))
+    SELECT topic, field_name, declared_type,
+        {count_where("verdict = 'absent'")} AS absent_values, {count_where("verdict = 'null'")} AS null_values,
+        {count_where("verdict = 'valid'")} AS valid_values,
+        {count_where("verdict = 'drifted'")} AS drifted_values,
+        min(sent_at) FILTER (verdict = 'drifted') AS first_drift_at,
+        max(sent_at) FILTER (verdict = 'drifted') AS last_drift_at
+    FROM judged GROUP BY topic, field_name, declared_type"""
+
 ORDER_CUSTOMERS = f"""
     SELECT order_id, o.customer_id, customer_unique_id, customer_state, customer_city,
         c.first_sent_at > o.first_sent_at AS customer_was_late

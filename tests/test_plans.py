@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,13 +12,15 @@ from cartlake.contracts import ORDERS
 from cartlake.exports import queries as exports
 from cartlake.kpis import delivery
 from cartlake.kpis import queries as kpis
+from cartlake.kpis.periods import Period
+from cartlake.lake import queries as lake
 from cartlake.lake.layout import Lake
 from cartlake.operators import joins
 from cartlake.operators.dimensions import Dimension
 from cartlake.plans.flows import ORDER_FLOW
 from cartlake.sources.keyed import KeyedTable
 from cartlake.sources.tables import SourceFolder
-from tests.support import executed_plan, settings
+from tests.support import executed_plan, scanned_rows, settings
 
 
 @pytest.fixture(autouse=True)
@@ -66,6 +70,16 @@ def test_a_hot_key_is_salted_even_without_adaptive_execution(spark, skewed, few,
     assert max(task_rows) < 100_000
 
 
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark, skewed, hot_key):
+    rows, summary = skewed.replace(0, hot_key, "key"), skewed.groupBy("key").agg(F.count("*").alias("label"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+        joined = joins.salted_lookup(rows, summary, "key", spread_by="id")
+        assert totals(joined).collect() == totals(rows.join(summary, "key", "left")).collect()
+        task_rows = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("label")).collect()
+    assert max(count for _, count, _ in task_rows) < 100_000
+
+
 def test_a_partitioned_dimension_is_not_shuffled_again(spark, skewed, few):
     dimension = Dimension.prepare(few, "key", skewed).kept_partitioned()
     batch = spark.range(3).withColumn("key", F.col("id"))
@@ -75,11 +89,11 @@ def test_a_partitioned_dimension_is_not_shuffled_again(spark, skewed, few):
 
 
 def test_finding_a_few_keys_does_not_shuffle_a_keyed_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id bigint, v bigint", ["id"])
+    table = KeyedTable(spark, str(tmp_path), "id bigint, v bigint", ["id"], F.xxhash64("id"))
     for batch in range(2):
         table.upsert(spark.range(50_000).withColumn("v", F.col("id") + batch), batch)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
-        assert "SortMergeJoin" not in executed_plan(table.find(lambda rows: rows.where("v = 7")))
+        assert "SortMergeJoin" not in executed_plan(table.matching(spark.range(7)))
 
 
 def test_the_date_range_and_the_state_reach_the_gold_scan(spark, awkward_dir, tmp_path):
@@ -90,6 +104,20 @@ def test_the_date_range_and_the_state_reach_the_gold_scan(spark, awkward_dir, tm
     assert "EqualTo(customer_state,SP)" in plan
 
 
+def test_a_kpi_of_one_month_reads_only_that_months_files(spark, sample_dir, tmp_path):
+    deliveries = lake.gold_delivery(spark, sample_dir, str(tmp_path))
+    march = Period(date(2018, 3, 1), date(2018, 3, 31))
+    with settings(spark, {"spark.sql.parquet.filterPushdown": "false"}), scanned_rows(spark, tmp_path) as scanned:
+        plan = executed_plan(delivery.overview(Lake(spark, str(tmp_path)).gold[ORDERS].scan(), march))
+    assert "order_purchase_timestamp_month" in plan.partition("PartitionFilters: [")[2].partition("]")[0]
+    assert scanned.total() == deliveries.where("trunc(order_purchase_timestamp, 'month') = '2018-03-01'").count() > 0
+
+
+def test_the_date_range_reaches_the_scan_of_raw_orders(spark, awkward_dir):
+    plan = executed_plan(kpis.top_states(spark, awkward_dir))
+    assert "GreaterThanOrEqual(order_purchase_timestamp,2017-01-01)" in plan
+
+
 def test_unused_columns_are_neither_read_nor_parsed(spark, awkward_dir):
     plan = executed_plan(kpis.top_states(spark, awkward_dir))
     assert "EqualTo(order_status,delivered)" in plan

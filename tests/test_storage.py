@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from cartlake import scratch
 from cartlake.contracts import PAYMENTS, SELLERS, SOURCES
 from cartlake.sources import topics
-from cartlake.sources.keyed import MERGE_FAN_IN, KeyedTable
+from cartlake.sources.files import Location
+from cartlake.sources.keyed import MERGE_FAN_IN, MOST_PUSHED_RANGES, PAGE_ROWS, KeyedTable
 from cartlake.sources.snapshots import SnapshotTable
 from cartlake.sources.tables import SourceFolder
 from cartlake.streaming import runner
 from tests.awkward_tables import arrivals
-from tests.support import assert_same_rows, fetch, settings
+from tests.support import assert_same_rows, fetch, scanned_rows, settings
 
 
 def test_csv_is_read_by_header_name_with_the_declared_types(spark, tmp_path):
@@ -54,7 +55,7 @@ def test_the_sample_tables_survive_a_trip_through_csv(spark, sample_dir, tmp_pat
 def test_a_csv_file_without_line_breaks_in_fields_is_shared_by_tasks(spark, tmp_path):
     (tmp_path / "shop_sellers.csv").write_bytes(b"seller_id,seller_state\r\n" + b"s1,SP\r\n" * 1000)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        sellers = SourceFolder(spark, str(tmp_path), multi_line_csv=False).read(SELLERS)
+        sellers = SourceFolder(spark, str(tmp_path)).read(SELLERS)
         assert sellers.rdd.getNumPartitions() > 1
         assert sellers.collect() == [("s1", None, None, "SP")] * 1000
 
@@ -132,7 +133,7 @@ def test_a_writer_with_an_outdated_base_is_refused(spark, tmp_path):
 
 
 def test_upserts_and_deletes_survive_retries_and_merges(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), "id int, v int", ["id"]), {}
+    table, expected = KeyedTable(spark, str(tmp_path), "id int, v int", ["id"], F.xxhash64("id")), {}
     for batch in range(2 * MERGE_FAN_IN + 1):
         changes = {batch: batch, None: batch, batch - 9: -1}
         rows = spark.range(0, 1, 1, 1).select(
@@ -143,8 +144,17 @@ def test_upserts_and_deletes_survive_retries_and_merges(spark, tmp_path):
         expected = {key: value for key, value in {**expected, **changes}.items() if value >= 0}
     assert_same_rows(table.read().collect(), expected.items())
     assert len(table.latest().parts) == 3
-    found = table.find(lambda rows: rows.where("v IN (7, 15, 16)"))
-    assert_same_rows(found.collect(), [(15, 15), (16, 16), (None, 16)])
+    found = table.matching(spark.createDataFrame([(7,), (8,), (16,), (16,), (None,)], "id int"))
+    assert_same_rows(found.collect(), [(8, 8), (16, 16)])
+
+
+@pytest.mark.parametrize("keys", [0, 20, MOST_PUSHED_RANGES, MOST_PUSHED_RANGES + 1])
+def test_a_search_finds_any_number_of_keys_and_reads_a_page_for_each(spark, tmp_path, keys):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], F.xxhash64("id"))
+    table.upsert(spark.range(100_000), 0)
+    with scanned_rows(spark, tmp_path) as scanned:
+        assert sorted(table.matching(spark.range(keys)).collect()) == [(key,) for key in range(keys)]
+    assert scanned.total() <= keys * PAGE_ROWS
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark, tmp_path):
@@ -157,6 +167,23 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark,
     assert list(tmp_path.iterdir()) == [Path(tmp_path, "other")]
 
 
+def test_only_an_outcome_outlasts_its_steps_and_only_until_it_is_released(spark):
+    files = []
+
+    def steps():
+        step = scratch.materialize(spark.range(3))
+        files.extend(step.inputFiles())
+        return step.where("id > 0")
+
+    outcome = scratch.materialize_outcome(spark, steps)
+    assert outcome.count() == 2
+    files.extend(outcome.inputFiles())
+    scratch.release(outcome)
+    assert files and not any(Location(spark, file).exists() for file in files)
+    with pytest.raises(KeyError):
+        scratch.release(spark.range(1))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

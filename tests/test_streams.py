@@ -12,6 +12,7 @@ from cartlake.plans.flows import ORDER_FLOW
 from cartlake.sources.tables import SourceFolder
 from cartlake.streaming import queries, sql
 from cartlake.streaming.dead_letters import DeadLetters, triage
+from cartlake.streaming.drift import SchemaDrift
 from cartlake.streaming.monitors import DailyDeliveryKpis, ReviewWindows, TopicHealth
 from cartlake.streaming.orders import CurrentOrders, OrderCustomers, UnpaidOrders
 from cartlake.streaming.products import ProductHistory
@@ -27,6 +28,7 @@ LIVE_TABLES = {
     UnpaidOrders: (MESSAGES, sql.UNPAID_ORDERS),
     ProductHistory: (MESSAGES, sql.PRODUCT_HISTORY),
     LateReviews: (MESSAGES, sql.LATE_REVIEWS),
+    SchemaDrift: (MESSAGES, sql.SCHEMA_DRIFT),
     TopicHealth: (MESSAGES, sql.TOPIC_HEALTH),
     ReviewWindows: (REVIEWS.name, sql.REVIEW_WINDOWS),
     DailyDeliveryKpis: (ORDERS.name, sql.DAILY_DELIVERY_KPIS),
