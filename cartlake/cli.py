@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import inspect
-import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
 from datetime import datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.concurrency import side_by_side
-from cartlake.contracts import ORDERS, REVIEWS, SOURCES
+from cartlake.contracts import ORDERS, REVIEWS, declarations
+from cartlake.exports import uploads
 from cartlake.kpis import dashboard
 from cartlake.kpis.periods import DEFAULT_PERIOD, Period
 from cartlake.lake import checks, compaction, load
@@ -25,6 +24,7 @@ from cartlake.session import build_session
 from cartlake.sources.tables import SourceFolder
 from cartlake.sources.topics import FileTopics, KafkaTopics, Transport
 from cartlake.streaming.dead_letters import DeadLetters
+from cartlake.streaming.drift import SchemaDrift
 from cartlake.streaming.live import DEFAULT_INTERVAL
 from cartlake.streaming.monitors import DailyDeliveryKpis, ReviewWindows, TopicHealth
 from cartlake.streaming.orders import CurrentOrders, OrderCustomers, UnpaidOrders
@@ -41,6 +41,7 @@ LIVE_TABLES = {
     "product_history": ProductHistory,
     "late_reviews": LateReviews,
     "topic_health": TopicHealth,
+    "schema_drift": SchemaDrift,
     "fresh_messages": FreshMessages,
     "dead_letters": DeadLetters,
     "review_windows": ReviewWindows,
@@ -48,6 +49,7 @@ LIVE_TABLES = {
 }
 FOLDERS = {
     "sources": "folder of input tables, in Parquet or CSV",
+    "files": "folder of uploaded CSV files, with a subfolder for each source table",
     "lake": "root folder of the lake",
     "output": "folder for what the job stores",
 }
@@ -91,6 +93,12 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     load.publish(SourceFolder(spark, args.sources), _topics(spark, args), args.send_id)
 
 
+def _upload(spark: SparkSession, args: Namespace) -> None:
+    """Publish uploaded CSV files, each by its own header."""
+    messages = uploads.to_messages(uploads.read_folder(spark, args.files))
+    load.send(messages, "source_table", _topics(spark, args), args.send_id)
+
+
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep bronze, silver and gold current until stopped."""
     sources = SourceFolder(spark, args.sources)
@@ -181,7 +189,9 @@ def build_parser() -> ArgumentParser:
     commands.add_parser("list", help="List the named queries.")
     commands.add_parser("contracts", help="Print the source tables' contracts as JSON.")
     for sending in (command(_load, "sources", "lake"), command(_publish, "sources", "lake")):
-        sending.add_argument("--send-id", default="initial", help="name of this delivery of data")
+        sending.add_argument("--send-id", default=load.FIRST_SEND, help="name of this delivery of data")
+    upload = command(_upload, "files", "lake")
+    upload.add_argument("--send-id", required=True, help="name of this delivery of data")
     command(_follow, "sources", "lake")
     live = command(_live, "lake")
     live.add_argument("table", choices=LIVE_TABLES)
@@ -208,7 +218,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
     elif args.command == "contracts":
-        print(json.dumps([asdict(contract) for contract in SOURCES], indent=2))
+        print(declarations())
     else:
         logging.basicConfig(format="%(levelname)s %(message)s")
         logging.getLogger("cartlake").setLevel(logging.INFO)

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.exports import uploads
+from cartlake.lake import load
+from cartlake.scratch import working_folder
 from cartlake.sources.tables import SourceFolder
+from cartlake.sources.topics import FileTopics
+
+SEND_ID = "csv-exports"
 
 
 def csv_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +18,14 @@ def csv_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.load(SourceFolder(spark, data_dir).csv_exports())
 
 
+def publish_csv_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the records of all exports with every column, and return the messages as sent."""
+    messages = uploads.to_messages(SourceFolder(spark, data_dir).csv_exports())
+    topics = FileTopics(spark, f"{output or working_folder(spark)}/topics")
+    load.send(messages, "source_table", topics, SEND_ID)
+    return topics.sent(SEND_ID, messages.schema)
+
+
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each exported column's values suggest."""
     return uploads.infer_types(SourceFolder(spark, data_dir).csv_exports())

@@ -8,19 +8,33 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.contracts import SOURCE_FIELDS, SOURCE_NAMES, SOURCES, Contract
 from cartlake.functions import delimited
 from cartlake.functions.logic import choose
+from cartlake.functions.payloads import to_value
 from cartlake.functions.times import parse_time
 from cartlake.operators.frames import with_columns_once
+from cartlake.plans.publish import DEAD_LETTER_TOPIC, MISSING_FIELDS_REASON
 from cartlake.quality.validation import ERROR, PASSED
 
 RECORDS_PER_CHUNK = 10_000
 
 
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The files ``<path>/<source table>/<name>.csv`` as exports. A name that is a number is the file's id."""
+    steps = F.split("path", "/")
+    number = F.regexp_extract(F.element_at(steps, -1), r"\A(\d+)\.csv\z", 1).try_cast("long")
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv").select(
+        F.coalesce(number, F.xxhash64(F.slice(steps, -2, 2))).alias("file_id"),
+        F.element_at(steps, -2).alias("source_table"),
+        F.col("modificationTime").alias("received_at"),
+        F.col("content").cast("string").alias("csv_text"),
+    )
+
+
 def _split_files(exports: DataFrame) -> DataFrame:
     """Each file's ``header`` fields and the text of its further ``records``."""
     lines = F.col("lines")
@@ -53,6 +67,15 @@ def _declared(columns: Callable[[Contract], list[str]]) -> Column:
     return choose(F.col("source_table"), {table.name: F.lit(columns(table)) for table in SOURCES})
 
 
+def _records(chunks: DataFrame) -> DataFrame:
+    """The ``record_no`` and ``fields`` of each record in the chunks."""
+    return (
+        chunks.select("*", F.posexplode("records").alias("index", "record"))
+        .transform(with_columns_once, {"fields": delimited.fields(F.col("record"))})
+        .withColumn("record_no", F.col("skipped") + F.col("index") + 1)
+    )
+
+
 def load(exports: DataFrame) -> DataFrame:
     """One row per record, with its fields typed and placed by the file's own header.
 
@@ -61,12 +84,7 @@ def load(exports: DataFrame) -> DataFrame:
     """
     wanted = _declared(lambda table: table.columns)
     places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-    records = (
-        _in_chunks(_split_files(_of_source_tables(exports)))
-        .withColumn("places", places)
-        .select("*", F.posexplode("records").alias("index", "record"))
-        .transform(with_columns_once, {"fields": delimited.fields(F.col("record"))})
-    )
+    records = _records(_in_chunks(_split_files(_of_source_tables(exports))).withColumn("places", places))
 
     def field_of(name: str) -> Column:
         slots = {t.name: F.lit(t.columns.index(name)) for t in SOURCES if name in t.columns}
@@ -74,12 +92,54 @@ def load(exports: DataFrame) -> DataFrame:
 
     return records.select(
         "file_id",
-        (F.col("skipped") + F.col("index") + 1).alias("record_no"),
+        "record_no",
         "source_table",
         *[field_of(field.name).alias(field.name) for field in SOURCE_FIELDS],
     ).withColumns({f.name: delimited.typed(F.col(f.name), f.kind) for f in SOURCE_FIELDS})
 
 
+def to_messages(exports: DataFrame) -> DataFrame:
+    """One ``topic`` and JSON ``payload`` per record, with a member for every column of its file's header.
+
+    Declared columns are typed as in ``load``, and others stay text. A record that lacks a required field
+    goes to the dead-letter topic, with the reason and its own topic added.
+    """
+    integers, doubles = (
+        _declared(lambda table: [field.name for field in table.fields if field.kind == kind]) for kind in ("int", "double")
+    )
+
+    def member(name: Column, value: Column) -> Column:
+        return F.struct(name.alias("name"), value.alias("value"))
+
+    def from_field(name: Column) -> Column:
+        field = F.get("fields", F.array_position("header", name).cast("int") - 1)
+        typed = {kind: to_value(delimited.typed(field, kind), kind) for kind in ("int", "double", "text")}
+        value = F.when(F.array_contains(integers, name), typed["int"])
+        return member(name, value.when(F.array_contains(doubles, name), typed["double"]).otherwise(typed["text"]))
+
+    members = F.transform(F.array_except("header", F.lit([""])), from_field)
+    records = with_columns_once(_records(_in_chunks(_split_files(_of_source_tables(exports)))), {"members": members})
+
+    filled = F.filter("members", lambda found: found["value"] != "null")["name"]
+    is_dead = F.size(F.array_except(_declared(lambda table: table.required_columns), filled)) > 0
+    marks = {"_dead_reason": F.lit(MISSING_FIELDS_REASON), "_source_topic": F.col("source_table")}
+    marked = F.concat(
+        F.filter("members", lambda found: ~found["name"].isin(*marks)),
+        F.array(*[member(F.lit(name), to_value(value, "text")) for name, value in marks.items()]),
+    )
+    pairs = F.transform(
+        F.when(is_dead, marked).otherwise(F.col("members")),
+        lambda found: F.concat_ws(":", to_value(found["name"], "text"), found["value"]),
+    )
+    return records.select(
+        "file_id",
+        "record_no",
+        "source_table",
+        F.when(is_dead, DEAD_LETTER_TOPIC).otherwise(F.col("source_table")).alias("topic"),
+        F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}")).alias("payload"),
+    )
+
+
 def check_headers(exports: DataFrame) -> DataFrame:
     """Each file's missing mandatory columns, which make it an error, and its unknown ones."""
     missing = F.array_except(_declared(lambda table: table.not_null_columns), "header")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import re
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -63,6 +64,29 @@ def test_load(spark, data_dir):
     assert_same_rows(queries.csv_export_load(spark, data_dir).collect(), expected)
 
 
+def test_every_record_is_published_with_the_columns_of_its_header(spark, data_dir):
+    expected = {}
+    for file_id, table, header, records in parsed_files(data_dir):
+        for number, record in enumerate(records if table in CONTRACTS else [], 1):
+            first_by_name = dict(reversed(list(zip(header, record))))
+            kinds = {field.name: field.kind for field in CONTRACTS[table].fields}
+            payload = {name: typed(first_by_name.get(name, ""), kinds.get(name, "text")) for name in header if name}
+            if is_dead := None in map(payload.get, CONTRACTS[table].required_columns):
+                payload |= {"_dead_reason": "missing_required_fields", "_source_topic": table}
+            expected[file_id, number, table, "dead_letter" if is_dead else table] = repr(sorted(payload.items()))
+    sent = queries.publish_csv_exports(spark, data_dir).collect()
+    assert {row[:4]: repr(sorted(json.loads(row.payload).items())) for row in sent} == expected
+    assert len(sent) == len(expected)
+
+
+def test_files_in_folders_give_the_same_messages(spark, awkward_dir, tmp_path):
+    for file_id, table, text in fetch(awkward_dir, "SELECT * EXCLUDE received_at FROM csv_exports"):
+        (tmp_path / table).mkdir(exist_ok=True)
+        (tmp_path / table / f"{file_id}.csv").write_bytes(text.encode())
+    messages = uploads.to_messages(uploads.read_folder(spark, str(tmp_path)))
+    assert_same_rows(messages.collect(), queries.publish_csv_exports(spark, awkward_dir).collect())
+
+
 def test_header_check(spark, data_dir):
     expected = []
     for file_id, table, header, records in parsed_files(data_dir):
