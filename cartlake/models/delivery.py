@@ -21,13 +21,12 @@ from cartlake.functions.numbers import or_zero
 from cartlake.functions.times import utc_day
 from cartlake.models import features, holdout
 from cartlake.models.store import ModelStore, Outcome
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, salted_lookup
 from cartlake.plans import per_order
 from cartlake.scratch import materialize
 
 # A seller's record is blended with this many orders of average pace.
 PRIOR_ORDERS = 5
-LONGEST_DAYS = 3650
 
 
 @dataclass(frozen=True)
@@ -48,23 +47,20 @@ def prepare(
     """The examples that both models learn from."""
     delivered = per_order.delivered_orders(orders, customers, "customer_state")
     origins = per_order.least_per_key(sellers, "seller_id", "seller_state")
+    order_sellers = materialize(per_order.order_sellers(items))
     return Shipments(
         holdout.split_at(delivered, "purchased_at", cutoff),
-        materialize(lookup(per_order.order_sellers(items), origins, "seller_id")),
+        materialize(salted_lookup(order_sellers, origins, "seller_id", spread_by="order_id")),
     )
 
 
-def _log_days(column: str) -> Column:
-    return F.log1p(features.within(F.col(column), 0, LONGEST_DAYS))
-
-
 def _with_origins(orders: DataFrame, sellers: DataFrame, records: DataFrame) -> DataFrame:
     """Sum up each order's sellers. Its own ``slowness``, if any, is left out of their records."""
     other_orders = or_zero("record_orders") - F.col("slowness").isNotNull().cast("int")
     pace = (or_zero("record_slowness") - or_zero("slowness")) / (other_orders + PRIOR_ORDERS)
     crosses_states = features.state_code("seller_state") != features.state_code("customer_state")
     origins = (
-        lookup(lookup(sellers, orders, "order_id", "inner"), records, "seller_id")
+        lookup(salted_lookup(sellers, records, "seller_id", spread_by="order_id"), orders, "order_id", "inner")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("sellers"),
@@ -80,7 +76,7 @@ def _with_origins(orders: DataFrame, sellers: DataFrame, records: DataFrame) ->
 def _with_features(orders: DataFrame) -> DataFrame:
     inputs = features.vector(
         [
-            _log_days("estimated_days"),
+            features.log_scale("estimated_days"),
             F.col("estimated_days").isNull(),
             F.log1p("sellers"),
             F.col("slowest_pace"),
@@ -96,9 +92,8 @@ def _with_features(orders: DataFrame) -> DataFrame:
 
 def _fit(shipments: Shipments, estimator: Estimator, label: Column, store: ModelStore) -> None:
     training = shipments.orders.training
-    overrun = F.when(
-        F.col("estimated_days") > 0, _log_days("delivery_days") - _log_days("estimated_days")
-    )
+    taken, promised = map(features.log_scale, ("delivery_days", "estimated_days"))
+    overrun = F.when(F.col("estimated_days") > 0, taken - promised)
     usual_overrun = training.agg(F.avg(overrun)).first()[0]
     training = training.withColumn("slowness", overrun - usual_overrun)
     records = materialize(
@@ -125,8 +120,7 @@ def predict_lateness(orders: DataFrame, sellers: DataFrame, store: ModelStore) -
 def predict_days(orders: DataFrame, sellers: DataFrame, store: ModelStore) -> DataFrame:
     """Add ``predicted_days`` from the stored model to orders shaped like those of ``prepare``."""
     scored = store.model("model", LinearRegressionModel).transform(_to_score(orders, sellers, store))
-    days = features.within(F.expm1("prediction"), 0, LONGEST_DAYS)
-    return scored.select(*orders.columns, days.alias("predicted_days"))
+    return scored.select(*orders.columns, features.from_log_scale("prediction").alias("predicted_days"))
 
 
 def learn_lateness(shipments: Shipments, store: ModelStore) -> Outcome:
@@ -151,7 +145,7 @@ def learn_days(shipments: Shipments, store: ModelStore) -> Outcome:
     orders = shipments.orders
     if not orders.training_rows:
         return orders.untrained("order_id", "delivery_days", prediction="predicted_days")
-    _fit(shipments, LinearRegression(regParam=0.001), _log_days("delivery_days"), store)
+    _fit(shipments, LinearRegression(regParam=0.001), features.log_scale("delivery_days"), store)
     scored = predict_days(orders.held_out, shipments.sellers, store)
     rows = scored.select("order_id", "delivery_days", "predicted_days")
     return store.record(holdout.measure_error(rows, "delivery_days", "predicted_days", orders.training))

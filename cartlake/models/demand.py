@@ -38,8 +38,9 @@ def _fit_trends(history: DataFrame) -> DataFrame:
         .agg(
             slope.alias("slope"),
             (mean(units) - slope * mean(week)).alias("level"),
-            F.avg(units).alias("plain_mean"),
+            F.sum(units).alias("units_sold"),
         )
+        .withColumn("plain_mean", F.col("units_sold") / -history.agg(F.min(week)).scalar())
     )
 
 
@@ -47,7 +48,7 @@ def forecast(sales: DataFrame, first_day: date = FIRST_FORECAST_DAY, weeks: int
     """Forecast the weeks from ``first_day`` with the rows of ``dated_sales`` before it.
 
     Later sales only fill ``actual_units``. The measures compare the total error with that of
-    forecasting each category's plain weekly mean.
+    forecasting each category's plain mean over all training weeks.
     """
     week = F.floor(F.datediff(utc_day("purchased_at"), F.lit(first_day)) / 7)
     weekly = materialize(sales.groupBy("category", week.alias("week")).agg(F.count("*").alias("units")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -9,12 +11,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cartlake.contracts import STATES
-from cartlake.functions.numbers import nan_to_null
+from cartlake.functions.numbers import is_finite
 
 
-def within(number: Column, low: float, high: float) -> Column:
-    """A number held within bounds; the lower one if it is missing."""
-    return F.least(F.greatest(nan_to_null(number), F.lit(low)), F.lit(high)).cast("double")
+def log_scale(number: Column | str) -> Column:
+    """``log(1 + number)``, on which no outlier dominates; 0 if it is missing, negative or not finite."""
+    number = F.col(number) if isinstance(number, str) else number
+    return F.when(is_finite(number) & (number > 0), F.log1p(number)).otherwise(0.0)
+
+
+def from_log_scale(prediction: str) -> Column:
+    """The inverse of ``log_scale``, as a finite number that is not negative."""
+    largest_exponent = math.floor(math.log(sys.float_info.max))
+    return F.expm1(F.least(F.greatest(prediction, F.lit(0.0)), F.lit(largest_exponent)))
 
 
 def one_hot(value: Column, known: Sequence) -> Column:

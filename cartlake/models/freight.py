@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -11,15 +12,17 @@ from pyspark.sql import functions as F
 from cartlake.functions.numbers import is_finite
 from cartlake.models import features, holdout
 from cartlake.models.store import ModelStore, Outcome
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, salted_lookup
 from cartlake.plans import per_order
+from cartlake.scratch import materialize
 
 ITEM_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id", "freight_value")
 
 # Carriers charge by weight or by volume at this density, whichever is more.
 CUBIC_CM_PER_KG = 6000
-HEAVIEST_KG = 200
-HIGHEST_AMOUNT = 100_000
+
+# The weights at which the rate may change, as it does in a carrier's tariff.
+TARIFF_STEPS_KG = (1, 3, 10, 30)
 
 
 def describe_items(
@@ -37,16 +40,17 @@ def describe_items(
         if_measured(volume / CUBIC_CM_PER_KG).alias("volume_kg"),
     )
     addressed = per_order.with_customer(orders, customers, "customer_state")
+    origins = per_order.least_per_key(sellers, "seller_id", "seller_state")
     return (
-        per_order.distinct_rows(items)
+        materialize(per_order.distinct_rows(items))
+        .transform(salted_lookup, origins, "seller_id", spread_by="order_id")
         .transform(lookup, per_order.purchases(addressed, "customer_state"), "order_id", "inner")
         .transform(lookup, per_order.least_per_key(weights, *weights.columns), "product_id")
-        .transform(lookup, per_order.least_per_key(sellers, "seller_id", "seller_state"), "seller_id")
     )
 
 
 def _with_features(described: DataFrame) -> DataFrame:
-    weight, bulk = (features.within(F.col(name), 0, HEAVIEST_KG) for name in ("kg", "volume_kg"))
+    weight, bulk = map(features.log_scale, ("kg", "volume_kg"))
     charged = F.greatest(weight, bulk)
     crosses_states = features.state_code("seller_state") != features.state_code("customer_state")
     inputs = features.vector(
@@ -54,10 +58,11 @@ def _with_features(described: DataFrame) -> DataFrame:
             weight,
             bulk,
             charged,
+            *[F.greatest(charged - math.log1p(step), F.lit(0.0)) for step in TARIFF_STEPS_KG],
             F.col("kg").isNull(),
             crosses_states,
             F.when(crosses_states, charged),
-            F.log1p(features.within(F.col("price"), 0, HIGHEST_AMOUNT)),
+            features.log_scale("price"),
         ],
         features.state_indicators("customer_state"),
         features.state_indicators("seller_state"),
@@ -68,18 +73,17 @@ def _with_features(described: DataFrame) -> DataFrame:
 def predict(described: DataFrame, store: ModelStore) -> DataFrame:
     """Add ``predicted_freight`` from the stored model to the rows of ``describe_items``."""
     scored = store.model("model", LinearRegressionModel).transform(_with_features(described))
-    freight = features.within(F.col("prediction"), 0, HIGHEST_AMOUNT)
-    return scored.select(*described.columns, freight.alias("predicted_freight"))
+    return scored.select(*described.columns, features.from_log_scale("prediction").alias("predicted_freight"))
 
 
 def learn(described: DataFrame, store: ModelStore, cutoff: date = holdout.CUTOFF) -> Outcome:
-    """Fit and store a ridge regression, and score the later items with the stored model."""
+    """Fit and store a ridge regression on logarithms, and score the later items with the stored model."""
     freight = F.col("freight_value")
     charged = described.where(is_finite(freight) & (freight >= 0))
     split = holdout.split_at(charged, "purchased_at", cutoff)
     if not split.training_rows:
         return split.untrained(*ITEM_COLUMNS, prediction="predicted_freight")
-    examples = split.training.withColumn("label", features.within(freight, 0, HIGHEST_AMOUNT))
-    store.save(model=LinearRegression(regParam=0.01).fit(_with_features(examples)))
+    examples = split.training.withColumn("label", features.log_scale(freight))
+    store.save(model=LinearRegression(regParam=0.001).fit(_with_features(examples)))
     rows = predict(split.held_out, store).select(*ITEM_COLUMNS, "predicted_freight")
     return store.record(holdout.measure_error(rows, "freight_value", "predicted_freight", split.training))

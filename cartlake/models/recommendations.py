@@ -1,9 +1,12 @@
-"""Recommending products that a buyer has not bought yet, by item-based nearest neighbours.
+"""Recommending products that a buyer has not bought yet, from what others bought along with theirs.
 
-A product's score is the share of all buyers who bought it, plus, for each of the buyer's own
-products that has it as a neighbour, the share of that product's buyers who did. Apart from
-neighbours, only the head of the best-seller list can reach a buyer's top, so the model's exact top
-is found without scoring every product for every buyer.
+Every purchase is linked to the best-selling product of the same buyer, so each counts once and the model
+grows linearly, however long a history is. A product's score for a buyer is the share of all buyers who
+bought it, plus its strongest affinity to any product that they own.
+
+Each product thus has a chart of its neighbours, and all buyers share the chart of best-sellers. A buyer
+who owns ``n`` products finds their top ten within the first ``n + 10`` places of those charts, so it is
+exact without every product being scored for every buyer.
 """
 
 from __future__ import annotations
@@ -14,19 +17,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.analytics.buyers import BUYER
-from cartlake.functions.numbers import exact_sum, or_zero
+from cartlake.functions.numbers import or_zero
 from cartlake.models import holdout
 from cartlake.models.store import Outcome
-from cartlake.operators.cooccurrence import repeated_pairs
 from cartlake.operators.frames import rows_of, stack
-from cartlake.operators.joins import lookup, shuffle_partitions
+from cartlake.operators.joins import lookup, salted_lookup, shuffle_partitions
 from cartlake.operators.ordered import with_preceding
 from cartlake.plans import per_order
-from cartlake.scratch import materialize
+from cartlake.scratch import materialize, materialize_measured
 
 # Added to a product's buyers, so that a rare product's neighbours count for little.
 PRIOR_BUYERS = 100
-PRODUCTS_PER_BASKET = 50
+# Taken off the count of every link, as one that was seen just once is mostly chance.
+DISCOUNT = 0.9
 PLACES_PER_PAGE = 10_000
 
 
@@ -40,76 +43,72 @@ def first_purchases(orders: DataFrame, customers: DataFrame, items: DataFrame) -
     )
 
 
-def _histories(owned: DataFrame) -> DataFrame:
-    """Each buyer's products as a basket.
+def _demand(owned: DataFrame) -> DataFrame:
+    return owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
 
-    That a wholesaler bought two products says little about either, so a very long history is dealt out
-    into several baskets of ordinary size. Every purchase still counts once.
-    """
-    hands = owned.groupBy(BUYER).agg(F.ceil(F.count("*") / PRODUCTS_PER_BASKET).alias("hands"))
-    hand = F.pmod(F.xxhash64(BUYER, "product_id"), F.col("hands"))
-    return materialize(
-        lookup(owned, hands.where("hands > 1"), BUYER).select(
-            F.concat_ws("/", BUYER, or_zero(hand)).alias("basket"), F.col("product_id").alias("item")
-        )
+
+def affinities(owned: DataFrame) -> DataFrame:
+    """The ``affinity`` of each ``product_id``, which has ``buyers``, to each ``source`` it is linked to."""
+    sold = salted_lookup(owned, _demand(owned), "product_id", spread_by=BUYER)
+    purchases = materialize(sold.select(BUYER, F.struct("buyers", "product_id").alias("product")))
+    anchors = purchases.groupBy(BUYER).agg(F.max("product").alias("anchor"))
+    both_ways = rows_of(
+        {"source": F.col(source), "target": F.col(target)}
+        for source, target in (("anchor", "product"), ("product", "anchor"))
+    )
+    affinity = (F.col("count") - DISCOUNT) / (F.col("source.buyers") + PRIOR_BUYERS)
+    return (
+        lookup(purchases, anchors, BUYER)
+        .where("product != anchor")
+        .select(both_ways)
+        .groupBy("source", "target")
+        .count()
+        .select(F.col("source.product_id").alias("source"), "target.*", affinity.alias("affinity"))
     )
 
 
-def _neighbours(owned: DataFrame, count: int) -> DataFrame:
-    """For each product, those that its buyers bought most often as well."""
-    directions = rows_of(
-        {
-            "product_id": F.col(f"item_{this}"),
-            "neighbour": F.col(f"item_{other}"),
-            "affinity": F.col("together") / (F.col(f"baskets_{this}") + PRIOR_BUYERS),
-            "buyers": F.col(f"baskets_{other}"),
-        }
-        for this, other in ("ab", "ba")
+def _charts(owned: DataFrame, all_buyers: int) -> DataFrame:
+    """The places of every ``chart``, which is named by a list of its product; that of best-sellers by none."""
+    score = or_zero("affinity") + F.col("buyers") / max(all_buyers, 1)
+    entries = stack([affinities(owned), _demand(owned)]).select(
+        F.array_compact(F.array("source")).alias("chart"), "product_id", score.alias("score")
     )
-    nearest = Window.partitionBy("product_id").orderBy(F.desc("affinity"), F.desc("buyers"), "neighbour")
-    return (
-        repeated_pairs(_histories(owned))
-        .select(directions)
-        .withColumn("nearness", F.row_number().over(nearest))
-        .where(F.col("nearness") <= count)
+    return materialize(
+        with_preceding(entries, ["chart"], [F.desc("score"), "product_id"], sums={"place": F.lit(1)})
     )
 
 
-def _best_sellers(owned: DataFrame, count: int) -> DataFrame:
-    """For each buyer, enough best-sellers that ``count`` remain even if they own all they can."""
-    demand = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    chart = with_preceding(demand, [], [F.desc("buyers"), "product_id"], sums={"place": F.lit(1)})
-    last, page_start = F.col("last_place"), F.col("page_start")
+def _places_to_read(owned: DataFrame, depths: DataFrame, charts: DataFrame) -> DataFrame:
+    """For each buyer, the places down to their ``depth`` in every chart that applies to them."""
+    best_sellers = depths.select(BUYER, F.array().cast("array<string>").alias("chart"))
+    readers = owned.select(BUYER, F.array("product_id").alias("chart")).unionByName(best_sellers)
+    lengths = charts.groupBy("chart").agg(F.count("*").alias("length"))
+    last, page_start = F.least("depth", "length") - 1, F.col("page_start")
     # A very busy buyer's places are spread over tasks in pages.
-    places = (
-        owned.groupBy(BUYER)
-        .agg((F.count("*") + count - 1).alias("last_place"))
+    return (
+        lookup(salted_lookup(readers, lengths, "chart", spread_by=BUYER, how="inner"), depths, BUYER)
         .withColumn("page_start", F.explode(F.sequence(F.lit(0), last, F.lit(PLACES_PER_PAGE))))
-        .repartition(shuffle_partitions(owned.sparkSession), BUYER, "page_start")
+        .repartition(shuffle_partitions(owned.sparkSession), BUYER, "chart", "page_start")
         .withColumn("page_end", F.least(page_start + PLACES_PER_PAGE - 1, last))
-        .select(BUYER, F.explode(F.sequence(page_start, "page_end")).alias("place"))
+        .select(BUYER, "chart", F.explode(F.sequence(page_start, "page_end")).alias("place"))
     )
-    return places.join(chart, "place").drop("place")
 
 
-def recommend(purchases: DataFrame, count: int = 10, neighbours: int = 10) -> DataFrame:
+def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     """The best new products for each buyer in ``first_purchases``; fewer only if none remain."""
     owned = purchases.select(BUYER, "product_id")
-    similar = lookup(owned, _neighbours(owned, neighbours), "product_id", "inner").select(
-        BUYER, F.col("neighbour").alias("product_id"), "affinity", "buyers"
+    depths, measured = materialize_measured(
+        owned.groupBy(BUYER).agg((F.count("*") + count).alias("depth")), buyers=F.count("*")
     )
-    all_buyers = owned.agg(F.count_distinct(BUYER)).scalar()
+    charts = _charts(owned, measured["buyers"])
+    places = materialize(_places_to_read(owned, depths, charts))
+    offers = salted_lookup(places, charts, ["chart", "place"], spread_by=BUYER)
     by_score = Window.partitionBy(BUYER).orderBy(F.desc("score"), "product_id")
     return (
-        stack([similar, _best_sellers(owned, count), owned.withColumn("is_owned", F.lit(True))])
+        stack([offers, owned.withColumn("is_owned", F.lit(True))])
         .groupBy(BUYER, "product_id")
-        .agg(
-            exact_sum(F.col("affinity")).alias("affinity"),
-            F.max("buyers").alias("buyers"),
-            F.max("is_owned").alias("is_owned"),
-        )
+        .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
         .where(F.col("is_owned").isNull())
-        .withColumn("score", F.col("affinity") + F.col("buyers") / all_buyers)
         .select(BUYER, F.row_number().over(by_score).alias("recommendation_rank"), "product_id")
         .where(F.col("recommendation_rank") <= count)
     )

@@ -2,80 +2,114 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, StopWordsRemover
+import math
+from collections import Counter
+from itertools import combinations
+from statistics import fmean
+
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.analytics.review_text import review_text
 from cartlake.functions import text
 from cartlake.functions.sentiment import is_bad_score
 from cartlake.models.store import ModelStore, Outcome
-from cartlake.operators.frames import empty_frame, with_columns_once
+from cartlake.operators.frames import empty_frame, stack
 from cartlake.scratch import materialize_measured
 
 SCHEMA = """
     review_id string, order_id string, review_score int, topic int, topic_weight double,
     topic_terms string, topic_mix array<double>"""
 
-VOCABULARY_SIZE = 2**16
+# Terms are hashed, so every one takes part and the model's size is fixed.
+TERM_SLOTS = 2**15
+# The priors of all slots together must weigh little, or the largest theme would attract every review.
+TERM_PRIOR = 1e-4
 TERMS_PER_THEME = 8
-LEARNING_STEPS = 20
-MIN_REVIEWS_PER_STEP = 1000
+LEARNING_STEPS = 15
+
+# Portuguese words that turn the next one into its opposite.
+NEGATIONS = ("nao", "nem", "nunca", "sem")
 
 
-def _content_words() -> Column:
-    """A review's words without numbers, short words and Portuguese stop words."""
+def _terms() -> Column:
+    """A review's words without numbers, short words and stop words. A negation joins the word after it."""
     listed = F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese")))
-    long_words = F.regexp_extract_all(review_text(), F.lit("[a-z]{3,}"), 0)
-    return F.array_except(long_words, text.words(text.normalize(listed)))
+    stop_words = text.words(text.normalize(listed))
+    pattern = rf"\b(?:(?:{'|'.join(NEGATIONS)})(?: [a-z]{{1,2}})? )?[a-z]{{3,}}"
+    found = F.regexp_extract_all(review_text(), F.lit(pattern), 0)
+    kept = F.filter(found, lambda term: ~F.array_contains(stop_words, term))
+    return F.transform(kept, lambda term: F.replace(term, F.lit(" "), F.lit("_")))
+
+
+def _leading_terms(mixed: DataFrame) -> DataFrame:
+    """Each theme's most frequent terms, where a review counts for a theme by its share in the mix."""
+    weights = (
+        mixed.select(F.explode("terms").alias("term"), "topic_mix")
+        .select("term", F.posexplode("topic_mix").alias("topic", "share"))
+        .groupBy("topic", "term")
+        .agg(F.sum("share").alias("weight"))
+    )
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("weight"), "term"))
+    return weights.withColumn("place", place).where(F.col("place") <= TERMS_PER_THEME)
 
 
 def describe(store: ModelStore) -> list[str]:
-    """The most likely words of each stored theme."""
-    vocabulary = store.model("vocabulary", CountVectorizerModel).vocabulary
-    weights = store.model("themes", LocalLDAModel).topicsMatrix().toArray()
-    leading = (-weights).argsort(axis=0, kind="stable")[:TERMS_PER_THEME].T
-    return [" ".join(vocabulary[index] for index in theme) for theme in leading]
+    """The leading terms of each stored theme."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    themes = store.table("terms").groupBy("topic").agg(F.array_join(in_order, " "))
+    return [terms for _, terms in sorted(themes.collect())]
+
+
+def _coherence(mixed: DataFrame, reviews: int, descriptions: list[str]) -> float | None:
+    """The mean normalised mutual information of two leading terms of a theme, from -1 to 1."""
+    themes = [description.split() for description in descriptions]
+    present = F.array_intersect("terms", F.lit(sum(themes, [])))
+    pairs = mixed.select(F.explode(present).alias("first"), "terms").select("first", F.explode(present).alias("second"))
+    shares = Counter({(a, b): count / reviews for a, b, count in pairs.groupBy("first", "second").count().collect()})
+
+    def information(a: str, b: str) -> float:
+        both = shares[a, b]
+        return math.log(shares[a, a] * shares[b, b]) / math.log(both) - 1 if 0 < both < 1 else 2 * both - 1
+
+    values = [information(*pair) for theme in themes for pair in combinations(theme, 2)]
+    return fmean(values) if values else None
 
 
 def discover(reviews: DataFrame, store: ModelStore, themes: int = 6, seed: int = 0) -> Outcome:
-    """Fit and store the themes, and give every bad review with content words its mix of them."""
+    """Fit and store the themes, and give every bad review its mix of them; null if it has no terms.
+
+    The ``coherence`` is above 0 if a theme's leading terms share more reviews than chance would have it.
+    """
     bad = reviews.where(is_bad_score(F.col("review_score")))
+    has_terms = F.size("terms") > 0
     documents, corpus = materialize_measured(
-        with_columns_once(bad, {"words": _content_words()})
-        .where(F.size("words") > 0)
-        .select("review_id", "order_id", "review_score", "words"),
-        size=F.count("*"),
+        bad.select("review_id", "order_id", "review_score", _terms().alias("terms")), size=F.count_if(has_terms)
     )
+    unassigned = stack([empty_frame(reviews.sparkSession, SCHEMA), documents.where(~has_terms).drop("terms")])
     if not corpus["size"]:
-        return Outcome(empty_frame(reviews.sparkSession, SCHEMA), {})
-
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    vocabulary = counter.fit(documents)
-    counted = vocabulary.transform(documents)
-    # Every step learns from a fresh random batch; together they are at least as large as the corpus.
-    batch_share = min(1.0, max(1 / LEARNING_STEPS, MIN_REVIEWS_PER_STEP / corpus["size"]))
-    lda = LDA(
-        k=themes, seed=seed, maxIter=LEARNING_STEPS, subsamplingRate=batch_share, learningOffset=1.0
-    )
-    model = lda.fit(counted)
-    store.save(vocabulary=vocabulary, themes=model)
+        return Outcome(unassigned, {})
+
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_SLOTS)
+    counted = hashing.transform(documents.where(has_terms))
+    # Every step sees all reviews and replaces the last estimate, which makes this batch variational Bayes.
+    full_steps = {"subsamplingRate": 1.0, "learningOffset": 1e-9, "learningDecay": 1e-9}
+    priors = {"topicConcentration": TERM_PRIOR, "optimizeDocConcentration": False}
+    model = LDA(k=themes, seed=seed, maxIter=LEARNING_STEPS, **priors, **full_steps).fit(counted)
 
     mix = F.col("topic_mix")
+    mixed, measures = materialize_measured(
+        model.transform(counted).select(*documents.columns, vector_to_array("topicDistribution").alias("topic_mix")),
+        mean_topic_weight=F.avg(F.array_max(mix)),
+    )
+    store.save(themes=model, terms=_leading_terms(mixed))
+    descriptions = describe(store)
     topic = (F.array_position(mix, F.array_max(mix)) - 1).cast("int")
-    assigned = (
-        model.transform(counted)
-        .withColumn("topic_mix", vector_to_array("topicDistribution"))
-        .select(
-            "review_id",
-            "order_id",
-            "review_score",
-            topic.alias("topic"),
-            F.array_max(mix).alias("topic_weight"),
-            F.lit(describe(store))[topic].alias("topic_terms"),
-            mix,
-        )
+    assigned = mixed.drop("terms").withColumns(
+        {"topic": topic, "topic_weight": F.array_max(mix), "topic_terms": F.lit(descriptions)[topic]}
     )
-    return store.record(Outcome(*materialize_measured(assigned, mean_topic_weight=F.avg("topic_weight"))))
+    measures = {"coherence": _coherence(mixed, corpus["size"], descriptions), **measures}
+    return store.record(Outcome(stack([unassigned, assigned]), measures))

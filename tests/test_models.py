@@ -182,6 +182,26 @@ def test_two_wholesalers_get_only_what_they_lack_without_their_products_being_pa
     assert dict(recommended.groupBy("customer_unique_id").count().collect()) == {"x": 3, "y": 3, "z": 10}
 
 
+def test_every_purchase_of_a_long_history_counts(spark):
+    histories = [(buyer, f"p{number}") for buyer in "xyz" for number in range(60)]
+    unrelated = [(f"b{number}", f"q{number % 70}") for number in range(280)]
+    purchases = spark.createDataFrame([*histories, *unrelated, ("new", "p0")], ["customer_unique_id", "product_id"])
+    recommended = recommendations.recommend(purchases, count=59).where("customer_unique_id = 'new'")
+    assert {row.product_id for row in recommended.collect()} == {f"p{number}" for number in range(1, 60)}
+
+
+def test_large_values_are_learned_as_they_are(spark, tmp_path):
+    rows = [
+        ("o", 1, "p", "s", kg * 1000, 1.0, kg, None, "SP", "SP", CUTOFF + timedelta(days=day))
+        for kg in (500.0, 5000.0)
+        for day in (-2, -1, 0)
+    ]
+    schema = """order_id string, order_item_id int, product_id string, seller_id string, freight_value double,
+        price double, kg double, volume_kg double, seller_state string, customer_state string, purchased_at timestamp"""
+    scored = freight.learn(spark.createDataFrame(rows, schema), ModelStore(spark, str(tmp_path))).rows.collect()
+    assert sorted(row.predicted_freight for row in scored) == pytest.approx([5e5, 5e6], rel=0.01)
+
+
 def test_demand_forecast(spark, data_dir, sample_dir):
     start = datetime(2018, 9, 3)
     sales = fetch(data_dir, sql.DATED_SALES)
@@ -198,10 +218,14 @@ def test_demand_forecast(spark, data_dir, sample_dir):
 
 
 def test_the_forecast_is_much_better_than_the_mean_on_large_tables(spark, data_root, caplog):
+    start, data_dir = datetime(2018, 9, 3), str(data_root / "sf0.1")
+    sales = [(category, moment) for category, moment, _ in fetch(data_dir, sql.DATED_SALES) if moment < start]
+    past, weeks = Counter(category for category, _ in sales), -((min(m for _, m in sales) - start).days // 7)
     with caplog.at_level("INFO", "cartlake"):
-        queries.category_demand_forecast(spark, str(data_root / "sf0.1"))
-    measures = {record.args[1]: record.args[2] for record in caplog.records}
-    assert measures["total_absolute_error"] <= 0.8 * measures["baseline_error"]
+        result = queries.category_demand_forecast(spark, data_dir).collect()
+    baseline = sum(abs(row.actual_units - past[row.category] / weeks) for row in result)
+    assert sum(abs(row.actual_units - row.forecast_units) for row in result) <= 0.8 * baseline
+    assert {record.args[1]: record.args[2] for record in caplog.records}["baseline_error"] == pytest.approx(baseline)
 
 
 def test_later_sales_do_not_affect_the_forecast(spark):
@@ -210,24 +234,31 @@ def test_later_sales_do_not_affect_the_forecast(spark):
     assert [row.forecast_units for row in outcome.rows.collect()] == pytest.approx([1] * 8)
 
 
-def test_every_theme_mix_adds_up_to_one(spark, data_dir, empty_dir):
+def test_every_bad_review_has_a_row_and_every_mix_adds_up_to_one(spark, data_dir, empty_dir):
     result = queries.complaint_topics(spark, data_dir).collect()
-    assert result or data_dir == empty_dir
-    for row in result:
-        assert row.review_score <= 3
+    bad = fetch(data_dir, "SELECT review_id, order_id, review_score FROM order_reviews WHERE review_score <= 3")
+    assert_same_rows([row[:3] for row in result], bad)
+    mixed = [row for row in result if row.topic_mix]
+    assert mixed or data_dir == empty_dir
+    for row in mixed:
         assert sum(row.topic_mix) == pytest.approx(1)
         assert row.topic_mix[row.topic] == row.topic_weight == max(row.topic_mix)
 
 
-def test_planted_themes_are_recovered(spark, tmp_path):
+def test_planted_themes_are_recovered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(themes, "TERMS_PER_THEME", 6)
     # The reviews are made up for the test; the order id holds the theme that each was drawn from.
     planted = {
-        "delay": "atraso demora prazo correios transportadora rastreio".split(),
+        "delay": "atraso demora prazo correios transportadora nao_chegou".split(),
         "damage": "quebrado defeito amassado riscado trincado rasgado".split(),
     }
     draw = random.Random(0)
     rows = [("r", t, 1, None, " de ".join(draw.sample(planted[t], 4)), None, None) for t in [*planted] * 80]
-    reviews, store = spark.createDataFrame(rows, REVIEWS.schema), ModelStore(spark, str(tmp_path))
+    spaced = F.translate("review_comment_message", "_", " ")
+    reviews = spark.createDataFrame(rows, REVIEWS.schema).withColumn("review_comment_message", spaced)
+    store = ModelStore(spark, str(tmp_path))
     found = themes.discover(reviews, store, themes=2).rows.select("order_id", "topic_terms").distinct()
     assert found.count() == 2
+    # A term is in a third of the reviews, and two of one theme are together in a fifth.
+    assert store.measures()["coherence"] == pytest.approx(np.log(1.8) / np.log(5), abs=0.03)
     assert all(set(terms.split()[:6]) == set(planted[theme]) for theme, terms in found.collect())
