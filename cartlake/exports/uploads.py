@@ -104,9 +104,9 @@ def to_messages(exports: DataFrame) -> DataFrame:
     Declared columns are typed as in ``load``, and others stay text. A record that lacks a required field
     goes to the dead-letter topic, with the reason and its own topic added.
     """
-    integers, doubles = (
-        _declared(lambda table: [field.name for field in table.fields if field.kind == kind]) for kind in ("int", "double")
-    )
+
+    def is_declared_as(kind: str, name: Column) -> Column:
+        return F.array_contains(_declared(lambda table: [f.name for f in table.fields if f.kind == kind]), name)
 
     def member(name: Column, value: Column) -> Column:
         return F.struct(name.alias("name"), value.alias("value"))
@@ -114,8 +114,8 @@ def to_messages(exports: DataFrame) -> DataFrame:
     def from_field(name: Column) -> Column:
         field = F.get("fields", F.array_position("header", name).cast("int") - 1)
         typed = {kind: to_value(delimited.typed(field, kind), kind) for kind in ("int", "double", "text")}
-        value = F.when(F.array_contains(integers, name), typed["int"])
-        return member(name, value.when(F.array_contains(doubles, name), typed["double"]).otherwise(typed["text"]))
+        value = F.when(is_declared_as("int", name), typed["int"])
+        return member(name, value.when(is_declared_as("double", name), typed["double"]).otherwise(typed["text"]))
 
     members = F.transform(F.array_except("header", F.lit([""])), from_field)
     records = with_columns_once(_records(_in_chunks(_split_files(_of_source_tables(exports)))), {"members": members})

@@ -31,7 +31,11 @@ SHOP = {
         ("o2", "c2", "delivered", "2018-02-01", None, None, "2018-02-05", "2018-02-20"),
         ("o3", "c3", "canceled", "2018-01-31", None, None, "2018-01-30", "2018-02-20"),
     ],
-    "shop_customers": [("c1", "ana", None, None, "SP"), ("c2", "ana", None, None, "SP"), ("c3", "bia", None, None, "RJ")],
+    "shop_customers": [
+        ("c1", "ana", None, None, "SP"),
+        ("c2", "ana", None, None, "SP"),
+        ("c3", "bia", None, None, "RJ"),
+    ],
     "order_items": [
         ("o1", 1, "p1", "s1", None, 100.0, 10.0),
         ("o1", 2, "p2", "s2", None, 35.0, 5.0),
