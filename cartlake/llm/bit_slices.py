@@ -28,7 +28,7 @@ def carry_save(numbers: np.ndarray) -> np.ndarray:
     while len(numbers) > 2:
         count, slices, words = numbers.shape
         third = count // 3
-        a, b, c, rest = numbers[:third], numbers[third : 2 * third], numbers[2 * third : 3 * third], numbers[3 * third :]
+        (a, b, c), rest = numbers[: 3 * third].reshape(3, third, slices, words), numbers[3 * third :]
         numbers = np.empty((count - third, slices + 1, words), WORD)
         numbers[:third, 0] = numbers[third:, -1] = 0
         carries, sums = numbers[:third, 1:], numbers[third : 2 * third, :-1]

@@ -158,12 +158,13 @@ def find_contamination(
     if not 0 <= error_rate < 1:
         raise ValueError("The error rate must be at least 0 and below 1.")
     first, *others = _item_blocks(benchmark.select("item_id", text_of("text").alias("text")), index_bytes)
-    searched, earlier, stored = _with_matches(documents, first, error_rate, text), unused_name(documents, "earlier"), []
+    searched = _with_matches(documents, first, error_rate, text)
+    earlier, stored = unused_name(documents, "earlier"), None
     for block in others:
-        stored.append(materialize(searched.withColumnRenamed("matches", earlier)))
-        if len(stored) > 1:
-            release(stored.pop(0))
-        searched = _with_matches(stored[0], block, error_rate, text)
+        finished, stored = stored, materialize(searched.withColumnRenamed("matches", earlier))
+        if finished is not None:
+            release(finished)
+        searched = _with_matches(stored, block, error_rate, text)
         searched = searched.withColumn("matches", F.concat(earlier, "matches")).drop(earlier)
     return searched.withColumns({"matches": F.sort_array("matches"), "contaminated": F.size("matches") > 0})
 

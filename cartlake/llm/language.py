@@ -98,9 +98,13 @@ class LanguageModel:
         words = Words.normalised(texts)
         numbers, vocabulary = words.numbered()
         buckets, offsets = _subwords(vocabulary)
-        sums = [piece_sums(piece_sums(row.take(buckets), offsets).take(numbers), words.bounds) for row in self.embeddings]
-        subwords = np.maximum(piece_sums(np.diff(offsets).take(numbers), words.bounds), 1)
-        chances = self.probabilities(np.column_stack(sums) @ self.output / subwords[:, None], subwords)
+
+        def by_text(of_words: np.ndarray) -> np.ndarray:
+            return piece_sums(of_words.take(numbers), words.bounds)
+
+        sums = np.column_stack([by_text(piece_sums(row.take(buckets), offsets)) for row in self.embeddings])
+        subwords = np.maximum(by_text(np.diff(offsets)), 1)
+        chances = self.probabilities(sums @ self.output / subwords[:, None], subwords)
 
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         known = has_letter & bool(self.languages)
@@ -194,7 +198,9 @@ def fit(
     passages included, reach ``precision``. Without any labelled text the model knows no language.
     """
     labelled = documents.where(column(language).isNotNull()).select(
-        column(language).cast("string").alias("language"), text_of(text).alias("text"), uniform(column(text)).alias("draw")
+        column(language).cast("string").alias("language"),
+        text_of(text).alias("text"),
+        uniform(column(text)).alias("draw"),
     )
     sizes = dict(labelled.groupBy("language").count().limit(MOST_LANGUAGES + 1).collect())
     if len(sizes) > MOST_LANGUAGES:

@@ -133,7 +133,8 @@ def fit(
         vectors = annotate(examples, schema, _vectors, F.col("inputs.text"), F.col("inputs.metadata"))
         table = vectors.drop("inputs").toArrow().sort_by("id")
     if not len(table):
-        return FactorisationMachine(_logit(UNLABELLED_SCORE), np.zeros((1 + RANK, FEATURES), np.float32), tuple(metadata))
+        indifferent = np.zeros((1 + RANK, FEATURES), np.float32)
+        return FactorisationMachine(_logit(UNLABELLED_SCORE), indifferent, tuple(metadata))
     features, values = (table[name].combine_chunks() for name in ("features", "values"))
     rows = SparseRows(features.values.to_numpy(), values.values.to_numpy(), features.offsets.to_numpy())
     return _descend(rows, table["label"].to_numpy(), tuple(metadata))

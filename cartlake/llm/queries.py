@@ -161,3 +161,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings")
     queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
     return top_k.search(top_k.build_index(vectors), queries, NEIGHBOURS).withColumnRenamed("id", "vec_id")
+
+
+ALL = (
+    license_scan,
+    page_main_text,
+    token_digests,
+    near_duplicate_groups,
+    shard_placement,
+    benchmark_contamination,
+    repeated_passage_removal,
+    language_predictions,
+    document_quality,
+    nearest_vectors,
+)

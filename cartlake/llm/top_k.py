@@ -42,8 +42,8 @@ def _quantised(vectors: DataFrame, scale: float, key: str, vector: str) -> DataF
     scaled = F.transform(column(vector), lambda x: x.cast("double") * scale)
     squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
     usable = vectors.where(column(key).isNotNull() & (squared_length < LARGEST_SQUARED_LENGTH))
-    rows = usable.groupBy(column(key).cast("long").alias("id"), F.transform(scaled, lambda x: F.floor(x)).alias("values"))
-    return rows.agg(F.count("*").alias("copies"))
+    values = F.transform(scaled, lambda x: F.floor(x)).alias("values")
+    return usable.groupBy(column(key).cast("long").alias("id"), values).agg(F.count("*").alias("copies"))
 
 
 def _in_blocks(vectors: DataFrame, scale: float, key: str, vector: str, block_rows: int) -> tuple[DataFrame, int]:

@@ -32,7 +32,8 @@ def test_held_out_documents_are_identified_and_their_labels_never_used(spark, sa
 
 
 def test_scores_of_single_words_are_calibrated_and_the_doubtful_ones_rejected(model, sample_dir):
-    unseen = fetch(sample_dir, "SELECT string_split(text, ' ')[40] AS w, lang FROM documents WHERE doc_id % 2 = 1 AND w > 'A'")
+    words = "SELECT string_split(text, ' ')[40] AS word, lang FROM documents WHERE doc_id % 2 = 1 AND word > 'A'"
+    unseen = fetch(sample_dir, words)
     names, scores, accepted = model.predict(pa.array([word for word, _ in unseen]))
     right = np.array(names.to_pylist()) == [lang for _, lang in unseen]
     assert scores.mean() == pytest.approx(right.mean(), abs=0.06)
@@ -61,7 +62,8 @@ def test_an_unknown_script_is_named_but_not_accepted(model):
 
 
 def test_a_rare_language_is_learned_from_a_bounded_sample(spark):
-    rows = [(f"the cat and the dog {n}", "en") for n in range(2000)] + [("один два три", "ru"), (None, "ru"), ("x", None)]
+    rows = [(f"the cat and the dog {n}", "en") for n in range(2000)]
+    rows += [("один два три", "ru"), (None, "ru"), ("x", None)]
     model = language.fit(with_clashes(table(spark, rows, "text string, lang string")), max_documents=20)
     assert model.predict(pa.array(["три", "the dog"]))[0].to_pylist() == ["ru", "en"]
 

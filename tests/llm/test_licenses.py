@@ -45,7 +45,8 @@ def test_the_filters_lose_no_block(spark, threshold):
 
 
 def test_odd_rows(spark):
-    reworded = "permission is granted free of charge to any person obtaining a copy of this software and associated files"
+    reworded = """permission is granted free of charge to any person obtaining a copy of this software
+        and associated files"""
     cases = [
         (1, None, 0, [], []),
         (2, " ,", 0, [], []),

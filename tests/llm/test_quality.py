@@ -45,7 +45,8 @@ def test_held_out_documents_are_classified_and_their_labels_never_used(spark, sa
 
     flipped = [(row.doc_id, truth[row.doc_id] ^ row.held_out) for row in result if row.doc_id in truth]
     table(spark, flipped, LABELS).write.parquet(str(tmp_path / "labels.parquet"))
-    altered = queries.read_table(spark, sample_dir, "documents").withColumns(dict.fromkeys(["lang", "source"], F.lit("x")))
+    documents = queries.read_table(spark, sample_dir, "documents")
+    altered = documents.withColumns({"lang": F.lit("xx"), "source": F.lit("other")})
     altered.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
     assert_same_rows(queries.document_quality(spark, str(tmp_path)).collect(), result)
 

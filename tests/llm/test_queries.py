@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from cartlake.llm import queries, sql
+from cartlake.llm.__main__ import main
 from tests.llm.corpus import table
 from tests.support import assert_matches_sql
 
@@ -14,17 +15,6 @@ STATEMENTS = {
     queries.repeated_passage_removal: sql.REPEATED_PASSAGE_REMOVAL,
     queries.nearest_vectors: sql.NEAREST_VECTORS,
 }
-QUERIES = [
-    queries.license_scan,
-    queries.page_main_text,
-    queries.token_digests,
-    queries.shard_placement,
-    queries.benchmark_contamination,
-    queries.language_predictions,
-    queries.document_quality,
-    *STATEMENTS,
-    corpus_pipeline.run,
-]
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +30,12 @@ def test_query_matches_its_statement(spark, sample_dir, query):
     assert_matches_sql(query(spark, sample_dir), STATEMENTS[query], sample_dir)
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*queries.ALL, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
+
+
+def test_the_command_line_saves_a_result(spark, sample_dir, tmp_path):
+    main(["page_main_text", "--sources", sample_dir, "--save", str(tmp_path / "articles")])
+    saved = spark.read.parquet(str(tmp_path / "articles"))
+    assert saved.count() == queries.read_table(spark, sample_dir, "pages").count()

@@ -43,7 +43,7 @@ def test_the_words_of_every_later_window_are_removed(spark, monkeypatch, window,
 def test_a_phrase_in_every_document_crowds_no_bucket(spark):
     own = [F.concat(F.lit(f"u{place}-"), "id") for place in range(24)]
     text = F.concat_ws(" ", *own[:12], F.lit(prose(0, 12)), *own[12:])
-    located = spark.range(3000).select(F.col("id").alias("document"), F.lit(0).cast("long").alias("place"), text.alias("text"))
+    located = spark.range(3000).select("id", F.lit(0).cast("long"), text).toDF("document", "place", "text")
     packer = repeated_passages._planned_packer(located, 20, partitions=50)
     sizes = Counter(b for rows in packer.pack(located.toArrow().to_batches()) for b in rows["bucket"].to_pylist())
     assert len(packer.crowded_minimisers) > 0

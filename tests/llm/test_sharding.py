@@ -30,7 +30,8 @@ def assert_gapless(rows) -> None:
 
 
 def test_shards_get_rows_in_proportion_to_their_weight(spark):
-    tree = [Shard(0, "a", "x", 1), Shard(1, "a", "x", 3), Shard(2, "a", "y", 2), Shard(7, "b", "x", 2), Shard(9, "c", "x", 0)]
+    tree = [Shard(0, "a", "x", 1), Shard(1, "a", "x", 3), Shard(2, "a", "y", 2)]
+    tree += [Shard(7, "b", "x", 2), Shard(9, "c", "x", 0)]
     counts = dict(spark.range(KEYS).groupBy(sharding.shard_of(F.col("id"), tree)).count().collect())
     assert counts == pytest.approx({0: 8000, 1: 24_000, 2: 16_000, 7: 16_000}, rel=0.04)
 
@@ -51,7 +52,8 @@ def test_an_expansion_takes_its_share_and_moves_nothing_else(spark, count):
 
 
 def test_odd_rows_get_gapless_slots_in_any_partitioning(spark, tmp_path):
-    rows = [(None, "a"), (None, None), (1, ""), (2, "x" * 10**6), *[(3, "same")] * 200, *[(n, "b") for n in range(4, 99)]]
+    rows = [(None, "a"), (None, None), (1, ""), (2, "x" * 10**6), *[(3, "same")] * 200]
+    rows += [(number, "b") for number in range(4, 99)]
     documents = with_clashes(table(spark, rows))
     placed = sharding.assign(documents, TREE)
     assert_clashes_survive(placed, "shard", "slot")

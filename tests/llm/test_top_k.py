@@ -47,7 +47,7 @@ def test_blocks_of_queries_and_rows_merge_to_the_exact_top(spark):
 
 def test_odd_rows(spark):
     unusable = [None, [1.0, None], [math.nan], [-math.inf], [1e30]]
-    rows = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0.0, 1.0, 9.0]), (None, [5.0])]
+    rows = [(0, [1.0, -0.001]), (1, [0.5])] * 2 + [(2, []), (3, [0.0, 1.0, 9.0]), (None, [5.0])]
     vectors = with_clashes(table(spark, rows + list(enumerate(unusable, 10)), VECTORS))
     result = top_k.search(top_k.build_index(vectors), vectors.where("vec_id NOT IN (1, 3)"), 4)
     assert sorted(result.collect()) == [
