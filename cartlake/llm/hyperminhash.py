@@ -112,9 +112,12 @@ def estimate_jaccard(
     return (equal - expected_collisions(left_sizes[:, None], right_sizes)) / used
 
 
-def lowest_plausible_estimate(threshold: float) -> float:
-    """An estimate below this all but rules out a similarity of ``threshold``."""
-    return threshold - DOUBT * math.sqrt(threshold * (1 - threshold) / BUCKETS) - 1 / BUCKETS
+def lowest_plausible_estimate(threshold: float, sizes: np.ndarray) -> np.ndarray:
+    """An estimate below this all but rules out that a set of such a size reaches ``threshold``.
+
+    Besides the sampling error it allows for one lost register, which weighs much in a small set.
+    """
+    return threshold - DOUBT * math.sqrt(threshold * (1 - threshold) / BUCKETS) - 1 / np.minimum(sizes, BUCKETS)
 
 
 def intersection_sizes(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:

@@ -67,7 +67,7 @@ class Similarity:
             estimates = hyperminhash.estimate_jaccard(registers[left], sizes[left], registers[~left], sizes[~left])
             pair_sizes = sizes[left, None], sizes[~left]
             plausible = (
-                (estimates >= hyperminhash.lowest_plausible_estimate(self.threshold))
+                (estimates >= hyperminhash.lowest_plausible_estimate(self.threshold, sizes[~left]))
                 & self.reached(np.minimum(*pair_sizes), np.maximum(*pair_sizes))
                 & (components[left, None] != components[~left])
             )

@@ -39,7 +39,7 @@ def test_pairs_at_the_threshold_share_a_band_and_pass_the_estimate(size):
     left, right = sketched(starts, size), sketched(starts + size // 9, size)
     estimates = hyperminhash.estimate_jaccard(*left, *right).diagonal()
     assert estimates.mean() == pytest.approx(0.8, abs=0.01)
-    assert estimates.min() > hyperminhash.lowest_plausible_estimate(0.8)
+    assert estimates.min() > hyperminhash.lowest_plausible_estimate(0.8, size)
 
     width = hyperminhash.band_width(0.8)
     bands = (left[0] == right[0])[:, : 256 // width * width].reshape(200, -1, width).all(axis=2)
