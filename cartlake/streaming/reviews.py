@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable
 from datetime import timedelta
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,14 @@ def _record_days(newest_by_day: Iterable[Iterable[int]]) -> list[tuple[int, int]
     return list(records.items())
 
 
+def _records_near(records: list[tuple[int, int]], newest_by_day: Iterable[Iterable[int]]) -> list[tuple[int, int]]:
+    """For each of a batch's days, the record before it and the first one that its newest review does not beat."""
+    places = set()
+    for day, newest in newest_by_day:
+        places |= {bisect_left(records, day, key=itemgetter(0)) - 1, bisect_left(records, newest, key=itemgetter(1))}
+    return [record for place, record in enumerate(records) if place in places]
+
+
 def _clock(reviews: DataFrame, known_steps: DataFrame) -> DataFrame:
     """For each instant: the newest creation time sent at it and before it, by the reviews and as known."""
     instants = (
@@ -89,7 +99,8 @@ class LateReviews(UpsertedTable):
 
         records = self.table.latest().notes.get("record_days", [])
         own_days = judged.select(day * DAY, (day + 1) * DAY - 1).distinct()
-        known = materialize(self.steps.between(own_days, before_batch=batch_id).union(self._day_ends(records)))
+        day_ends = self._day_ends(_records_near(records, newest_by_day))
+        known = materialize(self.steps.between(own_days, before_batch=batch_id).union(day_ends))
         clock = materialize(_clock(judged, known))
         self.steps.upsert(clock.where("created > greatest(created_before, known_before, known)"), batch_id)
 

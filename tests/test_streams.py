@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import shutil
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,7 +21,7 @@ from cartlake.streaming.products import ProductHistory
 from cartlake.streaming.replays import FreshMessages
 from cartlake.streaming.reviews import LateReviews
 from cartlake.streaming.runner import UNTIL_CAUGHT_UP, wait_for
-from tests.awkward_tables import MESSAGES, arrivals, message
+from tests.awkward_tables import MESSAGES, START, arrivals, message
 from tests.support import assert_matches_sql
 
 LIVE_TABLES = {
@@ -92,6 +94,17 @@ def test_a_late_change_splits_a_version_in_three(spark, tmp_path):
     assert histories == [["a"], ["a", "b", "a"]]
 
 
+def test_reviews_that_overtake_stored_ones_make_them_late(spark, tmp_path):
+    draw, sent = random.Random(0), []
+    for hour in range(0, 1500, 5):
+        created_at = START + timedelta(hours=hour, days=draw.choice([-33, -29, -27, -1, 0, 0, 0, 2, 5]))
+        sent.append(message("order_reviews", hour, review_creation_date=f"{created_at:%Y-%m-%d %H:%M:%S}"))
+    draw.shuffle(sent)
+    log, table = SourceFolder(spark, str(tmp_path)).messages(), LateReviews(spark, f"{tmp_path}/live")
+    for _ in arrivals(tmp_path, MESSAGES, [sent[:60], sent[60:66], sent[66:90], sent[90:]]):
+        assert_matches_sql(table.catch_up(log.subscribe()), sql.LATE_REVIEWS, str(tmp_path))
+
+
 def test_each_payload_is_kept_once_as_one_of_its_copies(spark, data_dir):
     kept = queries.stream_replay_dedup(spark, data_dir)
     assert_matches_sql(kept.select("topic", "payload"), sql.DISTINCT_PAYLOADS, data_dir)
