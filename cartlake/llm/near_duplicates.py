@@ -94,24 +94,27 @@ class Similarity:
 
 
 def _shared_buckets(representatives: DataFrame, threshold: float) -> DataFrame:
-    """The ``id`` of each member of each ``bucket`` that has several, and the smallest as ``leader``."""
+    """Each member of each ``bucket`` that has several, with the smallest id there as ``leader``.
+
+    A member's ``weight`` is the number of places that it takes in a tile.
+    """
     width = hyperminhash.band_width(threshold)
     size = width * hyperminhash.REGISTER.itemsize
     bands = [
         F.xxhash64(F.lit(band), F.substring("registers", band * size + 1, size))
         for band in range(hyperminhash.BUCKETS // width)
     ]
-    members = representatives.select("id", F.explode(F.array(*bands)).alias("bucket"))
+    weight = F.ceil(F.least("n_shingles", F.lit(TILE_SHINGLES)) * TILE_DOCUMENTS / TILE_SHINGLES)
+    members = representatives.select("id", weight.alias("weight"), F.explode(F.array(*bands)).alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
     return lookup(members, buckets.where("size > 1").drop("size"), "bucket", "inner")
 
 
 def _tiles(members: DataFrame) -> DataFrame:
     """Deal each ``group`` into tiles in which each ``open`` member, on the left, meets every member."""
-    load = F.greatest(F.lit(TILE_SHINGLES // TILE_DOCUMENTS), F.least("n_shingles", F.lit(TILE_SHINGLES)))
     shapes = members.groupBy("group").agg(
-        F.ceil(F.sum(F.when(F.col("open"), load)) / TILE_SHINGLES).alias("rows"),
-        F.ceil(F.sum(load) / TILE_SHINGLES).alias("columns"),
+        F.ceil(F.sum(F.when(F.col("open"), F.col("weight"))) / TILE_DOCUMENTS).alias("rows"),
+        F.ceil(F.sum("weight") / TILE_DOCUMENTS).alias("columns"),
     )
 
     def seats(is_left: bool, own: str, across: str) -> Column:
@@ -125,13 +128,14 @@ def _tiles(members: DataFrame) -> DataFrame:
 
     left, right = seats(True, "rows", "columns"), seats(False, "columns", "rows")
     seated = F.inline(F.when(F.col("open"), F.concat(left, right)).otherwise(right))
-    return lookup(members, shapes, "group", "inner").select(*members.columns, seated)
+    return lookup(members, shapes, "group", "inner").select("group", "id", "component", seated)
 
 
 def _links(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the components of ``members`` (``group``, ``id``, ``component``, ``open``)."""
+    """Links between the components of ``members`` that have an ``open`` end within some ``group``."""
     screened = (
-        _tiles(members.join(candidates.select("id", "n_shingles", "registers"), "id"))
+        _tiles(members)
+        .join(candidates.select("id", "n_shingles", "registers"), "id")
         .groupBy("group", "cell")
         .applyInArrow(lambda tile: similarity.screen(tile), "tile binary, is_left boolean, id long, component long")
     )
@@ -152,13 +156,13 @@ def _with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFr
 
 def _around_leaders(buckets: DataFrame) -> DataFrame:
     """A group for each leader, with all whom it leads in any band. Only the leader is open."""
-    members = buckets.select(F.col("leader").alias("group"), "id").distinct()
+    members = buckets.select(F.col("leader").alias("group"), "id", "weight").distinct()
     return members.withColumns({"component": F.col("id"), "open": F.col("id") == F.col("group")})
 
 
 def _unsettled(buckets: DataFrame, components: DataFrame) -> DataFrame:
     """The buckets whose followers lie in several components. Those outside the largest are open."""
-    followers = buckets.where("id != leader").select(F.col("bucket").alias("group"), "id")
+    followers = buckets.where("id != leader").select(F.col("bucket").alias("group"), "id", "weight")
     members = _with_component(followers, components, "id")
     largest = (
         members.groupBy("group", "component")
@@ -167,7 +171,7 @@ def _unsettled(buckets: DataFrame, components: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("parts"))
     )
     split = lookup(members, largest.where("parts > 1"), "group", "inner")
-    return split.select("group", "id", "component", (F.col("component") != F.col("largest")).alias("open"))
+    return split.select(*members.columns, (F.col("component") != F.col("largest")).alias("open"))
 
 
 def _smallest_linked(representatives: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
