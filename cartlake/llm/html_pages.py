@@ -47,6 +47,8 @@ FURNITURE_NAMES = COMMENT_NAMES | frozenset(
     search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
+# A class with one of these words, such as "has-sidebar" or "tag-social", does not say what its element is.
+MODIFIERS = frozenset("category has layout no tag with without".split())
 
 ARTICLE_NAME_BONUS = 3
 SHARE_PASSED_TO_PARENT = 0.6
@@ -77,7 +79,8 @@ def _opened(tag: str, attribute_text: str, parent: Element) -> Element:
     if attribute_text:
         attributes = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attribute_text)}
         naming = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        element.names = frozenset(map(str.lower, NAME_PART.findall(naming)))
+        names = ({part.lower() for part in NAME_PART.findall(name)} for name in naming.split())
+        element.names = frozenset().union(*filter(MODIFIERS.isdisjoint, names))
         element.in_link = tag == "a" and "href" in attributes
         element.hidden = "hidden" in attributes or bool(INVISIBLE.search(attributes.get("style", "")))
         if attributes.get("itemprop") == "articleBody":

@@ -33,7 +33,8 @@ LAYOUTS = {
         f'<main><article>{BODY}</article><section id="comments"><article><p>{NOISE * 20}</article></section></main>'
     ),
     "unnamed comments": f"<article>{BODY}</article><div><article><p>{NOISE * 20}</article></div>",
-    "wrappers": f'<form><div class="page has-sidebar">{MENU}<div>{BODY}</div><div class="sidebar">{NOISE}</div>',
+    "wrappers": f'<form><div class="page sidebar-left">{MENU}<div>{BODY}</div><div class="sidebar">{NOISE}</div>',
+    "layout flags": f'{MENU}<div class="with-sidebar no-comments">{BODY.replace("h1", "h2")}</div>',
     "unclosed menu": f"<nav>{MENU}<main>{BODY}",
     "scripts": (
         f'<title>{NOISE}</title><SCRIPT>if (a<b) s="<p>{NOISE}</p>"</SCRIPT><!-- <p>{NOISE} -->'
