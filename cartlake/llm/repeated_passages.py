@@ -16,7 +16,7 @@ from cartlake.llm import super_kmers
 from cartlake.llm.columns import column, text_of
 from cartlake.llm.texts import Words, annotate, broadcast, bytes_of, offsets_of, piece_sums, strings_of
 from cartlake.operators.joins import lookup, shuffle_partitions
-from cartlake.scratch import materialize, materialize_measured, release
+from cartlake.scratch import materialize, materialize_measured, release, shuffles_freed
 
 # Word codes and crowded minimisers are planned from about this many documents, or four per partition.
 PLANNING_DOCUMENTS = 10_000
@@ -114,7 +114,8 @@ def remove_repeats(documents: DataFrame, window: int = 20, key: str = "doc_id",
     if window < 1:
         raise ValueError("A window needs at least one word.")
     located = documents.select(*_location(key, text), text_of(text).alias("text"))
-    passages = materialize(_passages_by_text(located, window))
+    with shuffles_freed(documents.sparkSession):
+        passages = materialize(_passages_by_text(located, window))
     rows = lookup(documents.select(*_location(key, text), F.struct("*").alias("row")), passages, ["document", "place"])
     rows = rows.withColumn("text", F.col("row")[text])
     cut = annotate(rows, "kept_text string, n_words long, n_removed long", _cut, text_of("text"), F.col("passages"))
