@@ -5,7 +5,8 @@
 3. Each is compared with the first member of its buckets. That connects a group of copies of any size
    with work linear in it.
 4. Where a bucket still spans several components, the members outside its largest are compared with all
-   the others. No link that could join two components is left out.
+   the others. Should those be many, as with pages from one template, two members whose own shingles
+   alone keep them apart are not compared. No link that could join two components is left out.
 
 Comparisons run in tiles of bounded size. A tile is first screened by its sketches, so that texts travel
 only where they have a plausible partner, and it gives a spanning forest of its links, never all pairs.
@@ -45,7 +46,8 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1.")
 
-    def reached(self, shared: np.ndarray, total: np.ndarray) -> np.ndarray:
+    def reached(self, shared: np.ndarray | Column, total: np.ndarray | Column) -> np.ndarray | Column:
+        """Whether ``shared`` is at least the threshold's part of ``total``, in exact arithmetic."""
         least = Fraction(self.threshold).limit_denominator(10**6)
         return shared * least.denominator >= total * least.numerator
 
@@ -128,7 +130,7 @@ def _tiles(members: DataFrame) -> DataFrame:
 
     left, right = seats(True, "rows", "columns"), seats(False, "columns", "rows")
     seated = F.inline(F.when(F.col("open"), F.concat(left, right)).otherwise(right))
-    return lookup(members, shapes, "group", "inner").select("group", "id", "component", seated)
+    return lookup(members, shapes.where("rows > 0"), "group", "inner").select("group", "id", "component", seated)
 
 
 def _links(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -168,10 +170,53 @@ def _unsettled(buckets: DataFrame, components: DataFrame) -> DataFrame:
         members.groupBy("group", "component")
         .count()
         .groupBy("group")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("parts"))
+        .agg(
+            F.max(F.struct("count", "component"))["component"].alias("largest"),
+            (F.sum("count") - F.max("count")).alias("outside"),
+        )
+    )
+    return lookup(members, largest.where("outside > 0"), "group", "inner").select(
+        *members.columns,
+        (F.col("component") != F.col("largest")).alias("open"),
+        (F.col("outside") > TILE_DOCUMENTS).alias("crowded"),
+    )
+
+
+def _derivative(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Whether each of the texts is ``derivative``. Every link between them has such an end.
+
+    Shingles that no other text has add only to a union. A text is derivative unless it has so many that
+    a partner with just as many would fall below the threshold.
+    """
+    shingled = annotate(
+        texts,
+        "shingles array<long>",
+        lambda batch: [[own.view(np.int64) for own in hyperminhash.shingle_sets(batch, similarity.shingle_words)]],
+        F.col("text"),
+    )
+    own = (
+        shingled.select("id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("id").alias("id"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("id")
+        .agg(F.count("*").alias("own"))
     )
-    split = lookup(members, largest.where("parts > 1"), "group", "inner")
-    return split.select(*members.columns, (F.col("component") != F.col("largest")).alias("open"))
+    sizes = texts.groupBy("id").agg(F.max("n_shingles").alias("size"), F.count("*").alias("versions"))
+    size, count = F.col("size"), F.coalesce("own", F.lit(0))
+    is_derivative = similarity.reached(size - count, size + count) | (F.col("versions") > 1)
+    return sizes.join(own, "id", "left").select("id", is_derivative.alias("derivative"))
+
+
+def _with_fewer_open(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """In each crowded bucket, open the derivative members instead if they are fewer."""
+    crowded = members.where("crowded")
+    texts = candidates.join(crowded.select("id").distinct(), "id")
+    judged = materialize(crowded.join(_derivative(texts, similarity), "id"))
+    choices = judged.groupBy("group").agg((F.count_if("derivative") < F.count_if("open")).alias("switch"))
+    is_open = F.when(F.col("switch"), F.col("derivative")).otherwise(F.col("open"))
+    reopened = lookup(judged, choices, "group").withColumn("open", is_open).select(*members.columns)
+    return materialize(members.where("NOT crowded").union(reopened))
 
 
 def _smallest_linked(representatives: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -182,7 +227,9 @@ def _smallest_linked(representatives: DataFrame, texts: DataFrame, similarity: S
 
     links = materialize(_links(_around_leaders(buckets), candidates, similarity))
     components = materialize(connected_components(links))
-    unsettled = materialize(_unsettled(buckets, components))
+    unsettled, measured = materialize_measured(_unsettled(buckets, components), crowded=F.count_if("crowded"))
+    if measured["crowded"]:
+        unsettled = _with_fewer_open(unsettled, candidates, similarity)
     links, measured = materialize_measured(_links(unsettled, candidates, similarity), links=F.count("*"))
     if measured["links"]:
         merges = connected_components(links)

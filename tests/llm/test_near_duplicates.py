@@ -81,6 +81,17 @@ def test_huge_groups_of_exact_and_near_copies_are_not_paired_up(spark):
     assert dict(groups.groupBy("component_id").count().collect()) == {0: 10_000, 1: 10_000}
 
 
+def test_many_pages_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
+    seats, tiles = [], near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "TILE_DOCUMENTS", 64)
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda rows: seats.append(tiles(rows).count()) or tiles(rows))
+    # Ordinary pages are 0.77 alike. The last two have little of their own, and reach 0.8 only together.
+    rows = [(number, f"{prose(0, 104)} {prose(number, 15 if number < 1999 else 12)}") for number in range(1, 2001)]
+    result = near_duplicates.find_groups(table(spark, rows))
+    assert result.where("NOT kept").select("doc_id", "component_id").collect() == [(2000, 1999)]
+    assert max(seats) < 42 * len(rows)
+
+
 def test_odd_rows(spark):
     long = prose(0, 200_000)
     cases = [
