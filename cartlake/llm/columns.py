@@ -7,6 +7,9 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A text in a training sample counts as one for each this many bytes.
+ORDINARY_TEXT_BYTES = 1 << 15
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
@@ -44,6 +47,11 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def sample_places(text: Column) -> Column:
+    """How many places a text takes in a sample. It is drawn as many times less often, which bounds the bytes."""
+    return F.greatest(F.octet_length(text) / ORDINARY_TEXT_BYTES, F.lit(1.0))
+
+
 def bounded_sample(rows: DataFrame, limit: int, draw: Column, share: Column | None = None) -> DataFrame:
     """At most ``limit`` rows to fit a model on: those with the smallest uniform ``draw``.
 

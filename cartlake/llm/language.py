@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.columns import bounded_sample, column, constant, text_of, uniform
+from cartlake.llm.columns import bounded_sample, column, constant, sample_places, text_of, uniform
 from cartlake.llm.texts import Words, annotate, broadcast, bytes_of, lists_of, mix, offsets_of, piece_sums, ranges
 
 UNDETERMINED = "und"
@@ -162,7 +162,7 @@ def _training_passages(labelled: DataFrame, sizes: dict[str, int], max_documents
     """The features of an equal number of texts for each language, and of short passages from them."""
     quotas = {language: max_documents / len(sizes) / size for language, size in sizes.items()}
     share = constant(quotas, "map<string, double>")[F.col("language")]
-    sample = bounded_sample(labelled, max_documents, F.col("draw"), share)
+    sample = bounded_sample(labelled, max_documents, F.col("draw") * sample_places(F.col("text")), share)
     words = F.col("words")
     starts = [(uniform(F.col("draw"), F.lit(n)) * F.size(words)).cast("int") + 1 for n in PASSAGE_WORDS]
     passages = [F.array_join(F.slice(words, start, n), " ") for start, n in zip(starts, PASSAGE_WORDS)]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.columns import bounded_sample, text_of, uniform
+from cartlake.llm.columns import bounded_sample, sample_places, text_of, uniform
 from cartlake.llm.html_pages import Feature, Page
 from cartlake.llm.texts import annotate
 from cartlake.operators.joins import shuffle_partitions
@@ -84,7 +84,7 @@ def fit(pages: DataFrame, html: str = "html", max_pages: int = 2000) -> Extracto
     There are only a few hundred features, so their counts can be collected.
     """
     sources = pages.select(text_of(html).alias("source"))
-    sample = bounded_sample(sources, max_pages, uniform(F.col("source")))
+    sample = bounded_sample(sources, max_pages, uniform(F.col("source")) * sample_places(F.col("source")))
 
     def count(batch: pa.Array) -> list:
         return [[_labelled_features(source) for source in batch.to_pylist()]]

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.columns import bounded_sample, column, text_of, uniform
+from cartlake.llm.columns import bounded_sample, column, sample_places, text_of, uniform
 from cartlake.llm.quality_features import FEATURES, WORD_BUCKETS, SparseRows, describe
 from cartlake.llm.texts import annotate, broadcast, lists_of, piece_sums
-from cartlake.scratch import materialize, scope
+from cartlake.scratch import materialize_measured, scope
 
 RANK = 8
 FACTOR_SCALE = 0.01
@@ -122,10 +122,13 @@ def fit(
     marks = labels.select(identity, column(label).cast("double").alias("label")).where("label IN (0, 1)")
     with scope(spark):
         known = marks.groupBy("id").agg(F.avg("label").alias("label")).join(documents.select(identity).distinct(), "id")
-        sample = bounded_sample(materialize(known), max_documents, uniform(F.col("id")))
+        known, counted = materialize_measured(known, documents=F.count("*"))
+        sample = bounded_sample(known, max_documents, uniform(F.col("id")))
+        places = uniform(F.col("id"), F.col("label")) * sample_places(F.col("inputs.text"))
         examples = (
             documents.select(identity, F.struct(*_inputs(text, metadata)).alias("inputs"))
             .join(F.broadcast(sample), "id")
+            .where(places * min(counted["documents"], max_documents) < max_documents)
             .groupBy("id", "label")
             .agg(F.max("inputs").alias("inputs"))
         )
