@@ -203,7 +203,8 @@ class Page:
         def appeal(element: Element) -> float:
             return density[element] * ARTICLE_NAME_BONUS ** bool(element.names & ARTICLE_NAMES)
 
-        return max([*(e for e in self.elements if e.tag in CONTAINERS), self.root], key=appeal)
+        containers = (element for element in self.elements if element.tag in CONTAINERS and density[element])
+        return max([*containers, self.root], key=appeal)
 
     def within(self, focus: Element) -> list[bool]:
         """Marks the tokens of ``focus``, and those back to a page title that stands just before it."""

@@ -91,6 +91,7 @@ def test_odd_rows(spark, learned):
         (4, "<div>" * 20_000 + "<p>word" * 50_000, " ".join(["word"] * 50_000)),
         (5, "<p>a &#" + "9" * 5000 + ";" + "<a " * 100_000, "a \N{REPLACEMENT CHARACTER}"),
         (6, "<article>tied</article><article>even</article>", "tied"),
+        (7, "<nav><article>", ""),
     ]
     result = main_text.extract(with_clashes(table(spark, cases, "page_id long, html string, text string")), learned)
     assert_same_rows(result.select("page_id", "html", "text").collect(), cases)
