@@ -10,10 +10,9 @@ when none does. A place that was left is never entered again, so time is linear
 from __future__ import annotations
 
 import json
-import re
-import sys
 from array import array
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate, batched, chain, pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -23,59 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cartlake.llm.columns import column, text_of
-from cartlake.llm.texts import annotate, broadcast, bytes_of, lists_of, offsets_of, strings_of
-
-# How byte-level tokenizers split a text into pieces, by letters, numbers and white space. No merge crosses
-# a piece's edge.
-PIECES = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
-
-# The characters with Unicode's White_Space property.
-WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+from cartlake.llm.pieces import Splitter
+from cartlake.llm.texts import annotate, broadcast, bytes_of, changes, lists_of, offsets_of, strings_of
 
 # Bytes that stand for themselves in a vocabulary file. The others are numbered from U+0100.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 NO_TOKEN = -1
-MEMO_BYTES = 64 << 20
-MEMO_ENTRY_BYTES = 120
-
-
-class Memo(dict):
-    """A table that computes missing values, and starts afresh when it outgrows ``MEMO_BYTES``."""
-
-    def __init__(self, compute: Callable, size: Callable[..., int]):
-        self.compute, self.size, self.used = compute, size, 0
-
-    def __missing__(self, key):
-        if self.used > MEMO_BYTES:
-            self.clear()
-            self.used = 0
-        self.used += MEMO_ENTRY_BYTES + self.size(key)
-        self[key] = value = self.compute(key)
-        return value
-
-
-def _piece_pattern() -> re.Pattern:
-    """``PIECES`` with the letters and numbers that Arrow knows; Python's own tables lag behind Unicode."""
-    codes = np.r_[0:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
-    data = np.frombuffer(codes.tobytes().decode("utf-32-le").encode(), np.uint8)
-    characters = strings_of(data, np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))).cast(pa.string())
-
-    def members(belongs: pa.Array) -> str:
-        edges = np.flatnonzero(np.diff(belongs.to_numpy(zero_copy_only=False), prepend=False, append=False))
-        return "".join(f"{chr(codes[first])}-{chr(codes[last - 1])}" for first, last in edges.reshape(-1, 2))
-
-    letters, numbers = members(pc.utf8_is_alpha(characters)), members(pc.utf8_is_numeric(characters))
-    return re.compile(PIECES.format(L=letters, N=numbers, S=WHITE_SPACE))
-
-
-def _white_space_endings() -> np.ndarray:
-    """Marks each pair of bytes with which a white-space character can end."""
-    endings = np.zeros((256, 256), bool)
-    for space in WHITE_SPACE:
-        *leading, last = space.encode()
-        endings[leading[-1] if leading else slice(None), last] = True
-    return endings
+PIECES_PER_PASS = 4096
+MEMO_ENTRIES = 1 << 18
+LONGEST_MEMO_PIECE = 32
 
 
 class Tokenizer:
@@ -96,27 +52,26 @@ class Tokenizer:
         self.ranks, self.halves, self.merge_ranks = [0] * size, [None] * size, {}
         usable = {bytes([byte]): tokens[bytes([byte])] for byte in range(256)}
         for rank, (left, right) in enumerate(merges, 1):
-            if left in usable and right in usable and self._compatible((usable[left], usable[right])):
+            if left in usable and right in usable and self._is_compatible(usable[left], usable[right]):
                 token = usable[left + right] = tokens[left + right]
                 self.halves[token] = usable[left], usable[right]
                 self.ranks[token] = self.merge_ranks[self.halves[token]] = rank
 
         # Read backwards, the longest match that ends at a place is the longest token that starts there.
+        # The automaton tries a node's edges in the order they were added, so common bytes should come first.
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         self.shorter = [NO_TOKEN] * size
-        for spelling, token in usable.items():
+        for spelling, token in sorted(usable.items(), key=lambda item: len(item[0]) == 1):
             self.automaton.add_word(spelling[::-1].decode("latin-1"), token)
             prefixes = (spelling[:length] for length in range(len(spelling) - 1, 0, -1))
             self.shorter[token] = next((usable[p] for p in prefixes if p in usable), NO_TOKEN)
         self.automaton.make_automaton()
 
-        self.special = dict(special)
-        names = [re.escape(name) for name in sorted(special, key=len, reverse=True)]
-        self.special_names = re.compile(f"({'|'.join(names) or '(?!)'})")
-        self.pieces = _piece_pattern()
-        self.ends_white_space = _white_space_endings()
-        self.compatible = Memo(self._compatible, lambda pair: 0)
-        self.known = Memo(self._encode_word, lambda word: 3 * len(word))
+        self.special = {name.encode(): array("i", [token]).tobytes() for name, token in special.items()}
+        self.splitter = Splitter(self.special)
+        # Verdicts on pairs of tokens and the tokens of pieces, filled on demand and emptied when full.
+        self.compatible: dict[int, bool] = {}
+        self.known: dict[bytes, bytes] = dict(self.special)
 
     @classmethod
     def from_file(cls, path: str) -> Tokenizer:
@@ -127,7 +82,7 @@ class Tokenizer:
             (model["type"], splitter.get("type")) != ("BPE", "ByteLevel"),
             settings["normalizer"] or splitter.get("add_prefix_space") or not splitter.get("use_regex", True),
             *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
-            *(t["single_word"] or t["lstrip"] or t["rstrip"] or " " in t["content"] for t in added),
+            *(t["single_word"] or t["lstrip"] or t["rstrip"] for t in added),
         ]
         if any(unsupported):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
@@ -143,9 +98,8 @@ class Tokenizer:
             {token["content"]: token["id"] for token in added},
         )
 
-    def _compatible(self, pair: tuple[int, int]) -> bool:
+    def _is_compatible(self, left: int, right: int) -> bool:
         """Undo the merges at the seam, latest first, and see that none across it would have come earlier."""
-        left, right = pair
         ranks, halves, merge_ranks = self.ranks, self.halves, self.merge_ranks
         deadline = float("inf")
         while merge_ranks.get((left, right), deadline) >= deadline:
@@ -158,55 +112,60 @@ class Tokenizer:
                 return True
         return False
 
-    def _encode_piece(self, piece: bytes) -> list[int]:
-        size = len(piece)
-        longest = [NO_TOKEN] * (size + 1)
-        for end, token in self.automaton.iter(piece[::-1].decode("latin-1")):
-            if longest[size - 1 - end] == NO_TOKEN:
-                longest[size - 1 - end] = token
-
-        lengths, shorter, compatible = self.lengths, self.shorter, self.compatible
-        dead_end = bytearray(size + 1)
-        tokens, place, token = [], 0, longest[0]
-        while place < size:
-            if token == NO_TOKEN:
-                dead_end[place] = True
-                place -= lengths[tokens[-1]]
-                token = shorter[tokens.pop()]
-            elif dead_end[place + lengths[token]] or (tokens and not compatible[tokens[-1], token]):
-                token = shorter[token]
-            else:
-                tokens.append(token)
-                place += lengths[token]
-                token = longest[place]
-        return tokens
-
-    def _encode_word(self, word: bytes) -> bytes:
-        tokens = array("i")
-        for part in self.special_names.split(word.decode()):
-            if part in self.special:
-                tokens.append(self.special[part])
-            else:
-                for piece in self.pieces.findall(part):
-                    tokens.extend(self._encode_piece(piece.encode()))
-        return tokens.tobytes()
+    def _longest_tokens(self, data: bytes) -> list[int]:
+        """The longest token that starts at each place, from one pass of the automaton."""
+        found = np.fromiter(chain.from_iterable(self.automaton.iter(data[::-1].decode("latin-1"))), np.int32)
+        ends, tokens = found.reshape(-1, 2).T
+        return [*tokens[changes(ends)][::-1].tolist(), NO_TOKEN]
+
+    def _encode_pieces(self, pieces: list[bytes]) -> Iterator[bytes]:
+        """The tokens of each piece, as the bytes of 32-bit integers."""
+        lengths, shorter, compatible, size = self.lengths, self.shorter, self.compatible, len(self.lengths)
+        longest = self._longest_tokens(b"".join(pieces))
+        dead_end = bytearray(len(longest))
+        for place, end in pairwise(accumulate(map(len, pieces), initial=0)):
+            tokens, token = [], longest[place]
+            while place < end:
+                if token == NO_TOKEN:
+                    dead_end[place] = True
+                    place -= lengths[tokens[-1]]
+                    token = shorter[tokens.pop()]
+                    continue
+                reach = place + lengths[token]
+                fits = reach <= end and not dead_end[reach]
+                if fits and tokens:
+                    pair = tokens[-1] * size + token
+                    if (fits := compatible.get(pair)) is None:
+                        fits = compatible[pair] = self._is_compatible(tokens[-1], token)
+                if fits:
+                    tokens.append(token)
+                    place, token = reach, longest[reach]
+                else:
+                    token = shorter[token]
+            yield array("i", tokens).tobytes()
+
+    def _tokens_of(self, pieces: pa.Array) -> pa.Array:
+        """The tokens of distinct pieces. Only those that were not seen lately are encoded."""
+        distinct = pieces.to_numpy(zero_copy_only=False)
+        encoded = list(map(self.known.get, distinct))
+        for numbers in batched((number for number, tokens in enumerate(encoded) if tokens is None), PIECES_PER_PASS):
+            if len(self.compatible) > MEMO_ENTRIES:
+                self.compatible = {}
+            if len(self.known) > MEMO_ENTRIES:
+                self.known = dict(self.special)
+            unseen = distinct.take(numbers).tolist()
+            for number, piece, tokens in zip(numbers, unseen, self._encode_pieces(unseen)):
+                encoded[number] = tokens
+                if len(piece) <= LONGEST_MEMO_PIECE:
+                    self.known[piece] = tokens
+        return pa.array(encoded, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The token ids of each text.
-
-        A space that follows anything but white space always starts a piece. Texts are cut there into
-        words, and each distinct word is encoded once.
-        """
+        """The token ids of each text."""
         data, offsets = bytes_of(texts)
-        spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = ~self.ends_white_space[data[spaces - 2], data[spaces - 1]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = strings_of(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array([self.known[word] for word in distinct], pa.large_binary())
-        tokens, token_offsets = bytes_of(encoded.take(words.indices))
+        cuts = self.splitter.cuts(data, offsets)
+        pieces = strings_of(data, cuts).dictionary_encode()
+        tokens, token_offsets = bytes_of(self._tokens_of(pieces.dictionary).take(pieces.indices))
         return lists_of(tokens.view(np.int32), token_offsets[np.searchsorted(cuts, offsets)] // 4)
 
     def decode(self, token_ids: pa.Array) -> list[str]:
