@@ -17,6 +17,7 @@ from cartlake.contracts import (
     Contract,
 )
 from cartlake.operators.frames import stack
+from cartlake.operators.ordered import with_preceding
 from cartlake.plans.flows import RawTables
 from cartlake.scratch import materialize
 from cartlake.sources.tables import SourceFolder
@@ -31,9 +32,15 @@ POINTED_TO_BY = {CUSTOMERS: ORDERS, PRODUCTS: ITEMS, SELLERS: ITEMS}
 
 
 def choose_orders(orders: DataFrame, size: int, seed: int) -> DataFrame:
-    """The order ids with the smallest seeded hashes: uniform, and blind to row order and repeats."""
-    ids = orders.select("order_id").dropna().distinct()
-    return ids.orderBy(F.xxhash64(F.lit(seed), "order_id"), "order_id").limit(size)
+    """The order ids with the smallest seeded hashes: uniform, and blind to row order and repeats.
+
+    Only ids whose hash is small enough for about twice the size are shuffled, and no task ranks them all.
+    """
+    draw = F.xxhash64(F.lit(seed), "order_id")
+    share = F.try_divide(F.lit(2 * size + 100), orders.agg(F.approx_count_distinct("order_id")).scalar())
+    ids = orders.select("order_id").dropna().where(draw / 2.0**64 + 0.5 <= share).distinct()
+    ranked = with_preceding(ids, [], [draw, "order_id"], sums={"earlier": F.lit(1)})
+    return ranked.where(F.col("earlier") < size).drop("earlier")
 
 
 def write_sample(

@@ -67,20 +67,26 @@ def repeated_pairs(members: DataFrame, tile_items: int = TILE_ITEMS) -> DataFram
     )
 
 
-def _walks(edges: DataFrame, end: str, middle: str, starts: Column) -> DataFrame:
-    """Two steps from a ``source`` over a ``middle`` to a ``target`` of lower degree."""
+def _walks(edges: DataFrame, end: str, middle: str, starts: Column, tile_items: int) -> DataFrame:
+    """Two steps from a ``source`` over a ``middle`` to a ``target`` of lower degree.
+
+    The targets of a well-connected middle are cut into blocks for different tasks.
+    """
     corner = F.struct(F.col(f"{end}_degree").alias("degree"), F.col(end).alias("id"))
+    blocks, tile = F.ceil(F.col(f"{middle}_degree") / tile_items), [middle, "block"]
+    sources = edges.where(starts).select(middle, F.explode(F.sequence(F.lit(0), blocks - 1)), corner)
+    targets = edges.select(middle, F.pmod(F.xxhash64(end), blocks), corner)
     return (
-        edges.where(starts)
-        .select(middle, corner.alias("source"))
-        .join(edges.select(middle, corner.alias("target")), middle)
+        sources.toDF(*tile, "source")
+        .repartition(shuffle_partitions(edges.sparkSession), *tile)
+        .join(targets.toDF(*tile, "target"), tile)
         .where("target < source")
         .select("source.id", "target.id", middle)
         .toDF("source", "target", "middle")
     )
 
 
-def spanning_links(members: DataFrame) -> DataFrame:
+def spanning_links(members: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
     """Enough repeated pairs, as ``source`` and ``target``, to connect what all of them would.
 
     Two items in two baskets form a cycle of four. Each cycle is found from its best-connected
@@ -95,8 +101,8 @@ def spanning_links(members: DataFrame) -> DataFrame:
     edges = materialize(edges)
 
     ends, item_leads = ["source", "target"], F.col("item_degree") >= F.col("basket_degree")
-    pairs = _walks(edges, "item", "basket", item_leads).groupBy(*ends).count().where("count > 1")
-    overlaps = materialize(_walks(edges, "basket", "item", ~item_leads))
+    pairs = _walks(edges, "item", "basket", item_leads, tile_items).groupBy(*ends).count().where("count > 1")
+    overlaps = materialize(_walks(edges, "basket", "item", ~item_leads, tile_items))
     hubs = overlaps.groupBy(*ends).agg(F.min("middle").alias("hub"), F.count("*").alias("common"))
     stars = lookup(overlaps, hubs.where("common > 1"), ends, "inner").where("hub != middle")
     return pairs.select(*ends).union(stars.select("hub", "middle"))

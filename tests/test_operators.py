@@ -97,10 +97,10 @@ def test_a_huge_basket_is_never_paired_up(spark):
     assert repeated_pairs(members).collect() == [("1", "2", 2, 2, 2)]
 
 
-@pytest.mark.parametrize("seed", [2, 3])
-def test_spanning_links_connect_what_all_pairs_would(spark, seed):
+@pytest.mark.parametrize(("seed", "tile_items"), [(2, 512), (3, 4)])
+def test_spanning_links_connect_what_all_pairs_would(spark, seed, tile_items):
     baskets = random_baskets(seed)
-    links = spanning_links(members_of(spark, baskets)).collect()
+    links = spanning_links(members_of(spark, baskets), tile_items).collect()
     assert {tuple(sorted(link)) for link in links} <= pairs_in(baskets).keys()
     assert groups_of(links) == groups_of(pairs_in(baskets))
 
