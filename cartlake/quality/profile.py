@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlake.functions.numbers import exact_mean, percentage, without_noise
-from cartlake.operators.frames import empty_frame, rows_of, stack, without_nan
+from cartlake.operators.frames import empty_frame, stack, without_nan
 from cartlake.operators.joins import lookup
 from cartlake.operators.quantiles import distribution, quantile, value_counts
 from cartlake.operators.repeats import rows_where, with_copies
