@@ -21,9 +21,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cartlake.llm.columns import column, text_of
+from cartlake.llm.columns import text_of
 from cartlake.llm.pieces import Splitter
 from cartlake.llm.texts import annotate, broadcast, bytes_of, changes, lists_of, offsets_of, strings_of
+from cartlake.operators.frames import named
 
 # Bytes that stand for themselves in a vocabulary file. The others are numbered from U+0100.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -201,7 +202,7 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, token_ids: str = "token_ids")
     and bytes that form no character become U+FFFD.
     """
     shared = broadcast(rows.sparkSession, tokenizer)
-    lists = column(token_ids).cast("array<long>")
+    lists = named(token_ids).cast("array<long>")
     return annotate(rows, "decoded_text string", lambda ids: [shared.value.decode(ids)], lists)
 
 

@@ -7,18 +7,15 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.operators.frames import named
+
 # A text in a training sample counts as one for each this many bytes.
 ORDINARY_TEXT_BYTES = 1 << 15
 
 
-def column(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def text_of(name: str) -> Column:
     """A text column with null as the empty text, and U+FFFD in place of invalid UTF-8."""
-    return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
+    return F.make_valid_utf8(F.coalesce(named(name).cast("string"), F.lit("")))
 
 
 def constant(value: object, type_name: str) -> Column:

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.columns import column, text_of, unused_name
+from cartlake.llm.columns import text_of, unused_name
 from cartlake.llm.texts import Words, annotate, broadcast, sequence_hashes
+from cartlake.operators.frames import named
 from cartlake.operators.ordered import with_preceding
 from cartlake.scratch import materialize, materialize_measured, release
 
@@ -171,5 +172,5 @@ def find_contamination(
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, text: str = "text", **settings) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with all their columns unchanged."""
-    wrapped = documents.select(F.struct("*").alias("row"), column(text).alias("text"))
+    wrapped = documents.select(F.struct("*").alias("row"), named(text).alias("text"))
     return find_contamination(wrapped, benchmark, **settings).where("NOT contaminated").select("row.*")

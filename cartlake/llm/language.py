@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.columns import bounded_sample, column, constant, sample_places, text_of, uniform
+from cartlake.llm.columns import bounded_sample, constant, sample_places, text_of, uniform
 from cartlake.llm.texts import Words, annotate, broadcast, bytes_of, lists_of, mix, offsets_of, piece_sums, ranges
+from cartlake.operators.frames import named
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 10_000
@@ -197,10 +198,10 @@ def fit(
     Predictions will be accepted from the lowest score at which those on the calibration texts, short
     passages included, reach ``precision``. Without any labelled text the model knows no language.
     """
-    labelled = documents.where(column(language).isNotNull()).select(
-        column(language).cast("string").alias("language"),
+    labelled = documents.where(named(language).isNotNull()).select(
+        named(language).cast("string").alias("language"),
         text_of(text).alias("text"),
-        uniform(column(text)).alias("draw"),
+        uniform(named(text)).alias("draw"),
     )
     sizes = dict(labelled.groupBy("language").count().limit(MOST_LANGUAGES + 1).collect())
     if len(sizes) > MOST_LANGUAGES:

@@ -22,9 +22,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.columns import column, constant, text_of
+from cartlake.llm.columns import constant, text_of
 from cartlake.llm.license_templates import TEMPLATES, Template
-from cartlake.operators.frames import with_columns_once
+from cartlake.operators.frames import named, with_columns_once
 from cartlake.operators.joins import lookup
 from cartlake.scratch import materialize
 
@@ -180,7 +180,7 @@ def scan(
         raise ValueError("Give at least one template, and a threshold above 0 and at most 1.")
     wordings = [_template_words(template) for template in templates]
     stride = max(map(len, wordings))
-    texts = documents.select(column(key).alias("id"), text_of(text).alias("text"))
+    texts = documents.select(named(key).alias("id"), text_of(text).alias("text"))
 
     order = _rarest_first(texts, {word for words in wordings for word in words})
     entries = _prefix_index(templates, order, threshold)

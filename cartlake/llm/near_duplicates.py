@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm import hyperminhash
-from cartlake.llm.columns import column, text_of
+from cartlake.llm.columns import text_of
 from cartlake.llm.texts import annotate, bytes_of
+from cartlake.operators.frames import named
 from cartlake.operators.components import connected_components
 from cartlake.operators.joins import lookup
 from cartlake.scratch import materialize, materialize_measured, materialize_outcome
@@ -123,8 +124,8 @@ def _tiles(members: DataFrame) -> DataFrame:
         block = F.pmod(F.xxhash64("id"), F.col(own))
 
         def seat(other: Column) -> Column:
-            row, column_ = (block, other) if is_left else (other, block)
-            return F.struct(F.lit(is_left).alias("is_left"), (row * F.col("columns") + column_).alias("cell"))
+            row, column = (block, other) if is_left else (other, block)
+            return F.struct(F.lit(is_left).alias("is_left"), (row * F.col("columns") + column).alias("cell"))
 
         return F.transform(F.sequence(F.lit(0), F.col(across) - 1), seat)
 
@@ -251,7 +252,7 @@ def find_groups(
     and has a null component. Rows that repeat a key are each reported, and a link to one of their texts
     is a link to that key. Other columns are ignored, and an empty table gives an empty result.
     """
-    texts = documents.select(column(key).cast("long").alias("id"), text_of(text).alias("text"))
+    texts = documents.select(named(key).cast("long").alias("id"), text_of(text).alias("text"))
 
     def steps() -> DataFrame:
         schema = "n_shingles long, fingerprint binary, registers binary"
@@ -281,8 +282,8 @@ def deduplicate(
 
     Of rows that repeat a key, the one with the greatest text stays. All rows without a key stay.
     """
-    kept = find_groups(documents, similarity, key, text).where("kept").select(column(key).alias("id"))
-    keyed = documents.select(column(key).cast("long").alias("id"), F.struct("*").alias("row"))
+    kept = find_groups(documents, similarity, key, text).where("kept").select(named(key).alias("id"))
+    keyed = documents.select(named(key).cast("long").alias("id"), F.struct("*").alias("row"))
     greatest = F.max_by("row", F.coalesce(F.col("row")[text], F.lit(""))).alias("row")
     chosen = keyed.groupBy("id").agg(greatest).join(kept.distinct(), "id")
-    return chosen.select("row.*").union(documents.where(column(key).isNull()))
+    return chosen.select("row.*").union(documents.where(named(key).isNull()))

@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.columns import bounded_sample, column, sample_places, text_of, uniform
+from cartlake.llm.columns import bounded_sample, sample_places, text_of, uniform
 from cartlake.llm.quality_features import FEATURES, WORD_BUCKETS, SparseRows, describe
 from cartlake.llm.texts import annotate, broadcast, lists_of, piece_sums
+from cartlake.operators.frames import named
 from cartlake.scratch import materialize_measured, scope
 
 RANK = 8
@@ -94,7 +95,7 @@ def _descend(rows: SparseRows, labels: np.ndarray, metadata: tuple[str, ...]) ->
 
 
 def _inputs(text: str, metadata: Sequence[str]) -> list[Column]:
-    hashes = [F.xxhash64(F.lit(name), column(name).cast("string")) for name in metadata]
+    hashes = [F.xxhash64(F.lit(name), named(name).cast("string")) for name in metadata]
     return [text_of(text).alias("text"), F.array(*hashes).cast("array<long>").alias("metadata")]
 
 
@@ -118,8 +119,8 @@ def fit(
     have another value or name no document are ignored, and conflicting ones are averaged. Without any,
     the model scores every text as good.
     """
-    spark, identity = documents.sparkSession, column(key).alias("id")
-    marks = labels.select(identity, column(label).cast("double").alias("label")).where("label IN (0, 1)")
+    spark, identity = documents.sparkSession, named(key).alias("id")
+    marks = labels.select(identity, named(label).cast("double").alias("label")).where("label IN (0, 1)")
     with scope(spark):
         known = marks.groupBy("id").agg(F.avg("label").alias("label")).join(documents.select(identity).distinct(), "id")
         known, counted = materialize_measured(known, documents=F.count("*"))

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm import super_kmers
-from cartlake.llm.columns import column, text_of
+from cartlake.llm.columns import text_of
 from cartlake.llm.texts import Words, annotate, broadcast, bytes_of, offsets_of, piece_sums, strings_of
+from cartlake.operators.frames import named
 from cartlake.operators.joins import lookup, shuffle_partitions
 from cartlake.scratch import materialize, materialize_measured, release, shuffles_freed
 
@@ -31,8 +32,8 @@ LAST_DOCUMENT = 2**63 - 1
 def _location(key: str, text: str) -> list[Column]:
     """A text's ``document`` and the ``place`` of its first word, which tells apart texts with one key."""
     return [
-        F.coalesce(column(key).cast("long"), F.lit(LAST_DOCUMENT)).alias("document"),
-        F.shiftleft(F.xxhash64(column(text)), WORD_BITS).alias("place"),
+        F.coalesce(named(key).cast("long"), F.lit(LAST_DOCUMENT)).alias("document"),
+        F.shiftleft(F.xxhash64(named(text)), WORD_BITS).alias("place"),
     ]
 
 

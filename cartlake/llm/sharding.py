@@ -17,7 +17,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.columns import column, constant, uniform
+from cartlake.llm.columns import constant, uniform
+from cartlake.operators.frames import named
 from cartlake.operators.ordered import with_preceding
 
 CHILDREN_BY_PARENT = "array<array<struct<name: string, weight: double, place: int>>>"
@@ -91,10 +92,10 @@ def assign(rows: DataFrame, shards: Sequence[Shard], key: str = "doc_id") -> Dat
     """
     others = rows.drop("shard", "slot").columns
     placed = rows.select(
-        F.struct(*map(column, others)).alias("row"),
-        shard_of(column(key), shards).alias("shard"),
-        F.xxhash64(column(key).cast("string")).alias("turn"),
-        column(key).alias("key"),
+        F.struct(*map(named, others)).alias("row"),
+        shard_of(named(key), shards).alias("shard"),
+        F.xxhash64(named(key).cast("string")).alias("turn"),
+        named(key).alias("key"),
         F.spark_partition_id().alias("origin"),
     )
     numbered = with_preceding(placed, ["shard"], ["turn", "key", "origin"], sums={"slot": F.lit(1)})

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm.bit_slices import WORD, SlicedBlock, bitmaps
-from cartlake.llm.columns import column
+from cartlake.operators.frames import named
 from cartlake.operators.joins import shuffle_partitions
 from cartlake.scratch import materialize
 
@@ -39,11 +39,11 @@ class SlicedIndex:
 
 def _quantised(vectors: DataFrame, scale: float, key: str, vector: str) -> DataFrame:
     """The distinct usable rows as ``id``, integer ``values`` and their number of ``copies``."""
-    scaled = F.transform(column(vector), lambda x: x.cast("double") * scale)
+    scaled = F.transform(named(vector), lambda x: x.cast("double") * scale)
     squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = vectors.where(column(key).isNotNull() & (squared_length < LARGEST_SQUARED_LENGTH))
+    usable = vectors.where(named(key).isNotNull() & (squared_length < LARGEST_SQUARED_LENGTH))
     values = F.transform(scaled, lambda x: F.floor(x)).alias("values")
-    return usable.groupBy(column(key).cast("long").alias("id"), values).agg(F.count("*").alias("copies"))
+    return usable.groupBy(named(key).cast("long").alias("id"), values).agg(F.count("*").alias("copies"))
 
 
 def _in_blocks(vectors: DataFrame, scale: float, key: str, vector: str, block_rows: int) -> tuple[DataFrame, int]:
