@@ -1,8 +1,8 @@
 """Sums, means and percentages whose last digit does not depend on partitioning.
 
 Adding doubles in another order changes the sum slightly, which is enough to move a mean of
-exactly 12.35 to either side of the tie. Here amounts are added as whole numbers of cents, in decimals
-that no table can overflow, and every result is a single division of two whole numbers. A tie
+exactly 12.35 to either side of the tie. Here amounts are added as whole numbers of cents, in two parts
+that stay exact up to 2**73 cents, and every result is a single division of two whole numbers. A tie
 therefore comes out as the double that prints as that tie, and ``bround`` takes it to the even digit.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PARTS_PER_CENT = 1e6
+_CENTS_PER_LOT = 2.0**20
 
 
 def nan_to_null(number: Column) -> Column:
@@ -32,19 +33,19 @@ def whole_cents(amount: Column) -> Column:
     return F.when(is_finite(amount), cents.try_cast("long"))
 
 
-def _whole_sum(whole: Column, copies: Column | None) -> Column:
-    """Aggregate: the exact sum of whole doubles. Those beyond 64 bits are added as they are."""
-    fitting = F.when(F.abs(whole) < 2.0**63, whole.cast("long")).otherwise(0)
-    exact, rest = fitting.cast("decimal(19,0)"), whole - fitting
-    if copies is not None:
-        exact, rest = exact * copies, rest * copies
-    return F.sum(exact).cast("double") + F.sum(rest)
+def _sum_in_cents(amount: Column, copies: Column | None = None) -> Column:
+    """Aggregate: whole lots are added as doubles, and the remaining cents and their fractions as integers."""
 
+    def total(part: Column) -> Column:
+        return F.sum(part if copies is None else part * copies)
+
+    def whole(part: Column) -> Column:
+        return F.nanvl(part, F.lit(0.0)).cast("long")
 
-def _sum_in_cents(amount: Column, copies: Column | None = None) -> Column:
     cents = F.rint(amount * 100)
-    fraction = F.nanvl(F.rint((amount * 100 - cents) * _PARTS_PER_CENT), F.lit(0.0))
-    return _whole_sum(cents, copies) + _whole_sum(fraction, copies) / _PARTS_PER_CENT
+    lots = F.rint(cents / _CENTS_PER_LOT)
+    rest, fraction = whole(cents - lots * _CENTS_PER_LOT), whole(F.rint((amount * 100 - cents) * _PARTS_PER_CENT))
+    return total(lots) * _CENTS_PER_LOT + total(rest) + total(fraction) / _PARTS_PER_CENT
 
 
 def exact_sum(amount: Column) -> Column:

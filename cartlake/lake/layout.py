@@ -80,15 +80,11 @@ class LakeTable:
 
     def append(self, stream: DataFrame, every: str | None) -> StreamingQuery:
         """Start the stream that feeds the table, resuming from its recorded progress."""
-        return runner.append_to(self._filed(stream), self.path, self.progress, every, self._folders)
+        return runner.append_to(self._filed(stream), self.path, self.progress, every, [*self.month_columns, APPEND])
 
     def create(self, rows: DataFrame) -> None:
         """Write a table that no stream feeds, in one batch. It must not exist yet."""
-        self._filed(rows).write.partitionBy(*self._folders).parquet(self.path)
-
-    @property
-    def _folders(self) -> list[str]:
-        return [*self.month_columns, APPEND]
+        self._filed(rows).drop(APPEND).write.partitionBy(*self.month_columns).parquet(self.path)
 
     @property
     def _stored_schema(self) -> T.StructType:
