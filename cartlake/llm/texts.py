@@ -58,15 +58,14 @@ def annotate(
     record = StructType.fromDDL(schema)
     fields = list(to_arrow_type(record))
 
-    def compute_chunks(*batch: pa.Array) -> pa.Array:
-        results = []
-        for chunk in chunks(*batch, size=chunk_bytes):
-            values = [
-                value.cast(field.type) if isinstance(value, pa.Array) else pa.array(value, field.type)
-                for value, field in zip(compute(*chunk), fields, strict=True)
-            ]
-            results.append(pa.StructArray.from_arrays(values, fields=fields))
-        return pa.concat_arrays(results)
+    def compute_chunks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for chunk in chunks(*(batch if isinstance(batch, tuple) else [batch]), size=chunk_bytes):
+                values = [
+                    value.cast(field.type) if isinstance(value, pa.Array) else pa.array(value, field.type)
+                    for value, field in zip(compute(*chunk), fields, strict=True)
+                ]
+                yield pa.StructArray.from_arrays(values, fields=fields)
 
     return with_fields(rows, F.arrow_udf(compute_chunks, record)(*inputs))
 
