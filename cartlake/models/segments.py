@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame
@@ -48,8 +46,7 @@ def segment(
     if overall["kinds"] < 2:
         return Outcome(buyers.withColumn("segment", F.lit(0)), {})
 
-    spend = features.within(F.col("spend"), 0, sys.float_info.max)
-    point = features.vector([F.col("recency_days"), F.log("orders"), F.log1p(spend)])
+    point = features.vector([F.col("recency_days"), F.log("orders"), features.log_scale("spend")])
     measured = buyers.withColumn("point", point)
     scaling = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(measured)
     points = scaling.transform(measured)
