@@ -1,20 +1,19 @@
 """Exact top-k search by inner product over quantised vectors, with a bit-sliced index.
 
-The vectors are dealt into blocks of bounded size, and each block is sliced once. Blocks of queries then
-visit every block of the index, and each visit passes on only ``k`` rows for a query. Neither side is
-broadcast or collected, so both may be of any size.
+The vectors are dealt into blocks of bounded size, and each block is sliced once. A search is cut into
+tiles of one block of the index and one of the queries, and a tile passes on only ``k`` rows for a query.
+Neither side is broadcast, collected or gathered in one group, so both may be of any size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm.bit_slices import WORD, SlicedBlock, bitmaps
@@ -23,17 +22,22 @@ from cartlake.operators.joins import shuffle_partitions
 from cartlake.scratch import materialize
 
 BLOCK_ROWS = 1 << 15
-QUERY_BLOCK_ROWS = 128
+# The index travels once for each block of queries, so these are large unless partitions would stay idle.
+QUERY_BLOCK_ROWS = 1 << 13
+SMALL_QUERY_BLOCK_ROWS = 128
 
 # Two vectors below this squared length have an inner product that fits in 64 bits.
 LARGEST_SQUARED_LENGTH = 2.0**62
 
+FOUND_COLUMNS = ["query_id", "variant", "id", "copies", "score"]
+
 
 @dataclass(frozen=True)
 class SlicedIndex:
-    """A table with one row for each block: its sorted ``ids``, its ``minima`` and its ``slices``."""
+    """A table with a row for each filled ``block`` below ``block_count``: sorted ``ids``, ``minima``, ``slices``."""
 
     blocks: DataFrame
+    block_count: int
     scale: float
 
 
@@ -46,10 +50,20 @@ def _quantised(vectors: DataFrame, scale: float, key: str, vector: str) -> DataF
     return usable.groupBy(named(key).cast("long").alias("id"), values).agg(F.count("*").alias("copies"))
 
 
-def _in_blocks(vectors: DataFrame, scale: float, key: str, vector: str, block_rows: int) -> tuple[DataFrame, int]:
-    blocks = max(math.ceil(vectors.count() / block_rows), 1)
-    block = F.pmod(F.xxhash64("id", "values"), F.lit(blocks))
-    return _quantised(vectors, scale, key, vector).withColumn("block", block), blocks
+def _in_blocks(quantised: DataFrame, block_count: int) -> DataFrame:
+    return quantised.withColumn("block", F.pmod(F.xxhash64("id", "values"), F.lit(block_count)))
+
+
+def _query_block_count(queries: int, index_blocks: int, partitions: int, block_rows: int) -> int:
+    """The fewest blocks of about ``block_rows`` at most that give each partition a tile worth a task."""
+    for_all_partitions = min(math.ceil(partitions / index_blocks), math.ceil(queries / SMALL_QUERY_BLOCK_ROWS))
+    return max(math.ceil(queries / block_rows), for_all_partitions, 1)
+
+
+def _by_tile(rows: DataFrame, tiles: Column, partitions: int) -> GroupedData:
+    """Copy each row to its ``tiles``. These cost the same, so they are dealt to the partitions in turn."""
+    placed = rows.withColumn("tile", F.explode(tiles)).withColumn("task", (F.col("tile") % partitions).cast("int"))
+    return placed.repartitionById(partitions, "task").groupBy("task", "tile")
 
 
 def _matrix(vectors: pa.Array, attributes: int | None = None) -> np.ndarray:
@@ -64,19 +78,22 @@ def _slice_block(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("id")
     block = SlicedBlock.of(_matrix(rows["values"].combine_chunks()))
     columns = {name: [rows[source].to_numpy()] for name, source in (("ids", "id"), ("copies", "copies"))}
-    return pa.table({**columns, "minima": [block.minima], "slices": [block.slices.tobytes()]})
+    sliced = {"minima": [block.minima], "slices": [block.slices.tobytes()]}
+    return pa.table({"block": rows["block"][:1], **columns, **sliced})
 
 
-def _visit(pairs: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    for pair in (row for batch in pairs for row in batch.to_struct_array()):
-        ids, copies, minima = (pair[name].values.to_numpy() for name in ("ids", "copies", "minima"))
-        slices = np.frombuffer(pair["slices"].as_py(), WORD).reshape(len(minima), -1, math.ceil(len(ids) / 64))
-        block, (query_ids, variants, values) = SlicedBlock(minima, slices), pair["queries"].values.flatten()
-        queries = zip(query_ids.to_numpy(), _matrix(values, len(minima)))
-        rows, scores = zip(*(block.search(query, bitmaps(ids != own), k) for own, query in queries))
-        askers, rows = np.repeat(np.arange(len(rows)), list(map(len, rows))), np.concatenate(rows)
-        columns = [query_ids.take(askers), variants.take(askers), ids[rows], copies[rows], np.concatenate(scores)]
-        yield pa.record_batch(columns, ["query_id", "variant", "id", "copies", "score"])
+def _search_tile(indexed: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best rows of one block of the index for each query."""
+    if not len(indexed) or not len(queries):
+        return pa.table(dict.fromkeys(FOUND_COLUMNS, pa.array([], pa.int64())))
+    ids, copies, minima = (indexed[name][0].values.to_numpy() for name in ("ids", "copies", "minima"))
+    slices = np.frombuffer(indexed["slices"][0].as_py(), WORD).reshape(len(minima), -1, math.ceil(len(ids) / 64))
+    block, weights = SlicedBlock(minima, slices), _matrix(queries["values"].combine_chunks(), len(minima))
+    query_ids, variants = queries["id"].to_numpy(), queries["variant"].to_numpy()
+    rows, scores = zip(*(block.search(query, bitmaps(ids != own), k) for own, query in zip(query_ids, weights)))
+    askers, rows = np.repeat(np.arange(len(rows)), list(map(len, rows))), np.concatenate(rows)
+    columns = [query_ids[askers], variants[askers], ids[rows], copies[rows], np.concatenate(scores)]
+    return pa.table(columns, FOUND_COLUMNS)
 
 
 def build_index(
@@ -87,9 +104,10 @@ def build_index(
     A row takes no part if its integer key or its vector is null, if a component is null or not finite,
     or if it is so long that a score could exceed 64 bits. A shorter vector counts as padded with zeros.
     """
-    rows, _ = _in_blocks(vectors, scale, key, vector, block_rows)
-    schema = "ids array<long>, copies array<long>, minima array<long>, slices binary"
-    return SlicedIndex(materialize(rows.groupBy("block").applyInArrow(_slice_block, schema)), scale)
+    block_count = max(math.ceil(vectors.count() / block_rows), 1)
+    blocks = _in_blocks(_quantised(vectors, scale, key, vector), block_count).groupBy("block")
+    schema = "block long, ids array<long>, copies array<long>, minima array<long>, slices binary"
+    return SlicedIndex(materialize(blocks.applyInArrow(_slice_block, schema)), block_count, scale)
 
 
 def search(
@@ -108,16 +126,16 @@ def search(
     """
     if k < 1:
         raise ValueError("At least one neighbour must be asked for.")
-    rows, blocks = _in_blocks(queries, index.scale, key, vector, block_rows)
-    query = F.struct("id", F.xxhash64("values").alias("variant"), "values")
-    query_blocks = rows.groupBy("block").agg(F.collect_list(query).alias("queries"))
-    pairs = (
-        index.blocks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .join(query_blocks, "block")
-        .repartition(shuffle_partitions(queries.sparkSession), "block", F.get("ids", 0))
-    )
-    schema = "query_id long, variant long, id long, copies long, score long"
-    found = pairs.mapInArrow(lambda batches: _visit(batches, k), schema)
+    partitions, across = shuffle_partitions(queries.sparkSession), index.block_count
+    down = _query_block_count(queries.count(), across, partitions, block_rows)
+    asked = _in_blocks(_quantised(queries, index.scale, key, vector), down).withColumn("variant", F.xxhash64("values"))
+
+    # Tiles are numbered row by row, with a row for each block of queries.
+    block = F.col("block")
+    columns = _by_tile(index.blocks, F.sequence(block, F.lit(down * across - 1), F.lit(across)), partitions)
+    rows = _by_tile(asked, F.sequence(block * across, (block + 1) * across - 1), partitions)
+    schema = ", ".join(f"{name} long" for name in FOUND_COLUMNS)
+    found = columns.cogroup(rows).applyInArrow(lambda indexed, asking: _search_tile(indexed, asking, k), schema)
     best_first = Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), "id")
     return (
         found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(k)))))

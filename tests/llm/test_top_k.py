@@ -43,6 +43,20 @@ def test_blocks_of_queries_and_rows_merge_to_the_exact_top(spark):
     assert_same_rows(result.collect(), expected)
     plan = executed_plan(result)
     assert "9, Partial" in plan and "Cartesian" not in plan and "NestedLoop" not in plan
+    assert "Join" not in plan and "hashpartitioning(task" not in plan
+
+
+@pytest.mark.parametrize(
+    ("queries", "index_blocks", "copies"), [(0, 1, 1), (300, 1, 3), (8000, 50, 4), (8000, 5000, 1), (81_920, 5000, 10)]
+)
+def test_the_index_is_copied_only_to_bound_a_tile_or_to_fill_the_partitions(queries, index_blocks, copies):
+    assert top_k._query_block_count(queries, index_blocks, 200, top_k.QUERY_BLOCK_ROWS) == copies
+
+
+def test_blocks_without_a_usable_row_are_passed_over(spark):
+    vectors = table(spark, [(0, [1.0]), (1, [0.5]), *((number, None) for number in range(2, 9))], VECTORS)
+    result = top_k.search(top_k.build_index(vectors, block_rows=1), vectors, 3, block_rows=1)
+    assert sorted(result.collect()) == [(0, 1, 1, 2048), (1, 1, 0, 2048)]
 
 
 def test_odd_rows(spark):
