@@ -16,7 +16,7 @@ from cartlake.contracts import ORDERS, REVIEWS, declarations
 from cartlake.exports import uploads
 from cartlake.kpis import dashboard
 from cartlake.kpis.periods import DEFAULT_PERIOD, Period
-from cartlake.lake import checks, compaction, load
+from cartlake.lake import checks, compaction, erasure, load
 from cartlake.lake.layout import Lake
 from cartlake.quality import log, report, validation
 from cartlake.quality.quarantine import Quarantine
@@ -130,6 +130,20 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
         print(f"{table.name}: {outcome.files_before} files, now {outcome.files_after}")
 
 
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase buyers and their orders from the tables of a lake whose streams are stopped."""
+    lake = _lake(spark, args)
+    buyers = spark.read.parquet(args.buyers) if args.buyers else erasure.inactive_buyers(lake, args.inactive_since)
+    _show(args, account=erasure.erase(lake, buyers))
+    print("The erased rows remain on disk until you remove what the superseded command lists.")
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List what compactions and erasures have replaced, to be removed once all streams have caught up."""
+    for path in _lake(spark, args).superseded():
+        print(path)
+
+
 def _kpis(spark: SparkSession, args: Namespace) -> None:
     """Show the delivery, review, payment and category KPIs."""
     _show(args, **dashboard.panels(_lake(spark, args), Period(args.start, args.end), args.state))
@@ -199,6 +213,10 @@ def build_parser() -> ArgumentParser:
     command(_check, "lake")
     compact = command(_compact, "lake")
     compact.add_argument("--target-bytes", type=int, default=compaction.TARGET_FILE_BYTES)
+    chosen = command(_erase, "lake").add_mutually_exclusive_group(required=True)
+    chosen.add_argument("--buyers", help="Parquet table with the customer_unique_id of each buyer")
+    chosen.add_argument("--inactive-since", type=datetime.fromisoformat, help="all who last bought before then")
+    command(_superseded, "lake")
     kpis = command(_kpis, "lake")
     kpis.add_argument("--start", type=datetime.fromisoformat, default=DEFAULT_PERIOD.start)
     kpis.add_argument("--end", type=datetime.fromisoformat, default=DEFAULT_PERIOD.end)

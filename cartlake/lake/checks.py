@@ -92,7 +92,7 @@ def missing_structure(lake: Lake) -> dict[str, list[str] | None]:
             return None
         if not table.read().inputFiles():
             return []
-        stored = lake.spark.read.parquet(table.path).columns
+        stored = table.stored_columns()
         return [name for name in table.schema.names if name not in stored]
 
     findings = zip(lake.tables, side_by_side(lake.spark, lacking, lake.tables))

@@ -2,13 +2,14 @@
 
 The large files are written beside the table and verified. A manifest then tells batch readers to use
 them instead of all appends up to the last one compacted, so it does not grow with the number of files.
-The small files stay, since the stream's log and downstream streams refer to them. Appends may therefore
-go on meanwhile, and an interrupted run changes nothing.
+The small files stay for the streams that follow the table, and ``LakeTable.superseded`` lists them. Appends
+may therefore go on meanwhile, and an interrupted run changes nothing.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -19,6 +20,9 @@ from cartlake.operators.frames import stack
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# The label of the one compacted part whose files are not full yet. All others are sealed.
+OPEN = "open"
+
 
 @dataclass(frozen=True)
 class Compaction:
@@ -39,6 +43,47 @@ def _files(table: LakeTable, scan: DataFrame) -> DataFrame:
     return scan.select("_metadata.file_path", "_metadata.file_size", APPEND, *table.month_columns).distinct()
 
 
+class _Merge:
+    """The files that one rewrite replaces: new appends, the open part, and the ``reopened`` sealed parts."""
+
+    def __init__(self, table: LakeTable, target_bytes: int, reopened: Collection[str] = ()):
+        self.table, self.target_bytes, self.base = table, target_bytes, table.compactions.latest()
+        parts = self.base.parts
+        self.sealed = {label: part for label, part in parts.items() if label != OPEN and part not in reopened}
+        self.sealed_files = self.base.notes.get("sealed_files", 0)
+        if unsealed := [parts[label] for label in parts.keys() - self.sealed.keys() - {OPEN}]:
+            self.sealed_files -= _files(table, table.compacted(unsealed)).count()
+
+        scans = [table.appended_after(self.base)]
+        if merged := [part for label, part in parts.items() if label not in self.sealed]:
+            scans.append(table.compacted(merged))
+        self.rows = stack(scan.select(*table.schema.names, *table.month_columns) for scan in scans)
+        listing = stack(_files(table, scan) for scan in scans)
+        self.files, self.size, self.last_append, self.months = listing.agg(
+            F.count("*"), F.sum("file_size"), F.max(APPEND), F.count_distinct(F.struct(F.lit(0), *table.month_columns))
+        ).first()
+        self.tasks = math.ceil((self.size or 0) / target_bytes)
+
+    def commit(self, rows: DataFrame) -> int:
+        """Write and verify ``rows``, let them replace the files, and return how many files they fill."""
+        table, month_of = self.table, self.table.by_month_of
+        part = f"run={table.compactions.new_part()}"
+        gathered = rows.repartitionByRange(self.tasks, month_of) if month_of else rows.coalesce(self.tasks)
+        gathered.write.partitionBy(*table.month_columns).parquet(table.compactions.path_of(part))
+        rewritten = table.compacted([part])
+        if fingerprint(rewritten.select(*rows.columns)) != fingerprint(rows):
+            raise RuntimeError(f"The compacted rows of {table.name} differ; the table is unchanged.")
+
+        written = _files(table, rewritten).count()
+        is_full = 0 < written * self.target_bytes <= 2 * self.size
+        notes = {
+            LAST_APPEND: self.last_append or self.base.notes.get(LAST_APPEND, 0),
+            "sealed_files": self.sealed_files + written * is_full,
+        }
+        table.compactions.commit(self.base, {**self.sealed, part if is_full else OPEN: part}, **notes)
+        return written
+
+
 def compact(table: LakeTable, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
     """Merge what was appended since the last compaction, if that makes the files fewer.
 
@@ -46,32 +91,13 @@ def compact(table: LakeTable, target_bytes: int = TARGET_FILE_BYTES) -> Compacti
     """
     if not table.exists():
         return Compaction(0, 0)
-    base = table.compactions.latest()
-    sealed = {label: part for label, part in base.parts.items() if label != "open"}
-    sealed_files = base.notes.get("sealed_files", 0)
-    scans = [table.appended_after(base)]
-    if "open" in base.parts:
-        scans.append(table.compacted([base.parts["open"]]))
-
-    listing = stack(_files(table, scan) for scan in scans)
-    files, size, last_append, months = listing.agg(
-        F.count("*"), F.sum("file_size"), F.max(APPEND), F.count_distinct(F.struct(F.lit(0), *table.month_columns))
-    ).first()
-    tasks = math.ceil((size or 0) / target_bytes)
-    if last_append is None or tasks + months - 1 >= files:
-        return Compaction(sealed_files + files, sealed_files + files)
-
-    columns = [*table.schema.names, *table.month_columns]
-    rows = stack(scan.select(*columns) for scan in scans)
-    part = f"run={table.compactions.new_part()}"
-    gathered = rows.repartitionByRange(tasks, table.by_month_of) if table.by_month_of else rows.coalesce(tasks)
-    gathered.write.partitionBy(*table.month_columns).parquet(table.compactions.path_of(part))
-    rewritten = table.compacted([part])
-    if fingerprint(rewritten.select(*columns)) != fingerprint(rows):
-        raise RuntimeError(f"The compacted rows of {table.name} differ; the table is unchanged.")
-
-    written = _files(table, rewritten).count()
-    is_full = 2 * size >= written * target_bytes
-    notes = {LAST_APPEND: last_append, "sealed_files": sealed_files + written * is_full}
-    table.compactions.commit(base, {**sealed, part if is_full else "open": part}, **notes)
-    return Compaction(sealed_files + files, sealed_files + written)
+    merge = _Merge(table, target_bytes)
+    pays = merge.last_append is not None and merge.tasks + merge.months - 1 < merge.files
+    written = merge.commit(merge.rows) if pays else merge.files
+    return Compaction(merge.sealed_files + merge.files, merge.sealed_files + written)
+
+
+def rewrite(table: LakeTable, parts: Collection[str], keep: Callable[[DataFrame], DataFrame]) -> None:
+    """Compact the table together with some of its compacted ``parts``, storing only what ``keep`` returns."""
+    merge = _Merge(table, TARGET_FILE_BYTES, parts)
+    merge.commit(keep(merge.rows))

@@ -13,9 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.contracts import SOURCES, Contract
 from cartlake.functions.times import month_column, utc_month
+from cartlake.lake.erased_ids import ErasedIds
 from cartlake.operators.frames import empty_frame
 from cartlake.plans.bronze import LINEAGE
 from cartlake.plans.flows import FLOWS
+from cartlake.scratch import working_folder
 from cartlake.sources.files import Location, file_stream
 from cartlake.sources.snapshots import Manifest, VersionedFolder
 from cartlake.sources.topics import RoutedLog
@@ -40,6 +42,7 @@ class LakeTable:
     schema: T.StructType
     progress: str
     compactions: VersionedFolder
+    erased: ErasedIds
     stream_options: Mapping[str, str]
     by_month_of: str | None = None
 
@@ -73,14 +76,29 @@ class LakeTable:
         reader = self.spark.read.schema(self._stored_schema).option("basePath", self.compactions.path_of(""))
         return reader.parquet(*map(self.compactions.path_of, parts))
 
+    def stored_columns(self) -> list[str]:
+        """The columns that the files hold. A compaction writes all the declared ones."""
+        return self.schema.names if self.compactions.latest().parts else self.spark.read.parquet(self.path).columns
+
+    def superseded(self) -> list[str]:
+        """The files and folders that compactions and erasures have replaced for batch readers."""
+        compaction = self.compactions.latest()
+        if not compaction.parts:
+            return self.compactions.retired_folders()
+        folder = Location(self.spark, "/".join([self.path, *(f"{name}=*" for name in self.month_columns)]))
+        appends = (folder / f"{APPEND}=*").matches()
+        replaced = [path for path in appends if int(path.rpartition("=")[2]) <= compaction.notes[LAST_APPEND]]
+        return [*(folder / "*.parquet").matches(), *replaced, *self.compactions.retired_folders()]
+
     def stream(self) -> DataFrame:
         """The rows as they are appended. Compaction never shows up here."""
         reader = file_stream(self.spark, self.stream_options).schema(self._stored_schema)
         return reader.parquet(self.path).select(*self.schema.names)
 
     def append(self, stream: DataFrame, every: str | None) -> StreamingQuery:
-        """Start the stream that feeds the table, resuming from its recorded progress."""
-        return runner.append_to(self._filed(stream), self.path, self.progress, every, [*self.month_columns, APPEND])
+        """Start the stream that feeds the table, resuming from its recorded progress. Erased ids stay out."""
+        rows = self._filed(self.erased.without(stream))
+        return runner.append_to(rows, self.path, self.progress, every, [*self.month_columns, APPEND])
 
     def create(self, rows: DataFrame) -> None:
         """Write a table that no stream feeds, in one batch. It must not exist yet."""
@@ -134,12 +152,14 @@ class Lake:
                 schema=T.StructType(list(fields.values())),
                 progress=f"{progress}/{layer}_{name}",
                 compactions=VersionedFolder(spark, f"{root}/compacted/{layer}/{name}"),
+                erased=self.erased,
                 stream_options=stream_options or {},
                 **layout,
             )
 
         self.spark = spark
         progress = progress or f"{root}/progress"
+        self.erased = ErasedIds(spark, f"{root}/erased")
         self.routed = RoutedLog(spark, f"{root}/routed", f"{progress}/routed", stream_options or {})
         self.bronze, self.silver, self.gold = Layer(), Layer(), Layer()
         for contract in SOURCES:
@@ -159,3 +179,23 @@ class Lake:
     @property
     def tables(self) -> list[LakeTable]:
         return [table for layer in self.layers.values() for table in layer.values()]
+
+    def superseded(self) -> list[str]:
+        """What a retention job may remove, once every stream has caught up and no other job is at work.
+
+        A stream that is new after that cannot replay a table from its start.
+        """
+        return [path for table in self.tables for path in table.superseded()]
+
+
+class WorkingLake(Lake):
+    """A lake in a new working folder. Since this run makes all its files, it may also remove them."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, working_folder(spark))
+
+    def remove_superseded(self) -> None:
+        for path in self.superseded():
+            replaced = Location(self.spark, path)
+            if not replaced.file_system.delete(replaced.hadoop_path, True):
+                raise OSError(f"Could not remove {path}")

@@ -19,9 +19,9 @@ from cartlake.contracts import (
     TRANSLATIONS,
     Contract,
 )
-from cartlake.lake import backfill, checks, load, replay
+from cartlake.lake import backfill, checks, erasure, load, replay
 from cartlake.lake.compaction import compact
-from cartlake.lake.layout import Lake
+from cartlake.lake.layout import Lake, WorkingLake
 from cartlake.operators.frames import stack
 from cartlake.plans import publish, silver
 from cartlake.plans.bronze import LINEAGE
@@ -169,6 +169,19 @@ def lake_compaction(spark: SparkSession, data_dir: str, output: str | None = Non
     return stack(side_by_side(spark, compact_and_measure, SOURCES))
 
 
+def buyer_erasure(spark: SparkSession, data_dir: str, buyers: DataFrame | None = None) -> DataFrame:
+    """Load a lake, erase some buyers from all its layers, and account for what went and what is left.
+
+    By default, those go who have not bought since 2016. No file of the lake holds their rows afterwards.
+    """
+    lake, topics, sources = WorkingLake(spark), _topics(spark, None), SourceFolder(spark, data_dir)
+    load.publish(sources, topics)
+    load.catch_up(lake, topics, sources)
+    account = erasure.erase(lake, erasure.inactive_buyers(lake) if buyers is None else buyers)
+    lake.remove_superseded()
+    return account
+
+
 def gold_late_row_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the delivery table by month, and merge the orders of the message log into it."""
     sources = SourceFolder(spark, data_dir)

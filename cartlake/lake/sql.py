@@ -104,6 +104,33 @@ FULL_RUN_ACCOUNT = f"""
 
 REPLAY_ACCOUNT = f"{_REPLAYED_LAKE} SELECT * FROM ({_BRONZE_ACCOUNT}) UNION ALL ({_REFINED_ACCOUNT})"
 
+ERASURE_ACCOUNT = f"""
+    {_PUBLISHED_LAKE},
+    buyers AS (
+        SELECT customer_unique_id FROM bronze_shop_customers JOIN bronze_shop_orders USING (customer_id)
+        GROUP BY ALL HAVING max({sql.time_of("order_purchase_timestamp")}) < '2017-01-01'),
+    customer_ids AS (SELECT customer_id FROM bronze_shop_customers SEMI JOIN buyers USING (customer_unique_id)),
+    order_ids AS (SELECT order_id FROM bronze_shop_orders SEMI JOIN customer_ids USING (customer_id)),
+    gone(layers, source_table, removed, total) AS (
+        SELECT ['bronze'], 'shop_customers', count(*), NULL::DOUBLE
+        FROM bronze_shop_customers SEMI JOIN customer_ids USING (customer_id)
+        UNION ALL SELECT layers, source_table, count(*), sum(amount)
+        FROM (
+            SELECT ['bronze'], 'shop_orders', order_id, NULL::DOUBLE FROM bronze_shop_orders
+            UNION ALL SELECT ['bronze'], 'order_items', order_id, NULL FROM bronze_order_items
+            UNION ALL SELECT ['bronze'], 'order_payments', order_id, NULL FROM bronze_order_payments
+            UNION ALL SELECT ['bronze'], 'order_reviews', order_id, NULL FROM bronze_order_reviews
+            UNION ALL SELECT ['silver', 'gold'], 'shop_orders', order_id, delivery_days FROM silver_orders
+            UNION ALL SELECT ['silver', 'gold'], 'order_items', order_id, item_total_value FROM silver_items
+            UNION ALL SELECT ['silver', 'gold'], 'order_payments', order_id, payment_value FROM silver_payments
+            UNION ALL SELECT ['silver', 'gold'], 'order_reviews', order_id, review_score FROM silver_reviews
+        ) facts(layers, source_table, order_id, amount) SEMI JOIN order_ids USING (order_id)
+        GROUP BY ALL)
+    SELECT layer, source_table, coalesce(removed, 0) AS removed_rows, row_count - removed_rows AS row_count,
+        control_total - coalesce(total, 0) AS control_total
+    FROM (SELECT * FROM ({_BRONZE_ACCOUNT}) UNION ALL ({_REFINED_ACCOUNT}))
+    LEFT JOIN (SELECT unnest(layers) AS layer, * FROM gone) USING (layer, source_table)"""
+
 LAYER_CHECKS = f"""
     {_PUBLISHED_LAKE},
     measured(check_name, observed, low, high) AS (

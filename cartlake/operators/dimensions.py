@@ -28,7 +28,9 @@ def _is_small(table: DataFrame) -> bool:
     files = table.inputFiles()
     if not 0 < len(files) <= SMALL_TABLE_FILES:
         return False
-    return sum(Location(table.sparkSession, unquote(uri)).size() for uri in files) <= SMALL_TABLE_BYTES
+    # A stream's log goes on naming files that were superseded and removed.
+    named = (Location(table.sparkSession, unquote(uri)) for uri in files)
+    return sum(file.size() for file in named if file.exists()) <= SMALL_TABLE_BYTES
 
 
 def hot_keys(table: DataFrame, key: str) -> frozenset:

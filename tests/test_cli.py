@@ -39,6 +39,10 @@ def test_a_lake_is_loaded_once_compacted_and_reported_on(spark, run, awkward_dir
     assert "shop_sellers" in run("live", "topic_health", "--lake", tmp_path, "--once")
     assert "2018-" in run("live", "daily_delivery_kpis", "--lake", tmp_path, "--once")
 
+    assert "removed_rows" in run("erase", "--lake", tmp_path, "--inactive-since", "2030-01-01")
+    assert Lake(spark, str(tmp_path)).gold.read(PAYMENTS).count() < loaded
+    assert "gold/payment_kpis/appended_at=" in run("superseded", "--lake", tmp_path)
+
 
 def test_quality_jobs_skip_absent_tables(run, tmp_path):
     (tmp_path / "shop_sellers.csv").write_text("seller_id,seller_state\ns1,SP\ns1,RJ\n")
