@@ -4,6 +4,9 @@ Texts are compared as words, without case or punctuation. An item of ``n`` words
 passage by ``k = floor(error_rate * n)`` inserted, deleted or replaced words. Cut into ``k + 1`` pieces,
 it must keep one intact, so only the surroundings of exact piece hits can match. There the edit
 distance is computed bit-parallel (Myers, JACM 1999). No match is missed, and no text is shuffled.
+
+A stock phrase may be a piece of thousands of items. Hits are therefore screened first, many at once, by
+how many of the words around them belong to the item.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.columns import text_of, unused_name
-from cartlake.llm.texts import Words, annotate, broadcast, sequence_hashes
+from cartlake.llm.texts import Words, annotate, broadcast, offsets_of, piece_sums, portions, ranges, sequence_hashes
 from cartlake.operators.frames import named
 from cartlake.operators.ordered import with_preceding
 from cartlake.scratch import materialize, materialize_measured, release
@@ -28,6 +31,8 @@ from cartlake.scratch import materialize, materialize_measured, release
 # The most benchmark text that is indexed and broadcast at once.
 INDEX_BYTES = 16 << 20
 SIEVE_BITS = 22
+# About this many hits, or words around hits, are held at a time.
+SCREENED_AT_ONCE = 1 << 17
 
 
 def closest_passage(pattern: Sequence, text: Iterable) -> tuple[int, int]:
@@ -88,25 +93,50 @@ class PieceIndex:
         self.hashes, self.pieces = hashes[order], np.column_stack([items, offsets])[order]
         self.sieve = np.zeros(1 << SIEVE_BITS, bool)
         self.sieve[hashes >> (64 - SIEVE_BITS)] = True
+        self.pair_bits = max(4 * len(word_hashes), 1).bit_length()
+        self.may_have_word = np.zeros(1 << self.pair_bits, bool)
+        self.may_have_word[self._pairs(np.repeat(np.arange(len(texts)), self.words.counts), word_hashes)] = True
+
+    def _pairs(self, items: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
+        """A place in ``may_have_word`` for each item and word, by Fibonacci hashing."""
+        return (word_hashes + items.astype(np.uint64)) * 0x9E3779B97F4A7C15 >> (64 - self.pair_bits)
 
-    def _hits(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """For each exact piece hit: the text, the item, and the word at which the item would start."""
-        word_hashes = words.hashes()
+    def _hits(self, words: Words, word_hashes: np.ndarray) -> Iterator[np.ndarray]:
+        """Batches of exact piece hits, as three rows: the text, the item, and the word at which it would start."""
         for width in self.widths:
             hashes = sequence_hashes(word_hashes, width)
             places = np.flatnonzero(self.sieve[hashes >> (64 - SIEVE_BITS)])
             lows, highs = (np.searchsorted(self.hashes, hashes[places], side) for side in ("left", "right"))
-            texts = np.searchsorted(words.bounds, places, "right") - 1
-            for text, place, low, high in np.column_stack([texts, places, lows, highs])[lows < highs].tolist():
-                for item, offset in self.pieces[low:high].tolist():
-                    yield text, item, place - offset
+            counts = highs - lows
+            for part in portions(counts, SCREENED_AT_ONCE):
+                found_at = np.repeat(places[part], counts[part])
+                items, offsets = self.pieces[ranges(lows[part], counts[part])].T
+                hits = np.stack([np.searchsorted(words.bounds, found_at, "right") - 1, items, found_at - offsets])
+                hits = hits[:, np.lexsort(hits)]
+                yield hits[:, np.diff(hits, prepend=-1).any(axis=0)]
+
+    def _promising_hits(self, words: Words) -> Iterator[list[int]]:
+        """The hits where all but ``k`` of the ``n`` words from the item's start on may be words of the item.
+
+        A match through the hit has that many there: only an insertion, which costs one, pushes a word outside.
+        """
+        word_hashes, sizes = words.hashes(), self.words.counts
+        needed = sizes - self.budgets
+        for hits in self._hits(words, word_hashes):
+            for part in portions(sizes[hits[1]], SCREENED_AT_ONCE):
+                texts, items, starts = hits[:, part]
+                firsts = np.maximum(starts, words.bounds[texts])
+                lengths = np.minimum(starts + sizes[items], words.bounds[texts + 1]) - firsts
+                pairs = self._pairs(np.repeat(items, lengths), word_hashes[ranges(firsts, lengths)])
+                shared = piece_sums(self.may_have_word[pairs], offsets_of(lengths))
+                yield from hits[:, part].T[shared >= needed[items]].tolist()
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the id, distance and end of the closest passage of every item that it holds."""
         words = Words.normalised(texts)
         bounds = words.bounds.tolist()
         suspects = defaultdict(set)
-        for text, item, start in self._hits(words):
+        for text, item, start in self._promising_hits(words):
             first, last = start - self.budgets[item], start + self.sizes[item] + self.budgets[item]
             suspects[text, item].add((max(first, bounds[text]), min(last, bounds[text + 1])))
 

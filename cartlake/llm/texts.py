@@ -74,9 +74,14 @@ def chunks(leading: pa.Array, *others: pa.Array, size: int = CHUNK_BYTES) -> Ite
     """Slices of parallel arrays, cut after every ``size`` bytes or list items of the leading one."""
     is_list = pa.types.is_list(leading.type)
     sizes = pc.list_value_length(leading) if is_list else pc.binary_length(leading)
-    parts = offsets_of(sizes.fill_null(0).to_numpy())[:-1] // size
-    for first, last in pairwise([0, *np.flatnonzero(np.diff(parts)) + 1, len(leading)]):
-        yield [values[first:last] for values in (leading, *others)]
+    for part in portions(sizes.fill_null(0).to_numpy(), size):
+        yield [values[part] for values in (leading, *others)]
+
+
+def portions(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Consecutive slices whose ``sizes`` add up to less than ``limit`` without the last one."""
+    parts = offsets_of(sizes)[:-1] // limit
+    return [slice(*edges) for edges in pairwise([0, *np.flatnonzero(np.diff(parts)) + 1, len(sizes)])]
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cartlake.llm import decontamination, queries
@@ -31,6 +32,38 @@ def test_the_bit_parallel_distance_is_that_of_the_table(pattern, text):
     assert decontamination.closest_passage(pattern, text) == closest_by_table(pattern, text)
 
 
+@settings(max_examples=500, deadline=None)
+@given(
+    items=st.lists(st.text("abcdef", min_size=1, max_size=12), min_size=1, max_size=4),
+    texts=st.lists(st.text("abcdefg", max_size=30), min_size=1, max_size=4),
+    error_rate=st.sampled_from([0, 0.25, 0.5, 0.75]),
+    at_once=st.sampled_from([3, decontamination.SCREENED_AT_ONCE]),
+)
+def test_screening_the_hits_loses_no_match(items, texts, error_rate, at_once):
+    closest = [[(item, *closest_by_table(pattern, text)) for item, pattern in enumerate(items)] for text in texts]
+    expected = [[match for match in row if match[1] <= error_rate * len(items[match[0]])] for row in closest]
+    index = decontamination.PieceIndex(list(range(len(items))), pa.array(map(" ".join, items)), error_rate)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(decontamination, "SCREENED_AT_ONCE", at_once)
+        assert list(map(sorted, index.matches(pa.array(map(" ".join, texts))))) == expected
+
+
+def test_a_phrase_that_all_items_share_leads_to_no_verification(monkeypatch):
+    verified, closest_passage = [], decontamination.closest_passage
+
+    def counted(pattern, text):
+        verified.append(pattern)
+        return closest_passage(pattern, text)
+
+    monkeypatch.setattr(decontamination, "closest_passage", counted)
+    items = [f"which of the following {prose(number, 36)}" for number in range(500)]
+    texts = [f"{prose(number, 50)} which of the following {prose(1000 + number, 50)}" for number in range(600, 620)]
+    stretched = items[7].replace(" ", " inserted ", 10)
+    index = decontamination.PieceIndex(list(range(len(items))), pa.array(items), 0.25)
+    assert index.matches(pa.array([*texts, stretched])) == [[]] * len(texts) + [[(7, 10, 50)]]
+    assert len(verified) == 1
+
+
 @pytest.mark.parametrize("index_bytes", [300, decontamination.INDEX_BYTES])
 def test_every_passage_within_the_budget_is_found(spark, index_bytes):
     draw = random.Random(0)
