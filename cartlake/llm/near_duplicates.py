@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from cartlake.llm import hyperminhash
 from cartlake.llm.columns import text_of
 from cartlake.llm.texts import annotate, bytes_of
-from cartlake.operators.frames import named
 from cartlake.operators.components import connected_components
+from cartlake.operators.frames import named
 from cartlake.operators.joins import lookup
 from cartlake.scratch import materialize, materialize_measured, materialize_outcome
 
@@ -280,10 +280,15 @@ def deduplicate(
 ) -> DataFrame:
     """One document of each group, the one with the smallest key, with all its columns unchanged.
 
-    Of rows that repeat a key, the one with the greatest text stays. All rows without a key stay.
+    Of rows that repeat a key, the one with the greatest text stays. All rows without a key stay. The texts
+    meet only the list of keys that go or repeat, and only those of a repeated key are grouped.
     """
-    kept = find_groups(documents, similarity, key, text).where("kept").select(named(key).alias("id"))
+    groups = find_groups(documents, similarity, key, text).select(named(key).alias("id"), "kept").dropna()
+    verdicts = groups.groupBy("id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
+    exceptions, measured = materialize_measured(verdicts.where("NOT kept OR copies > 1"), repeated=F.count_if("kept"))
     keyed = documents.select(named(key).cast("long").alias("id"), F.struct("*").alias("row"))
-    greatest = F.max_by("row", F.coalesce(F.col("row")[text], F.lit(""))).alias("row")
-    chosen = keyed.groupBy("id").agg(greatest).join(kept.distinct(), "id")
-    return chosen.select("row.*").union(documents.where(named(key).isNull()))
+    chosen = keyed.join(exceptions, "id", "anti")
+    if measured["repeated"]:
+        greatest = F.max_by("row", F.coalesce(F.col("row")[text], F.lit(""))).alias("row")
+        chosen = chosen.union(keyed.join(exceptions.where("kept"), "id", "semi").groupBy("id").agg(greatest))
+    return chosen.select("row.*")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartlake.llm import hyperminhash, near_duplicates
 from cartlake.llm.texts import mix
 from tests.llm.corpus import assert_clashes_survive, edited, made_up_words, prose, table, with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plan
 
 
 def groups_by_brute_force(rows: list[tuple[int, str]]) -> list[tuple]:
@@ -116,3 +116,12 @@ def test_odd_rows(spark):
     kept = near_duplicates.deduplicate(documents)
     assert_same_rows(kept.select("doc_id").collect(), [(n,) for n in (1, 2, 3, 4, 5, 6, None, 7, 9)])
     assert_clashes_survive(kept)
+
+
+def test_texts_are_grouped_only_where_a_key_repeats(spark):
+    distinct_keys = near_duplicates.deduplicate(table(spark, [(1, "a"), (2, "a"), (3, "b")]))
+    assert "Aggregate" not in executed_plan(distinct_keys)
+    assert_same_rows(distinct_keys.collect(), [(1, "a"), (3, "b")])
+
+    repeated_keys = table(spark, [(1, "a"), (2, "a"), (2, "a"), (3, "b"), (3, None), (3, "c"), (None, "a")])
+    assert_same_rows(near_duplicates.deduplicate(repeated_keys).collect(), [(1, "a"), (3, "c"), (None, "a")])
