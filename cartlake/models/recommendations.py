@@ -1,25 +1,25 @@
 """Recommending products that a buyer has not bought yet, from what others bought along with theirs.
 
-Every purchase is linked to the best-selling product of the same buyer, so each counts once and the model
-grows linearly, however long a history is. A product's score for a buyer is the share of all buyers who
-bought it, plus its strongest affinity to any product that they own.
+A product's score for a buyer is the share of all buyers who bought it, plus its strongest affinity to any
+product that they own. Any two products of one history have an affinity, which grows with the buyers they share.
 
 Each product thus has a chart of its neighbours, and all buyers share the chart of best-sellers. A buyer
 who owns ``n`` products finds their top ten within the first ``n + 10`` places of those charts, so it is
-exact without every product being scored for every buyer.
+exact without every product being scored for every buyer. Products with the very same buyers share one chart.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.analytics.buyers import BUYER
 from cartlake.functions.numbers import or_zero
 from cartlake.models import holdout
 from cartlake.models.store import Outcome
+from cartlake.operators.cooccurrence import repeated_pairs
 from cartlake.operators.frames import rows_of, stack
 from cartlake.operators.joins import lookup, salted_lookup, shuffle_partitions
 from cartlake.operators.ordered import with_preceding
@@ -43,65 +43,91 @@ def first_purchases(orders: DataFrame, customers: DataFrame, items: DataFrame) -
     )
 
 
-def _demand(owned: DataFrame) -> DataFrame:
-    return owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
+def _products(owned: DataFrame) -> DataFrame:
+    """Each product's ``buyers``, and the ``source`` that stands for all products with the very same ones.
 
+    Sets of buyers are compared by their size and a 128-bit digest, so a best-seller's is never held in one row.
+    """
+    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), BUYER)) for seed in range(2)])
+    products = owned.groupBy("product_id").agg(F.count("*").alias("buyers"), digest.alias("digest"))
+    sources = products.groupBy("buyers", "digest").agg(F.min("product_id").alias("source"))
+    return lookup(products, sources, ["buyers", "digest"]).drop("digest")
+
+
+def _places_up_to(rows: DataFrame, depth: Column, *keys: str) -> DataFrame:
+    """Each row once for every ``place`` below ``depth``. A deep row's places are spread over tasks in pages."""
+    last, page_start = depth - 1, F.col("page_start")
+    return (
+        rows.withColumn("page_start", F.explode(F.sequence(F.lit(0), last, F.lit(PLACES_PER_PAGE))))
+        .repartition(shuffle_partitions(rows.sparkSession), *keys, "page_start")
+        .withColumn("page_end", F.least(page_start + PLACES_PER_PAGE - 1, last))
+        .select(*keys, F.explode(F.sequence(page_start, "page_end")).alias("place"))
+    )
 
-def affinities(owned: DataFrame) -> DataFrame:
-    """The ``affinity`` of each ``product_id``, which has ``buyers``, to each ``source`` it is linked to."""
-    sold = salted_lookup(owned, _demand(owned), "product_id", spread_by=BUYER)
-    purchases = materialize(sold.select(BUYER, F.struct("buyers", "product_id").alias("product")))
-    anchors = purchases.groupBy(BUYER).agg(F.max("product").alias("anchor"))
+
+def _repeated_links(holdings: DataFrame, products: DataFrame) -> DataFrame:
+    """Every ``source`` and ``product_id`` that two or more buyers have ``together``."""
+    pairs = repeated_pairs(holdings.select(BUYER, "source").toDF("basket", "item"))
     both_ways = rows_of(
-        {"source": F.col(source), "target": F.col(target)}
-        for source, target in (("anchor", "product"), ("product", "anchor"))
+        {"source": F.col(f"item_{one}"), "source_buyers": F.col(f"baskets_{one}"), "target": F.col(f"item_{other}")}
+        for one, other in ("ab", "ba")
     )
-    affinity = (F.col("count") - DISCOUNT) / (F.col("source.buyers") + PRIOR_BUYERS)
-    return (
-        lookup(purchases, anchors, BUYER)
-        .where("product != anchor")
-        .select(both_ways)
-        .groupBy("source", "target")
-        .count()
-        .select(F.col("source.product_id").alias("source"), "target.*", affinity.alias("affinity"))
+    return lookup(pairs.select(both_ways, "together"), products.withColumnRenamed("source", "target"), "target")
+
+
+def _single_links(histories: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Every link that one buyer's history makes on its own, and that can reach another buyer's list.
+
+    From one source, such links all have the same affinity, so they rank as the history's best-sellers do. The
+    history is therefore needed only to the depth of the source's deepest other buyer: its own buyer has it all.
+    """
+    reader = F.struct("depth", BUYER)
+    holders = lookup(holdings, holdings.groupBy("source").agg(F.max(reader).alias("deepest")), "source")
+    others = holders.where(F.col(BUYER) != F.col("deepest")[BUYER])
+    # The deepest buyer reads the others' histories in full, and they read only the head of that buyer's.
+    heads = others.groupBy(F.col("deepest")[BUYER], "source", "buyers").agg(F.max("depth"))
+    needs = others.select(BUYER, "source", F.col("buyers").alias("source_buyers"), F.col("owns").alias("needed"))
+    places = _places_up_to(needs.union(heads), F.col("needed"), BUYER, "source", "source_buyers")
+    ranked = with_preceding(
+        histories.select(BUYER, "product_id", "buyers"), [BUYER], [F.desc("buyers"), "product_id"], {"place": F.lit(1)}
     )
+    return lookup(places, ranked, [BUYER, "place"], "inner").withColumn("together", F.lit(1))
 
 
-def _charts(owned: DataFrame, all_buyers: int) -> DataFrame:
-    """The places of every ``chart``, which is named by a list of its product; that of best-sellers by none."""
+def _charts(links: DataFrame, products: DataFrame, all_buyers: int) -> DataFrame:
+    """The places of every ``chart``, which is named by a list of its source; that of best-sellers by none."""
+    affinity = (F.col("together") - DISCOUNT) / (F.col("source_buyers") + PRIOR_BUYERS)
+    affinities = links.groupBy("source", "product_id", "buyers").agg(F.max(affinity).alias("affinity"))
     score = or_zero("affinity") + F.col("buyers") / max(all_buyers, 1)
-    entries = stack([affinities(owned), _demand(owned)]).select(
+    entries = stack([affinities, products.drop("source")]).select(
         F.array_compact(F.array("source")).alias("chart"), "product_id", score.alias("score")
     )
     return materialize(
-        with_preceding(entries, ["chart"], [F.desc("score"), "product_id"], sums={"place": F.lit(1)})
+        with_preceding(materialize(entries), ["chart"], [F.desc("score"), "product_id"], sums={"place": F.lit(1)})
     )
 
 
-def _places_to_read(owned: DataFrame, depths: DataFrame, charts: DataFrame) -> DataFrame:
+def _places_to_read(holdings: DataFrame, depths: DataFrame, charts: DataFrame) -> DataFrame:
     """For each buyer, the places down to their ``depth`` in every chart that applies to them."""
-    best_sellers = depths.select(BUYER, F.array().cast("array<string>").alias("chart"))
-    readers = owned.select(BUYER, F.array("product_id").alias("chart")).unionByName(best_sellers)
+    best_sellers = depths.select(BUYER, "depth", F.array().cast("array<string>").alias("chart"))
+    readers = holdings.select(BUYER, "depth", F.array("source").alias("chart")).unionByName(best_sellers)
     lengths = charts.groupBy("chart").agg(F.count("*").alias("length"))
-    last, page_start = F.least("depth", "length") - 1, F.col("page_start")
-    # A very busy buyer's places are spread over tasks in pages.
-    return (
-        lookup(salted_lookup(readers, lengths, "chart", spread_by=BUYER, how="inner"), depths, BUYER)
-        .withColumn("page_start", F.explode(F.sequence(F.lit(0), last, F.lit(PLACES_PER_PAGE))))
-        .repartition(shuffle_partitions(owned.sparkSession), BUYER, "chart", "page_start")
-        .withColumn("page_end", F.least(page_start + PLACES_PER_PAGE - 1, last))
-        .select(BUYER, "chart", F.explode(F.sequence(page_start, "page_end")).alias("place"))
-    )
+    readers = salted_lookup(readers, lengths, "chart", spread_by=BUYER, how="inner")
+    return _places_up_to(readers, F.least("depth", "length"), BUYER, "chart")
 
 
 def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     """The best new products for each buyer in ``first_purchases``; fewer only if none remain."""
-    owned = purchases.select(BUYER, "product_id")
+    owned = materialize(purchases.select(BUYER, "product_id"))
     depths, measured = materialize_measured(
-        owned.groupBy(BUYER).agg((F.count("*") + count).alias("depth")), buyers=F.count("*")
+        owned.groupBy(BUYER).agg(F.count("*").alias("owns"), (F.count("*") + count).alias("depth")), buyers=F.count("*")
     )
-    charts = _charts(owned, measured["buyers"])
-    places = materialize(_places_to_read(owned, depths, charts))
+    products = materialize(_products(owned))
+    histories = materialize(lookup(salted_lookup(owned, products, "product_id", spread_by=BUYER), depths, BUYER))
+    holdings = histories.where("product_id = source")
+    links = stack([_repeated_links(holdings, products), _single_links(histories, holdings)])
+    charts = _charts(links, products, measured["buyers"])
+    places = materialize(_places_to_read(holdings, depths, charts))
     offers = salted_lookup(places, charts, ["chart", "place"], spread_by=BUYER)
     by_score = Window.partitionBy(BUYER).orderBy(F.desc("score"), "product_id")
     return (

@@ -190,6 +190,37 @@ def test_every_purchase_of_a_long_history_counts(spark):
     assert {row.product_id for row in recommended.collect()} == {f"p{number}" for number in range(1, 60)}
 
 
+def test_products_bought_together_are_linked_though_neither_is_their_buyers_best_seller(spark):
+    histories = [(buyer, product) for buyer in "xyz" for product in ("hit", "lamp", "shade")]
+    unrelated = [(f"b{number}", f"q{number % 70}" if number > 5 else "hit") for number in range(280)]
+    purchases = spark.createDataFrame([*histories, *unrelated, ("new", "lamp")], ["customer_unique_id", "product_id"])
+    recommended = recommendations.recommend(purchases, count=2).where("customer_unique_id = 'new'")
+    assert {row.product_id for row in recommended.collect()} == {"hit", "shade"}
+
+
+def test_recommendations_equal_those_from_scoring_every_pair(spark):
+    draw, catalogue = random.Random(1), [f"p{number}" for number in range(150)]
+    owned = {f"b{n}": set(draw.sample(catalogue, size)) for n, size in enumerate([90, 60, 60, *[1, 2, 3] * 50])}
+    for buyer in ("b0", "b1", "b5"):
+        owned[buyer] |= {"left", "right"}
+    owned |= {f"fan{number}": {"p0"} for number in range(2000)}
+    together = Counter((one, other) for products in owned.values() for one in products for other in products)
+    demand = Counter(product for products in owned.values() for product in products)
+
+    def score(products: set[str], other: str) -> float:
+        affinities = [(together[one, other] - 0.9) / (demand[one] + 100) for one in products]
+        return max(0, *affinities) + demand[other] / len(owned)
+
+    expected = [
+        (buyer, rank, product)
+        for buyer, products in owned.items()
+        for rank, (_, product) in enumerate(sorted((-score(products, p), p) for p in demand.keys() - products)[:3], 1)
+    ]
+    rows = [(buyer, product) for buyer, products in owned.items() for product in products]
+    recommended = recommendations.recommend(spark.createDataFrame(rows, ["customer_unique_id", "product_id"]), count=3)
+    assert_same_rows(recommended.collect(), expected)
+
+
 def test_large_values_are_learned_as_they_are(spark, tmp_path):
     rows = [
         ("o", 1, "p", "s", kg * 1000, 1.0, kg, None, "SP", "SP", CUTOFF + timedelta(days=day))
