@@ -223,18 +223,45 @@ class Page:
             inside[start:first] = [True] * (first - start)
         return inside
 
-    def features(self, focus: Element, kind_of_focus: str) -> list[Feature]:
-        """For each token, where it stands in relation to ``focus``, and what it is."""
-        zones = f"beside {kind_of_focus}", f"in {kind_of_focus}"
+    def parts(self, marked: Element) -> list[str]:
+        """What the page's marks say of each token: it is ``own`` to the article, ``foreign`` or ``unmarked``.
+
+        An article without a title that stands beside the marked one continues it, after a ``seam``.
+        """
+        parts, wrappers, wrapper = {self.root: "unmarked"}, set(), marked
+        while wrapper := wrapper.parent:
+            wrappers.add(wrapper)
+        unopened = set()
+        for element in self.elements:
+            part = "own" if element is marked else parts[element.parent]
+            if part == "unmarked" and element.mark == "article" and element not in wrappers:
+                continues = marked in parts and element.parent is marked.parent and "h1" not in element.holds
+                part = "own" if continues else "foreign"
+                if continues:
+                    unopened.add(element)
+            parts[element] = part
+        said = []
+        for (element, _, _), inside in zip(self.tokens, self.within(marked)):
+            said.append("own" if inside else "seam" if element in unopened else parts[element])
+            unopened.discard(element)
+        return said
+
+    def features(self) -> list[Feature]:
+        """For each token, where it stands in relation to the densest container, and what it is."""
         features = []
-        for (element, text, _), inside in zip(self.tokens, self.within(focus)):
+        for (element, text, _), inside in zip(self.tokens, self.within(self.densest_container())):
+            zone = "in densest" if inside else "beside densest"
             if text is not None:
                 kind = "link word" if element.in_link else "word"
+                if element.block.tag == "li" and not element.block.words:
+                    zone = "link list"
             elif element.dropped:
                 kind = "furniture"
+            elif element.tag in ("article", "main"):
+                kind = "div"
             else:
                 kind = element.tag if element.tag in BLOCKS else "inline"
-            features.append((zones[inside], kind))
+            features.append((zone, kind))
         return features
 
     def text(self, first: int, last: int) -> str:

@@ -2,8 +2,8 @@
 
 Words score positive and tags negative, and one linear scan finds the contiguous region with the
 highest sum (Pasternack and Roth, WWW 2009). The weights come from labelled pages: those whose article
-is marked, by ``<article>``, ``<main>`` or a role. Each is counted a second time as if it had no mark,
-which gives the weights for pages that have none.
+is marked, by ``<article>``, ``<main>`` or a role. The features do not see that mark. At extraction it is a
+hint that shifts the weights, so the region may reach beyond the marked element or stop short of its ends.
 """
 
 from __future__ import annotations
@@ -24,9 +24,16 @@ from cartlake.operators.joins import shuffle_partitions
 
 # The share of a zone's tokens taken to be content before any page is counted, and for how many tokens
 # that belief stands.
-PRIOR_SHARES = {"in mark": 0.99, "beside mark": 0.002, "in densest": 0.9, "beside densest": 0.05}
+PRIOR_SHARES = {"in densest": 0.9, "beside densest": 0.05, "link list": 0.0}
 PRIOR_TOKENS = 200
 
+# The part of the doubt about a token that goes if it is marked as the article's own.
+MARK_TRUST = 0.9
+# What is left of a token's share where a continuation begins, and in an unrelated article.
+SEAM_FACTOR, FOREIGN_FACTOR = 0.05, 0.002
+# A mark with this many words is as likely a mere lead as the whole article; the odds fall steeply with more.
+LEAD_WORDS, LEAD_STEEPNESS = 40, 6
+
 
 def best_region(scores: Iterable[float]) -> tuple[int, int]:
     """The start and end of the first run with the highest sum; empty if no score is positive."""
@@ -50,16 +57,27 @@ class Extractor:
         content, seen = self.counts.get(feature, (0, 0))
         return (content + PRIOR_TOKENS * PRIOR_SHARES[feature[0]]) / (seen + PRIOR_TOKENS)
 
+    def _shares(self, page: Page) -> list[float]:
+        """How likely each token is content, by its feature and by the hint of a mark."""
+        features = page.features()
+        learned = {feature: self.content_share(feature) for feature in set(features)}
+        if not (marked := page.marked_article()):
+            return [learned[feature] for feature in features]
+        is_lead = 1 / (1 + (marked.words / LEAD_WORDS) ** LEAD_STEEPNESS)
+        factors = {"own": 1, "seam": SEAM_FACTOR, "foreign": FOREIGN_FACTOR, "unmarked": is_lead}
+
+        def hinted(feature: Feature, part: str) -> float:
+            share = learned[feature] * factors[part]
+            return share + MARK_TRUST * (1 - share) if part == "own" and feature[0] != "link list" else share
+
+        return list(map(hinted, features, page.parts(marked)))
+
     def article(self, source: str) -> str:
         """A word scores the share of its kind that is content, and a tag the logarithm of that share."""
         page = Page(source)
-        if marked := page.marked_article():
-            features = page.features(marked, "mark")
-        else:
-            features = page.features(page.densest_container(), "densest")
         first, last = best_region(
             math.log(share) if text is None else words * share
-            for (_, text, words), share in zip(page.tokens, map(self.content_share, features))
+            for (_, text, words), share in zip(page.tokens, self._shares(page))
         )
         return page.text(first, last) if last else ""
 
@@ -68,12 +86,11 @@ def _labelled_features(source: str) -> list[tuple[str, str, int, int]]:
     page = Page(source)
     if not (marked := page.marked_article()):
         return []
-    content, seen, labels = Counter(), Counter(), page.within(marked)
-    for features in (page.features(marked, "mark"), page.features(page.densest_container(), "densest")):
-        for (_, text, words), feature, is_content in zip(page.tokens, features, labels):
-            tokens = 1 if text is None else words
-            seen[feature] += tokens
-            content[feature] += tokens * is_content
+    content, seen = Counter(), Counter()
+    for (_, text, words), feature, is_content in zip(page.tokens, page.features(), page.within(marked)):
+        tokens = 1 if text is None else words
+        seen[feature] += tokens
+        content[feature] += tokens * is_content
     return [(*feature, content[feature], seen[feature]) for feature in seen]
 
 

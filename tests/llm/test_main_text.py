@@ -33,6 +33,10 @@ LAYOUTS = {
         f'<main><article>{BODY}</article><section id="comments"><article><p>{NOISE * 20}</article></section></main>'
     ),
     "unnamed comments": f"<article>{BODY}</article><div><article><p>{NOISE * 20}</article></div>",
+    "body beside the mark": f"{MENU}<article><h1>Title</h1></article><div><p>{FIRST}<p>{SECOND}<p>End.</div>{MENU}",
+    "continued": f"<article><h1>Title</h1><p>{FIRST}</article><article><p>{SECOND}<p>End.</article><p>{NOISE}",
+    "unnamed menus inside the mark": f"<main><div>{MENU}</div><div>{BODY}</div><div>{MENU}</div></main>",
+    "long text beside a whole article": f"<article>{BODY}</article><div><p>{NOISE * 20}</div>",
     "wrappers": f'<form><div class="page sidebar-left">{MENU}<div>{BODY}</div><div class="sidebar">{NOISE}</div>',
     "layout flags": f'{MENU}<div class="with-sidebar no-comments">{BODY.replace("h1", "h2")}</div>',
     "unclosed menu": f"<nav>{MENU}<main>{BODY}",
