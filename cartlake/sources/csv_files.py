@@ -4,9 +4,9 @@ Spark's CSV reader takes one header and one line ending for all files, and merge
 differ. Here Spark reads the text, and each task parses its lines by the header of their file. Broken
 quoting raises an error.
 
-A first pass finds the headers, and whether any field holds a line break. If none does, many tasks share
-a large file. Otherwise the lines of a file are brought together, since a task could not tell where
-its first record begins. A stream reads each new file as a whole.
+Many tasks share a large file, unless one of its fields holds a line break. The lines of such a file are
+brought together, since a task could not tell where its first record begins. A first pass finds the
+headers, and spares a table without line breaks the shuffle. A stream judges each new file as it reads it.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import csv
 import io
 import sys
+import tempfile
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import batched, groupby
 
@@ -24,22 +25,20 @@ from pyspark.sql.streaming import DataStreamReader
 
 from cartlake.contracts import Contract
 from cartlake.functions import delimited
+from cartlake.operators.joins import shuffle_partitions
 from cartlake.sources.files import Location
 
 BYTE_ORDER_MARK = "﻿"
 RECORDS_PER_BATCH = 10_000
+# A stream deals a file out to its tasks in blocks of about this size.
+BLOCK_BYTES = 4 << 20
 
 
-def _located(pieces: DataFrame) -> DataFrame:
-    """Lines or whole files with their ``file``, and the byte at which their task's ``split`` starts."""
-    return pieces.select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), "value"
-    )
-
-
-def _lines(table: Location) -> DataFrame:
-    lines = _located(table.spark.read.text(table.path, lineSep="\n"))
-    return lines.withColumn("number", F.monotonically_increasing_id())
+def _lines(reader: DataFrameReader | DataStreamReader, table: Location) -> DataFrame:
+    """Lines with their ``file``, its size, and the byte at which their task's ``split`` starts."""
+    file, split = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    lines = reader.text(table.path_for(reader), lineSep="\n")
+    return lines.select(file.alias("file"), split.alias("split"), "_metadata.file_size", "value")
 
 
 def _inspect(lines: DataFrame) -> tuple[dict[str, list[str]], bool]:
@@ -48,7 +47,8 @@ def _inspect(lines: DataFrame) -> tuple[dict[str, list[str]], bool]:
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     first = F.min_by(line, F.struct("split", "number"))
     files = (
-        lines.where(~line.isin("", "\r", BYTE_ORDER_MARK, f"{BYTE_ORDER_MARK}\r"))
+        lines.withColumn("number", F.monotonically_increasing_id())
+        .where(~line.isin("", "\r", BYTE_ORDER_MARK, f"{BYTE_ORDER_MARK}\r"))
         .groupBy("file")
         .agg(delimited.fields(delimited.records(F.concat(first, F.lit("\n")))[0]), F.max(quotes % 2))
         .collect()
@@ -56,6 +56,68 @@ def _inspect(lines: DataFrame) -> tuple[dict[str, list[str]], bool]:
     return {file: header for file, header, _ in sorted(files)}, any(unpaired for *_, unpaired in files)
 
 
+def _dealt_pieces(lines: DataFrame) -> DataFrame:
+    """The lines as pieces for ``_parse``, in which every split begins with its file's header.
+
+    A stream cannot look at a file before it reads it. So the tasks that read a file send word to all its
+    blocks: the first sends the header, and any that meets an unpaired quote sends a null. Blocks that get
+    only the header stand alone. Those that get a null are brought together in one task.
+    """
+    block_bytes, partitions = BLOCK_BYTES, shuffle_partitions(lines.sparkSession)
+    notice = -1
+
+    def runs(file: str, split: int, size: int, texts: Iterator[str]) -> Iterator[list[tuple]]:
+        position, header, unpaired, blocks = split, None, False, size // block_bytes + 1
+
+        def run_of(line: str) -> int:
+            nonlocal position
+            start, position = position, position + len(line) + 1
+            return start // block_bytes
+
+        for number, own in groupby(texts, key=run_of):
+            run = list(own)
+            unpaired = unpaired or any(line.count('"') % 2 for line in run)
+            if split == number == 0:
+                unmarked = [run[0].removeprefix(BYTE_ORDER_MARK), *run[1:]]
+                header = next((line for line in unmarked if line.strip("\r")), None)
+            # The text of a compressed file has more runs than the file has blocks.
+            yield [(file, number % blocks, split, number, "\n".join(run))]
+        if unpaired or split == 0:
+            yield [(file, block, notice, 0, None if unpaired else header) for block in range(blocks)]
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for b in batches for row in zip(b["file"], b["split"], b["file_size"], b["value"]))
+        for origin, own in groupby(rows, key=lambda row: row[:3]):
+            for sent in runs(*origin, (line for *_, line in own)):
+                yield pd.DataFrame(sent, dtype=object)
+
+    def settle(key: tuple[str, int], received: pd.DataFrame) -> pd.DataFrame:
+        is_notice = received["origin"] == notice
+        split = key[1] if received["value"][is_notice].notna().all() else 0
+        return (received if split else received[~is_notice]).rename(columns={"block": "split"}).assign(split=split)
+
+    # A stream cannot sort, so the runs of a split wait on disk until all have come.
+    def in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        with tempfile.TemporaryFile() as spool:
+            stored = [
+                (file, split, order, spool.tell(), spool.write(text.encode()))
+                for batch in batches
+                for file, split, *order, text in batch.itertuples(index=False)
+            ]
+            for file, split, _, start, length in sorted(stored):
+                spool.seek(start)
+                yield pd.DataFrame([(file, split, spool.read(length).decode())])
+
+    return (
+        lines.mapInPandas(cut, "file string, block long, origin long, run long, value string")
+        .repartition(partitions, "file", "block")
+        .groupBy("file", "block")
+        .applyInPandas(settle, "file string, split long, origin long, run long, value string")
+        .repartition(partitions, "file", "split")
+        .mapInPandas(in_order, "file string, split long, value string")
+    )
+
+
 def _parse(pieces: DataFrame, headers: Mapping[str, list[str]], columns: Sequence[str]) -> DataFrame:
     """The text of ``columns`` in each record. The pieces of a split must be adjacent and in order."""
 
@@ -68,7 +130,7 @@ def _parse(pieces: DataFrame, headers: Mapping[str, list[str]], columns: Sequenc
 
         try:
             parsed = filter(None, csv.reader(lines(), strict=True))
-            header = headers.get(file, []) if split else next(parsed, [])
+            header = headers[file] if split and file in headers else next(parsed, [])
             places = [header.index(name) if name in header else sys.maxsize for name in columns]
             for record in parsed:
                 yield [record[place] if place < len(record) else None for place in places]
@@ -94,16 +156,11 @@ def read_csv(
     Fields are read as text, and those that the contract knows get their declared types. Inference would
     drop the leading zeros of zip codes.
     """
-    lines = _lines(table)
-    headers, has_line_breaks = _inspect(lines)
+    headers, has_line_breaks = _inspect(_lines(table.spark.read, table))
     names = [*also, *(name for header in headers.values() for name in header if name)]
-    if isinstance(reader, DataStreamReader):
-        pieces = _located(reader.text(table.path_for(reader), wholetext=True))
-    elif has_line_breaks:
-        in_order = lines.repartition("file").sortWithinPartitions("file", "split", "number")
-        pieces = in_order.withColumn("split", F.lit(0))
-    else:
-        pieces = lines
+    pieces = _lines(reader, table)
+    if has_line_breaks or pieces.isStreaming:
+        pieces, headers = _dealt_pieces(pieces), {}
     columns = list(dict.fromkeys(names or contract.columns))
     kinds = {field.name: field.kind for field in contract.fields}
     fields = _parse(pieces, headers, columns)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartlake.contracts import PAYMENTS, SELLERS, SOURCES
 from cartlake.lake import queries
+from cartlake.sources import csv_files
 from cartlake.sources.tables import SourceFolder
 from cartlake.streaming import runner
 from tests import awkward_tables
@@ -61,3 +63,48 @@ def test_a_stream_reads_a_later_file_by_its_own_header(spark, tmp_path):
     write_files(tmp_path, SELLERS, "seller_state,seller_id\r\nRJ,s2\n")
     runner.wait_for(runner.append_to(stream, copy, f"{tmp_path}/progress", every=None))
     assert sorted(spark.read.parquet(copy).collect()) == [("s1", None, None, "SP"), ("s2", None, None, "RJ")]
+
+
+def streamed_sellers(spark, folder, split_bytes: int, *contents: str) -> list:
+    """The id, city and parsing task of each seller in files that arrive after the stream was planned."""
+    write_files(folder, SELLERS, "seller_id\n")
+    stream = SourceFolder(spark, str(folder)).stream(SELLERS)
+    write_files(folder, SELLERS, *contents)
+    sellers = stream.select("seller_id", "seller_city", F.spark_partition_id().alias("task"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        runner.wait_for(runner.append_to(sellers, f"{folder}/copy", f"{folder}/progress", every=None))
+    return spark.read.parquet(f"{folder}/copy").collect()
+
+
+def test_tasks_share_a_streamed_file_even_if_another_holds_a_line_break(spark, tmp_path):
+    expected = {str(n): f"{n:0500}" for n in range(40_000)}
+    large = "seller_city,seller_id\n" + "".join(f"{city},{n}\n" for n, city in expected.items())
+    sellers = streamed_sellers(spark, tmp_path, 3_000_000, large, 'seller_id,seller_city\nx,"a\nb"\n')
+    assert sorted(row[:2] for row in sellers) == sorted([*expected.items(), ("x", "a\nb")])
+    assert len({row.task for row in sellers if row.seller_id != "x"}) > 1
+
+
+@pytest.mark.parametrize("block_bytes", [150, 1200])
+def test_streamed_records_survive_the_edges_of_splits_and_blocks(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(csv_files, "BLOCK_BYTES", block_bytes)
+    starts_and_cities = [
+        ("\ufeff\r\n", ["são, paulo"] * 200),
+        ("\n" * 1500, ["santos"] * 100),
+        ("", [f"a\r\n\n{n},b\n" for n in range(200)]),
+        ("", [*["rio"] * 100, "x,y\n" * 900, *["rio"] * 100]),
+    ]
+    expected, contents = [], [""]
+    for number, (start, cities) in enumerate(starts_and_cities):
+        rows = [(f"{number}-{n}", city) for n, city in enumerate(cities)]
+        contents.append(f"{start}seller_city,seller_id\n" + "\r\n".join(f'"{city}",{n}' for n, city in rows))
+        expected += rows
+    assert sorted(row[:2] for row in streamed_sellers(spark, tmp_path, 500, *contents)) == sorted(expected)
+
+
+@pytest.mark.parametrize("city", ["santos", "two\nlines"])
+def test_a_stream_can_be_joined_to_a_csv_table(spark, tmp_path, city):
+    write_files(tmp_path, SELLERS, f'seller_id,seller_city\ns1,"{city}"\n')
+    sources, copy = SourceFolder(spark, str(tmp_path)), str(tmp_path / "copy")
+    joined = sources.stream(SELLERS).select("seller_id").join(sources.read(SELLERS), "seller_id")
+    runner.wait_for(runner.append_to(joined, copy, f"{tmp_path}/progress", every=None))
+    assert spark.read.parquet(copy).collect() == [("s1", None, city, None)]
