@@ -3,9 +3,12 @@
 A product's score for a buyer is the share of all buyers who bought it, plus its strongest affinity to any
 product that they own. Any two products of one history have an affinity, which grows with the buyers they share.
 
-Each product thus has a chart of its neighbours, and all buyers share the chart of best-sellers. A buyer
-who owns ``n`` products finds their top ten within the first ``n + 10`` places of those charts, so it is
-exact without every product being scored for every buyer. Products with the very same buyers share one chart.
+Each product thus has a chart of its neighbours. A buyer who owns ``n`` products finds their top ten among
+the first ``n + 10`` places of those charts and the ten best-sellers that they lack. The last of these ten sets
+their ``floor``: no lower score can enter their list. The lists are therefore exact without every product being
+scored for every buyer. Products with the very same buyers share one chart.
+
+Between the first step and the last, a ``buyer`` and a ``product`` are numbers, which move more cheaply than ids.
 """
 
 from __future__ import annotations
@@ -21,16 +24,18 @@ from cartlake.models import holdout
 from cartlake.models.store import Outcome
 from cartlake.operators.cooccurrence import repeated_pairs
 from cartlake.operators.frames import rows_of, stack
-from cartlake.operators.joins import lookup, salted_lookup, shuffle_partitions
+from cartlake.operators.joins import lookup, salted_lookup
 from cartlake.operators.ordered import with_preceding
+from cartlake.operators.paged import PagedLists
 from cartlake.plans import per_order
-from cartlake.scratch import materialize, materialize_measured
+from cartlake.scratch import materialize
 
 # Added to a product's buyers, so that a rare product's neighbours count for little.
 PRIOR_BUYERS = 100
 # Taken off the count of every link, as one that was seen just once is mostly chance.
 DISCOUNT = 0.9
-PLACES_PER_PAGE = 10_000
+# The offers for a history of up to this many products are merged in one row. It must fit one page.
+SHORT_HISTORY = 32
 
 
 def first_purchases(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
@@ -46,97 +51,155 @@ def first_purchases(orders: DataFrame, customers: DataFrame, items: DataFrame) -
 def _products(owned: DataFrame) -> DataFrame:
     """Each product's ``buyers``, and the ``source`` that stands for all products with the very same ones.
 
-    Sets of buyers are compared by their size and a 128-bit digest, so a best-seller's is never held in one row.
+    ``product`` is its place among the best-sellers, from 0. Sets of buyers are compared by their size and a
+    128-bit digest, so a best-seller's is never held in one row.
     """
     digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), BUYER)) for seed in range(2)])
-    products = owned.groupBy("product_id").agg(F.count("*").alias("buyers"), digest.alias("digest"))
-    sources = products.groupBy("buyers", "digest").agg(F.min("product_id").alias("source"))
+    counted = materialize(owned.groupBy("product_id").agg(F.count("*").alias("buyers"), digest.alias("digest")))
+    products = with_preceding(counted, [], [F.desc("buyers"), "product_id"], {"product": F.lit(1)})
+    sources = products.groupBy("buyers", "digest").agg(F.min("product").alias("source"))
     return lookup(products, sources, ["buyers", "digest"]).drop("digest")
 
 
-def _places_up_to(rows: DataFrame, depth: Column, *keys: str) -> DataFrame:
-    """Each row once for every ``place`` below ``depth``. A deep row's places are spread over tasks in pages."""
-    last, page_start = depth - 1, F.col("page_start")
+def _histories(owned: DataFrame, products: DataFrame) -> PagedLists:
+    """Each buyer's products, best-sellers first."""
+    entry = F.struct("product", "buyers", (F.col("product") == F.col("source")).alias("is_source"))
+    entries = products.select("product_id", entry.alias("entry"))
+    return PagedLists(salted_lookup(owned, entries, "product_id", spread_by=BUYER), BUYER)
+
+
+def _offer(score: Column) -> Column:
+    """A scored product, in a form that sorts the best first."""
+    return F.struct((-score).alias("minus_score"), "product_id", "product")
+
+
+def _lacking(bought: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` places among the best-sellers that a buyer ``lacks``, if they own any of the top ones."""
+    lacks_before = F.col("product") - F.col("place")
+    places = F.array(*[F.count_if(lacks_before <= place) + place for place in range(count)])
+    return bought.where(lacks_before < count).groupBy("buyer").agg(places.alias("lacks"))
+
+
+def _best_sellers(buyers: DataFrame, products: DataFrame, share: Column, count: int) -> DataFrame:
+    """The offers in the places that a buyer ``lacks``, and their ``floor``, which is 0 if they are too few."""
+    places = buyers.select("lacks").distinct().withColumn("product", F.explode("lacks"))
+    floor = or_zero(F.when(F.count("*") == count, F.min(share)))
     return (
-        rows.withColumn("page_start", F.explode(F.sequence(F.lit(0), last, F.lit(PLACES_PER_PAGE))))
-        .repartition(shuffle_partitions(rows.sparkSession), *keys, "page_start")
-        .withColumn("page_end", F.least(page_start + PLACES_PER_PAGE - 1, last))
-        .select(*keys, F.explode(F.sequence(page_start, "page_end")).alias("place"))
+        lookup(places, products, "product", "inner")
+        .groupBy("lacks")
+        .agg(F.collect_list(_offer(share)).alias("best_sellers"), floor.alias("floor"))
     )
 
 
-def _repeated_links(holdings: DataFrame, products: DataFrame) -> DataFrame:
-    """Every ``source`` and ``product_id`` that two or more buyers have ``together``."""
-    pairs = repeated_pairs(holdings.select(BUYER, "source").toDF("basket", "item"))
+def _score(together: Column, share: Column) -> Column:
+    return ((together - DISCOUNT) / (F.col("source_buyers") + PRIOR_BUYERS) + share).alias("score")
+
+
+def _repeated_links(holdings: DataFrame, products: DataFrame, share: Column) -> DataFrame:
+    """The ``score`` of every ``source`` and ``product`` that two or more buyers have together."""
+    pairs = repeated_pairs(holdings.select("buyer", "source").toDF("basket", "item"))
     both_ways = rows_of(
         {"source": F.col(f"item_{one}"), "source_buyers": F.col(f"baskets_{one}"), "target": F.col(f"item_{other}")}
         for one, other in ("ab", "ba")
     )
-    return lookup(pairs.select(both_ways, "together"), products.withColumnRenamed("source", "target"), "target")
+    links = lookup(pairs.select(both_ways, "together"), products.withColumnRenamed("source", "target"), "target")
+    return links.select("source", "product", _score(F.col("together"), share))
 
 
-def _single_links(histories: DataFrame, holdings: DataFrame) -> DataFrame:
+def _single_links(histories: PagedLists, holdings: DataFrame, share: Column) -> DataFrame:
     """Every link that one buyer's history makes on its own, and that can reach another buyer's list.
 
     From one source, such links all have the same affinity, so they rank as the history's best-sellers do. The
     history is therefore needed only to the depth of the source's deepest other buyer: its own buyer has it all.
+    Nor is it needed below the lowest floor among the source's buyers.
     """
-    reader = F.struct("depth", BUYER)
-    holders = lookup(holdings, holdings.groupBy("source").agg(F.max(reader).alias("deepest")), "source")
-    others = holders.where(F.col(BUYER) != F.col("deepest")[BUYER])
+    demands = holdings.groupBy("source").agg(
+        F.max(F.struct("depth", "buyer", "most_buyers")).alias("deepest"), F.min("floor").alias("lowest")
+    )
     # The deepest buyer reads the others' histories in full, and they read only the head of that buyer's.
-    heads = others.groupBy(F.col("deepest")[BUYER], "source", "buyers").agg(F.max("depth"))
-    needs = others.select(BUYER, "source", F.col("buyers").alias("source_buyers"), F.col("owns").alias("needed"))
-    places = _places_up_to(needs.union(heads), F.col("needed"), BUYER, "source", "source_buyers")
-    ranked = with_preceding(
-        histories.select(BUYER, "product_id", "buyers"), [BUYER], [F.desc("buyers"), "product_id"], {"place": F.lit(1)}
+    both_ways = rows_of(
+        {"list_id": F.col(buyer), "buyers": F.col(most_buyers), "floor": F.col(floor)}
+        for buyer, most_buyers, floor in (
+            ("buyer", "most_buyers", "lowest"),
+            ("deepest.buyer", "deepest.most_buyers", "floor"),
+        )
+    )
+    score = _score(F.lit(1), share)
+    needs = materialize(
+        lookup(holdings, demands, "source")
+        .where("buyer != deepest.buyer")
+        .select("source", "source_buyers", "depth", both_ways)
+        .where(score >= F.col("floor"))
+        .groupBy("list_id", "source", "source_buyers")
+        .agg(F.max("depth").alias("depth"), F.min("floor").alias("floor"))
     )
-    return lookup(places, ranked, [BUYER, "place"], "inner").withColumn("together", F.lit(1))
+    links = histories.heads(needs, "list_id", spread_by="source").select("*", F.inline("entries"))
+    return links.where(score >= F.col("floor")).select("source", "product", score)
 
 
-def _charts(links: DataFrame, products: DataFrame, all_buyers: int) -> DataFrame:
-    """The places of every ``chart``, which is named by a list of its source; that of best-sellers by none."""
-    affinity = (F.col("together") - DISCOUNT) / (F.col("source_buyers") + PRIOR_BUYERS)
-    affinities = links.groupBy("source", "product_id", "buyers").agg(F.max(affinity).alias("affinity"))
-    score = or_zero("affinity") + F.col("buyers") / max(all_buyers, 1)
-    entries = stack([affinities, products.drop("source")]).select(
-        F.array_compact(F.array("source")).alias("chart"), "product_id", score.alias("score")
-    )
-    return materialize(
-        with_preceding(materialize(entries), ["chart"], [F.desc("score"), "product_id"], sums={"place": F.lit(1)})
-    )
+def _charts(links: DataFrame, products: DataFrame) -> PagedLists:
+    """The neighbours of every source, the best first."""
+    best = links.groupBy("source", "product").agg(F.max("score").alias("score"))
+    named = lookup(best, products.drop("source"), "product")
+    return PagedLists(named.withColumn("entry", _offer(F.col("score"))), "source")
+
 
+def _neighbours(holdings: DataFrame, charts: PagedLists, bought: DataFrame, count: int) -> DataFrame:
+    """Each buyer's offers from the charts of their products.
 
-def _places_to_read(holdings: DataFrame, depths: DataFrame, charts: DataFrame) -> DataFrame:
-    """For each buyer, the places down to their ``depth`` in every chart that applies to them."""
-    best_sellers = depths.select(BUYER, "depth", F.array().cast("array<string>").alias("chart"))
-    readers = holdings.select(BUYER, "depth", F.array("source").alias("chart")).unionByName(best_sellers)
-    lengths = charts.groupBy("chart").agg(F.count("*").alias("length"))
-    readers = salted_lookup(readers, lengths, "chart", spread_by=BUYER, how="inner")
-    return _places_up_to(readers, F.least("depth", "length"), BUYER, "chart")
+    Those for a long history are first reduced, over many tasks, to the best ``count`` that are new to its buyer.
+    """
+    heads = charts.heads(holdings.select("buyer", "source", "depth", "floor"), "source", spread_by="buyer")
+    heads = heads.withColumn("entries", F.filter("entries", lambda offer: -offer["minus_score"] >= F.col("floor")))
+    is_short = F.col("depth") <= SHORT_HISTORY + count
+    reduced = (
+        heads.where(~is_short)
+        .select("buyer", F.inline("entries"))
+        .groupBy("buyer", "product", "product_id")
+        .agg((-F.min("minus_score")).alias("score"))
+        .join(bought.where(~is_short), ["buyer", "product"], "anti")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("buyer").orderBy(F.desc("score"), "product_id")))
+        .where(F.col("rank") <= count)
+        .select("buyer", F.array(_offer(F.col("score"))).alias("entries"))
+    )
+    offers = stack([heads.where(is_short).select("buyer", "entries"), reduced])
+    return offers.repartition("buyer").groupBy("buyer").agg(F.flatten(F.collect_list("entries")).alias("neighbours"))
 
 
 def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
-    """The best new products for each buyer in ``first_purchases``; fewer only if none remain."""
-    owned = materialize(purchases.select(BUYER, "product_id"))
-    depths, measured = materialize_measured(
-        owned.groupBy(BUYER).agg(F.count("*").alias("owns"), (F.count("*") + count).alias("depth")), buyers=F.count("*")
-    )
+    """The best new products for each buyer in ``first_purchases``; fewer only if none remain.
+
+    The purchases are read three times, so they should be stored.
+    """
+    owned = purchases.select(BUYER, "product_id")
     products = materialize(_products(owned))
-    histories = materialize(lookup(salted_lookup(owned, products, "product_id", spread_by=BUYER), depths, BUYER))
-    holdings = histories.where("product_id = source")
-    links = stack([_repeated_links(holdings, products), _single_links(histories, holdings)])
-    charts = _charts(links, products, measured["buyers"])
-    places = materialize(_places_to_read(holdings, depths, charts))
-    offers = salted_lookup(places, charts, ["chart", "place"], spread_by=BUYER)
-    by_score = Window.partitionBy(BUYER).orderBy(F.desc("score"), "product_id")
+    histories = _histories(owned, products)
+    pages = histories.pages.withColumnRenamed("list_id", "buyer").withColumn("depth", F.col("length") + count)
+    share = F.col("buyers") / max(pages.where("page = 0").count(), 1)
+    bought = pages.select("*", F.posexplode("entries.product").alias("index", "product")).select(
+        "buyer", "depth", "product", (F.col("start") + F.col("index")).alias("place")
+    )
+
+    top_places = F.lit(list(range(count))).cast("array<bigint>")
+    pages = lookup(pages, materialize(_lacking(bought, count)), "buyer")
+    pages = pages.withColumn("lacks", F.coalesce("lacks", top_places))
+    best_sellers = materialize(_best_sellers(pages, products, share, count))
+    holdings = materialize(
+        lookup(pages, best_sellers, "lacks", "inner")
+        .select("buyer", "depth", "floor", F.col("first.buyers").alias("most_buyers"), F.inline("entries"))
+        .where("is_source")
+        .withColumnsRenamed({"product": "source", "buyers": "source_buyers"})
+    )
+
+    links = stack([_repeated_links(holdings, products, share), _single_links(histories, holdings, share)])
+    neighbours = _neighbours(holdings, _charts(links, products), bought, count)
+    buyers = pages.where("page = 0").join(neighbours, "buyer", "left")
+    new = F.filter("neighbours", lambda offer: ~F.array_contains(F.col("entries.product"), offer["product"]))
+    offers = F.sort_array(F.concat("best_sellers", F.coalesce(new, F.array())))
     return (
-        stack([offers, owned.withColumn("is_owned", F.lit(True))])
-        .groupBy(BUYER, "product_id")
-        .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
-        .where(F.col("is_owned").isNull())
-        .select(BUYER, F.row_number().over(by_score).alias("recommendation_rank"), "product_id")
-        .where(F.col("recommendation_rank") <= count)
+        lookup(buyers, best_sellers, "lacks", "inner")
+        .select(BUYER, F.posexplode(F.slice(F.array_distinct(offers["product_id"]), 1, count)))
+        .select(BUYER, (F.col("pos") + 1).alias("recommendation_rank"), F.col("col").alias("product_id"))
     )
 
 

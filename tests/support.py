@@ -90,8 +90,8 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 @contextmanager
-def scanned_rows(spark: SparkSession, folder: Path) -> Iterator[Counter[str]]:
-    """The rows that file scans read during the block, by location. Its event log is written to ``folder``."""
+def logged_events(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """Spark's events during the block, filled in when it ends. Its event log is written to ``folder``."""
     jvm, context, name = spark._jvm, spark._jsc.sc(), uuid.uuid4().hex
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -100,16 +100,30 @@ def scanned_rows(spark: SparkSession, folder: Path) -> Iterator[Counter[str]]:
     context.listenerBus().waitUntilEmpty()
     logger.start()
     context.addSparkListener(logger)
-    scanned, locations = Counter(), {}
+    events = []
     try:
         with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-            yield scanned
+            yield events
     finally:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(logger)
         logger.stop()
+    events += map(json.loads, (folder / name).read_text().splitlines())
+
+
+def shuffled(events: Iterable[dict], unit: str) -> int:
+    """The ``Records`` or ``Bytes`` that the tasks among ``logged_events`` wrote to shuffles."""
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in tasks)
+
+
+@contextmanager
+def scanned_rows(spark: SparkSession, folder: Path) -> Iterator[Counter[str]]:
+    """The rows that file scans read during the block, by location. Its event log is written to ``folder``."""
+    scanned, locations = Counter(), {}
+    with logged_events(spark, folder) as events:
+        yield scanned
 
-    events = list(map(json.loads, (folder / name).read_text().splitlines()))
     nodes = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
     for node in nodes:
         nodes += node["children"]

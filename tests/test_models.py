@@ -18,7 +18,7 @@ from cartlake.plans.sql import time_of, without_nan
 from cartlake.sources.tables import read_tables
 from tests import awkward_tables
 from tests.brute_force import area_under_roc
-from tests.support import assert_same_rows, fetch
+from tests.support import assert_same_rows, fetch, logged_events, shuffled
 
 CUTOFF = datetime(2018, 9, 1)
 
@@ -221,6 +221,19 @@ def test_recommendations_equal_those_from_scoring_every_pair(spark):
     assert_same_rows(recommended.collect(), expected)
 
 
+def test_links_that_cannot_beat_the_best_sellers_are_not_shuffled(spark, tmp_path):
+    # Every product has one buyer in a row of a grid and one in a column, so no pair is bought twice.
+    cells = [(row, column) for row in range(20) for column in range(20)]
+    grid = [(buyer, f"p{row}-{column}") for row, column in cells for buyer in (f"row{row}", f"column{column}")]
+    fans = [(f"fan{number}", f"hit{number % 11:02}") for number in range(110)]
+    purchases = spark.createDataFrame([*grid, *fans], ["customer_unique_id", "product_id"])
+    with logged_events(spark, tmp_path) as events:
+        recommended = recommendations.recommend(purchases).collect()
+    assert len(recommended) == 1500
+    assert sorted(row[1:] for row in recommended if row[0] == "row0") == [(n + 1, f"hit{n:02}") for n in range(10)]
+    assert shuffled(events, "Records") < 50 * purchases.count()
+
+
 def test_large_values_are_learned_as_they_are(spark, tmp_path):
     rows = [
         ("o", 1, "p", "s", kg * 1000, 1.0, kg, None, "SP", "SP", CUTOFF + timedelta(days=day))
