@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cartlake.lake.layout import APPEND, LAST_APPEND, LakeTable
 from cartlake.operators.frames import stack
+from cartlake.sources.files import COMPACT_PARQUET
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -69,7 +70,8 @@ class _Merge:
         table, month_of = self.table, self.table.by_month_of
         part = f"run={table.compactions.new_part()}"
         gathered = rows.repartitionByRange(self.tasks, month_of) if month_of else rows.coalesce(self.tasks)
-        gathered.write.partitionBy(*table.month_columns).parquet(table.compactions.path_of(part))
+        writer = gathered.write.options(**COMPACT_PARQUET)
+        writer.partitionBy(*table.month_columns).parquet(table.compactions.path_of(part))
         rewritten = table.compacted([part])
         if fingerprint(rewritten.select(*rows.columns)) != fingerprint(rows):
             raise RuntimeError(f"The compacted rows of {table.name} differ; the table is unchanged.")

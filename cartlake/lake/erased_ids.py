@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.operators.frames import stack
@@ -10,6 +10,38 @@ from cartlake.sources.snapshots import SnapshotTable
 
 ID_COLUMNS = ("customer_id", "order_id")
 
+# Up to this many ids are sent to every task. Beyond it, a Bloom filter of a fixed size stands in for them.
+BROADCAST_IDS = 500_000
+FILTER_WORDS = 1 << 19
+
+
+def _filter_position(name: str) -> tuple[Column, Column]:
+    """The 64-bit word of the Bloom filter that an id belongs to, and the three bits that it sets there."""
+    digest = F.xxhash64(name)
+    a, b, c = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(digest, F.lit(seed))) for seed in range(3))
+    return F.pmod(digest, F.lit(FILTER_WORDS)), a.bitwiseOR(b).bitwiseOR(c)
+
+
+def _screened(rows: DataFrame, ids: dict[str, DataFrame]) -> DataFrame:
+    """Add ``is_erased`` without a shuffle. It is true for all rows with one of the ``ids``, and for a few more."""
+    joined, is_erased, (word, bits) = rows, F.lit(False), _filter_position("id")
+    for name, recorded in ids.items():
+        words = recorded.groupBy(word.alias(f"_word_{name}")).agg(F.bit_or(bits).alias(f"_bits_{name}"))
+        own_word, own_bits = _filter_position(name)
+        joined = joined.join(F.broadcast(words), own_word == F.col(f"_word_{name}"), "left")
+        is_erased |= F.col(f"_bits_{name}").bitwiseAND(own_bits).eqNullSafe(own_bits)
+    return joined.select(*rows.columns, is_erased.alias("is_erased"))
+
+
+def _matched(rows: DataFrame, ids: dict[str, DataFrame]) -> DataFrame:
+    """Add ``is_erased``: whether a row holds one of the ``ids``, which are given by column."""
+    joined, is_erased = rows, F.lit(False)
+    for name, recorded in ids.items():
+        match = f"_erased_{name}"
+        joined = joined.join(recorded.select(F.col("id").alias(match)), F.col(name) == F.col(match), "left")
+        is_erased |= F.col(match).isNotNull()
+    return joined.select(*rows.columns, is_erased.alias("is_erased"))
+
 
 class ErasedIds:
     """Each erased ``id`` once, with the ``id_column`` that it belongs to. It says nothing else about a buyer."""
@@ -27,14 +59,19 @@ class ErasedIds:
         self.table.replace(stack([*earlier, *ids]).distinct())
 
     def marked(self, rows: DataFrame) -> DataFrame:
-        """Add ``is_erased``: whether a row holds a recorded id. Null is no id."""
-        joined, is_erased, recorded = rows, F.lit(False), self.table.read()
-        for name in (name for name in ID_COLUMNS if name in rows.columns):
-            match = f"_erased_{name}"
-            ids = recorded.where(F.col("id_column") == name).select(F.col("id").alias(match))
-            joined = joined.join(ids, F.col(name) == F.col(match), "left")
-            is_erased |= F.col(match).isNotNull()
-        return joined.select(*rows.columns, is_erased.alias("is_erased"))
+        """Add ``is_erased``: whether a row holds a recorded id. Null is no id.
+
+        Of a table, only the rows that may hold one are shuffled, however many ids there are.
+        """
+        recorded = self.table.read()
+        ids = {name: recorded.where(F.col("id_column") == name) for name in ID_COLUMNS if name in rows.columns}
+        if rows.isStreaming:
+            return _matched(rows, ids)
+        if recorded.count() <= BROADCAST_IDS:
+            return _matched(rows, {name: F.broadcast(few) for name, few in ids.items()})
+        screened = _screened(rows, ids)
+        suspects = screened.where("is_erased").drop("is_erased")
+        return stack([screened.where("NOT is_erased"), _matched(suspects, ids)])
 
     def without(self, rows: DataFrame) -> DataFrame:
         """The rows of a table or stream that hold none of the ids recorded by now."""

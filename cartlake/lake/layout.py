@@ -18,7 +18,7 @@ from cartlake.operators.frames import empty_frame
 from cartlake.plans.bronze import LINEAGE
 from cartlake.plans.flows import FLOWS
 from cartlake.scratch import working_folder
-from cartlake.sources.files import Location, file_stream
+from cartlake.sources.files import COMPACT_PARQUET, Location, file_stream
 from cartlake.sources.snapshots import Manifest, VersionedFolder
 from cartlake.sources.topics import RoutedLog
 from cartlake.streaming import runner
@@ -102,7 +102,8 @@ class LakeTable:
 
     def create(self, rows: DataFrame) -> None:
         """Write a table that no stream feeds, in one batch. It must not exist yet."""
-        self._filed(rows).drop(APPEND).write.partitionBy(*self.month_columns).parquet(self.path)
+        writer = self._filed(rows).drop(APPEND).write.options(**COMPACT_PARQUET)
+        writer.partitionBy(*self.month_columns).parquet(self.path)
 
     @property
     def _stored_schema(self) -> T.StructType:

@@ -10,14 +10,16 @@ import pytest
 
 from cartlake.concurrency import side_by_side
 from cartlake.contracts import CUSTOMERS, ORDERS, PAYMENTS
-from cartlake.lake import checks, compaction, erasure, load
+from cartlake.lake import checks, compaction, erased_ids, erasure, load
 from cartlake.lake.layout import Lake, WorkingLake
 from cartlake.operators.frames import stack
+from cartlake.plans import bronze
 from cartlake.plans.publish import to_messages
 from cartlake.sources.tables import SourceFolder
 from cartlake.sources.topics import FileTopics
 from cartlake.streaming.runner import UNTIL_CAUGHT_UP, wait_for
 from tests.awkward_tables import arrivals
+from tests.support import assert_same_rows, logged_events, settings, shuffled
 
 
 def customer(name: str, buyer: str | None) -> tuple:
@@ -130,3 +132,31 @@ def test_sealed_parts_without_an_erased_row_are_not_rewritten(spark, tmp_path):
     assert ids_by_table(lake) == {table.name: ["a-order", "b-order", "c-order"]}
     assert ids_on_disk(lake) == {"a-order", "b-order", "c-order"}
     assert compaction.compact(table) == compaction.Compaction(2, 2)
+
+
+@pytest.mark.parametrize("broadcast_ids", [10, 1000])
+def test_rows_that_stay_are_not_shuffled_however_many_ids_are_erased(spark, tmp_path, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(erased_ids, "BROADCAST_IDS", broadcast_ids, raising=False)
+    # So small a filter lets some innocent rows through, which must stay all the same.
+    monkeypatch.setattr(erased_ids, "FILTER_WORDS", 16, raising=False)
+    names, lake = [str(number) for number in range(10_000)], Lake(spark, str(tmp_path / "lake"))
+    gone = [order(name, None) for name in names[:100]] + [("0-order", *[None] * 7), (None, "1-customer", *[None] * 6)]
+    kept = [order(name, None) for name in [*names[100:], names[-1]]] + [(None,) * 8]
+    ids = spark.createDataFrame(gone, ORDERS.schema)
+    lake.erased.add(ids.select("customer_id"), ids.select("order_id"))
+    lake.bronze[ORDERS].create(spark.createDataFrame([*gone, *kept], ORDERS.schema))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), logged_events(spark, tmp_path) as events:
+        assert erasure._erase_from(lake.bronze[ORDERS]) == len(gone)
+    assert_same_rows(lake.bronze.read(ORDERS).select(*ORDERS.columns).collect(), kept)
+    assert shuffled(events, "Records") < len(kept) / 2
+
+
+def test_messages_appends_and_rewrites_are_stored_compactly(spark, tmp_path):
+    lake, topics = Lake(spark, str(tmp_path)), FileTopics(spark, str(tmp_path / "topics"))
+    table = lake.bronze[PAYMENTS]
+    topics.send(to_messages(spark.createDataFrame([payment("kept")], PAYMENTS.schema), PAYMENTS), "first")
+    wait_for(table.append(bronze.land(topics.subscribe(PAYMENTS.name), PAYMENTS), UNTIL_CAUGHT_UP))
+    compaction.rewrite(table, (), lambda rows: rows)
+    for folder in ("topics", "bronze", "compacted"):
+        files = (tmp_path / folder).rglob("*.parquet")
+        assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
