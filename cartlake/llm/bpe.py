@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate, batched, chain, pairwise
 from pathlib import Path
 
@@ -33,6 +33,13 @@ NO_TOKEN = -1
 PIECES_PER_PASS = 4096
 MEMO_ENTRIES = 1 << 18
 LONGEST_MEMO_PIECE = 32
+# A prime, so that pairs of tokens spread over all slots.
+PAIR_SLOTS = (1 << 19) - 1
+
+
+def _memo(pieces: pa.Array, tokens: Iterable[bytes]) -> pa.RecordBatch:
+    """Each ``piece`` with its ``tokens``, in a fraction of the memory that a dictionary would take."""
+    return pa.record_batch({"piece": pieces, "tokens": pa.array(tokens, pa.large_binary())})
 
 
 class Tokenizer:
@@ -68,11 +75,13 @@ class Tokenizer:
             self.shorter[token] = next((usable[p] for p in prefixes if p in usable), NO_TOKEN)
         self.automaton.make_automaton()
 
-        self.special = {name.encode(): array("i", [token]).tobytes() for name, token in special.items()}
-        self.splitter = Splitter(self.special)
-        # Verdicts on pairs of tokens and the tokens of pieces, filled on demand and emptied when full.
-        self.compatible: dict[int, bool] = {}
-        self.known: dict[bytes, bytes] = dict(self.special)
+        names = [name.encode() for name in special]
+        self.splitter = Splitter(names)
+        self.special = _memo(pa.array(names, pa.large_binary()), (array("i", [i]).tobytes() for i in special.values()))
+        # The tokens of pieces, filled on demand and emptied when full.
+        self.known = self.special
+        # Each slot holds the last pair of tokens that fell into it, and whether the two are compatible.
+        self.pairs, self.compatible = array("q", [NO_TOKEN]) * PAIR_SLOTS, bytearray(PAIR_SLOTS)
 
     @classmethod
     def from_file(cls, path: str) -> Tokenizer:
@@ -119,9 +128,10 @@ class Tokenizer:
         ends, tokens = found.reshape(-1, 2).T
         return [*tokens[changes(ends)][::-1].tolist(), NO_TOKEN]
 
-    def _encode_pieces(self, pieces: list[bytes]) -> Iterator[bytes]:
+    def _encode_pieces(self, pieces: Sequence[bytes]) -> Iterator[bytes]:
         """The tokens of each piece, as the bytes of 32-bit integers."""
-        lengths, shorter, compatible, size = self.lengths, self.shorter, self.compatible, len(self.lengths)
+        lengths, shorter, size = self.lengths, self.shorter, len(self.lengths)
+        pairs, compatible, slots = self.pairs, self.compatible, len(self.pairs)
         longest = self._longest_tokens(b"".join(pieces))
         dead_end = bytearray(len(longest))
         for place, end in pairwise(accumulate(map(len, pieces), initial=0)):
@@ -136,8 +146,10 @@ class Tokenizer:
                 fits = reach <= end and not dead_end[reach]
                 if fits and tokens:
                     pair = tokens[-1] * size + token
-                    if (fits := compatible.get(pair)) is None:
-                        fits = compatible[pair] = self._is_compatible(tokens[-1], token)
+                    slot = pair % slots
+                    if pairs[slot] != pair:
+                        pairs[slot], compatible[slot] = pair, self._is_compatible(tokens[-1], token)
+                    fits = compatible[slot]
                 if fits:
                     tokens.append(token)
                     place, token = reach, longest[reach]
@@ -147,19 +159,16 @@ class Tokenizer:
 
     def _tokens_of(self, pieces: pa.Array) -> pa.Array:
         """The tokens of distinct pieces. Only those that were not seen lately are encoded."""
-        distinct = pieces.to_numpy(zero_copy_only=False)
-        encoded = list(map(self.known.get, distinct))
-        for numbers in batched((number for number, tokens in enumerate(encoded) if tokens is None), PIECES_PER_PASS):
-            if len(self.compatible) > MEMO_ENTRIES:
-                self.compatible = {}
-            if len(self.known) > MEMO_ENTRIES:
-                self.known = dict(self.special)
-            unseen = distinct.take(numbers).tolist()
-            for number, piece, tokens in zip(numbers, unseen, self._encode_pieces(unseen)):
-                encoded[number] = tokens
-                if len(piece) <= LONGEST_MEMO_PIECE:
-                    self.known[piece] = tokens
-        return pa.array(encoded, pa.large_binary())
+        if len(self.known) > MEMO_ENTRIES:
+            self.known = self.special
+        seen = self.known.filter(pc.is_in(self.known["piece"], pieces))
+        unseen = pieces.filter(pc.invert(pc.is_in(pieces, seen["piece"])))
+        passes = batched(unseen.to_numpy(zero_copy_only=False), PIECES_PER_PASS)
+        encoded = _memo(unseen, chain.from_iterable(map(self._encode_pieces, passes)))
+        is_short = pc.less_equal(pc.binary_length(unseen), LONGEST_MEMO_PIECE)
+        self.known = pa.concat_batches([self.known, encoded.filter(is_short)])
+        found = pa.concat_batches([seen, encoded])
+        return found["tokens"].take(pc.index_in(pieces, found["piece"]))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text."""

@@ -123,7 +123,10 @@ class Packer:
     def _coded(self, vocabulary: pa.Array) -> pa.Array:
         space, nothing = (pa.scalar(value, pa.large_binary()) for value in (b" ", b""))
         spelled_out = pc.binary_join_element_wise(vocabulary, nothing, space)
-        return pc.coalesce(self.codes.take(pc.index_in(vocabulary, self.common_words)), spelled_out)
+        # Arrow builds a hash table of the words that are searched in, so only those of this chunk go there.
+        used = pc.is_in(self.common_words, vocabulary)
+        codes = self.codes.filter(used).take(pc.index_in(vocabulary, self.common_words.filter(used)))
+        return pc.coalesce(codes, spelled_out)
 
     def pack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Settle the repeats within each chunk of texts, and send its other windows to their buckets.

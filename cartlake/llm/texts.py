@@ -19,8 +19,9 @@ from pyspark.sql.types import StructType
 
 from cartlake.llm.columns import with_fields
 
-# A task works on about this much text at a time, plus at most one longer document.
-CHUNK_BYTES = 4 << 20
+# A task works on about this much text at a time, plus at most one longer document. The arrays derived
+# from it take some fifty times as much, outside the heap and once for each core of an executor.
+CHUNK_BYTES = 1 << 20
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -70,11 +71,21 @@ def annotate(
     return with_fields(rows, F.arrow_udf(compute_chunks, record)(*inputs))
 
 
+def _release_freed_memory() -> None:
+    """Return what Arrow and NumPy have freed to the system. Each has an allocator that keeps it from the other."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def chunks(leading: pa.Array, *others: pa.Array, size: int = CHUNK_BYTES) -> Iterator[list[pa.Array]]:
-    """Slices of parallel arrays, cut after every ``size`` bytes or list items of the leading one."""
+    """Slices of parallel arrays, cut after every ``size`` bytes or list items of the leading one.
+
+    Spark reuses its Python workers from job to job, so the memory of earlier work is given back before each.
+    """
     is_list = pa.types.is_list(leading.type)
     sizes = pc.list_value_length(leading) if is_list else pc.binary_length(leading)
     for part in portions(sizes.fill_null(0).to_numpy(), size):
+        _release_freed_memory()
         yield [values[part] for values in (leading, *others)]
 
 

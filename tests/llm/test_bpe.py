@@ -7,7 +7,7 @@ import os
 import random
 import struct
 import sys
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pyarrow as pa
 import pytest
@@ -55,6 +55,26 @@ def test_a_piece_of_any_length_takes_linear_time(tokenizer, library):
     assert_same_tokens(tokenizer, library, ["a" * 100_001, "=" * 30_001, " " * 50_000, letters])
 
 
+def test_remembered_pieces_leave_no_python_objects_behind():
+    tokenizer = queries.load_tokenizer()
+    words = pa.array([" ".join(map("".join, product("aeinrstq", repeat=5)))])
+    tokenizer.encode(pa.array(["warm up"]))
+    before = sys.getallocatedblocks()
+    tokenizer.encode(words)
+    assert sys.getallocatedblocks() - before < 1000
+    assert len(tokenizer.known) > 8**5
+
+
+def test_tokens_stay_right_when_the_memos_overflow(monkeypatch, library):
+    monkeypatch.setattr(bpe, "MEMO_ENTRIES", 100)
+    monkeypatch.setattr(bpe, "PAIR_SLOTS", 7)
+    tokenizer, draw = queries.load_tokenizer(), random.Random(0)
+    for _ in range(20):
+        words = ["".join(draw.choices("aeinrst", k=draw.choice([2, 5, 40]))) for _ in range(60)]
+        assert_same_tokens(tokenizer, library, [f"{' '.join(words)}<|endoftext|>"])
+        assert len(tokenizer.known) <= 100 + len(words)
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_random_merge_tables_give_what_merging_gives(seed):
     draw, tokens, merges = random.Random(seed), {bytes([byte]): byte for byte in range(256)}, []

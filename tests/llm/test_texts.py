@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from itertools import pairwise, product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartlake.llm import texts
+from cartlake.llm import super_kmers, texts
 from cartlake.llm.texts import Words
+from tests.llm.corpus import prose
 
 
 @settings(deadline=None)
@@ -38,3 +41,26 @@ def test_sequence_hashes_tell_order_and_length_apart():
 def test_chunks_hold_every_row_and_end_after_a_long_text():
     batch = pa.array(["aa", "b" * 30, "", "cc", "dd"])
     assert [len(chunk) for (chunk,) in texts.chunks(batch, size=10)] == [2, 3]
+
+
+def test_both_allocators_give_memory_back_before_each_chunk(monkeypatch):
+    pools = {"default_memory_pool": Mock(), "system_memory_pool": Mock()}
+    for name, pool in pools.items():
+        monkeypatch.setattr(pa, name, Mock(return_value=pool))
+    parts = texts.chunks(pa.array(["aa", "bb"]), size=2)
+    assert [[pool.release_unused.call_count for pool in pools.values()] for _ in parts] == [[1, 1], [2, 2]]
+
+
+def test_a_large_batch_is_packed_whole_in_little_memory():
+    numbers = np.arange(2000)
+    batch = pa.record_batch({"text": [prose(n, 500, 5000) for n in range(2000)], "document": numbers, "place": numbers})
+    packer = super_kmers.Packer(20, pa.array([], pa.large_binary()), super_kmers.shortest_codes(0), np.int32([]))
+    tracemalloc.start()
+    try:
+        runs = (run for rows in packer.pack([batch]) for run in rows["packed"].to_pylist())
+        windows = sum(run.count(b" ") - 19 for run in runs)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert windows == 2000 * 481
+    assert peak < 40 << 20
